@@ -21,7 +21,7 @@ def comparable(measures: Sequence[str]) -> list[str]:
 
 def league_table(cells: DataFrame, places: int = 5) -> DataFrame:
     """The highest and the lowest entities for every indicator and year. The lesser entity code wins a tie."""
-    ranked = extremes(cells, ["indicator", "year"], "value", "entity", places)
+    ranked = extremes(cells, ["year", "indicator"], "value", "entity", places)
     return ranked.select("indicator", "year", "category", "row_no", "entity", "value")
 
 
@@ -68,7 +68,7 @@ def peer_ranks(
     """
     cells = array_cells(with_attributes(series_arrays(observations, measures, years), entities, "income_group"), years)
     value, position, count = F.col("value"), F.col("position"), F.col("peer_count")
-    placed = OrderedRows.of(cells, ["indicator", "year", "income_group"], ["value", "entity"]).scan(
+    placed = OrderedRows.of(cells, ["year", "indicator", "income_group"], ["value", "entity"]).scan(
         position=total_before(F.lit(1)), peer_count=total(F.lit(1)), previous_value=previous(value)
     )
 

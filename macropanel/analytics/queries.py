@@ -6,7 +6,7 @@ from macropanel.analytics import cross_section, risk, sampling, sketches, struct
 from macropanel.operators.align import pivot
 from macropanel.operators.series import observed, series_cells
 from macropanel.panel import ANALYSIS_YEARS
-from macropanel.plans.queries import loaded_facts
+from macropanel.plans.load import loaded_facts
 from macropanel.sources.tables import InputTables
 from macropanel.storage.scratch import scratch_folder
 from macropanel.storage.store import Store
@@ -126,7 +126,7 @@ def approx_indicator_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_revised_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly sketches of the revision feed, and estimate revised entities and cells from them alone."""
     monthly = sketches.monthly_revision_sketches(InputTables(spark, data_dir).read("indicator_revisions"))
-    stored = Store(spark, scratch_folder(spark, "sketches")).replace("revision_sketches", monthly)
+    stored = Store.in_scratch(spark).replace("revision_sketches", monthly)
     return sketches.distinct_revision_counts(stored)
 
 

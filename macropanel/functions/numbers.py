@@ -40,3 +40,9 @@ def difference(value: Column, before: Column) -> Column:
 def percent_change(value: Column, before: Column) -> Column:
     """The change in percent, to two places; null after a zero."""
     return round2((F.try_divide(value, before) - 1) * 100)
+
+
+def change_kind(old: Column, new: Column) -> Column:
+    """``added``, ``removed`` or ``changed``; null if the two values are the same."""
+    kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    return F.when(~old.eqNullSafe(new), kind)

@@ -1,11 +1,12 @@
 """Early warning of debt distress."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.functions.bands import DEBT_DISTRESS
+from macropanel.functions.stats import add_up
 from macropanel.operators.ranking import by_year
 from macropanel.operators.series import series_cells
 from macropanel.panel import ANALYSIS_YEARS, DEBT, SERIES, YearWindow
@@ -41,7 +42,6 @@ def debt_distress_risk(
             F.array(*features).alias("features"),
         )
         .where((F.col(DEBT) < DEBT_DISTRESS) & F.isnotnull("distress_next"))
-        .withColumns({"features": array_to_vector("features"), "label": F.col("distress_next").cast("double")})
     )
     is_past = F.col("year") <= trained_through
     return _score(cases.where(is_past), cases.where(~is_past)).select(
@@ -55,10 +55,12 @@ def _closeness(debt: Column) -> Column:
 
 
 def _score(past: DataFrame, later: DataFrame) -> DataFrame:
-    with cached(past.select("features", "label")) as training:
+    label = F.col("distress_next").cast("double").alias("label")
+    with cached(past.select(array_to_vector("features").alias("features"), label)) as training:
         cases, crises = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if crises in (0, cases):
             # One outcome alone teaches nothing but a base rate, which is kept away from certainty.
             return later.withColumn("probability", F.lit((crises + 1) / (cases + 2)))
         model = LogisticRegression(regParam=1 / cases, tol=1e-4).fit(training)
-    return model.transform(later).withColumn("probability", vector_to_array("probability")[1])
+    terms = [F.col("features")[place] * weight for place, weight in enumerate(model.coefficients.toArray().tolist())]
+    return later.withColumn("probability", 1 / (1 + F.exp(-(add_up(terms) + model.intercept))))

@@ -1,5 +1,7 @@
 """Which economies resemble one another, judged by their long-run profile."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
@@ -37,34 +39,14 @@ def profiles(observations: DataFrame, years: YearWindow = ANALYSIS_YEARS) -> Dat
 
 def cluster_profiles(profiled: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
     """Add a k-means ``cluster_no`` and the ``distance`` to that cluster's mean. A rerun gives the same grouping."""
-    points = profiled.withColumn("features", array_to_vector("profile"))
-    entity_count = profiled.count()
-    if not entity_count:
-        return profiled.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
-
-    # Starting points are drawn partition by partition, so rows get a place that depends only on their values.
-    distinct = (
-        profiled.groupBy("profile")
-        .agg(F.count("*").alias("weight"))
-        .repartition(1 + entity_count // _PROFILES_PER_TASK, "profile")
-        .sortWithinPartitions("profile")
-        .select(array_to_vector("profile").alias("features"), "weight")
+    distances = F.array(*[_distance_to(centre) for centre in _centres(profiled, clusters, seed)])
+    members = profiled.withColumn("distances", distances).withColumn(
+        "cluster_no", F.array_position("distances", F.array_min("distances")).cast("int") - 1
     )
-    with cached(distinct) as training:
-        wanted = min(clusters, training.count())
-        kmeans = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_no", initSteps=clusters, maxIter=200, tol=5e-3)
-        for attempt in range(_CLUSTERING_ATTEMPTS):
-            model = kmeans.setSeed(seed + attempt).fit(training)
-            if np.count_nonzero(model.summary.clusterSizes) == wanted:
-                break
-        else:
-            raise RuntimeError(f"no start gave {wanted} non-empty clusters")
-
-    members = model.transform(points)
     axes = range(len(PROFILE))
-    centres = members.groupBy("cluster_no").agg(F.array(*[F.avg(F.col("profile")[axis]) for axis in axes]).alias("centre"))
-    distance = F.sqrt(add_up((F.col("profile")[axis] - F.col("centre")[axis]) ** 2 for axis in axes))
-    return members.join(F.broadcast(centres), "cluster_no").select(*profiled.columns, "cluster_no", distance.alias("distance"))
+    means = members.groupBy("cluster_no").agg(*[F.avg(F.col("profile")[axis]).alias(f"mean_{axis}") for axis in axes])
+    distance = _distance_to([F.col(f"mean_{axis}") for axis in axes]).alias("distance")
+    return members.join(F.broadcast(means), "cluster_no").select(*profiled.columns, "cluster_no", distance)
 
 
 def nearest_peers(profiled: DataFrame, peers: int = 5, curves: int = 6, block_size: int = 512, seed: int = 0) -> DataFrame:
@@ -104,6 +86,32 @@ def nearest_peers(profiled: DataFrame, peers: int = 5, curves: int = 6, block_si
     return ranked.select("entity", "col.peer", (F.col("pos") + 1).alias("row_no"), "col.distance")
 
 
+def _distance_to(point: Sequence[Column | float]) -> Column:
+    return F.sqrt(add_up((F.col("profile")[axis] - coordinate) ** 2 for axis, coordinate in enumerate(point)))
+
+
+def _centres(profiled: DataFrame, clusters: int, seed: int) -> list[list[float]]:
+    """The centres of as many non-empty clusters as the distinct profiles allow."""
+    # Starting points are drawn partition by partition, so rows get a place that depends only on their values.
+    distinct = (
+        profiled.groupBy("profile")
+        .agg(F.count("*").alias("weight"))
+        .repartition(1 + profiled.count() // _PROFILES_PER_TASK, "profile")
+        .sortWithinPartitions("profile")
+        .select(array_to_vector("profile").alias("features"), "weight")
+    )
+    with cached(distinct) as training:
+        wanted = min(clusters, training.count())
+        if wanted < 2:
+            return [[0.0] * len(PROFILE)]
+        kmeans = KMeans(k=wanted, weightCol="weight", initSteps=wanted, maxIter=200, tol=5e-3)
+        for attempt in range(_CLUSTERING_ATTEMPTS):
+            model = kmeans.setSeed(seed + attempt).fit(training)
+            if all(model.summary.clusterSizes):
+                return [centre.tolist() for centre in model.clusterCenters()]
+    raise RuntimeError(f"no start gave {wanted} non-empty clusters")
+
+
 def _z_order(random: np.random.Generator) -> Column:
     """A profile's place on a Z-order curve through the randomly turned and shifted space."""
     size = len(PROFILE)

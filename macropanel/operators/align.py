@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.stats import add_up
 from macropanel.operators.ordered import max_group_rows
+from macropanel.storage.scratch import stage
 
 ENTITY_YEAR = ("entity", "year")
 
@@ -31,7 +32,8 @@ def align_outer(values: DataFrame, measures: Sequence[str], keys: Sequence[str]
     counts = F.array(*[F.greatest(F.count(_value_of(name)), F.lit(1)) for name in measures])
     years = values.groupBy(*keys).agg(*[F.max(_value_of(name)).alias(name) for name in measures], counts.alias("counts"))
     repeats = F.array_max("counts") > 1
-    repeated_values = values.join(years.where(repeats).select(*keys, "counts"), list(keys))
+    # As a stored table, the repeated years are broadcast if they are few, and otherwise allow a skew join.
+    repeated_values = values.join(stage(years.where(repeats).select(*keys, "counts"), "repeated-years"), list(keys))
     return years.where(~repeats).drop("counts").unionByName(_combinations(repeated_values, measures, keys))
 
 

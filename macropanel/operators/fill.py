@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from macropanel.functions.numbers import has_value, nan_to_null
 from macropanel.functions.stats import add_up
 from macropanel.operators.ordered import OrderedRows, Scan, earliest, previous
-from macropanel.panel import DEFAULT_SPEC, PanelSpec
+from macropanel.panel import DEFAULT_SPEC, ROW_ORDER, PanelSpec
+
+
+def histories(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> OrderedRows:
+    """Each entity's rows in the window, by year and then by ``row_id``. A year may repeat any number of times."""
+    return OrderedRows.of(panel.where(spec.years.covers()), ["entity"], ROW_ORDER)
 
 
 def fill_sources(values: dict[str, Column]) -> dict[str, Scan]:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.storage.scratch import stage, stage_counting
+from macropanel.storage.scratch import stage
 
 
 def nodes_on_cycles(links: DataFrame) -> DataFrame:
@@ -44,8 +44,8 @@ def roll_up_forest(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
         has_parent.alias("climbing"),
         *amounts,
     )
-    state, climbing = stage_counting(start, "forest", F.col("climbing"))
-    while climbing:
+    state = stage(start, "forest")
+    while not state.where("climbing").isEmpty():
         ancestors = state.select(F.col("node").alias("root"), F.struct("root", "depth", "climbing").alias("ancestor"))
         handed_up = state.where("climbing").groupBy(F.col("root").alias("node"))
         handed_up = handed_up.agg(F.struct(*[F.sum(name).alias(name) for name in amounts]).alias("below"))
@@ -60,7 +60,7 @@ def roll_up_forest(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
                 *[(F.col(name) + F.zeroifnull(F.col("below")[name])).alias(name) for name in amounts],
             )
         )
-        state, climbing = stage_counting(doubled, "forest", F.col("climbing"))
+        state = stage(doubled, "forest")
     return state.drop("climbing")
 
 
@@ -77,9 +77,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             edges.select("low", F.lit(None))
         )
         neighbourhoods = ends.groupBy("node").agg(F.min("lower").alias("least"), F.count("*").alias("degree"))
+        least = stage(neighbourhoods.where(F.isnotnull("least")), "least")
         # In a star, a node with a lower neighbour has no other.
-        least, unsettled = stage_counting(neighbourhoods.where(F.isnotnull("least")), "least", F.col("degree") > 1)
-        if not unsettled:
+        if least.where("degree > 1").isEmpty():
             leaves = least.select("node", F.col("least").alias("component"))
             return leaves.union(leaves.select("component", "component").distinct())
         edges = _small_star(_large_star(edges, least))
@@ -88,7 +88,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to its least neighbour instead."""
     moved = edges.join(least.select(F.col("node").alias("low"), "least"), "low", "left")
-    return stage(moved.select("high", F.coalesce("least", "low").alias("low")).distinct(), "edges")
+    return stage(moved.select("high", F.coalesce("least", "low").alias("low")), "edges")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

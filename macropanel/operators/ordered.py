@@ -98,7 +98,7 @@ class OrderedRows:
         ranged = rows.join(hot, keys, "left_semi").repartitionByRange(min(block_count, MAX_BLOCKS), *keys, *order)
         # Range boundaries come from a sample, so the block numbers are written down before anything relies on them.
         blocks = stage(ranged.withColumn(_BLOCK, F.spark_partition_id()), "blocks")
-        others = rows.join(hot, keys, "left_anti").withColumn(_BLOCK, F.lit(_UNSPLIT))
+        others = rows.join(hot, keys, "left_anti").select(*rows.columns, F.lit(_UNSPLIT).alias(_BLOCK))
         return cls(others.unionByName(blocks), tuple(keys), tuple(order), blocks.select(*keys, _BLOCK).distinct())
 
     @property
@@ -128,7 +128,7 @@ class OrderedRows:
         if self.is_split:
             merged = {name: scan.merge(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
             carried = F.broadcast(self._carried_between_blocks(scans))
-            rows = rows.join(carried, self._partition, "left").withColumns(merged).drop("_carried")
+            rows = rows.join(carried, self._partition, "left").withColumns(merged).select(rows.columns)
         return replace(self, _rows=rows)
 
     @property

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.operators import align, fill, quality, series
 from macropanel.operators.ordered import OrderedRows
-from macropanel.panel import ANALYSIS_YEARS, MEASURES
+from macropanel.panel import MEASURES
 from macropanel.sources.tables import InputTables
 
 
@@ -26,10 +26,14 @@ def pivot_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return align.pivot(_catalog_values(tables, "observations"), tables.catalog.measures)
 
 
+def fill_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annual panel filled forward only, for backtests, in which no year may borrow from a later one."""
+    return fill.fill_gaps(_panel_histories(spark, data_dir), MEASURES, backward=False)
+
+
 def fill_gaps_with_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the annual panel after gap filling, with the direction and year that its value came from."""
-    panel = InputTables(spark, data_dir).read("annual_panel").where(ANALYSIS_YEARS.covers())
-    return fill.filled_cells(OrderedRows.of(panel, ["entity"], ["year", "row_id"]), MEASURES)
+    return fill.filled_cells(_panel_histories(spark, data_dir), MEASURES)
 
 
 def profile_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +54,7 @@ def check_raw_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _catalog_values(tables: InputTables, name: str) -> DataFrame:
     return series.observed(tables.read(name), tables.catalog.measures)
+
+
+def _panel_histories(spark: SparkSession, data_dir: str) -> OrderedRows:
+    return fill.histories(InputTables(spark, data_dir).read("annual_panel"))

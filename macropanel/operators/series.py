@@ -6,7 +6,7 @@ series reaches the shuffle as one short row per map task, and later windows over
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import difference, has_value, percent_change, round2
@@ -26,12 +26,17 @@ def observed(
     return observations.where(keep)
 
 
+def year_slots(years: YearWindow) -> Column:
+    """Aggregate: an array with a slot for each year of the window, holding its greatest ``value`` or null."""
+    slots = ", ".join(f"max(if(year = {year}, value, null))" for year in years)
+    return F.expr(f"array({slots})")
+
+
 def series_arrays(
     observations: DataFrame, indicators: Sequence[str] | None = None, years: YearWindow = ANALYSIS_YEARS
 ) -> DataFrame:
-    """One row per series. ``by_year`` holds a slot for each year of the window: its greatest value, or null."""
-    slots = ", ".join(f"max(if(year = {year}, value, null))" for year in years)
-    return observed(observations, indicators, years).groupBy(*SERIES).agg(F.expr(f"array({slots})").alias("by_year"))
+    """One row per series that has a value in the window, with its ``year_slots`` as ``by_year``."""
+    return observed(observations, indicators, years).groupBy(*SERIES).agg(year_slots(years).alias("by_year"))
 
 
 def entity_arrays(observations: DataFrame, indicators: Sequence[str], years: YearWindow = ANALYSIS_YEARS) -> DataFrame:
@@ -64,13 +69,18 @@ def changes_from_previous(cells: DataFrame) -> DataFrame:
     )
 
 
-def with_fallback(source: DataFrame, stand_by: DataFrame, source_origin: str = "source") -> DataFrame:
+def with_fallback(
+    source: DataFrame, stand_by: DataFrame, source_origin: str = "source", covered: DataFrame | None = None
+) -> DataFrame:
     """All source values, plus the stand-by values of the entities that have no source value at all.
 
     An entity never mixes the two, because they are different editions of the figures. ``origin`` says which it got.
+    ``covered`` may be a smaller table that names the same entities as ``source``.
     """
     columns = ["entity", "year", "indicator", "value"]
-    needed = stand_by.join(source.select("entity").distinct(), "entity", "left_anti")
+    if covered is None:
+        covered = source.select("entity").distinct()
+    needed = stand_by.join(covered, "entity", "left_anti")
     return source.select(*columns, F.lit(source_origin).alias("origin")).union(
         needed.select(*columns, F.lit("fallback").alias("origin"))
     )

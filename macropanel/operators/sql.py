@@ -25,6 +25,12 @@ WITH {_KEPT}
 SELECT entity, year, {pivoted(MEASURES)}, count(*) - count(DISTINCT indicator) AS extra_rows FROM kept GROUP BY ALL
 """
 
+FORWARD_FILLED_PANEL = f"""
+SELECT row_id, entity, year,
+       {", ".join(f"last_value({nan_to_null(name)} IGNORE NULLS) OVER w AS {name}" for name in MEASURES)}
+FROM annual_panel WHERE year BETWEEN 2000 AND 2023 WINDOW w AS (PARTITION BY entity ORDER BY year, row_id)
+"""
+
 FILLED_CELLS = f"""
 WITH neighbours AS (
     SELECT *, last_value(value IGNORE NULLS) OVER up AS before, first_value(value IGNORE NULLS) OVER down AS after,

@@ -9,7 +9,7 @@ from macropanel.operators.align import align_bounds, align_outer
 from macropanel.operators.series import observed, with_fallback
 from macropanel.panel import SERIES
 from macropanel.sources.catalog import Catalog
-from macropanel.sources.envelope import FETCH_ORDER, PAGE, flatten, latest_pages, parse_responses
+from macropanel.sources.envelope import FETCH_ORDER, PAGE, latest_pages, parse_responses
 from macropanel.storage.scratch import stage
 
 _WIDE_KEYS = ("entity", "year", "origin")
@@ -47,14 +47,16 @@ def extract(responses: DataFrame, catalog: Catalog, fallback: DataFrame) -> Extr
     series go on. An entity that is left with nothing takes its stand-by figures. Bodies are parsed once, right away.
     """
     parsed = parse_responses(catalog.name_series(responses))
-    latest = latest_pages(parsed.select(*PAGE, *FETCH_ORDER, "indicator", "problem", "values"))
-    pages = stage(latest.select(*SERIES, "problem", "values", F.size("values").alias("value_count")), "pages")
+    latest = latest_pages(parsed.select(*PAGE, *FETCH_ORDER, "indicator", "problem", "values.year", "values.value"))
+    pages = stage(latest.select(*SERIES, "problem", "year", "value", F.size("value").alias("value_count")), "pages")
 
     problem, value_count = F.min("problem"), F.sum("value_count")
-    series = pages.groupBy(*SERIES).agg(
+    outcomes = pages.groupBy(*SERIES).agg(
         F.when(problem.isNull(), value_count).otherwise(0).alias("value_count"),
         F.coalesce(problem, F.when(value_count == 0, "no values")).alias("skip_reason"),
     )
-    sound_pages = pages.join(pages.where(F.isnotnull("problem")), list(SERIES), "left_anti")
-    values = with_fallback(flatten(sound_pages), observed(fallback, catalog.measures), source_origin="api")
+    series = stage(outcomes, "series")
+    usable = series.where(F.isnull("skip_reason"))
+    fetched = pages.join(usable, list(SERIES), "left_semi").select(*SERIES, F.inline(F.arrays_zip("year", "value")))
+    values = with_fallback(fetched, observed(fallback, catalog.measures), source_origin="api", covered=usable)
     return Extraction(values, series, catalog.measures)

@@ -4,26 +4,27 @@ A run's tables and its logs are published together. One that stops half way publ
 again.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from enum import Enum
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macropanel.operators.fill import histories
 from macropanel.operators.ordered import OrderedRows
 from macropanel.operators.quality import all_passed, check_results, standard_checks
-from macropanel.panel import DEFAULT_SPEC, PanelSpec
+from macropanel.panel import DEFAULT_SPEC, ROW_ORDER, PanelSpec
 from macropanel.plans.extract import Extraction, extract
-from macropanel.plans.transform import ROW_ORDER, fact_columns, histories, transform
+from macropanel.plans.transform import fact_columns, measures_of, transform, validated_facts
 from macropanel.sources.catalog import Catalog
 from macropanel.sources.tables import InputTables
 from macropanel.storage.scratch import cached
-from macropanel.storage.store import in_parallel
-from macropanel.storage.warehouse import Warehouse
+from macropanel.storage.store import Draft, in_parallel
+from macropanel.storage.warehouse import FACTS, Warehouse
 
+RUN_LOG = "load_runs"
 CHECK_LOG = "check_results"
 SKIP_LOG = "skipped_series"
 AUDIT_LOG = "run_audit"
@@ -52,10 +53,10 @@ class LoadInputs:
     debt_lookup: DataFrame
 
     @classmethod
-    def of(cls, tables: InputTables) -> "LoadInputs":
-        return cls(
-            tables.read("api_responses"), tables.catalog, tables.read("fallback_series"), tables.read("debt_lookup")
-        )
+    def of(cls, tables: InputTables, responses: DataFrame | None = None) -> "LoadInputs":
+        """The input tables, optionally with ``responses`` from elsewhere, such as the landing zone."""
+        responses = tables.read("api_responses") if responses is None else responses
+        return cls(responses, tables.catalog, tables.read("fallback_series"), tables.read("debt_lookup"))
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,8 @@ class LoadResult:
     """The outcome of a run. ``loaded`` is false if the gate blocked it; ``facts`` include rejected entities' rows."""
 
     run_no: int
+    run_at: datetime
+    gate: Gate
     loaded: bool
     facts: DataFrame
     checks: DataFrame
@@ -81,6 +84,12 @@ def run_etl(
     return load_responses(LoadInputs.of(InputTables(spark, data_dir)), Warehouse(spark, warehouse_dir), run_at, gate)
 
 
+def loaded_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows that a load of ``annual_panel`` would store, as a lazy plan for reports to build on."""
+    tables = InputTables(spark, data_dir)
+    return validated_facts(tables.read("annual_panel"), tables.read("debt_lookup"))
+
+
 def load_responses(
     inputs: LoadInputs,
     warehouse: Warehouse,
@@ -88,19 +97,16 @@ def load_responses(
     gate: Gate = Gate.DROP_FAILED,
     spec: PanelSpec = DEFAULT_SPEC,
 ) -> LoadResult:
-    """Extract, transform, validate and load, and log checks, skipped series and an audit. The catalog sets the measures."""
+    """Extract, transform, validate and load, with the catalog's measures. Also logs skipped series and an audit."""
     run_at = run_at or datetime.now(UTC)
     spec = replace(spec, measures=inputs.catalog.measures)
     extraction = extract(inputs.responses, inputs.catalog, inputs.fallback)
-    with cached(extraction.rows_to_load().repartition("entity")) as wide:
+    with cached(extraction.rows_to_load().repartition("entity")) as wide, warehouse.change() as draft:
         history = OrderedRows.bounded(wide.where(spec.years.covers()), ["entity"], ROW_ORDER)
-
-        def logs(checks: DataFrame) -> dict[str, DataFrame]:
-            audit = _audit(extraction, inputs.fallback, wide, checks, spec)
-            return {SKIP_LOG: extraction.skipped_series, AUDIT_LOG: audit}
-
-        facts = transform(history, inputs.debt_lookup, spec, run_at)
-        return _validate_and_load(facts, warehouse, run_at, gate, spec, logs)
+        result = _validate(transform(history, inputs.debt_lookup, spec, run_at), draft, run_at, gate, spec)
+        logs = {SKIP_LOG: extraction.skipped_series, AUDIT_LOG: _audit(extraction, inputs.fallback, wide, result, spec)}
+        _load(result, logs, warehouse, draft)
+    return result
 
 
 def load_panel(
@@ -111,72 +117,69 @@ def load_panel(
     gate: Gate = Gate.DROP_FAILED,
     spec: PanelSpec = DEFAULT_SPEC,
 ) -> LoadResult:
-    """Transform, validate and load rows that are wide already, and log the checks."""
+    """Transform, validate and load rows that are wide already. Their numeric columns are the measures."""
     run_at = run_at or datetime.now(UTC)
-    facts = transform(histories(panel, spec), debt_lookup, spec, run_at)
-    return _validate_and_load(facts, warehouse, run_at, gate, spec, lambda checks: {})
+    spec = replace(spec, measures=measures_of(panel))
+    with warehouse.change() as draft:
+        result = _validate(transform(histories(panel, spec), debt_lookup, spec, run_at), draft, run_at, gate, spec)
+        _load(result, {}, warehouse, draft)
+    return result
 
 
 def last_loaded_runs(warehouse: Warehouse) -> DataFrame:
     """For each entity, the ``run_no`` of the last run that loaded it."""
-    loads = warehouse.read(CHECK_LOG).where("entity_loaded")
-    return loads.groupBy("entity").agg(F.max("run_no").alias("run_no"))
+    passes, runs = warehouse.read(CHECK_LOG).where("entity_passed"), warehouse.read(RUN_LOG).where("loaded")
+    return passes.join(runs, "run_no", "left_semi").groupBy("entity").agg(F.max("run_no").alias("run_no"))
+
+
+def _validate(facts: DataFrame, draft: Draft, run_at: datetime, gate: Gate, spec: PanelSpec) -> LoadResult:
+    """Run and log the checks. They read three of the measures, so nothing else is computed for a blocked run."""
+    results = check_results(facts, standard_checks(spec.years))
+    checks = draft.append(CHECK_LOG, _stamped(results, draft.version, run_at))
+    loaded = gate is not Gate.ALL_OR_NOTHING or all_passed(checks)
+    return LoadResult(draft.version, run_at, gate, loaded, facts.select(fact_columns(spec)), checks)
+
+
+def _load(result: LoadResult, logs: dict[str, DataFrame], warehouse: Warehouse, draft: Draft) -> None:
+    def write_tables() -> None:
+        passing = result.facts.join(result.checks.where(~F.col("passed")), "entity", "left_anti")
+        replaced = None
+        if result.gate is Gate.KEEP_LAST_GOOD and FACTS in draft.tables:
+            replaced = draft.groups(result.checks.where("entity_passed").select("entity"))
+        warehouse.write_tables(draft, passing, replaced)
+
+    run = draft.spark.sql("SELECT ? AS gate, ? AS loaded", [result.gate.value, result.loaded])
+    log_writes = [
+        partial(draft.append, name, _stamped(log, result.run_no, result.run_at))
+        for name, log in {RUN_LOG: run, **logs}.items()
+    ]
+    in_parallel(draft.spark, *([write_tables] if result.loaded else []), *log_writes)
 
 
-def stamped(log: DataFrame, run_no: int, run_at: datetime) -> DataFrame:
-    """Log rows with the run that they belong to."""
+def _stamped(log: DataFrame, run_no: int, run_at: datetime) -> DataFrame:
     return log.withColumns({"run_no": F.lit(run_no), "run_at": F.lit(run_at)})
 
 
-def _validate_and_load(
-    facts: DataFrame,
-    warehouse: Warehouse,
-    run_at: datetime,
-    gate: Gate,
-    spec: PanelSpec,
-    more_logs: Callable[[DataFrame], dict[str, DataFrame]],
-) -> LoadResult:
-    with cached(facts), warehouse.change() as draft:
-        results = check_results(facts, standard_checks(spec.years))
-        loaded = gate is not Gate.ALL_OR_NOTHING or all_passed(results)
-        results = results.withColumn("entity_loaded", F.col("entity_passed") & loaded)
-        checks = draft.append(CHECK_LOG, stamped(results, draft.version, run_at))
-
-        logs = more_logs(checks).items()
-        writes = [partial(draft.append, name, stamped(log, draft.version, run_at)) for name, log in logs]
-        if loaded:
-            passing = facts.join(checks.where(~F.col("passed")), "entity", "left_anti").select(fact_columns(spec))
-            replaced = None
-            if gate is Gate.KEEP_LAST_GOOD:
-                replaced = draft.groups(checks.where("entity_passed").select("entity"))
-            writes.append(partial(warehouse.write_tables, draft, passing, replaced))
-        in_parallel(warehouse.spark, *writes)
-    return LoadResult(draft.version, loaded, facts.select(fact_columns(spec)), checks)
-
-
 def _audit(
-    extraction: Extraction, fallback: DataFrame, wide: DataFrame, checks: DataFrame, spec: PanelSpec
+    extraction: Extraction, fallback: DataFrame, wide: DataFrame, result: LoadResult, spec: PanelSpec
 ) -> DataFrame:
     """Per entity, where its data came from and how much was left after each phase. One aggregate, no joins."""
     phases = [
         extraction.series.select("entity", "value_count"),
         fallback.select("entity"),
         wide.select("entity", "origin", "year", "copies"),
-        checks.select("entity", "passed", "entity_loaded"),
+        result.checks.select("entity", "passed"),
     ]
-    evidence = phases.pop()
-    for phase in phases:
-        evidence = evidence.unionByName(phase, allowMissingColumns=True)
+    evidence = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), phases)
+    origin = F.when(F.bool_or(F.col("origin") == "api"), "api").when(F.count("origin") > 0, "fallback")
     fact_rows = F.zeroifnull(F.sum(F.when(spec.years.covers(), F.col("copies")))).try_cast("bigint")
+    failed_checks = F.count_if(~F.col("passed"))
     return evidence.groupBy("entity").agg(
-        F.when(F.bool_or(F.col("origin") == "api"), "api")
-        .when(F.count("origin") > 0, "fallback")
-        .otherwise("none")
-        .alias("origin"),
+        origin.otherwise("none").alias("origin"),
         F.count_if(F.col("value_count") > 0).alias("series_extracted"),
         F.zeroifnull(F.sum("value_count")).alias("records_extracted"),
         F.zeroifnull(F.sum("copies")).try_cast("bigint").alias("wide_rows"),
         fact_rows.alias("fact_rows"),
-        F.count_if(~F.col("passed")).alias("failed_checks"),
-        F.when(F.bool_or("entity_loaded"), fact_rows).otherwise(0).alias("loaded_rows"),
+        failed_checks.alias("failed_checks"),
+        F.when((failed_checks == 0) & result.loaded, fact_rows).otherwise(0).alias("loaded_rows"),
     )

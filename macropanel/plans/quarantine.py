@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macropanel.operators.fill import histories
 from macropanel.operators.quality import standard_checks, violations, year_range_check
 from macropanel.panel import DEFAULT_SPEC, PanelSpec
-from macropanel.plans.transform import clean, histories
+from macropanel.plans.transform import clean
 
 QUARANTINE = "quarantined_rows"
 

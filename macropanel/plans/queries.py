@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macropanel.operators.align import pivot
+from macropanel.operators.fill import histories
 from macropanel.operators.quality import check_results, standard_checks
 from macropanel.operators.ranking import top_k
 from macropanel.operators.series import observed
-from macropanel.panel import CHANGE_MEASURES, MEASURES
+from macropanel.panel import CHANGE_MEASURES, MEASURES, ROW_ORDER
 from macropanel.plans import incremental
 from macropanel.plans.extract import extract
 from macropanel.plans.load import (
@@ -26,39 +27,36 @@ from macropanel.plans.load import (
     last_loaded_runs,
     load_panel,
     load_responses,
+    loaded_facts,
     run_etl,
 )
 from macropanel.plans.quarantine import QUARANTINE, failing_rows
-from macropanel.plans.transform import ROW_ORDER, clean, fact_columns, histories, transform, validated_facts
+from macropanel.plans.transform import clean, fact_columns, transform
 from macropanel.sources.tables import InputTables
 from macropanel.storage.database import Database
-from macropanel.storage.scratch import scratch_folder
+from macropanel.storage.scratch import cached
 from macropanel.storage.store import Store
-from macropanel.storage.warehouse import CHANGES, FACTS, SUMMARY, Warehouse
+from macropanel.storage.warehouse import CHANGES, FACTS, SUMMARY, Warehouse, restated_figures, tables_from
 
 # Where the two-run queries divide their input into an earlier and a later delivery.
 SECOND_FETCH_FROM = datetime(2025, 7, 1, tzinfo=UTC)
 NEW_REVISIONS_FROM = datetime(2025, 12, 24, tzinfo=UTC)
 
 
-def loaded_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rows that a load of ``annual_panel`` would store, as a lazy plan for reports to build on."""
-    tables = InputTables(spark, data_dir)
-    return validated_facts(tables.read("annual_panel"), tables.read("debt_lookup"))
-
-
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
-
-
 def extract_wide_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract phase: each entity's latest usable series side by side, with the skipped ones logged."""
     inputs = LoadInputs.of(InputTables(spark, data_dir))
     extraction = extract(inputs.responses, inputs.catalog, inputs.fallback)
-    Store(spark, scratch_folder(spark, "extract")).replace(SKIP_LOG, extraction.skipped_series)
+    Store.in_scratch(spark).replace(SKIP_LOG, extraction.skipped_series)
     return extraction.wide_rows()
 
 
+def extract_skipped_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested series that give the load nothing, each with the reason."""
+    inputs = LoadInputs.of(InputTables(spark, data_dir))
+    return extract(inputs.responses, inputs.catalog, inputs.fallback).skipped_series
+
+
 def transform_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transform phase: every panel row of the window filled, rounded and labelled, before any validation."""
     tables = InputTables(spark, data_dir)
@@ -85,29 +83,29 @@ def validate_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the panel rows that break a check in a quarantine table, and list them."""
     failing = failing_rows(InputTables(spark, data_dir).read("annual_panel"))
-    return Store(spark, scratch_folder(spark, "quarantine")).replace(QUARANTINE, failing).drop(*MEASURES)
+    return Store.in_scratch(spark).replace(QUARANTINE, failing).drop(*MEASURES)
 
 
 def load_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load phase: store the three tables, and return the summary beside the yearly changes."""
-    warehouse = new_warehouse(spark)
+    warehouse = Warehouse.in_scratch(spark)
     warehouse.load(loaded_facts(spark, data_dir))
     stored = warehouse.tables()
     return stored[SUMMARY].join(stored[CHANGES].drop(*CHANGE_MEASURES), ["entity", "year"])
 
 
-def load_relational_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+def load_relational_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three tables to a database twice, as successive runs would, and read the yearly changes back."""
-    database = database or Database.of_session(spark)
-    facts = loaded_facts(spark, data_dir)
-    for _ in range(2):
-        database.load(facts)
+    database = Database.of_session(spark)
+    with cached(loaded_facts(spark, data_dir)) as facts:
+        for _ in range(2):
+            database.publish(tables_from(facts))
     return database.read(spark, CHANGES)
 
 
 def warehouse_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """What SQL sees of each warehouse table before and after the first load."""
-    warehouse = new_warehouse(spark)
+    warehouse = Warehouse.in_scratch(spark)
 
     def overview(phase: str) -> DataFrame:
         selects = [
@@ -126,24 +124,24 @@ def warehouse_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load from the landed responses and return the stored fact table."""
-    warehouse = new_warehouse(spark)
+    warehouse = Warehouse.in_scratch(spark)
     run_etl(spark, data_dir, warehouse.root)
     return warehouse.table(FACTS)
 
 
 def etl_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load and return its audit record for each entity."""
-    warehouse = new_warehouse(spark)
+    warehouse = Warehouse.in_scratch(spark)
     run_etl(spark, data_dir, warehouse.root)
     return warehouse.read(AUDIT_LOG).drop("run_no", "run_at")
 
 
 def etl_all_or_nothing_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stand-by figures and then the annual panel behind the strict gate, and show what each run did."""
-    tables, warehouse = InputTables(spark, data_dir), new_warehouse(spark)
-    stand_by = pivot(observed(tables.read("fallback_series"), MEASURES), MEASURES).withColumn("row_id", F.lit(0))
+    tables, warehouse = InputTables(spark, data_dir), Warehouse.in_scratch(spark)
+    stand_by = pivot(observed(tables.read("fallback_series"), MEASURES), MEASURES).drop("extra_rows")
     outcomes = []
-    for panel in (stand_by, tables.read("annual_panel")):
+    for panel in (stand_by.withColumn("row_id", F.col("year")), tables.read("annual_panel")):
         result = load_panel(panel, tables.read("debt_lookup"), warehouse, gate=Gate.ALL_OR_NOTHING)
         outcomes.append(_run_outcome(result, warehouse.table(FACTS)))
     return reduce(DataFrame.union, outcomes)
@@ -151,7 +149,7 @@ def etl_all_or_nothing_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_refresh_keep_last_good(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the earlier responses, then all, and return the summary with the run that each entity's rows are from."""
-    inputs, warehouse = LoadInputs.of(InputTables(spark, data_dir)), new_warehouse(spark)
+    inputs, warehouse = LoadInputs.of(InputTables(spark, data_dir)), Warehouse.in_scratch(spark)
     earlier = replace(inputs, responses=inputs.responses.where(F.col("fetched_at") < SECOND_FETCH_FROM))
     for delivery in (earlier, inputs):
         load_responses(delivery, warehouse, gate=Gate.KEEP_LAST_GOOD)
@@ -160,7 +158,7 @@ def etl_refresh_keep_last_good(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a load after its fact table, start it again, and reconcile the three tables."""
-    inputs, warehouse = LoadInputs.of(InputTables(spark, data_dir)), new_warehouse(spark)
+    inputs, warehouse = LoadInputs.of(InputTables(spark, data_dir)), Warehouse.in_scratch(spark)
 
     def stop(table: str) -> None:
         raise InterruptedError(f"stopped after writing {table}")
@@ -188,12 +186,22 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the observations with the earlier revisions, apply the new ones, and return the stored fact table."""
-    tables, warehouse = InputTables(spark, data_dir), new_warehouse(spark)
+    return _refreshed_warehouse(spark, data_dir).table(FACTS)
+
+
+def etl_restated_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored figures that the incremental refresh added, removed or changed, as a notice for their users."""
+    warehouse = _refreshed_warehouse(spark, data_dir)
+    return restated_figures(warehouse.snapshot(1).read(FACTS), warehouse.table(FACTS))
+
+
+def _refreshed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    tables, warehouse = InputTables(spark, data_dir), Warehouse.in_scratch(spark)
     revisions, debt_lookup = tables.read("indicator_revisions"), tables.read("debt_lookup")
     is_new = F.col("received_at") >= NEW_REVISIONS_FROM
     incremental.first_load(tables.read("observations"), revisions.where(~is_new), debt_lookup, warehouse)
     incremental.apply_revisions(revisions.where(is_new), debt_lookup, warehouse)
-    return warehouse.table(FACTS)
+    return warehouse
 
 
 def _run_outcome(result: LoadResult, stored: DataFrame) -> DataFrame:

@@ -96,6 +96,15 @@ PANEL_LOAD = load_sql("annual_panel")
 
 WIDE_PANEL = f"WITH {extract_sql()} SELECT * FROM wide"
 
+SKIPPED_SERIES = f"""
+WITH {PARSED}
+SELECT entity, indicator,
+       coalesce(min(CASE WHEN failed THEN 'request failed' WHEN document IS NULL THEN 'body is not a JSON array'
+                         WHEN bad THEN 'malformed record' END), 'no values') AS skip_reason
+FROM responses JOIN indicator_catalog USING (code) LEFT JOIN valued USING (response_id)
+WHERE latest GROUP BY entity, indicator HAVING bool_or(bad) OR count(value) = 0
+"""
+
 FACT_ROWS = f"WITH {PANEL_LOAD} SELECT * FROM facts"
 
 LATEST_PERIODS = f"""
@@ -190,3 +199,19 @@ FROM ({FULL_RUN_FACTS}), {_TABLES} GROUP BY ALL
 """
 
 REVISED_FACTS = f"WITH {load_sql(wide_sql(f'({MERGED_CELLS})'))} SELECT * FROM loaded"
+
+_EARLIER_REVISIONS = "(FROM indicator_revisions WHERE received_at < TIMESTAMPTZ '2025-12-24 00:00:00+00')"
+
+
+def _figures_sql(facts: str, column: str) -> str:
+    measures = ", ".join(MEASURES)
+    return f"(UNPIVOT (SELECT entity, year, {measures} FROM ({facts})) ON {measures} INTO NAME indicator VALUE {column})"
+
+
+RESTATED_FIGURES = f"""
+SELECT entity, year, indicator, old_value, new_value,
+       CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM {_figures_sql(REVISED_FACTS.replace("indicator_revisions", _EARLIER_REVISIONS), "old_value")}
+FULL JOIN {_figures_sql(REVISED_FACTS, "new_value")} USING (entity, year, indicator)
+WHERE old_value IS DISTINCT FROM new_value
+"""

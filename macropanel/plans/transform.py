@@ -14,13 +14,13 @@ from pyspark.sql.types import NumericType
 
 from macropanel.functions.bands import DEBT_CLASSES, INFLATION_BANDS
 from macropanel.functions.instants import utc_text
-from macropanel.functions.numbers import difference, has_value, nan_to_null, percent_change, round2
+from macropanel.functions.numbers import difference, nan_to_null, percent_change, round2
 from macropanel.operators.fill import fill_sources, gap_filler
 from macropanel.operators.ordered import OrderedRows, previous
 from macropanel.operators.quality import Check, standard_checks, with_verdict
-from macropanel.panel import DEBT, DEFAULT_SPEC, FX_RATE, GROWTH, INFLATION, PanelSpec
+from macropanel.operators.series import observed, year_slots
+from macropanel.panel import DEBT, DEFAULT_SPEC, FX_RATE, GROWTH, INFLATION, ROW_ORDER, PanelSpec
 
-ROW_ORDER = ("year", "row_id")
 DERIVED_COLUMNS = (
     "inflation_band",
     "fx_yoy_change_pct",
@@ -41,11 +41,6 @@ def measures_of(panel: DataFrame) -> tuple[str, ...]:
     return tuple(name for name in numeric if name not in ROW_ORDER)
 
 
-def histories(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> OrderedRows:
-    """Each entity's rows in the window, by year and then by ``row_id``. A year may repeat any number of times."""
-    return OrderedRows.of(panel.where(spec.years.covers()), ["entity"], ROW_ORDER)
-
-
 def clean(history: OrderedRows, measures: Sequence[str]) -> DataFrame:
     """Fill and round the measures, and mark all but the first row of a year with ``repeats_year``."""
     return _without_helpers(_cleaned(history, measures).rows)
@@ -64,7 +59,7 @@ def transform(
     cleaned = _cleaned(history, spec.measures)
     if debt_lookup is not None:
         # After filling, debt is null only where the whole series is missing.
-        looked_up = F.coalesce(DEBT, F.col("_debt_by_year")[F.col("year")])
+        looked_up = F.coalesce(DEBT, round2(F.get("_debt_by_year", F.col("year") - spec.years.first)))
         cleaned = cleaned.with_group_row(_debt_by_year(debt_lookup, spec)).with_columns({DEBT: looked_up})
     previous_rate = F.when(F.isnotnull("_previous_year"), round2(gap_filler(FX_RATE)))
     derived: dict[str, Column] = {
@@ -109,10 +104,8 @@ def _cleaned(history: OrderedRows, measures: Sequence[str]) -> OrderedRows:
 
 
 def _debt_by_year(debt_lookup: DataFrame, spec: PanelSpec) -> DataFrame:
-    """One map per entity, so the join shares the windows' partitioning instead of shuffling the facts by year."""
-    figures = debt_lookup.where(spec.years.covers() & has_value())
-    entries = F.collect_list(F.struct("year", round2(F.col("value"))))
-    return figures.groupBy("entity").agg(F.map_from_entries(entries).alias("_debt_by_year"))
+    """One row per entity, so the join shares the windows' partitioning instead of shuffling the facts by year."""
+    return observed(debt_lookup, years=spec.years).groupBy("entity").agg(year_slots(spec.years).alias("_debt_by_year"))
 
 
 def _without_helpers(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.operators.ranking import numbered, top_k
+from macropanel.storage.warehouse import CHANGES, FACTS, SUMMARY
 
 
 def full_columns(facts: DataFrame) -> DataFrame:
@@ -24,6 +25,10 @@ def change_records(changes: DataFrame, rows: int = 15) -> DataFrame:
     return _place_after_year(top_k(changes, ["entity"], [F.desc("year")], rows))
 
 
+# Each feed's name, the warehouse table that it reads, and its function.
+FEEDS = {"full": (FACTS, full_columns), "summary": (SUMMARY, summary_records), "changes": (CHANGES, change_records)}
+
+
 def write_feed(feed: DataFrame, folder: str) -> DataFrame:
     """Write the feed to a new folder, and return it as read from there."""
     feed.write.json(folder, ignoreNullFields=False)

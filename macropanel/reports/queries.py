@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.panel import DEBT
-from macropanel.plans.queries import loaded_facts, new_warehouse
+from macropanel.plans.load import loaded_facts
 from macropanel.reports import feeds, standard
 from macropanel.storage.scratch import scratch_folder
 from macropanel.storage.store import Store
-from macropanel.storage.warehouse import macro_summary, yearly_changes
+from macropanel.storage.warehouse import Warehouse, macro_summary, yearly_changes
 
 
 def report_macro_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +53,9 @@ def report_credit_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_pack_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse, publish all eight reports from it and return the manifest."""
-    warehouse = new_warehouse(spark)
+    warehouse = Warehouse.in_scratch(spark)
     warehouse.load(loaded_facts(spark, data_dir))
-    return standard.publish_pack(warehouse, Store(spark, scratch_folder(spark, "reports")))
+    return standard.publish_pack(warehouse, Store.in_scratch(spark))
 
 
 def dashboard_debt_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,6 +123,13 @@ def run_report(warehouse: Warehouse, name: str) -> DataFrame:
     return report(warehouse.table(table))
 
 
+def in_reading_order(report: DataFrame) -> DataFrame:
+    """A report sorted for people: by entity, the best years before the worst, and then by place or period."""
+    lists = [F.desc("category")] if "category" in report.columns else []
+    place = next(name for name in ("row_no", "year", "decade") if name in report.columns)
+    return report.orderBy("entity", *lists, place)
+
+
 def publish_pack(warehouse: Warehouse, destination: Store) -> DataFrame:
     """Replace all published reports at once from one load, and count the written rows per report and entity."""
     tables = warehouse.tables()

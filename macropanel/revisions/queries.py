@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from macropanel.revisions import cells, vintages
 from macropanel.sources.tables import InputTables
-from macropanel.storage.scratch import scratch_folder
 from macropanel.storage.store import Store
 
 SECOND_BATCH_FROM = datetime(2025, 7, 1, tzinfo=UTC)
@@ -16,7 +15,7 @@ QUARTER_STARTS = (date(2025, 4, 1), date(2025, 7, 1), date(2025, 10, 1), date(20
 
 def merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the observations as cells, merge the feed into them in two batches, and return what remains."""
-    tables, store = InputTables(spark, data_dir), Store(spark, scratch_folder(spark, "cells"))
+    tables, store = InputTables(spark, data_dir), Store.in_scratch(spark)
     store.replace(cells.CELLS, cells.extracted_cells(tables.read("observations")))
     in_second_batch = F.col("received_at") >= SECOND_BATCH_FROM
     for in_batch in (~in_second_batch, in_second_batch):
@@ -27,7 +26,7 @@ def merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of every figure, with its period of validity, in a history table."""
     history = vintages.versions(_revisions(spark, data_dir))
-    return Store(spark, scratch_folder(spark, "history")).replace("revision_history", history)
+    return Store.in_scratch(spark).replace("revision_history", history)
 
 
 def panel_as_of_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.instants import micros, micros_between
+from macropanel.functions.numbers import change_kind
 from macropanel.operators.ordered import OrderedRows, following, total_before
 from macropanel.operators.ranking import top_k
 from macropanel.sources.catalog import Catalog
@@ -83,7 +84,6 @@ def refetch_differences(responses: DataFrame, catalog: Catalog) -> DataFrame:
     last_two = top_k(usable.select(*page, *FETCH_ORDER, "values"), page, [F.desc(name) for name in FETCH_ORDER], 2)
     refetched = last_two.withColumn("fetches", F.count("*").over(Window.partitionBy(*page))).where("fetches = 2")
     old, new = F.col("old_value"), F.col("new_value")
-    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
         flatten(refetched)
         .groupBy(*page, "year")
@@ -91,6 +91,6 @@ def refetch_differences(responses: DataFrame, catalog: Catalog) -> DataFrame:
             F.max(F.when(F.col("row_no") == 2, F.col("value"))).alias("old_value"),
             F.max(F.when(F.col("row_no") == 1, F.col("value"))).alias("new_value"),
         )
-        .where(~old.eqNullSafe(new))
-        .select(*page, "year", change.alias("change"), old, new)
+        .select(*page, "year", change_kind(old, new).alias("change"), old, new)
+        .where(F.isnotnull("change"))
     )

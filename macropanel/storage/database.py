@@ -7,12 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.panel import ANALYSIS_YEARS, YearWindow
-from macropanel.storage.scratch import cached, scratch_folder
+from macropanel.storage.scratch import scratch_folder
 from macropanel.storage.store import in_parallel
-from macropanel.storage.warehouse import DERIVED_TABLES, FACTS
 
 URL_SETTING = "spark.macropanel.jdbcUrl"
 
+_WRITE_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -32,19 +33,23 @@ class Database:
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
         return cls(f"jdbc:derby:{scratch_folder(spark, 'database').removeprefix('file:')};create=true")
 
-    def load(self, facts: DataFrame) -> None:
-        """Replace the schema and rows of all three tables from validated fact rows.
+    def publish(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the schema and rows of the named tables, such as those of ``Warehouse.tables``.
 
-        The tables are replaced one by one, not in one transaction. If a load fails, run it again.
+        They are replaced side by side, not in one transaction. If that fails, run it again.
         """
-        with cached(facts):
-            tables = {FACTS: facts, **{name: derive(facts) for name, derive in DERIVED_TABLES.items()}}
-            in_parallel(facts.sparkSession, *[partial(self.replace, name, rows) for name, rows in tables.items()])
+        spark = next(iter(tables.values())).sparkSession
+        in_parallel(spark, *[partial(self.replace, name, rows) for name, rows in tables.items()])
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        text_columns = ", ".join(f"{column} {self.text_type}" for column, kind in rows.dtypes if kind == "string")
-        writer = rows.write.options(numPartitions=self.connections_per_table, batchsize=10_000)
-        writer.option("createTableColumnTypes", text_columns).jdbc(self.url, name, "overwrite", dict(self.options))
+        """Replace one table. A task whose executor is lost just after its commit writes twice, so rows are counted."""
+        expected = rows.count()
+        for _ in range(_WRITE_ATTEMPTS):
+            self._write(name, rows)
+            count = f"(SELECT count(*) AS row_count FROM {name}) counted"
+            if rows.sparkSession.read.jdbc(self.url, count, properties=dict(self.options)).first()[0] == expected:
+                return
+        raise RuntimeError(f"{name} doesn't hold the {expected} rows that were written to it")
 
     def read(self, spark: SparkSession, name: str, years: YearWindow = ANALYSIS_YEARS) -> DataFrame:
         """The whole table, read over several connections that each take a range of years."""
@@ -57,3 +62,8 @@ class Database:
             numPartitions=self.connections_per_table,
             properties=dict(self.options),
         )
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        text_columns = ", ".join(f"{column} {self.text_type}" for column, kind in rows.dtypes if kind == "string")
+        writer = rows.write.options(numPartitions=self.connections_per_table, batchsize=10_000)
+        writer.option("createTableColumnTypes", text_columns).jdbc(self.url, name, "overwrite", dict(self.options))

@@ -11,11 +11,13 @@ join. One job at a time may write to a store.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from macropanel.storage.files import Location
+from macropanel.storage.scratch import scratch_folder
 
 MAX_UPDATES = 16
 
@@ -157,13 +160,16 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def snapshot(self) -> Snapshot:
-        """The latest published version; version 0, without tables, in a new store."""
-        names = [name for name in self._at("_versions").children() if name.endswith(".json")]
-        if not names:
-            return Snapshot(self.spark, self.root, 0, {})
-        tables = json.loads(self._at(f"_versions/{names[-1]}").read_text())
-        return Snapshot(self.spark, self.root, int(names[-1].removesuffix(".json")), tables)
+    @classmethod
+    def in_scratch(cls, spark: SparkSession) -> Self:
+        """A new store in the session's shared scratch folder."""
+        return cls(spark, scratch_folder(spark, cls.__name__.lower()))
+
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """A published version, by default the latest. Version 0 is the empty store."""
+        version = self._latest_version() if version is None else version
+        tables = json.loads(self._version_file(version).read_text()) if version else {}
+        return Snapshot(self.spark, self.root, version, tables)
 
     def read(self, name: str, empty_schema: str | None = None) -> DataFrame:
         return self.snapshot().read(name, empty_schema)
@@ -175,7 +181,7 @@ class Store:
         yield draft
         pending = self._at(f"_versions/{uuid.uuid4().hex}.pending")
         pending.write_text(json.dumps(draft.tables))
-        if not pending.rename_to(self._at(f"_versions/{draft.version:010d}.json")):
+        if not pending.rename_to(self._version_file(draft.version)):
             raise ConcurrentWriteError(f"version {draft.version} of {self.root} was written by another job")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
@@ -194,5 +200,15 @@ class Store:
             if f"{name}/{child}" not in used and int(child.partition("-")[0]) <= current.version
         ]
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing what may be years of stream batches."""
+        ceiling = 1
+        while self._version_file(ceiling).exists():
+            ceiling *= 2
+        return bisect_left(range(1, ceiling), True, ceiling // 2, key=lambda n: not self._version_file(n).exists())
+
+    def _version_file(self, version: int) -> Location:
+        return self._at(f"_versions/{version:010d}.json")
+
     def _at(self, path: str) -> Location:
         return Location(self.spark, f"{self.root}/{path}")

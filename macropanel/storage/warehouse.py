@@ -1,12 +1,12 @@
 """The warehouse: a fact table and two narrower tables derived from it, which always change together."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.functions.numbers import difference
+from macropanel.functions.numbers import change_kind, difference
 from macropanel.operators.ranking import by_year
 from macropanel.panel import CHANGE_MEASURES, HEADLINE_MEASURES, MEASURES
 from macropanel.storage.store import Draft, Groups, Store, in_parallel
@@ -47,6 +47,30 @@ def yearly_changes(facts: DataFrame) -> DataFrame:
 DERIVED_TABLES = {SUMMARY: macro_summary, CHANGES: yearly_changes}
 
 
+def tables_from(facts: DataFrame) -> dict[str, DataFrame]:
+    """The three tables that validated fact rows give, by name."""
+    return {FACTS: facts, **{name: derive(facts) for name, derive in DERIVED_TABLES.items()}}
+
+
+def restated_figures(before: DataFrame, after: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The cells that differ between two versions of the fact table, also through filling or an entity's removal."""
+    old, new = (
+        facts.select("entity", "year", F.struct(*measures).alias(side))
+        for side, facts in (("old", before), ("new", after))
+    )
+    pairs = [
+        F.struct(F.lit(name), F.col("old")[name].alias("old_value"), F.col("new")[name].alias("new_value"))
+        for name in measures
+    ]
+    return (
+        old.join(new, ["entity", "year"], "full")
+        .where(~F.equal_null("old", "new"))
+        .select("entity", "year", F.inline(F.array(*pairs)).alias("indicator", "old_value", "new_value"))
+        .withColumn("change", change_kind(F.col("old_value"), F.col("new_value")))
+        .where(F.isnotnull("change"))
+    )
+
+
 class Warehouse(Store):
     """A store with the three tables. ``on_written`` is told the name of each as soon as its rows are written."""
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from macropanel.revisions.cells import current_cells
 from macropanel.sources.tables import InputTables
-from macropanel.storage.scratch import scratch_folder
 from macropanel.storage.store import Store
 from macropanel.storage.warehouse import CHANGES
 from macropanel.streaming import responses, revisions
@@ -66,5 +65,4 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run(job: StreamJob) -> Store:
-    spark = job.updates.sparkSession
-    return job.catch_up(Store(spark, scratch_folder(spark, "stream")))
+    return job.catch_up(Store.in_scratch(job.updates.sparkSession))

@@ -20,12 +20,14 @@ _SERIES_PAGE = ("entity", "indicator", "page")
 
 
 def ingest_responses(responses: DataFrame, catalog: Catalog) -> StreamJob:
-    """Keep each page's values from its latest usable response, and quarantine the unusable responses."""
-
-    def apply(draft: Draft, parsed: DataFrame) -> None:
-        with cached(parsed):
-            bad = parsed.where(F.isnotnull("problem")).select(*FETCH_ORDER, *PAGE, "http_status", "error", "problem")
-            usable = parsed.where(F.isnull("problem")).select(*_SERIES_PAGE, *FETCH_ORDER, "values")
+    """Keep each page's values from its latest usable response, and quarantine the unusable responses whole."""
+    unusable = F.isnotnull("problem")
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        parsed = parse_responses(batch.withColumn("raw", F.col("body")))
+        with cached(parsed.withColumn("body", F.when(unusable, F.col("raw"))).drop("raw")) as parsed:
+            bad = parsed.where(unusable).select(*responses.columns, "problem")
+            usable = parsed.where(~unusable).select(*_SERIES_PAGE, *FETCH_ORDER, "values")
             pages = latest(usable, _SERIES_PAGE, FETCH_ORDER)
             if PAGE_VALUES in draft.tables:
                 pages = newer_than_stored(pages, draft.read(PAGE_VALUES), _SERIES_PAGE, FETCH_ORDER)
@@ -38,7 +40,7 @@ def ingest_responses(responses: DataFrame, catalog: Catalog) -> StreamJob:
                 partial(draft.append, BAD_RESPONSES, bad),
             )
 
-    return StreamJob(parse_responses(catalog.name_series(responses)), apply)
+    return StreamJob(catalog.name_series(responses), apply)
 
 
 def ingested_values(store: Store) -> DataFrame:

@@ -45,8 +45,11 @@ class StreamJob:
             return writer.start(checkpointLocation=f"{store.root}/_stream")
 
     def catch_up(self, store: Store) -> Store:
-        """Process all input that has arrived, then stop."""
+        """Process all input that has arrived, then stop. Without any, a new store gets its tables empty."""
         self.start(store).awaitTermination()
+        if not store.snapshot().version:
+            with store.change() as draft:
+                self.apply(draft, store.spark.createDataFrame([], self.updates.schema))
         return store
 
 

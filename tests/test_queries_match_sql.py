@@ -30,10 +30,12 @@ CASES = [
     (operators.align_series_outer, operators_sql.ALIGNED_SERIES),
     (operators.pivot_indicators, operators_sql.PIVOTED_INDICATORS),
     (operators.fill_gaps_with_origin, operators_sql.FILLED_CELLS),
+    (operators.fill_forward, operators_sql.FORWARD_FILLED_PANEL),
     (operators.profile_missing_cells, operators_sql.MISSING_CELLS),
     (operators.series_changes, operators_sql.SERIES_CHANGES),
     (operators.check_raw_observations, operators_sql.RAW_FAULTS),
     (plans.extract_wide_panel, plans_sql.WIDE_PANEL),
+    (plans.extract_skipped_series, plans_sql.SKIPPED_SERIES),
     (plans.transform_fact_table, plans_sql.FACT_ROWS),
     (plans.latest_periods, plans_sql.LATEST_PERIODS),
     (plans.validate_fact_table, plans_sql.CHECK_RESULTS),
@@ -46,6 +48,7 @@ CASES = [
     (plans.etl_all_or_nothing_gate, plans_sql.GATED_RUNS),
     (plans.etl_refresh_keep_last_good, plans_sql.LAST_GOOD_SUMMARY),
     (plans.etl_restart_after_stop, plans_sql.TABLE_RECONCILIATION),
+    (plans.etl_restated_figures, plans_sql.RESTATED_FIGURES),
     (plans.etl_incremental_refresh, plans_sql.REVISED_FACTS),
     (reports.report_macro_summary, reports_sql.MACRO_SUMMARY),
     (reports.report_decade_averages, reports_sql.DECADE_AVERAGES),
