@@ -1,3 +1 @@
 """Load, validate and analyse yearly economic indicators for many entities with PySpark."""
-
-__version__ = "0.1.0"

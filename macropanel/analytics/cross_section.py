@@ -12,6 +12,7 @@ from macropanel.operators.ordered import OrderedRows, earliest, previous, total,
 from macropanel.operators.ranking import extremes
 from macropanel.operators.series import array_cells, series_arrays
 from macropanel.panel import ANALYSIS_YEARS, CELL, FX_RATE, YearWindow
+from macropanel.storage.scratch import stage
 
 
 def comparable(measures: Sequence[str]) -> list[str]:
@@ -66,7 +67,8 @@ def peer_ranks(
 
     Both are read off the cells' positions in value order, so a peer group never has to fit into one task.
     """
-    cells = array_cells(with_attributes(series_arrays(observations, measures, years), entities, "income_group"), years)
+    series = with_attributes(series_arrays(observations, measures, years), entities, "income_group")
+    cells = array_cells(stage(series, "series"), years)
     value, position, count = F.col("value"), F.col("position"), F.col("peer_count")
     placed = OrderedRows.of(cells, ["year", "indicator", "income_group"], ["value", "entity"]).scan(
         position=total_before(F.lit(1)), peer_count=total(F.lit(1)), previous_value=previous(value)
@@ -99,5 +101,5 @@ def correlation_matrix(wide: DataFrame, measures: Sequence[str]) -> DataFrame:
         .groupBy("year", "pair")
         .agg(F.count("*").alias("pairs"), pearson(F.col("x"), F.col("y")).alias("correlation"))
     )
-    firsts, seconds = (F.lit(list(names))[F.col("pair")] for names in zip(*pairs))
-    return correlations.select("year", firsts.alias("indicator_a"), seconds.alias("indicator_b"), "pairs", "correlation")
+    names = [F.lit(list(side))[F.col("pair")].alias(f"indicator_{tag}") for side, tag in zip(zip(*pairs), "ab")]
+    return correlations.select("year", *names, "pairs", "correlation")

@@ -109,8 +109,11 @@ def credit_gap(facts: DataFrame, smoothing: float = 100, years: YearWindow = ANA
     )
     weights = facts.sparkSession.createDataFrame(_trend_weights(len(years), smoothing))
     trend = add_up(F.coalesce(F.get("weights", slot) * F.get("series", slot), F.lit(0.0)) for slot in range(len(years)))
-    smoothed = rows.join(F.broadcast(weights), ["length", "place"]).select("entity", "year", CREDIT, trend.alias("trend"))
-    return smoothed.withColumn("gap", F.col(CREDIT) - F.col("trend"))
+    return (
+        rows.join(F.broadcast(weights), ["length", "place"])
+        .select("entity", "year", CREDIT, trend.alias("trend"))
+        .withColumn("gap", F.col(CREDIT) - F.col("trend"))
+    )
 
 
 def _trend_weights(max_length: int, smoothing: float) -> pa.Table:

@@ -23,7 +23,7 @@ def indicator_quantiles(
 
 
 def monthly_revision_sketches(revisions: DataFrame, precision: int = 14) -> DataFrame:
-    """HyperLogLog sketches of the revised entities and cells per indicator and month; 0.8% standard error by default."""
+    """HyperLogLog sketches of the revised entities and cells per indicator and month (0.8% standard error)."""
     # Hashing first gives a pair one key, and counts the empty string, which a sketch would skip.
     return revisions.groupBy("indicator", utc_month("published_at").alias("period")).agg(
         F.hll_sketch_agg(F.xxhash64("entity"), precision).alias("entities"),

@@ -87,7 +87,8 @@ FROM listed QUALIFY row_no <= 5
 REGIONAL_ROLLUP = f"""
 WITH {_COMPARABLE}
 SELECT indicator, year,
-       CASE grouping(region_name, income_group) WHEN 0 THEN 'region_income' WHEN 1 THEN 'region' ELSE 'total' END AS grain,
+       CASE grouping(region_name, income_group) WHEN 0 THEN 'region_income' WHEN 1 THEN 'region' ELSE 'total'
+       END AS grain,
        coalesce(region_name, 'all') AS region_name, coalesce(income_group, 'all') AS income_group,
        count(*) AS entity_count, avg(value) AS mean_value, sum(weight * value) / sum(weight) AS weighted_mean
 FROM comparable GROUP BY indicator, year, ROLLUP (comparable.region_name, comparable.income_group)
@@ -150,7 +151,8 @@ COMPOUND_INDEXES = f"""
 WITH {PANEL_LOAD}
 SELECT entity, year,
        100 * product(1 + inflation_pct / 100) OVER so_far / first(1 + inflation_pct / 100) OVER so_far AS price_index,
-       100 * product(1 + gdp_growth_pct / 100) OVER so_far / first(1 + gdp_growth_pct / 100) OVER so_far AS output_index,
+       100 * product(1 + gdp_growth_pct / 100) OVER so_far / first(1 + gdp_growth_pct / 100) OVER so_far
+           AS output_index,
        100 * official_fx_rate / first(official_fx_rate) OVER so_far AS fx_index,
        100 * price_index / fx_index AS dollar_price_index
 FROM loaded WINDOW so_far AS {BY_YEAR}

@@ -25,9 +25,8 @@ def hierarchy_rollup(entities: DataFrame, observations: DataFrame, year: int = A
         areas.drop("parent")
         .join(tree_links, "node", "left")
         .join(rates.agg(F.max("value").alias("rate")), "node", "left")
-        .withColumns(
-            {"members": F.lit(1).cast("bigint"), "weight": F.zeroifnull(weight), "weighted": F.zeroifnull(weight * rate)}
-        )
+        .withColumns({"weight": F.zeroifnull(weight), "weighted": F.zeroifnull(weight * rate)})
+        .withColumn("members", F.lit(1).cast("bigint"))
     )
     return roll_up_forest(nodes, ["members", "weight", "weighted"]).select(
         F.col("node").alias("entity"),

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from macropanel.panel import ANALYSIS_YEARS, PanelSpec, YearWindow
 from macropanel.plans import incremental
-from macropanel.plans.load import Gate, LoadInputs, load_panel, load_responses
+from macropanel.plans.gate import Gate, LoadResult
+from macropanel.plans.load import LoadInputs, load_panel, load_responses
 from macropanel.reports import feeds, standard
 from macropanel.revisions.cells import CELLS
 from macropanel.session import build_session
@@ -73,22 +74,19 @@ def load(spark: SparkSession, args: Namespace) -> int:
     else:
         landed = read_landed(spark, args.landing) if args.landing else None
         result = load_responses(LoadInputs.of(tables, landed), warehouse, **settings)
-    print(f"Run {result.run_no} {'loaded' if result.loaded else 'was blocked'}. Entities that failed each check:")
-    result.checks.groupBy("check_name").agg(F.count_if(~F.col("passed")).alias("entities")).show(truncate=False)
-    return 0 if result.loaded else 1
+    return _announce(result)
 
 
-def refresh(spark: SparkSession, args: Namespace) -> None:
+def refresh(spark: SparkSession, args: Namespace) -> int:
     """Build a warehouse from observations and revisions, or bring it up to date from newer revisions."""
     tables, warehouse = InputTables(spark, args.data), Warehouse(spark, args.warehouse)
     arrivals, debt_lookup, spec = tables.read(_REVISIONS), tables.read("debt_lookup"), PanelSpec(years=args.years)
     if CELLS not in warehouse.snapshot().tables:
-        incremental.first_load(tables.read("observations"), arrivals, debt_lookup, warehouse, spec=spec)
-        print("Made the first load.")
-        return
+        observations = tables.read("observations")
+        return _announce(incremental.first_load(observations, arrivals, debt_lookup, warehouse, spec=spec))
     if args.since:
         arrivals = arrivals.where(F.col("received_at") >= args.since)
-    print(f"Rebuilt {incremental.apply_revisions(arrivals, debt_lookup, warehouse, spec=spec).count()} entities.")
+    return _announce(incremental.apply_revisions(arrivals, debt_lookup, warehouse, spec=spec))
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
@@ -150,7 +148,8 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, *shared: ArgumentParser) -> ArgumentParser:
-        options = commands.add_parser(command.__name__, parents=shared, help=command.__doc__, description=command.__doc__)
+        purpose = command.__doc__
+        options = commands.add_parser(command.__name__, parents=shared, help=purpose, description=purpose)
         options.set_defaults(command=command)
         return options
 
@@ -197,6 +196,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return args.command(spark or build_session(), args) or 0
 
 
+def _announce(result: LoadResult) -> int:
+    """Print how many entities passed and failed each check, and give the exit code."""
+    print(f"Run {result.run_no} {'loaded' if result.loaded else 'was blocked'}.")
+    counts = F.count_if("passed").alias("passed"), F.count_if(~F.col("passed")).alias("failed")
+    result.checks.groupBy("check_name").agg(*counts).orderBy("check_name").show(truncate=False)
+    return 0 if result.loaded else 1
+
+
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.to:
         rows.write.parquet(args.to)

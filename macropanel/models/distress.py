@@ -1,7 +1,7 @@
 """Early warning of debt distress."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +61,7 @@ def _score(past: DataFrame, later: DataFrame) -> DataFrame:
         if crises in (0, cases):
             # One outcome alone teaches nothing but a base rate, which is kept away from certainty.
             return later.withColumn("probability", F.lit((crises + 1) / (cases + 2)))
-        model = LogisticRegression(regParam=1 / cases, tol=1e-4).fit(training)
+        # With so few features, Newton steps need a fraction of the passes that a gradient method takes.
+        model = GeneralizedLinearRegression(family="binomial", regParam=1 / cases, tol=1e-3).fit(training)
     terms = [F.col("features")[place] * weight for place, weight in enumerate(model.coefficients.toArray().tolist())]
     return later.withColumn("probability", 1 / (1 + F.exp(-(add_up(terms) + model.intercept))))

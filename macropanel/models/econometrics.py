@@ -83,10 +83,11 @@ def principal_factors(wide: DataFrame, measures: Sequence[str], factors: int = 2
     scales = np.divide(1, np.sqrt(covariance.diagonal()), out=np.zeros(len(measures)), where=is_varying > 0)
     components = np.linalg.eigh(covariance * np.outer(scales, scales)).eigenvectors.T[::-1][:factors]
 
+    centred = [F.col(name) - mean for name, mean in zip(measures, means.tolist())]
     scores = []
     for number, component in enumerate(components, 1):
         weights = component * np.sign(component[np.abs(component).argmax()]) * scales
-        terms = [(F.col(name) - mean) * weight for name, mean, weight in zip(measures, means.tolist(), weights.tolist())]
+        terms = [value * weight for value, weight in zip(centred, weights.tolist())]
         scores.append(add_up(terms).alias(f"factor_{number}"))
     return complete.select("entity", "year", *scores)
 

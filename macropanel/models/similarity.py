@@ -49,7 +49,9 @@ def cluster_profiles(profiled: DataFrame, clusters: int = 5, seed: int = 0) -> D
     return members.join(F.broadcast(means), "cluster_no").select(*profiled.columns, "cluster_no", distance)
 
 
-def nearest_peers(profiled: DataFrame, peers: int = 5, curves: int = 6, block_size: int = 512, seed: int = 0) -> DataFrame:
+def nearest_peers(
+    profiled: DataFrame, peers: int = 5, curves: int = 6, block_size: int = 512, seed: int = 0
+) -> DataFrame:
     """Each entity's most similar other entities, with their exact ``distance`` and their place as ``row_no``.
 
     Entities are lined up along a Z-order curve, which mostly keeps neighbours together, and the line is cut into equal
@@ -72,8 +74,8 @@ def nearest_peers(profiled: DataFrame, peers: int = 5, curves: int = 6, block_si
         np.fill_diagonal(squares, np.inf)
         count = min(peers, len(members) - 1)
         seeker, found = np.arange(len(members)).repeat(count), np.argpartition(squares, count)[:, :count].ravel()
-        names = members["entity"]
-        return pa.table({"entity": names.take(seeker), "peer": names.take(found), "distance": np.sqrt(squares[seeker, found])})
+        names, distances = members["entity"], np.sqrt(squares[seeker, found])
+        return pa.table({"entity": names.take(seeker), "peer": names.take(found), "distance": distances})
 
     candidates = (
         lined_up.select("curve", block.alias("block"), "entity", "profile")
@@ -118,9 +120,9 @@ def _z_order(random: np.random.Generator) -> Column:
     rotation = np.linalg.qr(random.normal(size=(size, size))).Q
     digits = []
     for axis, direction in enumerate(rotation.tolist()):
-        along = add_up(F.col("profile")[place] * weight for place, weight in enumerate(direction)) + random.uniform(-1, 1)
+        along = add_up(F.col("profile")[place] * weight for place, weight in enumerate(direction))
         # The arctangent squeezes the whole axis into the grid, outliers included.
-        cell = F.floor((F.atan(along) / np.pi + 0.5) * (2**_CURVE_BITS - 1))
+        cell = F.floor((F.atan(along + random.uniform(-1, 1)) / np.pi + 0.5) * (2**_CURVE_BITS - 1))
         # Reading the binary digits in base 2**size spreads them out, leaving room for the other axes' bits.
         digits.append(F.shiftleft(F.conv(F.bin(cell), 2**size, 10).cast("bigint"), axis))
     return add_up(digits)

@@ -30,7 +30,8 @@ def align_outer(values: DataFrame, measures: Sequence[str], keys: Sequence[str]
     Years without repeats, nearly all of them, come out of one aggregate instead of a chain of joins.
     """
     counts = F.array(*[F.greatest(F.count(_value_of(name)), F.lit(1)) for name in measures])
-    years = values.groupBy(*keys).agg(*[F.max(_value_of(name)).alias(name) for name in measures], counts.alias("counts"))
+    greatest = [F.max(_value_of(name)).alias(name) for name in measures]
+    years = values.groupBy(*keys).agg(*greatest, counts.alias("counts"))
     repeats = F.array_max("counts") > 1
     # As a stored table, the repeated years are broadcast if they are few, and otherwise allow a skew join.
     repeated_values = values.join(stage(years.where(repeats).select(*keys, "counts"), "repeated-years"), list(keys))

@@ -13,9 +13,9 @@ def by_year(*keys: str) -> WindowSpec:
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each group. As an aggregate it shrinks hot groups before the shuffle and works on streams."""
-    others = [name for name in rows.columns if name not in keys]
-    last = F.max_by(F.struct(*others), F.struct(*order))
-    return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    last = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_last"))
+    return last.select([name if name in keys else f"_last.{name}" for name in rows.columns])
 
 
 def newer_than_stored(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Keeping a warehouse current from the revision feed, at a cost that follows the revisions and not the warehouse.
+"""Keeping a warehouse current from the revision feed, by rebuilding and rewriting only the entities that change.
 
 The warehouse also stores the cells behind its facts, so an entity can be rebuilt without reading the feed again.
 """
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from macropanel.operators.align import pivot
 from macropanel.operators.ordered import OrderedRows
-from macropanel.operators.quality import standard_checks, with_verdict
 from macropanel.operators.series import observed
 from macropanel.panel import CELL, DEFAULT_SPEC, PanelSpec
-from macropanel.plans.transform import fact_columns, transform
+from macropanel.plans.gate import Gate, LoadResult, validate, write_run
+from macropanel.plans.transform import transform
 from macropanel.revisions.cells import CELLS, newer_revisions, revised_cells
+from macropanel.storage.scratch import cached
+from macropanel.storage.store import Draft, Groups
 from macropanel.storage.warehouse import Warehouse
 
 
@@ -25,11 +27,11 @@ def first_load(
     warehouse: Warehouse,
     run_at: datetime | None = None,
     spec: PanelSpec = DEFAULT_SPEC,
-) -> None:
+) -> LoadResult:
     """Replace the warehouse from a bulk extract and the revisions received so far."""
     with warehouse.change() as draft:
         cells = draft.replace(CELLS, revised_cells(_in_scope(observations, spec), _in_scope(revisions, spec)))
-        warehouse.write_tables(draft, _passing_facts(cells, debt_lookup, spec, run_at))
+        return _load_cells(cells, debt_lookup, warehouse, draft, run_at, spec)
 
 
 def apply_revisions(
@@ -38,8 +40,8 @@ def apply_revisions(
     warehouse: Warehouse,
     run_at: datetime | None = None,
     spec: PanelSpec = DEFAULT_SPEC,
-) -> DataFrame:
-    """Rebuild the entities whose cells the revisions change, and return those entities.
+) -> LoadResult:
+    """Rebuild and check the entities whose cells the revisions change; the result covers only them.
 
     A rebuilt entity that fails a check is removed from the three tables. No other entity's rows are rewritten.
     """
@@ -47,15 +49,26 @@ def apply_revisions(
         changed = draft.upsert(CELLS, newer_revisions(_in_scope(revisions, spec), draft.read(CELLS)), CELL)
         touched = draft.groups(changed.select("entity"))
         cells, debt = (rows.join(touched.keys, "entity", "left_semi") for rows in (draft.read(CELLS), debt_lookup))
-        warehouse.write_tables(draft, _passing_facts(cells, debt, spec, run_at), touched)
-    return touched.keys
+        return _load_cells(cells, debt, warehouse, draft, run_at, spec, touched)
 
 
 def _in_scope(rows: DataFrame, spec: PanelSpec) -> DataFrame:
     return rows.where(F.col("indicator").isin(*spec.measures) & spec.years.covers())
 
 
-def _passing_facts(cells: DataFrame, debt_lookup: DataFrame, spec: PanelSpec, run_at: datetime | None) -> DataFrame:
-    history = OrderedRows.bounded(pivot(observed(cells), spec.measures), ["entity"], ["year"])
-    facts = transform(history, debt_lookup, spec, run_at or datetime.now(UTC))
-    return with_verdict(facts, standard_checks(spec.years)).where("entity_passed").select(fact_columns(spec))
+def _load_cells(
+    cells: DataFrame,
+    debt_lookup: DataFrame,
+    warehouse: Warehouse,
+    draft: Draft,
+    run_at: datetime | None,
+    spec: PanelSpec,
+    entities: Groups | None = None,
+) -> LoadResult:
+    run_at = run_at or datetime.now(UTC)
+    # Stored cells are unique, so no entity is large, and one shuffle serves the pivot and all windows.
+    with cached(pivot(observed(cells).repartition("entity"), spec.measures)) as wide:
+        facts = transform(OrderedRows.bounded(wide, ["entity"], ["year"]), debt_lookup, spec, run_at)
+        result = validate(facts, draft, run_at, Gate.DROP_FAILED, spec)
+        write_run(result, warehouse, draft, entities=entities)
+    return result

@@ -1,4 +1,4 @@
-"""Validate and load: the runs that turn responses or raw wide rows into warehouse tables.
+"""The full loads, which turn responses or raw wide rows into warehouse tables.
 
 A run's tables and its logs are published together. One that stops half way publishes nothing and is simply started
 again.
@@ -6,7 +6,6 @@ again.
 
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from enum import Enum
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,35 +13,19 @@ from pyspark.sql import functions as F
 
 from macropanel.operators.fill import histories
 from macropanel.operators.ordered import OrderedRows
-from macropanel.operators.quality import all_passed, check_results, standard_checks
 from macropanel.panel import DEFAULT_SPEC, ROW_ORDER, PanelSpec
 from macropanel.plans.extract import Extraction, extract
-from macropanel.plans.transform import fact_columns, measures_of, transform, validated_facts
+from macropanel.plans.gate import Gate, LoadResult, validate, write_run
+from macropanel.plans.transform import measures_of, transform, validated_facts
 from macropanel.sources.catalog import Catalog
 from macropanel.sources.tables import InputTables
 from macropanel.storage.scratch import cached
-from macropanel.storage.store import Draft, in_parallel
-from macropanel.storage.warehouse import FACTS, Warehouse
+from macropanel.storage.warehouse import Warehouse
 
-RUN_LOG = "load_runs"
-CHECK_LOG = "check_results"
 SKIP_LOG = "skipped_series"
 AUDIT_LOG = "run_audit"
 
 
-class Gate(Enum):
-    """What an entity that fails a check does to the load."""
-
-    DROP_FAILED = "drop-failed"
-    """The tables are replaced by the entities that pass."""
-
-    KEEP_LAST_GOOD = "keep-last-good"
-    """Only the entities that pass are replaced; all others keep the rows that they had."""
-
-    ALL_OR_NOTHING = "all-or-nothing"
-    """One failure blocks the load and the tables stay as they were."""
-
-
 @dataclass(frozen=True)
 class LoadInputs:
     """What a load from landed responses reads."""
@@ -59,26 +42,12 @@ class LoadInputs:
         return cls(responses, tables.catalog, tables.read("fallback_series"), tables.read("debt_lookup"))
 
 
-@dataclass(frozen=True)
-class LoadResult:
-    """The outcome of a run. ``loaded`` is false if the gate blocked it; ``facts`` include rejected entities' rows."""
-
-    run_no: int
-    run_at: datetime
-    gate: Gate
-    loaded: bool
-    facts: DataFrame
-    checks: DataFrame
-
-    @property
-    def rejected(self) -> DataFrame:
-        """The entities that failed, each with the names of its ``failed_checks``."""
-        failures = self.checks.where(~F.col("passed"))
-        return failures.groupBy("entity").agg(F.sort_array(F.collect_list("check_name")).alias("failed_checks"))
-
-
 def run_etl(
-    spark: SparkSession, data_dir: str, warehouse_dir: str, run_at: datetime | None = None, gate: Gate = Gate.DROP_FAILED
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str,
+    run_at: datetime | None = None,
+    gate: Gate = Gate.DROP_FAILED,
 ) -> LoadResult:
     """The whole load, from a folder of input tables into a warehouse folder."""
     return load_responses(LoadInputs.of(InputTables(spark, data_dir)), Warehouse(spark, warehouse_dir), run_at, gate)
@@ -103,9 +72,9 @@ def load_responses(
     extraction = extract(inputs.responses, inputs.catalog, inputs.fallback)
     with cached(extraction.rows_to_load().repartition("entity")) as wide, warehouse.change() as draft:
         history = OrderedRows.bounded(wide.where(spec.years.covers()), ["entity"], ROW_ORDER)
-        result = _validate(transform(history, inputs.debt_lookup, spec, run_at), draft, run_at, gate, spec)
+        result = validate(transform(history, inputs.debt_lookup, spec, run_at), draft, run_at, gate, spec)
         logs = {SKIP_LOG: extraction.skipped_series, AUDIT_LOG: _audit(extraction, inputs.fallback, wide, result, spec)}
-        _load(result, logs, warehouse, draft)
+        write_run(result, warehouse, draft, logs)
     return result
 
 
@@ -121,45 +90,11 @@ def load_panel(
     run_at = run_at or datetime.now(UTC)
     spec = replace(spec, measures=measures_of(panel))
     with warehouse.change() as draft:
-        result = _validate(transform(histories(panel, spec), debt_lookup, spec, run_at), draft, run_at, gate, spec)
-        _load(result, {}, warehouse, draft)
+        result = validate(transform(histories(panel, spec), debt_lookup, spec, run_at), draft, run_at, gate, spec)
+        write_run(result, warehouse, draft)
     return result
 
 
-def last_loaded_runs(warehouse: Warehouse) -> DataFrame:
-    """For each entity, the ``run_no`` of the last run that loaded it."""
-    passes, runs = warehouse.read(CHECK_LOG).where("entity_passed"), warehouse.read(RUN_LOG).where("loaded")
-    return passes.join(runs, "run_no", "left_semi").groupBy("entity").agg(F.max("run_no").alias("run_no"))
-
-
-def _validate(facts: DataFrame, draft: Draft, run_at: datetime, gate: Gate, spec: PanelSpec) -> LoadResult:
-    """Run and log the checks. They read three of the measures, so nothing else is computed for a blocked run."""
-    results = check_results(facts, standard_checks(spec.years))
-    checks = draft.append(CHECK_LOG, _stamped(results, draft.version, run_at))
-    loaded = gate is not Gate.ALL_OR_NOTHING or all_passed(checks)
-    return LoadResult(draft.version, run_at, gate, loaded, facts.select(fact_columns(spec)), checks)
-
-
-def _load(result: LoadResult, logs: dict[str, DataFrame], warehouse: Warehouse, draft: Draft) -> None:
-    def write_tables() -> None:
-        passing = result.facts.join(result.checks.where(~F.col("passed")), "entity", "left_anti")
-        replaced = None
-        if result.gate is Gate.KEEP_LAST_GOOD and FACTS in draft.tables:
-            replaced = draft.groups(result.checks.where("entity_passed").select("entity"))
-        warehouse.write_tables(draft, passing, replaced)
-
-    run = draft.spark.sql("SELECT ? AS gate, ? AS loaded", [result.gate.value, result.loaded])
-    log_writes = [
-        partial(draft.append, name, _stamped(log, result.run_no, result.run_at))
-        for name, log in {RUN_LOG: run, **logs}.items()
-    ]
-    in_parallel(draft.spark, *([write_tables] if result.loaded else []), *log_writes)
-
-
-def _stamped(log: DataFrame, run_no: int, run_at: datetime) -> DataFrame:
-    return log.withColumns({"run_no": F.lit(run_no), "run_at": F.lit(run_at)})
-
-
 def _audit(
     extraction: Extraction, fallback: DataFrame, wide: DataFrame, result: LoadResult, spec: PanelSpec
 ) -> DataFrame:

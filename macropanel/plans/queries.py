@@ -18,18 +18,8 @@ from macropanel.operators.series import observed
 from macropanel.panel import CHANGE_MEASURES, MEASURES, ROW_ORDER
 from macropanel.plans import incremental
 from macropanel.plans.extract import extract
-from macropanel.plans.load import (
-    AUDIT_LOG,
-    SKIP_LOG,
-    Gate,
-    LoadInputs,
-    LoadResult,
-    last_loaded_runs,
-    load_panel,
-    load_responses,
-    loaded_facts,
-    run_etl,
-)
+from macropanel.plans.gate import Gate, LoadResult, last_loaded_runs
+from macropanel.plans.load import AUDIT_LOG, SKIP_LOG, LoadInputs, load_panel, load_responses, loaded_facts, run_etl
 from macropanel.plans.quarantine import QUARANTINE, failing_rows
 from macropanel.plans.transform import clean, fact_columns, transform
 from macropanel.sources.tables import InputTables

@@ -128,14 +128,16 @@ FROM expected LEFT JOIN failures USING (entity, check_name) GROUP BY entity, che
 QUARANTINED_ROWS = f"""
 WITH {PANEL_LOAD}
 SELECT * FROM failures
-UNION ALL SELECT row_id, 'Year range 2000-2023', entity, year, NULL FROM annual_panel WHERE year NOT BETWEEN 2000 AND 2023
+UNION ALL SELECT row_id, 'Year range 2000-2023', entity, year, NULL FROM annual_panel
+WHERE year NOT BETWEEN 2000 AND 2023
 """
 
 SUMMARY_WITH_CHANGES = f"WITH {PANEL_LOAD} SELECT entity, year, {SUMMARY_COLUMNS}, {DIFFERENCES} FROM loaded"
 
 YEARLY_CHANGES = f"WITH {PANEL_LOAD} SELECT entity, year, {CHANGE_COLUMNS} FROM loaded"
 
-_TABLES = "(VALUES ('macro_indicators', 16), ('macro_summary', 8), ('yearly_changes', 8)) AS t(table_name, column_count)"
+_TABLES = """(VALUES ('macro_indicators', 16), ('macro_summary', 8), ('yearly_changes', 8))
+    AS tables(table_name, column_count)"""
 
 TABLE_OVERVIEW = f"""
 WITH {PANEL_LOAD}
@@ -157,11 +159,13 @@ SELECT entity, coalesce((SELECT min(origin) FROM wide WHERE entity = e.entity),
        (SELECT count(*) FROM facts WHERE entity = e.entity) AS fact_rows,
        (SELECT count(DISTINCT check_name) FROM failures WHERE entity = e.entity) AS failed_checks,
        (SELECT count(*) FROM loaded WHERE entity = e.entity) AS loaded_rows
-FROM (SELECT entity FROM api_responses JOIN indicator_catalog USING (code) UNION SELECT entity FROM fallback_series) AS e
+FROM (SELECT entity FROM api_responses JOIN indicator_catalog USING (code)
+      UNION SELECT entity FROM fallback_series) AS e
 """
 
 _VERDICTS = """
-SELECT entity, count(*) AS fact_rows, entity IN (SELECT entity FROM loaded) AS entity_passed FROM facts GROUP BY entity"""
+SELECT entity, count(*) AS fact_rows, entity IN (SELECT entity FROM loaded) AS entity_passed
+FROM facts GROUP BY entity"""
 
 GATED_RUNS = f"""
 WITH run_1 AS (WITH {load_sql(wide_sql("fallback_series"))} {_VERDICTS}),
@@ -205,7 +209,8 @@ _EARLIER_REVISIONS = "(FROM indicator_revisions WHERE received_at < TIMESTAMPTZ
 
 def _figures_sql(facts: str, column: str) -> str:
     measures = ", ".join(MEASURES)
-    return f"(UNPIVOT (SELECT entity, year, {measures} FROM ({facts})) ON {measures} INTO NAME indicator VALUE {column})"
+    return f"""(UNPIVOT (SELECT entity, year, {measures} FROM ({facts}))
+                ON {measures} INTO NAME indicator VALUE {column})"""
 
 
 RESTATED_FIGURES = f"""

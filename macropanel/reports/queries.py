@@ -70,7 +70,8 @@ def feed_full_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_summary_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the summary as JSON records and read them back, showing that even a null debt keeps its field."""
-    records, folder = feeds.summary_records(macro_summary(loaded_facts(spark, data_dir))), scratch_folder(spark, "summary")
+    records = feeds.summary_records(macro_summary(loaded_facts(spark, data_dir)))
+    folder = scratch_folder(spark, "summary")
     feeds.write_feed(records, folder)
     lines = spark.read.text(folder).select(
         F.from_json("value", records.schema).alias("record"),

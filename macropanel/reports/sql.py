@@ -48,7 +48,8 @@ FROM loaded GROUP BY entity, debt_sustainability
 
 FX_REGIMES = f"""{_LOADED}
 SELECT entity, year, {INFLATION}, fx_yoy_change_pct,
-       CASE WHEN fx_yoy_change_pct > 15 THEN 'Sharp Depreciation' WHEN fx_yoy_change_pct > 5 THEN 'Moderate Depreciation'
+       CASE WHEN fx_yoy_change_pct > 15 THEN 'Sharp Depreciation'
+            WHEN fx_yoy_change_pct > 5 THEN 'Moderate Depreciation'
             WHEN fx_yoy_change_pct >= 0 THEN 'Stable/Mild' ELSE 'Appreciation' END AS fx_regime
 FROM loaded QUALIFY row_number() OVER {BY_YEAR} > 1
 """
@@ -88,6 +89,10 @@ SELECT entity, {", ".join(f"list({name} ORDER BY year) AS {name}" for name in ("
 FROM loaded GROUP BY entity
 """
 
-SUMMARY_RECORDS = f"{_LOADED} SELECT entity, year, {_place('year')}, {SUMMARY_COLUMNS}, true AS has_debt_field FROM loaded"
+SUMMARY_RECORDS = f"""{_LOADED}
+SELECT entity, year, {_place("year")}, {SUMMARY_COLUMNS}, true AS has_debt_field FROM loaded
+"""
 
-CHANGE_RECORDS = f"{_LOADED} SELECT entity, year, {_place('year DESC')}, {CHANGE_COLUMNS} FROM loaded QUALIFY row_no <= 15"
+CHANGE_RECORDS = f"""{_LOADED}
+SELECT entity, year, {_place("year DESC")}, {CHANGE_COLUMNS} FROM loaded QUALIFY row_no <= 15
+"""

@@ -16,10 +16,10 @@ from macropanel.sources.catalog import Catalog
 from macropanel.sources.envelope import PAGE, announced_pages, request_failed
 from macropanel.storage.scratch import stage
 
-# Answers requests (entity, code, page, url) with one row each: entity, code, page, http_status, elapsed_ms, body, error.
+# Answers requests (entity, code, page, url) with one row each, in the columns of ANSWER_SCHEMA.
 Transport = Callable[[DataFrame], DataFrame]
+ANSWER_SCHEMA = "entity string, code string, page int, http_status int, elapsed_ms int, body string, error string"
 
-_ANSWERS = "entity string, code string, page int, http_status int, elapsed_ms int, body string, error string"
 _PAGES_PER_RUN = 1000
 _ANSWERS_PER_BATCH = 256
 _READ_BYTES = 64 * 1024
@@ -78,7 +78,7 @@ def http_transport(
 
     def transport(requests: DataFrame) -> DataFrame:
         task_count = tasks or requests.sparkSession.sparkContext.defaultParallelism
-        return requests.repartition(task_count, "url").mapInArrow(answer_batches, _ANSWERS)
+        return requests.repartition(task_count, "url").mapInArrow(answer_batches, ANSWER_SCHEMA)
 
     return transport
 

@@ -27,8 +27,6 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     - ``values``: the (``record_no``, ``year``, ``value``) of its records that have a value; none after a problem.
     - ``record_count``, ``pages_announced``, ``records_announced``: what it holds and what its header promises.
     """
-    if not responses.isStreaming:
-        responses = _use_idle_cores(responses)
     kept = [name for name in responses.columns if name != "body"]
     records = F.try_variant_get("document", "$[0][1]", "array<struct<date: string, value: variant>>")
     content = F.struct(
@@ -40,9 +38,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
     # Filters can't be pushed through a generator. Through a projection they would parse each body again.
     parsed = (
-        _with_document(responses)
+        _with_document(_use_idle_cores(responses))
         .withColumn("records", F.coalesce(records, F.array()))
-        .select(*kept, F.inline(F.array(content)))
+        .select(*kept, content.alias("content"))
+        .select(*kept, F.inline(F.array("content")))
     )
     problem = (
         F.when(request_failed(), "request failed")
@@ -50,12 +49,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(F.exists("values", lambda record: record.year.isNull() | record.value.isNull()), "malformed record")
     )
     unusable = F.isnotnull("problem")
-    return parsed.withColumn("problem", problem).withColumns(
-        {
-            "status": F.when(unusable, "error").when(F.size("values") > 0, "ok").otherwise("empty"),
-            "values": F.when(unusable, F.array()).otherwise(F.col("values")),
-        }
-    )
+    status = F.when(unusable, "error").when(F.size("values") > 0, "ok").otherwise("empty")
+    values = F.when(unusable, F.array()).otherwise(F.col("values"))
+    return parsed.withColumn("problem", problem).withColumns({"status": status, "values": values}).drop("is_array")
 
 
 def announced_pages(responses: DataFrame) -> DataFrame:
@@ -104,6 +100,6 @@ def _header_count(field: str) -> Column:
 def _use_idle_cores(responses: DataFrame) -> DataFrame:
     """Spread an input of very few splits before parsing it. A large input is never shuffled for this."""
     cores = responses.sparkSession.sparkContext.defaultParallelism
-    if 4 * responses.rdd.getNumPartitions() > cores:
+    if responses.isStreaming or 4 * responses.rdd.getNumPartitions() > cores:
         return responses
     return responses.repartition(cores, "response_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from macropanel.operators.ranking import latest, newer_than_stored
 from macropanel.sources.catalog import Catalog
-from macropanel.sources.envelope import FETCH_ORDER, PAGE, parse_responses, request_failed
+from macropanel.sources.envelope import FETCH_ORDER, parse_responses, request_failed
 from macropanel.storage.scratch import cached
 from macropanel.storage.store import Draft, Store, in_parallel
 from macropanel.streaming.runner import StreamJob

@@ -19,7 +19,10 @@ SELECT to_timestamp((floor(epoch(fetched_at) / 86400) - days_back) * 86400) AS w
 FROM (SELECT *, unnest(range(7)) AS days_back FROM api_responses) GROUP BY ALL
 """
 
-CURRENT_VALUES = f"WITH {REVISIONS} SELECT entity, indicator, year, value, revision_id, published_at FROM last_revisions WHERE value IS NOT NULL"
+CURRENT_VALUES = f"""
+WITH {REVISIONS}
+SELECT entity, indicator, year, value, revision_id, published_at FROM last_revisions WHERE value IS NOT NULL
+"""
 
 ROUTED_REVISIONS = f"""
 WITH {REVISIONS}

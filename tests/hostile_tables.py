@@ -133,7 +133,8 @@ def _responses(chance):
                 [(400, None, body), (None, "timed out", None), (200, "", body)]
                 + [(200, None, odd) for odd in BROKEN_BODIES + ODD_BODIES]
             )
-        yield response_id, entity, code, page, _instant(chance), status, chance.choice([None, 5, 2**31 - 1]), body, error
+        fetched_at, elapsed = _instant(chance), chance.choice([None, 5, 2**31 - 1])
+        yield response_id, entity, code, page, fetched_at, status, elapsed, body, error
 
 
 def _observations(chance):
@@ -182,5 +183,6 @@ def _revisions(chance):
         year = chance.choice([2020] * 8 + [1999, 2000, 2015, 2023, 2024])
         published = _instant(chance)
         received = published + timedelta(seconds=chance.choice([0, 0, -60, 86400, 86401, 200 * 86400]))
-        row = (revision_id, entity, indicator, year, _value(chance, indicator, faulty=0.03), published, received, "a\nb")
+        value = _value(chance, indicator, faulty=0.03)
+        row = (revision_id, entity, indicator, year, value, published, received, "a\nb")
         yield from [row] * chance.choice([1] * 9 + [3])

@@ -70,7 +70,7 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(result, sql, data_dir, may_be_empty=False, loads=1):
-    """Same columns, types and rows. ``loaded_at`` is a clock reading: one well-formed time for each of the ``loads``."""
+    """Same columns, types and rows. ``loaded_at`` is a clock reading: one well-formed time per load."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert _column_types(actual) == _column_types(expected)
     assert may_be_empty or len(expected)

@@ -7,9 +7,10 @@ import pytest
 
 from macropanel.operators.fill import histories
 from macropanel.operators.quality import all_passed, check_results, standard_checks
-from macropanel.panel import CHANGE_MEASURES, DEBT, HEADLINE_MEASURES, INFLATION, MEASURES, PanelSpec, YearWindow
+from macropanel.panel import CHANGE_MEASURES, HEADLINE_MEASURES, INFLATION, MEASURES, PanelSpec, YearWindow
 from macropanel.plans import incremental
-from macropanel.plans.load import AUDIT_LOG, RUN_LOG, SKIP_LOG, Gate, LoadInputs, load_panel, load_responses
+from macropanel.plans.gate import RUN_LOG, Gate
+from macropanel.plans.load import AUDIT_LOG, SKIP_LOG, LoadInputs, load_panel, load_responses
 from macropanel.plans.quarantine import failing_rows
 from macropanel.plans.transform import transform, validated_facts
 from macropanel.revisions import cells
@@ -190,7 +191,7 @@ def test_a_refresh_rebuilds_only_the_entities_that_change(spark, warehouse):
     incremental.first_load(observations, revisions((5, "late", 2), (6, "mended", -9)), lookup, warehouse, minute(1))
     new = revisions((4, "late", 3), (7, "mended", 4), (8, "revised", 5), (9, "broken", -9), (10, "withdrawn", None))
     for run_at, rebuilt in ((minute(2), 4), (minute(3), 0)):
-        assert incremental.apply_revisions(new, lookup, warehouse, run_at).count() == rebuilt
+        assert incremental.apply_revisions(new, lookup, warehouse, run_at).facts.count() == rebuilt
         assert len(stored_keys(warehouse)) == 4
         assert rows_of(warehouse.table(FACTS), "entity", INFLATION, "loaded_at") == [
             ("late", 2, "2025-01-01 00:01:00"),
@@ -203,7 +204,8 @@ def test_a_refresh_rebuilds_only_the_entities_that_change(spark, warehouse):
 def test_a_late_revision_does_not_revive_a_withdrawn_cell(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.replace(cells.CELLS, cells.extracted_cells(frame(spark, "observations", [("a", 2000, "x", 1)])))
-    withdrawal, late, other = (2, "a", "x", 2000, math.nan, minute(2)), (3, "a", "x", 2000, 5, minute(1)), (4, "b", "x", 1, 7, minute(0))
+    withdrawal = (2, "a", "x", 2000, math.nan, minute(2))
+    late, other = (3, "a", "x", 2000, 5, minute(1)), (4, "b", "x", 1, 7, minute(0))
     for batch in ([withdrawal], [late, other], [late, other, other]):
         cells.merge_batch(store, frame(spark, "indicator_revisions", batch))
     assert rows_of(cells.current_cells(store), "entity", "value", "revision_id") == [("b", 7, 4)]

@@ -47,7 +47,7 @@ def profile_table(folder):
 
 
 def profile_rows(points):
-    return [(entity, 2010, name, float(value)) for entity, point in points.items() for name, value in zip(PROFILE, point)]
+    return [(entity, 2010, name, value) for entity, point in points.items() for name, value in zip(PROFILE, point)]
 
 
 def error_ratio(result, column):
@@ -101,7 +101,8 @@ def test_effects_equal_a_regression_on_dummies(spark, folder):
 
 
 def test_year_effects_add_up_to_zero_in_each_connected_set(spark):
-    values = [("a", 2000, 1), ("a", 2001, 3), ("b", 2001, 0), ("b", 2002, 2), ("c", 2010, 5), ("c", 2011, 9), ("d", 2020, 4)]
+    values = [("a", 2000, 1), ("a", 2001, 3), ("b", 2001, 0), ("b", 2002, 2)]
+    values += [("c", 2010, 5), ("c", 2011, 9), ("d", 2020, 4)]
     observations = frame(spark, "observations", [(entity, year, GROWTH, value) for entity, year, value in values])
     effects = dict(rows_of(entity_year_effects(observations), "year", "year_effect"))
     assert effects == pytest.approx({2000: -2, 2001: 0, 2002: 2, 2010: -2, 2011: 2, 2020: 0}, abs=1e-9)
@@ -164,7 +165,8 @@ def test_forecast_covers_each_entity_with_enough_history(spark, folder):
 def test_forecast_ignores_later_values(spark, data_dir):
     observations = InputTables(spark, data_dir).read("observations")
     altered = with_changed_values(observations, F.col("year") > 2020)
-    assert_same_rows(*[rows_of(forecast_inflation(rows), "entity", "year", "forecast") for rows in (observations, altered)])
+    results = [rows_of(forecast_inflation(rows), "entity", "year", "forecast") for rows in (observations, altered)]
+    assert_same_rows(*results)
 
 
 def test_imputation_covers_every_gap(spark, folder):

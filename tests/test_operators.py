@@ -35,7 +35,8 @@ def test_scans_of_split_groups_equal_a_loop(spark, tiny_groups):
         whole = (known[0], sum(known)) if known else (None, None)
         expected.append((key, place, value, before[-1] if before else None, after, sum(before), *whole))
 
-    split = OrderedRows.of(frame(spark, "key string, place int, x int", chance.sample(rows, len(rows))), ["key"], ["place"])
+    chance.shuffle(rows)
+    split = OrderedRows.of(frame(spark, "key string, place int, x int", rows), ["key"], ["place"])
     x = F.col("x")
     result = split.scan(
         a=ordered.previous(x),
@@ -124,8 +125,8 @@ def test_cycles_are_told_from_the_long_tails_that_lead_into_them(spark):
 
 def test_forest_sums_equal_walking_up_from_every_node(spark):
     chance = random.Random(0)
-    parents = {node: node - 1 if node < 300 else chance.choice([0, None, chance.randrange(node)]) for node in range(1, 500)}
-    parents[0] = None
+    parents = {0: None} | {node: node - 1 for node in range(1, 300)}
+    parents |= {node: chance.choice([0, None, chance.randrange(node)]) for node in range(300, 500)}
     sums, places = Counter(), {}
     for node in parents:
         path = [node]
