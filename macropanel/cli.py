@@ -18,7 +18,7 @@ from macropanel.revisions.cells import CELLS
 from macropanel.session import build_session
 from macropanel.sources.api import Endpoint, fetch_outcomes, fetch_series, http_transport
 from macropanel.sources.health import refetch_plan
-from macropanel.sources.landing import land_responses, read_landed
+from macropanel.sources.landing import land_responses
 from macropanel.sources.tables import InputTables
 from macropanel.storage.database import Database
 from macropanel.storage.store import Store
@@ -54,11 +54,12 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def fetch(spark: SparkSession, args: Namespace) -> None:
     """Request the catalog's series for all registered entities and add the responses to the landing zone."""
-    tables = InputTables(spark, args.data)
+    tables = InputTables(spark, args.data, args.landing)
+    entities = spark.createDataFrame(zip(set(args.entity)), "entity string") if args.entity else tables.read("entities")
     if args.only_needed:
-        series = refetch_plan(read_landed(spark, args.landing), tables.read("entities"), tables.catalog)
+        series = refetch_plan(tables.read(_RESPONSES), entities, tables.catalog)
     else:
-        series = tables.catalog.expected_series(tables.read("entities"))
+        series = tables.catalog.expected_series(entities)
     transport = http_transport(tasks=args.tasks)
     fetched = fetch_series(series, Endpoint(args.base_url, args.years, args.page_size), transport)
     land_responses(fetched, args.landing)
@@ -67,13 +68,12 @@ def fetch(spark: SparkSession, args: Namespace) -> None:
 
 def load(spark: SparkSession, args: Namespace) -> int:
     """Extract, transform and validate, and load the warehouse."""
-    tables, warehouse = InputTables(spark, args.data), Warehouse(spark, args.warehouse)
+    tables, warehouse = InputTables(spark, args.data, args.landing), Warehouse(spark, args.warehouse)
     settings = {"run_at": args.run_at, "gate": Gate(args.gate), "spec": PanelSpec(years=args.years)}
     if args.from_panel:
         result = load_panel(tables.read("annual_panel"), tables.read("debt_lookup"), warehouse, **settings)
     else:
-        landed = read_landed(spark, args.landing) if args.landing else None
-        result = load_responses(LoadInputs.of(tables, landed), warehouse, **settings)
+        result = load_responses(LoadInputs.of(tables), warehouse, **settings)
     return _announce(result)
 
 
@@ -124,7 +124,7 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job into its own store, going on from where it last stopped."""
-    job, store = STREAM_JOBS[args.name](InputTables(spark, args.data)), Store(spark, args.store)
+    job, store = STREAM_JOBS[args.name](InputTables(spark, args.data, args.landing)), Store(spark, args.store)
     if args.every:
         job.start(store, args.every).awaitTermination()
     else:
@@ -156,6 +156,7 @@ def build_parser() -> ArgumentParser:
     options = add(fetch, data, years)
     options.add_argument("--base-url", required=True, help="what precedes /<entity>/indicator/<code>")
     options.add_argument("--landing", required=True, help="folder of the landing zone")
+    options.add_argument("--entity", action="append", help="fetch this entity instead of the register; may be repeated")
     options.add_argument("--page-size", type=int, default=100)
     options.add_argument("--tasks", type=int, help="tasks that make requests, eight at a time each")
     options.add_argument("--only-needed", action="store_true", help="only series that are new, failed or stale")
@@ -185,6 +186,7 @@ def build_parser() -> ArgumentParser:
     options = add(stream, data)
     options.add_argument("name", choices=STREAM_JOBS)
     options.add_argument("--store", required=True, help="folder of the job's tables and checkpoint")
+    options.add_argument("--landing", help="read this landing zone instead of api_responses")
     options.add_argument("--every", metavar="INTERVAL", help='keep running, such as every "5 minutes"')
 
     add(query, data, output).add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")

@@ -17,6 +17,7 @@ from macropanel.storage.scratch import cached, stage
 
 PROFILE = (INFLATION, GROWTH, CREDIT, TRADE, UNEMPLOYMENT)
 
+_MIN_TASKS = 8
 _PROFILES_PER_TASK = 200_000
 _CLUSTERING_ATTEMPTS = 10
 _CURVE_BITS = 12
@@ -98,7 +99,7 @@ def _centres(profiled: DataFrame, clusters: int, seed: int) -> list[list[float]]
     distinct = (
         profiled.groupBy("profile")
         .agg(F.count("*").alias("weight"))
-        .repartition(1 + profiled.count() // _PROFILES_PER_TASK, "profile")
+        .repartition(max(_MIN_TASKS, profiled.count() // _PROFILES_PER_TASK), "profile")
         .sortWithinPartitions("profile")
         .select(array_to_vector("profile").alias("features"), "weight")
     )

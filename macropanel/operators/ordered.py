@@ -8,6 +8,7 @@ oversized groups the plan is a plain window. The results are the same either way
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,14 +16,14 @@ from pyspark.sql import functions as F
 from macropanel.storage.scratch import stage
 
 MAX_GROUP_ROWS_SETTING = "spark.macropanel.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 200_000
+DEFAULT_MAX_GROUP_ROWS = 100_000
 
 # Together these bound what is broadcast. A group outside the largest 10,000 holds under 0.01% of the rows.
 MAX_SPLIT_GROUPS = 10_000
 MAX_BLOCKS = 50_000
 
 _SAMPLED_ROWS_PER_FULL_GROUP = 100
-_BLOCKS_PER_FULL_GROUP = 4
+_BLOCKS_PER_FULL_GROUP = 2
 _BLOCK = "_block"
 _UNSPLIT = -1
 
@@ -81,13 +82,17 @@ class OrderedRows:
     _blocks: DataFrame | None = None
 
     @classmethod
-    def bounded(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedRows":
+    def bounded(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """For groups that are small by construction, such as one row per year."""
         return cls(rows, tuple(keys), tuple(order))
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedRows":
-        """For groups of any size. Reads the key columns once, right away, to find the oversized ones."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], ignores_copies: bool = False) -> Self:
+        """For groups of any size. Reads the key columns once, right away, to find the oversized ones.
+
+        Rows that tie in ``order`` share a block. If the caller ``ignores_copies`` of a row anyway, they are merged
+        in the oversized groups, so that not even a flood of copies makes a block large.
+        """
         spark, keys = rows.sparkSession, list(keys)
         limit = max_group_rows(spark)
         oversized = oversized_groups(rows, keys, limit)
@@ -95,7 +100,10 @@ class OrderedRows:
             return cls.bounded(rows, keys, order)
         hot = F.broadcast(spark.createDataFrame([group[:-1] for group in oversized], rows.select(keys).schema))
         block_count = math.ceil(sum(group[-1] for group in oversized) * _BLOCKS_PER_FULL_GROUP / limit)
-        ranged = rows.join(hot, keys, "left_semi").repartitionByRange(min(block_count, MAX_BLOCKS), *keys, *order)
+        hot_rows = rows.join(hot, keys, "left_semi")
+        if ignores_copies:
+            hot_rows = hot_rows.distinct()
+        ranged = hot_rows.repartitionByRange(min(block_count, MAX_BLOCKS), *keys, *order)
         # Range boundaries come from a sample, so the block numbers are written down before anything relies on them.
         blocks = stage(ranged.withColumn(_BLOCK, F.spark_partition_id()), "blocks")
         others = rows.join(hot, keys, "left_anti").select(*rows.columns, F.lit(_UNSPLIT).alias(_BLOCK))
@@ -109,19 +117,19 @@ class OrderedRows:
     def rows(self) -> DataFrame:
         return self._rows.drop(_BLOCK) if self.is_split else self._rows
 
-    def with_columns(self, columns: dict[str, Column]) -> "OrderedRows":
+    def with_columns(self, columns: dict[str, Column]) -> Self:
         return replace(self, _rows=self._rows.withColumns(columns))
 
-    def where(self, condition: Column) -> "OrderedRows":
+    def where(self, condition: Column) -> Self:
         return replace(self, _rows=self._rows.where(condition))
 
-    def with_group_row(self, per_group: DataFrame) -> "OrderedRows":
+    def with_group_row(self, per_group: DataFrame) -> Self:
         """Left join a table of one row per group. Each block gets its own copy, so the join isn't skewed."""
         if self.is_split:
             per_group = per_group.join(F.broadcast(self._blocks), list(self.keys), "left").fillna({_BLOCK: _UNSPLIT})
         return replace(self, _rows=self._rows.join(per_group, self._partition, "left"))
 
-    def scan(self, **scans: Scan) -> "OrderedRows":
+    def scan(self, **scans: Scan) -> Self:
         """Add one column per scan."""
         window = Window.partitionBy(*self._partition).orderBy(*self.order)
         rows = self._rows.withColumns({name: scan.over(scan.value, window) for name, scan in scans.items()})

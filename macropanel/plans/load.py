@@ -36,9 +36,8 @@ class LoadInputs:
     debt_lookup: DataFrame
 
     @classmethod
-    def of(cls, tables: InputTables, responses: DataFrame | None = None) -> "LoadInputs":
-        """The input tables, optionally with ``responses`` from elsewhere, such as the landing zone."""
-        responses = tables.read("api_responses") if responses is None else responses
+    def of(cls, tables: InputTables) -> "LoadInputs":
+        responses = tables.read("api_responses")
         return cls(responses, tables.catalog, tables.read("fallback_series"), tables.read("debt_lookup"))
 
 

@@ -19,7 +19,7 @@ def versions(revisions: DataFrame) -> DataFrame:
     Publishing the same value again, or delivering a revision twice, extends a version. A withdrawal is a version with
     a null value.
     """
-    timeline = OrderedRows.of(revision_values(revisions), CELL, PUBLICATION_ORDER)
+    timeline = OrderedRows.of(revision_values(revisions), CELL, PUBLICATION_ORDER, ignores_copies=True)
     # Inside a struct, a withdrawal can be told from the absence of an earlier revision.
     published = F.struct("value")
     starts = timeline.scan(before=previous(published)).where(~published.eqNullSafe(F.col("before")))
@@ -98,6 +98,7 @@ def real_growth_releases(revisions: DataFrame) -> DataFrame:
         releases.withColumn("is_growth", is_growth).drop("indicator"),
         ["entity", "year"],
         ["published_at", "is_growth", "revision_id"],
+        ignores_copies=True,
     )
     paired = timeline.scan(
         inflation=previous(F.when(~F.col("is_growth"), F.struct("revision_id", "value"))),

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macropanel.panel import CREDIT, CURRENT_ACCOUNT, DEBT, FX_RATE, GROWTH, INFLATION, TRADE, UNEMPLOYMENT
+
 MAX_MEASURES = 1000
 
 
@@ -50,3 +52,18 @@ class Catalog:
         """The ``entity``, ``code`` and ``indicator`` of every series that a complete load would have."""
         entries = F.arrays_zip(F.lit(list(self.codes)), F.lit(list(self.measures)))
         return entities.select("entity", F.inline(entries).alias("code", "indicator"))
+
+
+# The eight measures under their public World Development Indicators codes.
+DEFAULT_CATALOG = Catalog(
+    (
+        ("FP.CPI.TOTL.ZG", INFLATION),
+        ("NY.GDP.MKTP.KD.ZG", GROWTH),
+        ("PA.NUS.FCRF", FX_RATE),
+        ("FS.AST.PRVT.GD.ZS", CREDIT),
+        ("GC.DOD.TOTL.GD.ZS", DEBT),
+        ("BN.CAB.XOKA.GD.ZS", CURRENT_ACCOUNT),
+        ("NE.TRD.GNFS.ZS", TRADE),
+        ("SL.UEM.TOTL.ZS", UNEMPLOYMENT),
+    )
+)

@@ -3,10 +3,11 @@
 Many responses share a file, because a file per response would swamp the file system long before the cluster.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from macropanel.sources.tables import SCHEMAS
+from macropanel.sources.schemas import SCHEMAS
 
 
 def land_responses(responses: DataFrame, folder: str) -> None:
@@ -15,8 +16,11 @@ def land_responses(responses: DataFrame, folder: str) -> None:
     responses.withColumn("code", F.url_encode("code")).write.mode("append").partitionBy("code").json(folder)
 
 
-def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """All landed responses. The declared schema keeps a code such as ``007`` text; a damaged line is an error."""
-    landed = spark.read.schema(SCHEMAS["api_responses"]).option("mode", "FAILFAST").json(folder)
+def read_landed(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The landed responses, through ``spark.read`` or ``spark.readStream``.
+
+    The declared schema keeps a code such as ``007`` text, and a damaged line is an error.
+    """
+    landed = reader.schema(SCHEMAS["api_responses"]).option("mode", "FAILFAST").json(folder)
     # Spark reads the folder of an empty code as null.
     return landed.withColumn("code", F.coalesce(F.url_decode("code"), F.lit("")))

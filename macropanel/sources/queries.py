@@ -14,7 +14,7 @@ def scan_landed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all responses in a folder tree and read them back, with a size and checksum to prove each body intact."""
     folder = scratch_folder(spark, "landing")
     land_responses(InputTables(spark, data_dir).read("api_responses"), folder)
-    return read_landed(spark, folder).select(
+    return read_landed(spark.read, folder).select(
         "response_id",
         *PAGE,
         "error",

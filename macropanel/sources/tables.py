@@ -4,47 +4,46 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macropanel.panel import MEASURES
-from macropanel.sources.catalog import Catalog
-
-SCHEMAS = {
-    "indicator_catalog": "code string, indicator string, ordinal int, unit string",
-    "entities": (
-        "entity string, entity_name string, region_name string, income_group string, population bigint, "
-        "parent_entity string"
-    ),
-    "api_responses": (
-        "response_id bigint, entity string, code string, page int, fetched_at timestamp, http_status int, "
-        "elapsed_ms int, body string, error string"
-    ),
-    "observations": "entity string, year int, indicator string, value double",
-    "annual_panel": "row_id bigint, entity string, year int, " + ", ".join(f"{name} double" for name in MEASURES),
-    "fallback_series": "entity string, year int, indicator string, value double",
-    "debt_lookup": "entity string, year int, value double",
-    "indicator_revisions": (
-        "revision_id bigint, entity string, indicator string, year int, value double, published_at timestamp, "
-        "received_at timestamp, note string"
-    ),
-}
+from macropanel.sources.catalog import DEFAULT_CATALOG, Catalog
+from macropanel.sources.landing import read_landed
+from macropanel.sources.schemas import SCHEMAS
+from macropanel.storage.files import Location
+from macropanel.storage.store import empty_table
 
+OPTIONAL_TABLES = ("fallback_series", "debt_lookup")
 DEFAULT_BATCH_BYTES = 256 * 1024**3
 
 
 class InputTables:
-    """Reads the tables under ``folder`` with their declared schemas, so no file is opened to infer one."""
+    """Reads the tables under ``folder`` with their declared schemas, so no file is opened to infer one.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, str(folder).rstrip("/")
+    The two hand-kept tables count as empty if they are absent. With a ``landing`` zone, responses are read from there.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, landing: str | None = None):
+        self.spark, self.folder, self.landing = spark, str(folder).rstrip("/"), landing
 
     def read(self, name: str) -> DataFrame:
+        if name == "api_responses" and self.landing:
+            return read_landed(self.spark.read, self.landing)
+        if name in OPTIONAL_TABLES and not self._holds(name):
+            return empty_table(self.spark, SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
         """The table as a stream of its files, at most ``batch_bytes`` of them in one batch."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        if name == "api_responses" and self.landing:
+            return read_landed(reader, self.landing)
         # A file stream takes a single file only through a glob; the braces make one that matches just this name.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.schema(SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
 
     @cached_property
     def catalog(self) -> Catalog:
+        """The folder's own catalog, if it has one."""
+        if not self._holds("indicator_catalog"):
+            return DEFAULT_CATALOG
         return Catalog.from_table(self.read("indicator_catalog"))
+
+    def _holds(self, name: str) -> bool:
+        return Location(self.spark, f"{self.folder}/{name}.parquet").exists()

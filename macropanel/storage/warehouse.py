@@ -1,6 +1,7 @@
 """The warehouse: a fact table and two narrower tables derived from it, which always change together."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,9 +90,11 @@ class Warehouse(Store):
     def sql(self, query: str) -> DataFrame:
         """Answer Spark SQL in which the three tables, and any logs of the loads, go by their names."""
         snapshot = self.snapshot()
-        for name in {*SCHEMAS, *snapshot.tables}:
-            snapshot.read(name, SCHEMAS.get(name)).createOrReplaceTempView(name)
-        return self.spark.sql(query)
+        with ExitStack() as views:
+            for name in {*SCHEMAS, *snapshot.tables}:
+                snapshot.read(name, SCHEMAS.get(name)).createOrReplaceTempView(name)
+                views.callback(self.spark.catalog.dropTempView, name)
+            return self.spark.sql(query)
 
     def load(self, facts: DataFrame) -> None:
         """Replace all three tables from validated fact rows."""

@@ -4,10 +4,12 @@ Where a late row changes its neighbours, as with sessions, alerts and difference
 the feed and derives the published table again for just the groups that a batch touched.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,12 +99,12 @@ def band_change_alerts(revisions: DataFrame) -> StreamJob:
     )
 
     def alerts(history: DataFrame) -> DataFrame:
-        # A redelivered revision follows its own copy, whose label is the same, so it raises nothing.
         timeline = OrderedRows.of(history, cell, PUBLICATION_ORDER).scan(from_label=previous(F.col("to_label")))
         moves = timeline.rows.where("from_label != to_label")
         return moves.select("revision_id", *cell, "published_at", "from_label", "to_label")
 
-    return StreamJob(labelled, _rederive("debt_labels", ["revision_id"], BAND_ALERTS, cell, alerts))
+    apply = _rederive("debt_labels", ["revision_id"], BAND_ALERTS, cell, alerts)
+    return StreamJob(labelled, lambda draft, batch: apply(draft, batch.distinct()))
 
 
 def release_sessions(revisions: DataFrame, max_gap: timedelta = timedelta(minutes=30)) -> StreamJob:
@@ -153,7 +155,14 @@ def refresh_yearly_changes(revisions: DataFrame, years: YearWindow = ANALYSIS_YE
 
 
 def _first_deliveries(revisions: DataFrame) -> DataFrame:
-    return revisions.dropDuplicates(["revision_id"])
+    """Each revision once. The stateful step sends all its copies to one task, so they are thinned out before it."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_places = np.unique(batch["revision_id"], return_index=True)
+            yield batch.take(first_places)
+
+    return revisions.mapInArrow(thin_out, revisions.schema).dropDuplicates(["revision_id"])
 
 
 def _rederive(

@@ -186,3 +186,5 @@ def _revisions(chance):
         value = _value(chance, indicator, faulty=0.03)
         row = (revision_id, entity, indicator, year, value, published, received, "a\nb")
         yield from [row] * chance.choice([1] * 9 + [3])
+    for revision_id, indicator in enumerate((INFLATION, GROWTH, DEBT), -3):
+        yield from [(revision_id, HOT, indicator, 2020, 95.0, NEW_YEAR, NEW_YEAR, None)] * 200

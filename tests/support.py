@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 
 from macropanel.panel import MEASURES
 from macropanel.sources.catalog import Catalog
-from macropanel.sources.tables import SCHEMAS
+from macropanel.sources.schemas import SCHEMAS
 
 CATALOG = Catalog(tuple((f"C.{number}", name) for number, name in enumerate(MEASURES, 1)))
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)

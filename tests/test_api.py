@@ -84,7 +84,7 @@ def test_landing_adds_to_earlier_fetches_and_keeps_numeric_codes_text(spark, tmp
     for rows in fetches:
         land_responses(frame(spark, "api_responses", rows), str(tmp_path))
     columns = frame(spark, "api_responses", []).columns
-    assert rows_of(read_landed(spark, str(tmp_path)), *columns) == fetches[0] + fetches[1]
+    assert rows_of(read_landed(spark.read, str(tmp_path)), *columns) == fetches[0] + fetches[1]
     assert (tmp_path / "code=0042").is_dir()
 
 
