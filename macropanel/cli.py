@@ -1,4 +1,4 @@
-"""Fetch, load, query and publish yearly economic indicators. Exits with 1 if a load was blocked by its checks."""
+"""Fetch, load, query and publish yearly economic indicators. Exits with 3 if a load was blocked by its checks."""
 
 import inspect
 from argparse import ArgumentParser, Namespace
@@ -26,6 +26,9 @@ from macropanel.storage.warehouse import Warehouse
 from macropanel.streaming import responses, revisions
 from macropanel.streaming.runner import StreamJob
 
+# Not 1 or 2, so that a scheduler can tell bad data from a crash or a wrong argument.
+EXIT_BLOCKED = 3
+
 _QUERY_PACKAGES = ("reports", "operators", "sources", "plans", "analytics", "revisions", "streaming", "models")
 _RESPONSES, _REVISIONS = "api_responses", "indicator_revisions"
 
@@ -203,7 +206,7 @@ def _announce(result: LoadResult) -> int:
     print(f"Run {result.run_no} {'loaded' if result.loaded else 'was blocked'}.")
     counts = F.count_if("passed").alias("passed"), F.count_if(~F.col("passed")).alias("failed")
     result.checks.groupBy("check_name").agg(*counts).orderBy("check_name").show(truncate=False)
-    return 0 if result.loaded else 1
+    return 0 if result.loaded else EXIT_BLOCKED
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:

@@ -10,7 +10,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from macropanel.storage.scratch import stage
@@ -96,16 +97,17 @@ class OrderedRows:
         spark, keys = rows.sparkSession, list(keys)
         limit = max_group_rows(spark)
         oversized = oversized_groups(rows, keys, limit)
-        if not oversized:
+        if not oversized.num_rows:
             return cls.bounded(rows, keys, order)
-        hot = F.broadcast(spark.createDataFrame([group[:-1] for group in oversized], rows.select(keys).schema))
-        block_count = math.ceil(sum(group[-1] for group in oversized) * _BLOCKS_PER_FULL_GROUP / limit)
+        hot = F.broadcast(spark.createDataFrame(oversized.select(keys)))
+        block_count = math.ceil(sum(oversized["size"].to_pylist()) * _BLOCKS_PER_FULL_GROUP / limit)
         hot_rows = rows.join(hot, keys, "left_semi")
         if ignores_copies:
             hot_rows = hot_rows.distinct()
         ranged = hot_rows.repartitionByRange(min(block_count, MAX_BLOCKS), *keys, *order)
         # Range boundaries come from a sample, so the block numbers are written down before anything relies on them.
-        blocks = stage(ranged.withColumn(_BLOCK, F.spark_partition_id()), "blocks")
+        # Sorted now, on the order alone, the blocks make the later sorts by key and order cheap.
+        blocks = stage(ranged.sortWithinPartitions(*order).withColumn(_BLOCK, F.spark_partition_id()), "blocks")
         others = rows.join(hot, keys, "left_anti").select(*rows.columns, F.lit(_UNSPLIT).alias(_BLOCK))
         return cls(others.unionByName(blocks), tuple(keys), tuple(order), blocks.select(*keys, _BLOCK).distinct())
 
@@ -160,14 +162,14 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> list[Row]:
-    """The keys and estimated size of each group with more than ``limit`` rows, largest first.
+def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> pa.Table:
+    """The keys and estimated ``size`` of the largest groups with more than ``limit`` rows.
 
     Sizes are estimated from a sample. They only choose the plan, so an error in them never changes a result.
     """
     fraction = min(1.0, _SAMPLED_ROWS_PER_FULL_GROUP / limit)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("size"))
-    return sizes.where(F.col("size") > limit).orderBy(F.desc("size")).limit(MAX_SPLIT_GROUPS).collect()
+    return sizes.where(F.col("size") > limit).orderBy(F.desc("size")).limit(MAX_SPLIT_GROUPS).toArrow()
 
 
 def _before(window: WindowSpec) -> WindowSpec:

@@ -10,10 +10,11 @@ from pyspark.sql.streaming import DataStreamReader
 from macropanel.sources.schemas import SCHEMAS
 
 
-def land_responses(responses: DataFrame, folder: str) -> None:
+def land_responses(responses: DataFrame, folder: str, compression: str | None = None) -> None:
     """Add responses to the landing zone. Nothing is shuffled, so a dominant code is written by many tasks."""
     # Codes are percent-encoded, as not every file system keeps trailing spaces or non-ASCII text in a folder name.
-    responses.withColumn("code", F.url_encode("code")).write.mode("append").partitionBy("code").json(folder)
+    encoded = responses.withColumn("code", F.url_encode("code"))
+    encoded.write.partitionBy("code").json(folder, mode="append", compression=compression)
 
 
 def read_landed(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:

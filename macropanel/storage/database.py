@@ -31,7 +31,9 @@ class Database:
             return cls(url)
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-        return cls(f"jdbc:derby:{scratch_folder(spark, 'database').removeprefix('file:')};create=true")
+        # More writers would only queue for the embedded database's page locks.
+        folder = scratch_folder(spark, "database").removeprefix("file:")
+        return cls(f"jdbc:derby:{folder};create=true", connections_per_table=2)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the schema and rows of the named tables, such as those of ``Warehouse.tables``.

@@ -51,7 +51,7 @@ def test_scans_of_split_groups_equal_a_loop(spark, tiny_groups):
 
 def test_only_oversized_groups_are_found(spark):
     rows = spark.range(900_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 50).alias("key"))
-    ((key, size),) = ordered.oversized_groups(rows, ["key"], ordered.DEFAULT_MAX_GROUP_ROWS)
+    ((key, size),) = rows_of(ordered.oversized_groups(rows, ["key"], ordered.DEFAULT_MAX_GROUP_ROWS))
     assert key == -1 and size == pytest.approx(300_000, rel=0.25)
 
 
