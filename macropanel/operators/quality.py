@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import has_value
-from macropanel.functions.stats import add_up, varies
-from macropanel.panel import ANALYSIS_YEARS, FX_RATE, GROWTH, INFLATION, YearWindow
+from macropanel.functions.stats import add_up
+from macropanel.operators.series import year_slots
+from macropanel.panel import ANALYSIS_YEARS, FX_RATE, GROWTH, INFLATION, SERIES, YearWindow
 
 
 @dataclass(frozen=True)
@@ -94,18 +95,23 @@ def raw_faults(observations: DataFrame, measures: Sequence[str], years: YearWind
         .when(~years.covers(), "outside")
         .otherwise("usable")
     )
-    cells = observations.groupBy("entity", "indicator", "year", kind.alias("kind")).agg(
-        F.count("*").alias("rows"), varies("value").alias("conflicts")
+    classed = observations.withColumns({"kind": kind, "value": F.when(kind == "usable", F.col("value"))})
+    row_counts = {f"{name}_rows": F.col("kind") == name for name in ("unknown", "missing", "outside", "usable")}
+    series = classed.groupBy(*SERIES).agg(
+        *[F.count_if(of_kind).alias(name) for name, of_kind in row_counts.items()],
+        year_slots(years, "min").alias("least"),
+        year_slots(years, "max").alias("greatest"),
     )
-
-    def rows_of(name: str) -> Column:
-        return F.sum(F.when(F.col("kind") == name, F.col("rows")).otherwise(0))
-
-    usable = F.col("kind") == "usable"
-    faults = cells.groupBy("entity").agg(
-        F.sum("rows").alias("total_rows"),
-        *[rows_of(name).alias(f"{name}_rows") for name in ("unknown", "missing", "outside", "usable")],
-        (rows_of("usable") - F.count_if(usable)).alias("duplicate_rows"),
-        F.count_if(usable & F.col("conflicts")).alias("conflicting_cells"),
+    # One entry per usable cell, true if its rows disagree.
+    cells = F.array_compact(F.zip_with("least", "greatest", lambda least, greatest: least < greatest))
+    faults = (
+        series.withColumn("cells", cells)
+        .groupBy("entity")
+        .agg(
+            F.sum(add_up(map(F.col, row_counts))).alias("total_rows"),
+            *[F.sum(name).alias(name) for name in row_counts],
+            F.sum(F.col("usable_rows") - F.size("cells")).alias("duplicate_rows"),
+            F.sum(F.size(F.array_remove("cells", False))).alias("conflicting_cells"),
+        )
     )
     return faults.withColumn("passed", F.col("duplicate_rows") == 0)

@@ -26,9 +26,9 @@ def observed(
     return observations.where(keep)
 
 
-def year_slots(years: YearWindow) -> Column:
-    """Aggregate: an array with a slot for each year of the window, holding its greatest ``value`` or null."""
-    slots = ", ".join(f"max(if(year = {year}, value, null))" for year in years)
+def year_slots(years: YearWindow, aggregate: str = "max") -> Column:
+    """Aggregate: an array with a slot for each year of the window, by default its greatest ``value`` or null."""
+    slots = ", ".join(f"{aggregate}(if(year = {year}, value, null))" for year in years)
     return F.expr(f"array({slots})")
 
 
