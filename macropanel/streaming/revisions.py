@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.analytics.register import with_attributes
@@ -36,6 +36,8 @@ DAILY_ACTIVITY = "daily_activity"
 BAND_ALERTS = "band_change_alerts"
 SESSIONS = "release_sessions"
 
+_ID_BLOCK = "id_block"
+
 
 def current_values(revisions: DataFrame) -> StreamJob:
     """Keep each cell's last published revision. ``cells.current_cells`` reads those that aren't withdrawals."""
@@ -70,25 +72,22 @@ def daily_activity(revisions: DataFrame, entities: DataFrame, late_after: timede
     The stream counts per day and entity, which makes the number of entities exact and lets the register change.
     """
     counts = {
-        "revisions": F.count("*"),
-        "withdrawals": F.count_if("withdrawn"),
-        "late_revisions": F.count_if("late"),
+        "revisions": _count_once(F.lit(True)),
+        "withdrawals": _count_once(~has_value()),
+        "late_revisions": _count_once(micros_between("published_at", "received_at") > micros(late_after)),
     }
-    events = revisions.select(
-        "revision_id",
-        "entity",
-        utc_date("published_at").alias("published_on"),
-        (~has_value()).alias("withdrawn"),
-        (micros_between("published_at", "received_at") > micros(late_after)).alias("late"),
+    key = ["published_on", "entity", _ID_BLOCK]
+    blocks = revisions.groupBy(utc_date("published_at").alias("published_on"), "entity", _id_block()).agg(
+        *[count.alias(name) for name, count in counts.items()]
     )
-    key = ["published_on", "entity"]
-    entity_days = _first_deliveries(events).groupBy(key).agg(*[count.alias(name) for name, count in counts.items()])
 
-    def by_region(days: DataFrame) -> DataFrame:
-        regions = with_attributes(days, entities, "region_name").groupBy("published_on", "region_name")
-        return regions.agg(*[F.sum(name).alias(name) for name in counts], F.count("*").alias("entity_count"))
+    def by_region(stored_blocks: DataFrame) -> DataFrame:
+        totals = [F.sum(name).alias(name) for name in counts]
+        entity_days = stored_blocks.groupBy("published_on", "entity").agg(*totals)
+        regions = with_attributes(entity_days, entities, "region_name").groupBy("published_on", "region_name")
+        return regions.agg(*totals, F.count("*").alias("entity_count"))
 
-    return StreamJob(entity_days, _rederive("entity_days", key, DAILY_ACTIVITY, ["published_on"], by_region))
+    return StreamJob(blocks, _rederive("entity_days", key, DAILY_ACTIVITY, ["published_on"], by_region))
 
 
 def band_change_alerts(revisions: DataFrame) -> StreamJob:
@@ -114,33 +113,35 @@ def release_sessions(revisions: DataFrame, max_gap: timedelta = timedelta(minute
     and the busiest entity has no more of those than the calendar does.
     """
     gap = micros(max_gap)
-    events = _first_deliveries(revisions.select("revision_id", "entity", "year", "published_at"))
-    slots = events.groupBy("entity", F.floor(F.unix_micros("published_at") / gap).alias("slot")).agg(
+    slot = F.floor(F.unix_micros("published_at") / gap).alias("slot")
+    blocks = revisions.groupBy("entity", slot, _id_block()).agg(
         F.min("published_at").alias("started_at"),
         F.max("published_at").alias("ended_at"),
-        F.count("*").alias("revisions"),
+        _count_once(F.lit(True)).alias("revisions"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
     )
-
-    def sessions(stored_slots: DataFrame) -> DataFrame:
+    merged = [
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("revisions").alias("revisions"),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+    ]
+
+    def sessions(stored_blocks: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("entity").orderBy("slot")
-        after_pause = micros_between(F.lag("ended_at").over(in_time), "started_at") > gap
         return (
-            stored_slots.withColumn("after_pause", after_pause)
+            stored_blocks.groupBy("entity", "slot")
+            .agg(*merged)
+            .withColumn("after_pause", micros_between(F.lag("ended_at").over(in_time), "started_at") > gap)
             .withColumn("session", F.count_if("after_pause").over(in_time))
             .groupBy("entity", "session")
-            .agg(
-                F.min("started_at").alias("started_at"),
-                F.max("ended_at").alias("ended_at"),
-                F.sum("revisions").alias("revisions"),
-                F.min("first_year").alias("first_year"),
-                F.max("last_year").alias("last_year"),
-            )
+            .agg(*merged)
             .drop("session")
         )
 
-    return StreamJob(slots, _rederive("release_slots", ["entity", "slot"], SESSIONS, ["entity"], sessions))
+    return StreamJob(blocks, _rederive("release_slots", ["entity", "slot", _ID_BLOCK], SESSIONS, ["entity"], sessions))
 
 
 def refresh_yearly_changes(revisions: DataFrame, years: YearWindow = ANALYSIS_YEARS) -> StreamJob:
@@ -154,6 +155,20 @@ def refresh_yearly_changes(revisions: DataFrame, years: YearWindow = ANALYSIS_YE
     return StreamJob(cells, _rederive(CELLS, CELL, CHANGES, ["entity"], changes))
 
 
+def _id_block() -> Column:
+    """The run of 64 consecutive revision ids that a row belongs to."""
+    return F.shiftright("revision_id", 6).alias(_ID_BLOCK)
+
+
+def _count_once(condition: Column) -> Column:
+    """Aggregate, within an ``_id_block``: the distinct revisions that meet the condition.
+
+    Each revision sets its own bit, so copies vanish before the shuffle and no separate state is needed to drop them.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("revision_id", 64).cast("int"))
+    return F.bit_count(F.bit_or(F.when(condition, bit).otherwise(0)))
+
+
 def _first_deliveries(revisions: DataFrame) -> DataFrame:
     """Each revision once. The stateful step sends all its copies to one task, so they are thinned out before it."""
 
