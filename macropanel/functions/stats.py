@@ -5,12 +5,20 @@ from pyspark.sql import functions as F
 
 MIN_CORRELATION_PAIRS = 3
 
+# The relative size under which a difference between computed doubles is only rounding.
+NOISE = 1e-12
+
 
 def varies(value: Column | str) -> Column:
     """Aggregate: whether the values differ. A computed variance can miss zero by a rounding error; this can't."""
     return F.min(value) < F.max(value)
 
 
+def spreads(value: Column | str) -> Column:
+    """Aggregate: ``varies`` for computed values, which may differ by rounding although they are equal in truth."""
+    return F.stddev_pop(value) > NOISE * F.abs(F.avg(value))
+
+
 def pearson(x: Column, y: Column) -> Column:
     """Aggregate: the correlation of the complete pairs; null with fewer than three or with a constant side."""
     complete = x.isNotNull() & y.isNotNull()

@@ -8,14 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.analytics.register import with_attributes
-from macropanel.functions.stats import add_up, array_mean, varies
+from macropanel.functions.stats import NOISE, add_up, array_mean, spreads, varies
 from macropanel.models.regression import symmetric_matrix
 from macropanel.operators.series import array_cells, entity_arrays, series_arrays
 from macropanel.panel import ANALYSIS_YEARS, FX_RATE, GROWTH, INFLATION, YearWindow
 
-# Relative size under which a spread or a determinant is rounding noise.
-_NOISE = 1e-12
-
 
 def fx_pass_through(observations: DataFrame, entities: DataFrame, years: YearWindow = ANALYSIS_YEARS) -> DataFrame:
     """Per income group, regress inflation on last year's inflation and on this year's depreciation (in log points).
@@ -23,6 +20,7 @@ def fx_pass_through(observations: DataFrame, entities: DataFrame, years: YearWin
     With two regressors the fit has a closed form in the covariances, so it is one aggregate. The coefficients are null
     where the fit isn't unique.
     """
+    # y is inflation, p is the previous inflation and d is the depreciation.
     slot = F.col("slot")
     rate, previous_rate = F.get(FX_RATE, slot), F.get(FX_RATE, slot - 1)
     cases = (
@@ -38,9 +36,7 @@ def fx_pass_through(observations: DataFrame, entities: DataFrame, years: YearWin
     )
     pp, pd, dd, py, dy, yy = (F.covar_pop(*pair) for pair in ("pp", "pd", "dd", "py", "dy", "yy"))
     determinant = pp * dd - pd * pd
-    # A steady percentage slide gives depreciations that differ only by rounding.
-    d_varies = F.sqrt(dd) > _NOISE * F.abs(F.avg("d"))
-    is_unique = (F.count("*") > 2) & varies("p") & d_varies & (determinant > _NOISE * pp * dd)
+    is_unique = (F.count("*") > 2) & varies("p") & spreads("d") & (determinant > NOISE * pp * dd)
     persistence = F.when(is_unique, (dd * py - pd * dy) / determinant)
     pass_through = F.when(is_unique, (pp * dy - pd * py) / determinant)
     return cases.groupBy("income_group").agg(

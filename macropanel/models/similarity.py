@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.functions.stats import add_up, array_mean, varies
+from macropanel.functions.stats import add_up, array_mean, spreads
 from macropanel.operators.ordered import OrderedRows, total, total_before
 from macropanel.operators.series import entity_arrays
 from macropanel.panel import ANALYSIS_YEARS, CREDIT, GROWTH, INFLATION, TRADE, UNEMPLOYMENT, YearWindow
@@ -30,7 +30,7 @@ def profiles(observations: DataFrame, years: YearWindow = ANALYSIS_YEARS) -> Dat
     """
     series = entity_arrays(observations, PROFILE, years)
     means = stage(series.select("entity", *[array_mean(F.col(name)).alias(name) for name in PROFILE]), "means").dropna()
-    scales = means.agg(*[F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in PROFILE]).first()
+    scales = means.agg(*[F.struct(F.avg(name), F.when(spreads(name), F.stddev_pop(name))) for name in PROFILE]).first()
     scores = [
         (F.col(name) - average) / deviation if deviation else F.lit(0.0)
         for name, (average, deviation) in zip(PROFILE, scales)
@@ -95,12 +95,12 @@ def _distance_to(point: Sequence[Column | float]) -> Column:
 
 def _centres(profiled: DataFrame, clusters: int, seed: int) -> list[list[float]]:
     """The centres of as many non-empty clusters as the distinct profiles allow."""
-    # Starting points are drawn partition by partition, so rows get a place that depends only on their values.
+    # Starting points are drawn partition by partition, so rows get a place that depends only on an entity code.
     distinct = (
         profiled.groupBy("profile")
-        .agg(F.count("*").alias("weight"))
-        .repartition(max(_MIN_TASKS, profiled.count() // _PROFILES_PER_TASK), "profile")
-        .sortWithinPartitions("profile")
+        .agg(F.count("*").alias("weight"), F.min("entity").alias("entity"))
+        .repartition(max(_MIN_TASKS, profiled.count() // _PROFILES_PER_TASK), "entity")
+        .sortWithinPartitions("entity")
         .select(array_to_vector("profile").alias("features"), "weight")
     )
     with cached(distinct) as training:

@@ -248,6 +248,18 @@ def test_clusters_do_not_depend_on_partitioning(spark, data_dir):
     assert first == second
 
 
+def test_means_that_differ_only_by_rounding_count_as_constant(spark):
+    rows = [(f"e{length}", year, name, 0.1) for length in range(1, 9) for year in YEARS[:length] for name in PROFILE]
+    assert rows_of(profiles(frame(spark, "observations", rows)), "profile") == [([0.0] * 5,)] * 8
+
+
+def test_clusters_do_not_depend_on_rounding_noise(spark, large_dir):
+    profiled = profiles(InputTables(spark, large_dir).read("observations"))
+    noisy = profiled.withColumn("profile", F.transform("profile", lambda score: score + 1e-14))
+    first, second = (rows_of(cluster_profiles(rows), "entity", "cluster_no") for rows in (profiled, noisy))
+    assert first == second
+
+
 @pytest.mark.parametrize("kinds", [1, 2, 5, 6])
 def test_few_distinct_profiles_fill_as_many_clusters_as_they_can(spark, kinds):
     points = {f"e{number}": [10 ** min(number, kinds - 1), 1, 1, 1, 1] for number in range(60)}
