@@ -197,6 +197,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit code."""
     args = build_parser().parse_args(arguments)
     return args.command(spark or build_session(), args) or 0
 

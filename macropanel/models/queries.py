@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from macropanel.analytics.cross_section import comparable
 from macropanel.models import econometrics, similarity
+from macropanel.models.clustering import cluster_profiles
 from macropanel.models.distress import debt_distress_risk
 from macropanel.models.forecast import forecast_inflation
 from macropanel.models.imputation import impute_unemployment
@@ -52,7 +53,7 @@ def learn_gap_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entities sorted into five kinds of economy."""
-    clustered = similarity.cluster_profiles(similarity.profiles(_observations(spark, data_dir)))
+    clustered = cluster_profiles(similarity.profiles(_observations(spark, data_dir)))
     return clustered.select("entity", F.col(INFLATION).alias("mean_inflation"), "cluster_no", "distance")
 
 

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from macropanel.functions.stats import add_up
 from macropanel.storage.scratch import cached
 
-# Residuals below this many percentage points all get the same weight, which keeps the weights finite.
-_SMALL_RESIDUAL = 0.05
+# Per pass, the percentage points below which all residuals get the same weight. Starting wide converges sooner.
+_SMALL_RESIDUALS = (5.0, 1.0, 0.2, 0.05)
+
+# A case with a feature beyond this many percentage points counts for less in proportion, so it can't lever the fit.
+_LARGE_FEATURE = 10.0
 
 
 @dataclass(frozen=True)
@@ -23,11 +26,12 @@ class LinearModels:
     coefficients: np.ndarray
 
     def prediction(self) -> Column:
+        """Each row's features weighted by the coefficients of its variant."""
         weights = [F.lit(by_variant)[F.col("variant")] for by_variant in self.coefficients.T.tolist()]
         return add_up(weight * F.col(name) for weight, name in zip(weights, self.features))
 
 
-def fit_least_absolute(cases: DataFrame, features: Sequence[str], variants: int, passes: int = 4) -> LinearModels:
+def fit_least_absolute(cases: DataFrame, features: Sequence[str], variants: int) -> LinearModels:
     """Fit ``target`` on the features, for all variants at once, by iteratively reweighted least squares.
 
     Each pass is one aggregate. Fitting starts from zero, where a variant without cases stays, so ``target`` should be
@@ -37,9 +41,10 @@ def fit_least_absolute(cases: DataFrame, features: Sequence[str], variants: int,
     models = LinearModels(tuple(features), np.zeros((variants, size)))
     columns = [*features, "target"]
     products = [F.expr(f"sum(weight * {left} * {right})") for left, right in combinations_with_replacement(columns, 2)]
-    with cached(cases.select("variant", *columns)) as training:
-        for _ in range(passes):
-            weight = 1 / F.greatest(F.abs(F.col("target") - models.prediction()), F.lit(_SMALL_RESIDUAL))
+    leverage = F.greatest(F.lit(1.0), *[F.abs(name) / _LARGE_FEATURE for name in features])
+    with cached(cases.select("variant", *[(F.col(name) / leverage).alias(name) for name in columns])) as training:
+        for small in _SMALL_RESIDUALS:
+            weight = 1 / F.greatest(F.abs(F.col("target") - models.prediction()), F.lit(small))
             coefficients = np.zeros((variants, size))
             for variant, *sums in training.withColumn("weight", weight).groupBy("variant").agg(*products).collect():
                 moments = symmetric_matrix(sums, size + 1)

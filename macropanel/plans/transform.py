@@ -32,6 +32,7 @@ DERIVED_COLUMNS = (
 
 
 def fact_columns(spec: PanelSpec = DEFAULT_SPEC) -> list[str]:
+    """The columns of the stored fact table, in order."""
     return ["entity", "year", *spec.measures, *DERIVED_COLUMNS]
 
 

@@ -119,6 +119,7 @@ REPORTS = {
 
 
 def run_report(warehouse: Warehouse, name: str) -> DataFrame:
+    """One of the ``REPORTS``, answered from the stored tables."""
     table, report = REPORTS[name]
     return report(warehouse.table(table))
 

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,8 +32,8 @@ class Database:
             return cls(url)
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+        folder = urlparse(scratch_folder(spark, "database")).path
         # More writers would only queue for the embedded database's page locks.
-        folder = scratch_folder(spark, "database").removeprefix("file:")
         return cls(f"jdbc:derby:{folder};create=true", connections_per_table=2)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:

@@ -27,7 +27,9 @@ from pyspark.sql.types import StructType
 from macropanel.storage.files import Location
 from macropanel.storage.scratch import scratch_folder
 
+# After this many updates a table is written whole again, and this many additions to a log are merged into one folder.
 MAX_UPDATES = 16
+MAX_ADDITIONS = 256
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -108,6 +110,11 @@ class Draft(Snapshot):
         """Add rows to a log. If the draft repeats a numbered batch, they take the place of that batch's rows."""
         earlier = self._parts_to_extend(name, rows, [])
         kept = [part for part in earlier if self._batch is None or part.get("batch") != self._batch]
+        additions = [part for part in kept if "batch" in part]
+        if len(additions) >= MAX_ADDITIONS:
+            folders = [f"{self.root}/{part['rows']}" for part in additions]
+            merged, _ = self._write(name, self.spark.read.schema(rows.schema).parquet(*folders))
+            kept = [*[part for part in kept if "batch" not in part], {"rows": merged}]
         folder, written = self._write(name, rows)
         self._record(name, written, [], [*kept, {"rows": folder, "batch": self._batch}])
         return written

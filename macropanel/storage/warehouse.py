@@ -85,6 +85,7 @@ class Warehouse(Store):
         return {name: snapshot.read(name, schema) for name, schema in SCHEMAS.items()}
 
     def table(self, name: str) -> DataFrame:
+        """One of the three ``tables``."""
         return self.read(name, SCHEMAS[name])
 
     def sql(self, query: str) -> DataFrame:

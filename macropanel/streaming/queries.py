@@ -4,7 +4,6 @@ They stream the table's files into a new store in the session's shared scratch f
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from macropanel.revisions.cells import current_cells
 from macropanel.sources.tables import InputTables
@@ -33,10 +32,8 @@ def stream_current_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct revision with its outcome, and whether it went to the accepted or the quarantine table."""
-    store = _run(revisions.quality_routing(_feed(spark, data_dir), InputTables(spark, data_dir).catalog))
-    accepted = store.read(revisions.ACCEPTED).withColumn("accepted", F.lit(True))
-    quarantined = store.read(revisions.QUARANTINED).withColumn("accepted", F.lit(False))
-    return accepted.union(quarantined).select("revision_id", "entity", "outcome", "accepted")
+    job = revisions.quality_routing(_feed(spark, data_dir), InputTables(spark, data_dir).catalog)
+    return revisions.routed_revisions(_run(job))
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Jobs on the stream of landed API responses."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from macropanel.operators.ranking import latest, newer_than_stored
 from macropanel.sources.catalog import Catalog
 from macropanel.sources.envelope import FETCH_ORDER, parse_responses, request_failed
 from macropanel.storage.scratch import cached
-from macropanel.storage.store import Draft, Store, in_parallel
+from macropanel.storage.store import Draft, Store
 from macropanel.streaming.runner import StreamJob
 
 PAGE_VALUES = "page_values"
@@ -26,7 +24,6 @@ def ingest_responses(responses: DataFrame, catalog: Catalog) -> StreamJob:
     def apply(draft: Draft, batch: DataFrame) -> None:
         parsed = parse_responses(batch.withColumn("raw", F.col("body")))
         with cached(parsed.withColumn("body", F.when(unusable, F.col("raw"))).drop("raw")) as parsed:
-            bad = parsed.where(unusable).select(*responses.columns, "problem")
             usable = parsed.where(~unusable).select(*_SERIES_PAGE, *FETCH_ORDER, "values")
             pages = latest(usable, _SERIES_PAGE, FETCH_ORDER)
             if PAGE_VALUES in draft.tables:
@@ -34,11 +31,8 @@ def ingest_responses(responses: DataFrame, catalog: Catalog) -> StreamJob:
             # A page without values keeps one empty row, so that an older response can't refill it later.
             records = pages.select(*_SERIES_PAGE, *FETCH_ORDER, F.inline_outer("values"))
             values = records.groupBy(*_SERIES_PAGE, *FETCH_ORDER, "year").agg(F.max("value").alias("value"))
-            in_parallel(
-                draft.spark,
-                partial(draft.upsert, PAGE_VALUES, values, _SERIES_PAGE),
-                partial(draft.append, BAD_RESPONSES, bad),
-            )
+            draft.upsert(PAGE_VALUES, values, _SERIES_PAGE)
+            draft.append(BAD_RESPONSES, parsed.where(unusable).select(*responses.columns, "problem"))
 
     return StreamJob(catalog.name_series(responses), apply)
 

@@ -6,7 +6,6 @@ the feed and derives the published table again for just the groups that a batch
 
 from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from macropanel.plans.transform import clean
 from macropanel.revisions.cells import CELLS, PUBLICATION_ORDER, last_revisions
 from macropanel.sources.catalog import Catalog
 from macropanel.storage.scratch import cached
-from macropanel.storage.store import Draft, in_parallel
+from macropanel.storage.store import Draft, Store
 from macropanel.storage.warehouse import CHANGES, yearly_changes
 from macropanel.streaming.runner import StreamJob
 
@@ -57,19 +56,24 @@ def quality_routing(revisions: DataFrame, catalog: Catalog, years: YearWindow =
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         with cached(batch):
-            in_parallel(
-                draft.spark,
-                partial(draft.append, ACCEPTED, batch.where(accepted)),
-                partial(draft.append, QUARANTINED, batch.where(~accepted)),
-            )
+            draft.append(ACCEPTED, batch.where(accepted))
+            draft.append(QUARANTINED, batch.where(~accepted))
 
     return StreamJob(_first_deliveries(revisions).withColumn("outcome", outcome), apply)
 
 
+def routed_revisions(store: Store) -> DataFrame:
+    """Both tables of ``quality_routing`` as of one batch, with ``accepted`` telling them apart."""
+    snapshot = store.snapshot()
+    accepted = snapshot.read(ACCEPTED).withColumn("accepted", F.lit(True))
+    quarantined = snapshot.read(QUARANTINED).withColumn("accepted", F.lit(False))
+    return accepted.union(quarantined).select("revision_id", "entity", "outcome", "accepted")
+
+
 def daily_activity(revisions: DataFrame, entities: DataFrame, late_after: timedelta = timedelta(hours=24)) -> StreamJob:
     """Keep counts of revisions, withdrawals, late arrivals and entities per day of publication and region.
 
-    The stream counts per day and entity, which makes the number of entities exact and lets the register change.
+    The stream counts per day and entity, which makes the number of entities exact.
     """
     counts = {
         "revisions": _count_once(F.lit(True)),

@@ -94,7 +94,7 @@ def test_landing_adds_to_earlier_fetches_and_keeps_numeric_codes_text(spark, tmp
         ("ok", ['[{},[{"date":"2001","value":1.5},{"date":"bad","value":null}]]', ' [0,[{"value":3,"date":2001}]]\n']),
         ("empty", ['[{},[{"date":"2001","value":null}]]', "[{},null]", "[{},[]]", "[]", '[{},[{"a":{"value":1}}]]']),
         ("error", ['[{},[{"date":"2000Q1","value":2}]]', '[{},[{"date":"2001","value":"2"}]]', "<html>", None, "{}"]),
-        ("error", ["[] []", "[],0", "[]]", "[1,]", '[{},[{"date":"2001","value":NaN}]]']),
+        ("error", ["[] []", "[],0", "[]]", "[1,]", "[" * 100_000, '[{},[{"date":"2001","value":NaN}]]']),
     ],
 )
 def test_status_of_a_body(spark, status, bodies):

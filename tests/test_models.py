@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from macropanel.analytics.queries import credit_trend_gap
 from macropanel.functions.sql import cells
 from macropanel.models import queries
+from macropanel.models.clustering import cluster_profiles
 from macropanel.models.distress import debt_distress_risk
 from macropanel.models.econometrics import entity_year_effects, fx_pass_through
 from macropanel.models.forecast import forecast_inflation
 from macropanel.models.imputation import impute_unemployment
-from macropanel.models.similarity import PROFILE, cluster_profiles, nearest_peers, profiles
+from macropanel.models.similarity import PROFILE, nearest_peers, profiles
 from macropanel.panel import CREDIT, DEBT, FX_RATE, GROWTH, INFLATION, MEASURES, UNEMPLOYMENT
 from macropanel.reports.sql import CREDIT_DEPTH
 from macropanel.sources.tables import InputTables
@@ -206,6 +207,17 @@ def test_models_beat_their_baselines_on_held_out_years(spark, request, size):
     assert risk.probability.mean() == pytest.approx(risk.distress_next.mean(), abs=0.01)
 
 
+def test_one_absurd_value_does_not_spoil_the_models_for_other_entities(spark, data_dir):
+    wild = [
+        ("wild", year, name, 1e15 if year == 2007 else 5.0) for year in YEARS for name in (INFLATION, UNEMPLOYMENT)
+    ]
+    observations = InputTables(spark, data_dir).read("observations").union(frame(spark, "observations", wild))
+    others = F.col("entity") != "wild"
+    assert error_ratio(forecast_inflation(observations).where(others).toPandas(), "forecast") < 0.87
+    imputed = impute_unemployment(observations, queries.HELD_OUT_YEARS)
+    assert error_ratio(imputed.where(others).toPandas(), "imputed") < 0.75
+
+
 def test_distress_scores_every_later_case(spark, folder):
     debt = grid(folder, DEBT)
     outcome = debt.shift(-1, axis=1).where(debt < 90).loc[:, 2017:].stack() >= 90
@@ -239,6 +251,14 @@ def test_clusters_are_a_fixed_point_of_k_means(spark, folder):
     assert (distances.argmin(axis=1) == result.cluster_no).mean() >= 0.99
 
 
+def test_clusters_find_a_lone_extreme_economy_beside_four_crowds(spark):
+    chance = np.random.default_rng(0)
+    points = {f"{kind}-{n}": 6 * np.eye(5)[kind] + chance.normal(size=5) / 2 for kind in range(4) for n in range(50)}
+    points["4-0"] = 60 * np.eye(5)[4]
+    result = cluster_profiles(profiles(frame(spark, "observations", profile_rows(points))))
+    assert len({(entity[0], cluster_no) for entity, cluster_no in rows_of(result, "entity", "cluster_no")}) == 5
+
+
 def test_clusters_do_not_depend_on_partitioning(spark, data_dir):
     observations = InputTables(spark, data_dir).read("observations")
     first, second = (

@@ -80,6 +80,15 @@ def test_a_repeated_batch_is_appended_once(store, table):
     assert sorted(map(str, rows_of(store.read("log"), "x"))) == ["(0,)", "(1,)", "(None,)", "(None,)"]
 
 
+def test_additions_to_a_log_are_merged_without_doubling_a_repeated_batch(store, table, monkeypatch):
+    monkeypatch.setattr("macropanel.storage.store.MAX_ADDITIONS", 3)
+    for batch in sorted([*range(8)] * 2):
+        with store.change(batch) as draft:
+            draft.append("log", table(("a", batch)))
+    assert rows_of(store.read("log"), "x") == [(batch,) for batch in range(8)]
+    assert len(store.snapshot().folders("log")) == 4
+
+
 def test_an_update_cannot_change_the_columns(store, table):
     store.replace("t", table(("a", 1)))
     with pytest.raises(ValueError, match="columns"), store.change() as draft:

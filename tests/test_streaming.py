@@ -7,7 +7,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from macropanel.cli import STREAM_JOBS
 from macropanel.revisions.cells import current_cells
@@ -21,18 +20,11 @@ from tests.support import assert_matches_sql, rows_of, run_sql
 
 FEEDS = ("api_responses", "indicator_revisions")
 
-
-def routed(store):
-    accepted = store.read(revisions.ACCEPTED).withColumn("accepted", F.lit(True))
-    quarantined = store.read(revisions.QUARANTINED).withColumn("accepted", F.lit(False))
-    return accepted.union(quarantined).select("revision_id", "entity", "outcome", "accepted")
-
-
 RESULTS = {
     "ingest-responses": (responses.ingested_values, sql.INGESTED_VALUES),
     "fetch-health": (lambda store: store.read(responses.FETCH_HEALTH), sql.FETCH_HEALTH),
     "current-values": (current_cells, sql.CURRENT_VALUES),
-    "quality-routing": (routed, sql.ROUTED_REVISIONS),
+    "quality-routing": (revisions.routed_revisions, sql.ROUTED_REVISIONS),
     "daily-activity": (lambda store: store.read(revisions.DAILY_ACTIVITY), sql.DAILY_ACTIVITY),
     "band-alerts": (lambda store: store.read(revisions.BAND_ALERTS), sql.BAND_CHANGE_ALERTS),
     "release-sessions": (lambda store: store.read(revisions.SESSIONS), sql.RELEASE_SESSIONS),
