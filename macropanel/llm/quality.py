@@ -23,7 +23,7 @@ from macropanel.llm.tables import settled
 
 THRESHOLD = 0.5
 STATISTICS = (
-    *("bytes", "words", "lines", "word_length"),
+    *("bytes", "word_length"),
     *("lower_case", "upper_case", "digits", "white_space", "stops_and_commas", "emphasis", "symbols", "non_ascii"),
     *("repeated_words", "top_word", "stutter", "repeated_lines", "unfinished_lines", "compressibility"),
 )
@@ -124,7 +124,10 @@ def text_statistics(text: Column | str) -> Column:
 
 
 def statistics_of(texts: list[bytes]) -> np.ndarray:
-    """A row of ``STATISTICS`` per text: the logarithms of four sizes, then the square roots of shares."""
+    """A row of ``STATISTICS`` per text: the logarithms of two lengths, then the square roots of shares.
+
+    Only one of them counts the text's size, so that short junk lies nearer to long junk than to short prose.
+    """
     sizes, shares = zip(*map(_measure, texts))
     return np.hstack([np.log1p(sizes), np.sqrt(shares)])
 
@@ -159,7 +162,7 @@ def _measure(text: bytes) -> tuple[list[float], list[float]]:
         sum(not line.endswith(_LINE_ENDS) for line in lines) / n_lines,
         max(len(text) - len(zlib.compress(text, 1)), 0) / size,
     ]
-    return [len(text), len(words), len(lines), len(text) / n_words], shares
+    return [len(text), len(text) / n_words], shares
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
