@@ -6,6 +6,7 @@ Bodies are parsed where they are read, in the JVM. Only the few values in them a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macropanel.functions.json_text import array_members, elements, field, is_whole, sealed_variant
 from macropanel.operators.ranking import latest
 
 PAGE = ("entity", "code", "page")
@@ -28,10 +29,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     - ``record_count``, ``pages_announced``, ``records_announced``: what it holds and what its header promises.
     """
     kept = [name for name in responses.columns if name != "body"]
-    records = F.try_variant_get("document", "$[0][1]", "array<struct<date: string, value: variant>>")
     content = F.struct(
         "is_array",
-        F.array_compact(F.transform("records", _valued_record)).alias("values"),
+        F.array_compact("records").alias("values"),
         F.size("records").alias("record_count"),
         _header_count("pages").alias("pages_announced"),
         _header_count("total").alias("records_announced"),
@@ -39,7 +39,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     # Filters can't be pushed through a generator. Through a projection they would parse each body again.
     parsed = (
         _with_document(_use_idle_cores(responses))
-        .withColumn("records", F.coalesce(records, F.array()))
+        .withColumn("records", F.coalesce(_document_records(), _member_records(), F.array()))
         .select(*kept, content.alias("content"))
         .select(*kept, F.inline(F.array("content")))
     )
@@ -57,7 +57,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 def announced_pages(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by the ``pages_announced`` in its header, without looking at the records."""
     announced = _with_document(responses).withColumn("pages_announced", _header_count("pages"))
-    return announced.drop("body", "document", "is_array")
+    return announced.drop("body", "document", "members", "is_array")
 
 
 def latest_pages(parsed: DataFrame) -> DataFrame:
@@ -71,30 +71,48 @@ def flatten(parsed: DataFrame) -> DataFrame:
 
 
 def _with_document(responses: DataFrame) -> DataFrame:
-    """Add ``document``, a variant whose first element is the body, and whether the body ``is_array``.
+    """Add whether the body ``is_array``, and either a variant ``document`` that starts with it or its ``members``.
 
-    Spark's parser stops after the first JSON value and ignores what follows. Wrapping the body in an array that ends
-    with the body's own hash shows whether all of it was consumed.
+    Only a body that the fast parser refuses is read a second time, down to the fields of its records.
     """
-    seal = F.xxhash64("body")
-    wrapped = F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
-    is_complete = F.try_variant_get("document", "$[1]", "bigint").eqNullSafe(seal)
-    opens_array = F.ltrim("body", F.lit(_JSON_WHITE_SPACE)).startswith("[")
-    return responses.withColumn("document", F.try_parse_json(wrapped)).withColumn("is_array", is_complete & opens_array)
+    body = F.col("body")
+    opens_array = F.ltrim(body, F.lit(_JSON_WHITE_SPACE)).startswith("[")
+    return (
+        responses.withColumn("document", sealed_variant(body))
+        .withColumn("members", F.when(F.isnull("document") & opens_array, array_members(body, levels=3)))
+        .withColumn("is_array", opens_array & (is_whole(F.col("document"), body) | F.isnotnull("members")))
+    )
+
+
+def _document_records() -> Column:
+    def read(record: Column, index: Column) -> Column:
+        # As text, the number 2001.0 would lose its fraction and pass for a year.
+        is_whole = F.schema_of_variant(record.date).isin("STRING", "BIGINT")
+        date = F.when(is_whole, record.date.try_cast("string"))
+        # As JSON text, a quoted number keeps its quotes and so fails the cast.
+        number = F.to_json(record.value).try_cast("double")
+        return F.when(~F.is_variant_null(record.value) & record.value.isNotNull(), _valued_record(index, date, number))
+
+    return F.transform(F.try_variant_get("document", "$[0][1]", "array<struct<date: variant, value: variant>>"), read)
+
+
+def _member_records() -> Column:
+    def read(record: Column, index: Column) -> Column:
+        valued = _valued_record(index, field(record, "date", "string"), field(record, "value", "double"))
+        return F.when(field(record, "value", "string").isNotNull(), valued)
+
+    return F.transform(elements(F.get("members", 1)), read)
 
 
-def _valued_record(record: Column, index: Column) -> Column:
-    """Null for a record without a value. Otherwise its year and number, each null if malformed."""
-    # As JSON text, a quoted number keeps its quotes and so fails the cast.
-    text = F.to_json(record.value)
-    year = F.when(record.date.rlike(r"\A[0-9]{4}\z"), record.date.try_cast("int"))
-    fields = F.struct((index + 1).alias("record_no"), year.alias("year"), text.try_cast("double").alias("value"))
-    return F.when(~F.is_variant_null(record.value) & record.value.isNotNull(), fields)
+def _valued_record(index: Column, date: Column, number: Column) -> Column:
+    """A record that has a value, with its year and number, each null if malformed. Other records are null."""
+    year = F.when(date.rlike(r"\A[0-9]{4}\z"), date.try_cast("int"))
+    return F.struct((index + 1).alias("record_no"), year.alias("year"), number.alias("value"))
 
 
-def _header_count(field: str) -> Column:
-    text = F.to_json(F.try_variant_get("document", f"$[0][0].{field}", "variant"))
-    return F.when(F.col("is_array"), text.try_cast("bigint"))
+def _header_count(name: str) -> Column:
+    text = F.to_json(F.try_variant_get("document", f"$[0][0].{name}", "variant"))
+    return F.when(F.col("is_array"), F.coalesce(text.try_cast("bigint"), field(F.get("members", 0), name, "bigint")))
 
 
 def _use_idle_cores(responses: DataFrame) -> DataFrame:

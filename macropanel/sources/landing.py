@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from macropanel.functions import json_text
 from macropanel.sources.schemas import SCHEMAS
 
 
@@ -17,11 +18,11 @@ def land_responses(responses: DataFrame, folder: str, compression: str | None =
     encoded.write.partitionBy("code").json(folder, mode="append", compression=compression)
 
 
-def read_landed(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def read_landed(reader: DataFrameReader | DataStreamReader, folder: str | list[str]) -> DataFrame:
     """The landed responses, through ``spark.read`` or ``spark.readStream``.
 
-    The declared schema keeps a code such as ``007`` text, and a damaged line is an error.
+    The declared schema keeps a code such as ``007`` text, a body may have any length, and a damaged line is an error.
     """
-    landed = reader.schema(SCHEMAS["api_responses"]).option("mode", "FAILFAST").json(folder)
+    landed = reader.schema(SCHEMAS["api_responses"]).options(mode="FAILFAST", **json_text.UNLIMITED).json(folder)
     # Spark reads the folder of an empty code as null.
     return landed.withColumn("code", F.coalesce(F.url_decode("code"), F.lit("")))
