@@ -14,19 +14,20 @@ from macropanel.models.similarity import PROFILE
 
 _AXES = range(len(PROFILE))
 _TRIAL_PASSES = 6
-_MAX_PASSES = 200
-_SETTLED_SHIFT = 5e-3
+_MAX_PASSES = 500
+_SETTLED_SHARE = 0.002
 
 
 def cluster_profiles(profiled: DataFrame, clusters: int = 5, starts: int = 16, seed: int = 0) -> DataFrame:
     """Add a ``cluster_no`` and the ``distance`` to that cluster's mean.
 
-    No cluster is empty, and there are fewer than ``clusters`` only if there are fewer distinct profiles.
+    No cluster is empty, and there are fewer than ``clusters`` only if there are fewer distinct profiles. At most one
+    entity in 500 is nearer to another cluster's mean; a search that doesn't get there raises.
     """
     seeds = _seed_centres(profiled, clusters, starts, seed)
     if not seeds.size:
         return profiled.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
-    centres, means = _best_grouping(profiled, seeds)
+    centres, means = _settled_grouping(profiled, *_best_start(profiled, seeds))
     members = _assign(profiled, centres[None]).withColumn("mean", _literal(means)[F.col("cluster_no")])
     return members.select(*profiled.columns, "cluster_no", F.sqrt(_squared_distance("mean")).alias("distance"))
 
@@ -46,13 +47,12 @@ def _seed_centres(profiled: DataFrame, clusters: int, starts: int, seed: int) ->
     return centres
 
 
-def _best_grouping(profiled: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's passes, at first for all starts and then for the best. Gives its centres and their clusters' means."""
-    averages = F.array(*[F.avg(F.col("profile")[axis]) for axis in _AXES])
+def _best_start(profiled: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A few of Lloyd's passes for all starts. Gives the best one's centres and their clusters' means."""
     best = None
-    for passes in range(1, _MAX_PASSES + 1):
+    for _ in range(_TRIAL_PASSES):
         means, costs = np.full_like(centres, np.nan), np.zeros(len(centres))
-        totals = _assign(profiled, centres).groupBy("start", "cluster_no").agg(averages, F.sum("cost"))
+        totals = _assign(profiled, centres).groupBy("start", "cluster_no").agg(_mean_profile(), F.sum("cost"))
         for start, cluster_no, mean, cost in totals.collect():
             means[start, cluster_no] = mean
             costs[start] += cost
@@ -62,13 +62,35 @@ def _best_grouping(profiled: DataFrame, centres: np.ndarray) -> tuple[np.ndarray
             break
         # Starts that reach the same grouping differ in cost only by rounding, so the first of them leads.
         leader = np.flatnonzero(intact & np.isclose(costs, costs[intact].min(), rtol=1e-9))[0]
-        best = centres[leader], means[leader]
-        if passes >= _TRIAL_PASSES and np.abs(means[leader] - centres[leader]).max() < _SETTLED_SHIFT:
-            break
-        centres = means[intact] if passes < _TRIAL_PASSES else means[[leader]]
+        best, centres = (centres[leader], means[leader]), means[intact]
     return best
 
 
+def _settled_grouping(profiled: DataFrame, centres: np.ndarray, means: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's passes until hardly any entity would change cluster, which doesn't depend on the scale of the data."""
+    proposal = means
+    for _ in range(_MAX_PASSES):
+        current = _assign(profiled, centres[None]).select("profile", F.col("cluster_no").alias("current"))
+        moved = F.count_if(F.col("cluster_no") != F.col("current")).alias("moved")
+        proposed = _assign(current, proposal[None])
+        totals = proposed.groupBy("cluster_no").agg(_mean_profile().alias("mean"), moved, F.count("*").alias("size"))
+        clusters = sorted(totals.collect())
+        if proposal is means and sum(c.moved for c in clusters) <= _SETTLED_SHARE * sum(c.size for c in clusters):
+            return centres, means
+        if emptied := set(range(len(centres))) - {c.cluster_no for c in clusters}:
+            # An emptied cluster starts again from the profile that is served worst.
+            proposal = proposal.copy()
+            proposal[min(emptied)] = proposed.agg(F.max(F.struct("cost", "profile"))["profile"]).first()[0]
+        else:
+            centres, means = proposal, np.array([c.mean for c in clusters])
+            proposal = means
+    raise RuntimeError(f"the clusters didn't settle in {_MAX_PASSES} passes")
+
+
+def _mean_profile() -> Column:
+    return F.array(*[F.avg(F.col("profile")[axis]) for axis in _AXES])
+
+
 def _assign(profiled: DataFrame, centres: np.ndarray) -> DataFrame:
     """Each entity once per ``start``, with the nearest centre as ``cluster_no`` and squared distance as ``cost``."""
     rows = profiled.select("*", F.posexplode(_literal(centres)).alias("start", "centres"))

@@ -251,6 +251,23 @@ def test_clusters_are_a_fixed_point_of_k_means(spark, folder):
     assert (distances.argmin(axis=1) == result.cluster_no).mean() >= 0.99
 
 
+@pytest.mark.parametrize(("seed", "outlier"), [(2, 1e3), (0, 1e5), (1, 1e5)])
+def test_clusters_settle_although_an_outlier_shrinks_all_distances(spark, seed, outlier):
+    points = np.random.default_rng(seed).normal(size=(2000, 5))
+    points[0] = outlier
+    rows = profile_rows({f"{number:04}": point for number, point in enumerate(points)})
+    result = cluster_profiles(profiles(frame(spark, "observations", rows))).toPandas()
+    scores = np.stack(result.profile)
+    means = np.stack([scores[result.cluster_no == number].mean(axis=0) for number in range(5)])
+    assert (np.linalg.norm(scores[:, None] - means, axis=2).argmin(axis=1) == result.cluster_no).mean() >= 0.998
+
+
+def test_clusters_that_do_not_settle_are_not_returned(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("macropanel.models.clustering._MAX_PASSES", 0)
+    with pytest.raises(RuntimeError, match="settle"):
+        queries.learn_entity_clusters(spark, data_dir)
+
+
 def test_clusters_find_a_lone_extreme_economy_beside_four_crowds(spark):
     chance = np.random.default_rng(0)
     points = {f"{kind}-{n}": 6 * np.eye(5)[kind] + chance.normal(size=5) / 2 for kind in range(4) for n in range(50)}
