@@ -1,6 +1,8 @@
 """Publishing the warehouse tables to a relational database over JDBC."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from urllib.parse import urlparse
@@ -14,6 +16,8 @@ from macropanel.storage.store import in_parallel
 URL_SETTING = "spark.macropanel.jdbcUrl"
 
 _WRITE_ATTEMPTS = 3
+# Databases that don't rename a table in the usual way, by the name in their JDBC address.
+_RENAME_STATEMENTS = {"derby": "RENAME TABLE {} TO {}", "db2": "RENAME TABLE {} TO {}", "sqlserver": "sp_rename {}, {}"}
 
 
 @dataclass(frozen=True)
@@ -39,20 +43,19 @@ class Database:
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the schema and rows of the named tables, such as those of ``Warehouse.tables``.
 
-        They are replaced side by side, not in one transaction. If that fails, run it again.
+        The rows go to staging tables first, which then take the live tables' places in one transaction. An export that
+        fails thus leaves the old tables. Where a database commits each rename by itself, that holds until the swap.
         """
-        spark = next(iter(tables.values())).sparkSession
-        in_parallel(spark, *[partial(self.replace, name, rows) for name, rows in tables.items()])
-
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace one table. A task whose executor is lost just after its commit writes twice, so rows are counted."""
-        expected = rows.count()
-        for _ in range(_WRITE_ATTEMPTS):
-            self._write(name, rows)
-            count = f"(SELECT count(*) AS row_count FROM {name}) counted"
-            if rows.sparkSession.read.jdbc(self.url, count, properties=dict(self.options)).first()[0] == expected:
-                return
-        raise RuntimeError(f"{name} doesn't hold the {expected} rows that were written to it")
+        spark, run = next(iter(tables.values())).sparkSession, uuid.uuid4().hex[:8]
+        staged = {name: f"{name}_{run}" for name in tables}
+        try:
+            in_parallel(spark, *[partial(self._fill, staged[name], rows) for name, rows in tables.items()])
+            replaced = [name for name in tables if self._holds(spark, name)]
+            renames = [self._rename_statement(staged[name], name) for name in tables]
+            self._execute(spark, [*(f"DROP TABLE {name}" for name in replaced), *renames])
+        except Exception:
+            self._execute(spark, [f"DROP TABLE {name}" for name in staged.values() if self._holds(spark, name)])
+            raise
 
     def read(self, spark: SparkSession, name: str, years: YearWindow = ANALYSIS_YEARS) -> DataFrame:
         """The whole table, read over several connections that each take a range of years."""
@@ -66,7 +69,52 @@ class Database:
             properties=dict(self.options),
         )
 
+    def _fill(self, name: str, rows: DataFrame) -> None:
+        """A task whose executor is lost just after its commit writes twice, so the rows are counted."""
+        expected = rows.count()
+        for _ in range(_WRITE_ATTEMPTS):
+            self._write(name, rows)
+            count = f"(SELECT count(*) AS row_count FROM {name}) counted"
+            if rows.sparkSession.read.jdbc(self.url, count, properties=dict(self.options)).first()[0] == expected:
+                return
+        raise RuntimeError(f"{name} doesn't hold the {expected} rows that were written to it")
+
+    def _rename_statement(self, old: str, new: str) -> str:
+        product = self.url.split(":")[1]
+        return _RENAME_STATEMENTS.get(product, "ALTER TABLE {} RENAME TO {}").format(old, new)
+
+    def _holds(self, spark: SparkSession, name: str) -> bool:
+        with self._connection(spark, name) as (connection, settings):
+            return _jdbc(spark).JdbcUtils.tableExists(connection, settings)
+
+    def _execute(self, spark: SparkSession, statements: list[str]) -> None:
+        """Run the statements as one transaction."""
+        with self._connection(spark) as (connection, _):
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    @contextmanager
+    def _connection(self, spark: SparkSession, table: str = "none") -> Iterator[tuple]:
+        """A connection made as Spark's JDBC source makes it, with the settings of that source."""
+        options = spark._jvm.PythonUtils.toScalaMap(dict(self.options))
+        settings = _jdbc(spark).JdbcOptionsInWrite(self.url, table, options)
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        connection = dialect.createConnectionFactory(settings).apply(-1)
+        try:
+            yield connection, settings
+        finally:
+            connection.close()
+
     def _write(self, name: str, rows: DataFrame) -> None:
         text_columns = ", ".join(f"{column} {self.text_type}" for column, kind in rows.dtypes if kind == "string")
         writer = rows.write.options(numPartitions=self.connections_per_table, batchsize=10_000)
         writer.option("createTableColumnTypes", text_columns).jdbc(self.url, name, "overwrite", dict(self.options))
+
+
+def _jdbc(spark: SparkSession):
+    return spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
