@@ -16,7 +16,7 @@ from macropanel.functions.bands import DEBT_CLASSES, INFLATION_BANDS
 from macropanel.functions.instants import utc_text
 from macropanel.functions.numbers import difference, nan_to_null, percent_change, round2
 from macropanel.operators.fill import fill_sources, gap_filler
-from macropanel.operators.ordered import OrderedRows, previous
+from macropanel.operators.ordered import OrderedRows, max_group_rows, oversized_groups, previous
 from macropanel.operators.quality import Check, standard_checks, with_verdict
 from macropanel.operators.series import observed, year_slots
 from macropanel.panel import DEBT, DEFAULT_SPEC, FX_RATE, GROWTH, INFLATION, ROW_ORDER, PanelSpec
@@ -83,20 +83,29 @@ def validated_facts(
 ) -> DataFrame:
     """The fact rows of the entities that pass every check, as one lazy plan.
 
-    A repeated year fails its entity whatever its values are, so its rows are merged before they are shuffled. No
-    entity then has more rows than the window has years, and the result stays partitioned by entity and sorted by year.
+    A repeated year fails its entity whatever its values are, so its rows are merged. No entity then has more rows than
+    the window has years. The panel is shuffled once, and the result stays partitioned by entity and sorted by year.
     """
-    years = (
-        panel.where(spec.years.covers())
-        .groupBy("entity", "year")
-        .agg(F.count("*").alias("copies"), *[F.max(name).alias(name) for name in spec.measures])
-    )
-    facts = transform(OrderedRows.bounded(years, ["entity"], ["year"]), debt_lookup, spec, run_at)
+    facts = transform(OrderedRows.bounded(_merged_years(panel, spec), ["entity"], ["year"]), debt_lookup, spec, run_at)
     single_rows = Check("One row per year", F.col("copies") == 1)
     judged = with_verdict(facts, [single_rows, *(checks or standard_checks(spec.years))])
     return judged.where("entity_passed").select(fact_columns(spec))
 
 
+def _merged_years(panel: DataFrame, spec: PanelSpec) -> DataFrame:
+    """One row per entity and year with its number of ``copies``. Only oversized entities are merged ahead."""
+
+    def merged(rows: DataFrame) -> DataFrame:
+        greatest = [F.max(name).alias(name) for name in spec.measures]
+        return rows.groupBy("entity", "year").agg(F.sum("copies").alias("copies"), *greatest)
+
+    rows = panel.where(spec.years.covers()).select("entity", "year", F.lit(1).alias("copies"), *spec.measures)
+    if oversized := oversized_groups(rows, ["entity"], max_group_rows(panel.sparkSession))["entity"].to_pylist():
+        is_hot = F.col("entity").isin(oversized)
+        rows = merged(rows.where(is_hot)).union(rows.where(~is_hot))
+    return merged(rows.repartition("entity"))
+
+
 def _cleaned(history: OrderedRows, measures: Sequence[str]) -> OrderedRows:
     values = {name: nan_to_null(name) for name in measures}
     scanned = history.scan(_previous_year=previous(F.col("year")), **fill_sources(values))

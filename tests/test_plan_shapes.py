@@ -22,13 +22,13 @@ MOST_SHUFFLES = {
     "validate_fact_table": 1,
     "transform_fact_table": 2,
     "top_k_entities_per_year": 2,
-    "report_fx_regime": 2,
-    "report_growth_extremes": 2,
-    "report_recent_changes": 2,
+    "report_fx_regime": 1,
+    "report_growth_extremes": 1,
+    "report_recent_changes": 1,
     "credit_trend_gap": 2,
-    "report_decade_averages": 3,
-    "report_debt_breakdown": 3,
-    "stress_watchlist": 3,
+    "report_decade_averages": 2,
+    "report_debt_breakdown": 2,
+    "stress_watchlist": 2,
 }
 
 
