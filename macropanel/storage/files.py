@@ -34,6 +34,15 @@ class Location:
         finally:
             stream.close()
 
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def move_to(self, target: "Location") -> None:
+        """Give the file or folder a name that isn't taken yet, in a folder that need not exist."""
+        self._system.mkdirs(target._path.getParent())
+        if not self.rename_to(target):
+            raise OSError(f"could not move {self._path} to {target._path}")
+
     def rename_to(self, target: "Location") -> bool:
         """Give the file a name that isn't taken yet, and say whether that worked."""
         return not target.exists() and self._system.rename(self._path, target._path)
@@ -46,7 +55,7 @@ class TemporaryFolder(Location):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(path)
-        self._system.mkdirs(self._path)
+        self.make_folder()
         self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:

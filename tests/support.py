@@ -1,5 +1,6 @@
 """Helpers that build input tables and compare results."""
 
+import json
 import math
 import re
 from datetime import UTC, datetime, timedelta
@@ -29,6 +30,18 @@ def minute(number):
     return NEW_YEAR + timedelta(minutes=number)
 
 
+def body(values, **header):
+    """A sound response body with these values by year."""
+    return json.dumps([header, [{"date": str(year), "value": value} for year, value in values.items()]])
+
+
+def response(number, entity, code, text, at=None, **columns):
+    """A row of ``api_responses``, fetched in minute ``at`` or else in that of its number."""
+    fetched_at = minute(number if at is None else at)
+    row = {"response_id": number, "entity": entity, "code": code, "page": 1, "fetched_at": fetched_at}
+    return {**row, "http_status": 200, "elapsed_ms": None, "body": text, "error": None, **columns}
+
+
 def arrow_table(schema, rows):
     """``schema`` is a table's name or a column list. Rows are dicts or tuples, and absent columns are null."""
     columns = [column.split() for column in SCHEMAS.get(schema, schema).split(", ")]
