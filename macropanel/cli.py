@@ -5,6 +5,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +15,15 @@ from macropanel.plans import incremental
 from macropanel.plans.gate import Gate, LoadResult
 from macropanel.plans.load import LoadInputs, load_panel, load_responses
 from macropanel.reports import feeds, standard
-from macropanel.revisions.cells import CELLS
 from macropanel.session import build_session
 from macropanel.sources.api import Endpoint, fetch_outcomes, fetch_series, http_transport
+from macropanel.sources.archive import archive_superseded
 from macropanel.sources.health import refetch_plan
 from macropanel.sources.landing import land_responses
 from macropanel.sources.tables import InputTables
 from macropanel.storage.database import Database
 from macropanel.storage.store import Store
-from macropanel.storage.warehouse import Warehouse
+from macropanel.storage.warehouse import SCHEMAS, Warehouse
 from macropanel.streaming import responses, revisions
 from macropanel.streaming.runner import StreamJob
 
@@ -69,6 +70,11 @@ def fetch(spark: SparkSession, args: Namespace) -> None:
     fetch_outcomes(fetched).groupBy("outcome").count().show()
 
 
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Move superseded responses from the landing zone to an archive. After a stop, run it again."""
+    archive_superseded(spark, args.landing, args.to)
+
+
 def load(spark: SparkSession, args: Namespace) -> int:
     """Extract, transform and validate, and load the warehouse."""
     tables, warehouse = InputTables(spark, args.data, args.landing), Warehouse(spark, args.warehouse)
@@ -76,15 +82,16 @@ def load(spark: SparkSession, args: Namespace) -> int:
     if args.from_panel:
         result = load_panel(tables.read("annual_panel"), tables.read("debt_lookup"), warehouse, **settings)
     else:
-        result = load_responses(LoadInputs.of(tables), warehouse, **settings)
+        result = load_responses(LoadInputs.of(tables), warehouse, trace=args.trace, **settings)
     return _announce(result)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> int:
-    """Build a warehouse from observations and revisions, or bring it up to date from newer revisions."""
+    """Update a warehouse from newer revisions. A new one, or one whose catalog has changed, is built whole."""
     tables, warehouse = InputTables(spark, args.data), Warehouse(spark, args.warehouse)
-    arrivals, debt_lookup, spec = tables.read(_REVISIONS), tables.read("debt_lookup"), PanelSpec(years=args.years)
-    if CELLS not in warehouse.snapshot().tables:
+    arrivals, debt_lookup = tables.read(_REVISIONS), tables.read("debt_lookup")
+    spec = PanelSpec(measures=tables.catalog.measures, years=args.years)
+    if not incremental.can_refresh(warehouse, spec):
         observations = tables.read("observations")
         return _announce(incremental.first_load(observations, arrivals, debt_lookup, warehouse, spec=spec))
     if args.since:
@@ -106,23 +113,26 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Publish all standard reports, in place of those published before."""
-    destination = Store(spark, args.to)
-    standard.publish_pack(Warehouse(spark, args.warehouse), destination)
-    published = destination.snapshot()
-    for name in standard.REPORTS:
-        print(name, *published.folders(name))
+    """Publish the standard reports, or the tables and feeds, each at a fixed address that holds only current rows."""
+    if args.what == "tables":
+        feeds.publish_current(Warehouse(spark, args.warehouse), args.to)
+        names = [*SCHEMAS, *feeds.FEED_FOLDERS.values()]
+    else:
+        standard.publish_pack(Warehouse(spark, args.warehouse), args.to)
+        names = standard.REPORTS
+    for name in names:
+        print(name, f"{args.to}/{name}")
 
 
 def feed(spark: SparkSession, args: Namespace) -> None:
-    """Export one of the dashboard's JSON feeds to a new folder."""
+    """Export one of the dashboard's JSON feeds, in place of the one exported there before."""
     table, build = feeds.FEEDS[args.name]
     feeds.write_feed(build(Warehouse(spark, args.warehouse).table(table)), args.to)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Replace the three tables in a relational database."""
-    Database(args.url).publish(Warehouse(spark, args.warehouse).tables())
+    Database(args.url, args.options).publish(Warehouse(spark, args.warehouse).tables())
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -164,9 +174,14 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--tasks", type=int, help="tasks that make requests, eight at a time each")
     options.add_argument("--only-needed", action="store_true", help="only series that are new, failed or stale")
 
+    options = add(archive)
+    options.add_argument("--landing", required=True, help="folder of the landing zone")
+    options.add_argument("--to", required=True, help="folder of the archive")
+
     options = add(load, data, warehouse, years)
     options.add_argument("--gate", choices=[gate.value for gate in Gate], default=Gate.DROP_FAILED.value)
     options.add_argument("--run-at", type=_instant, help="the time to stamp on the rows; default: now")
+    options.add_argument("--trace", action="store_true", help="also store which response each figure came from")
     source = options.add_mutually_exclusive_group()
     source.add_argument("--landing", help="read this landing zone instead of api_responses")
     source.add_argument("--from-panel", action="store_true", help="read annual_panel instead of api_responses")
@@ -178,13 +193,19 @@ def build_parser() -> ArgumentParser:
     options.add_argument("name", choices=standard.REPORTS)
     options.add_argument("--entity")
 
-    add(publish, warehouse).add_argument("--to", required=True, help="folder of the published reports")
+    options = add(publish, warehouse)
+    options.add_argument("what", nargs="?", choices=("reports", "tables"), default="reports")
+    options.add_argument("--to", required=True, help="folder that holds the addresses")
 
     options = add(feed, warehouse)
     options.add_argument("name", choices=feeds.FEEDS)
-    options.add_argument("--to", required=True, help="a new folder")
+    options.add_argument("--to", required=True, help="the feed's folder")
 
-    add(export, warehouse).add_argument("--url", required=True, help="JDBC address")
+    options = add(export, warehouse)
+    options.add_argument("--url", required=True, help="JDBC address")
+    options.add_argument(
+        "--options", type=_settings_file, default={}, metavar="FILE", help="JDBC options such as user, as name=value lines"
+    )
 
     options = add(stream, data)
     options.add_argument("name", choices=STREAM_JOBS)
@@ -222,6 +243,11 @@ def _year_window(text: str) -> YearWindow:
     return YearWindow(int(first), int(last))
 
 
+def _settings_file(path: str) -> dict[str, str]:
+    """Settings come from a file, so that a password doesn't show in the list of processes."""
+    return dict(line.split("=", 1) for line in Path(path).read_text().splitlines() if line.strip())
+
+
 def _instant(text: str) -> datetime:
     """An ISO date or time; UTC unless it says otherwise."""
     instant = datetime.fromisoformat(text)

@@ -23,6 +23,11 @@ def round2(value: Column) -> Column:
     return F.rint(value * 100) / 100 + 0.0
 
 
+def whole_count(count: Column) -> Column:
+    """A count that was multiplied up in doubles, as a bigint: 0 for null, and the greatest bigint for any beyond it."""
+    return F.coalesce(F.zeroifnull(count).try_cast("bigint"), F.lit(2**63 - 1))
+
+
 def exact_mean(name: str, places: int = 2) -> Column:
     """Aggregate: the mean of two-place values, rounded half away from zero to at most two ``places``.
 

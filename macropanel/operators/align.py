@@ -4,7 +4,7 @@ The three forms differ only where a cell repeats. All take rows that have a valu
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,27 +38,25 @@ def align_outer(values: DataFrame, measures: Sequence[str], keys: Sequence[str]
     return years.where(~repeats).drop("counts").unionByName(_combinations(repeated_values, measures, keys))
 
 
-def align_bounds(values: DataFrame, measures: Sequence[str], keys: Sequence[str] = ENTITY_YEAR) -> DataFrame:
-    """``align_outer`` for validation, where a few repeats in eight series must not become billions of rows.
+def align_counted(
+    values: DataFrame, measures: Sequence[str], tallied: Mapping[str, Column], keys: Sequence[str] = ENTITY_YEAR
+) -> DataFrame:
+    """Count the rows of ``align_outer`` instead of making them, as a few repeats in eight series give billions.
 
-    A repeated year gives just two rows: its lowest values (``row_id`` 1) and its highest (``row_id`` 2). These break a
-    range check exactly if some combination would. ``copies`` says how many combinations each row stands for.
+    Each year has one row, with its greatest values and the number of its combinations as ``copies``. ``tallied`` gives
+    some measures a condition on ``value``, and the struct ``tallies`` holds the number of combinations that meet each;
+    null if the year has no value of that measure. Counts are doubles, which are exact up to 2**53.
     """
-    bounds = [
-        aggregate(_value_of(name)).alias(f"{side}_{name}")
-        for name in measures
-        for side, aggregate in (("low", F.min), ("high", F.max))
+
+    def combinations(but: str | None = None) -> Column:
+        return math.prod(F.greatest(F.count(_value_of(name)), F.lit(1.0)) for name in measures if name != but)
+
+    tallies = [
+        (F.sum(F.when(F.col("indicator") == name, condition.cast("double"))) * combinations(but=name)).alias(name)
+        for name, condition in tallied.items()
     ]
-    combinations = math.prod(F.greatest(F.count(_value_of(name)), F.lit(1.0)) for name in measures)
-    years = values.groupBy(*keys).agg(*bounds, combinations.alias("copies"))
-    sides = years.withColumn("row_id", F.explode(F.when(F.col("copies") > 1, F.lit([1, 2])).otherwise(F.lit([1]))))
-    is_low = F.col("row_id") == 1
-    return sides.select(
-        *keys,
-        "row_id",
-        F.when(is_low, 1.0).otherwise(F.col("copies") - 1).alias("copies"),
-        *[F.when(is_low, F.col(f"low_{name}")).otherwise(F.col(f"high_{name}")).alias(name) for name in measures],
-    )
+    greatest = [F.max(_value_of(name)).alias(name) for name in measures]
+    return values.groupBy(*keys).agg(*greatest, combinations().alias("copies"), F.struct(*tallies).alias("tallies"))
 
 
 def _value_of(measure: str) -> Column:

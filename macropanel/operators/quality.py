@@ -1,14 +1,14 @@
 """The quality checks that an entity's fact rows must pass before they are loaded."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel.functions.numbers import has_value
+from macropanel.functions.numbers import has_value, round2, whole_count
 from macropanel.functions.stats import add_up
 from macropanel.operators.series import year_slots
 from macropanel.panel import ANALYSIS_YEARS, FX_RATE, GROWTH, INFLATION, SERIES, YearWindow
@@ -16,16 +16,25 @@ from macropanel.panel import ANALYSIS_YEARS, FX_RATE, GROWTH, INFLATION, SERIES,
 
 @dataclass(frozen=True)
 class Check:
-    """A named condition on single rows. Where it is null, as for a missing value, the row fails."""
+    """A named condition on single rows. Where it is null, as for a missing value, the row fails.
+
+    If rows stand for several fact rows, ``failing_rows`` says how many of those fail.
+    """
 
     name: str
     holds: Column
     measure: str | None = None
+    failing_rows: Column | None = None
 
     @property
     def violated(self) -> Column:
         return ~self.holds.eqNullSafe(True)
 
+    @property
+    def violations(self) -> Column:
+        """Aggregate: the number of failing fact rows."""
+        return F.count_if(self.violated) if self.failing_rows is None else whole_count(F.sum(self.failing_rows))
+
 
 # The plausible range of each checked measure: (check name, measure, condition).
 RANGE_RULES = (
@@ -49,10 +58,28 @@ def standard_checks(years: YearWindow = ANALYSIS_YEARS) -> list[Check]:
     ]
 
 
+def implausible_values() -> dict[str, Column]:
+    """For each checked measure, the condition under which a raw ``value`` fails its range check once it is rounded."""
+    return {measure: ~holds(round2(F.col("value"))) for _, measure, holds in RANGE_RULES}
+
+
+def counted_checks(years: YearWindow = ANALYSIS_YEARS) -> list[Check]:
+    """The six checks for the transformed rows of ``align_counted``, with tallies of the ``implausible_values``.
+
+    A year's own values fail as often as they were tallied, and a filled or missing one in all its rows or in none.
+    """
+    copies, (no_repeats, *others) = F.col("copies"), standard_checks(years)
+    counted = [replace(no_repeats, failing_rows=copies - 1)]
+    for check in others:
+        tally = F.col("tallies")[check.measure] if check.measure else F.lit(None)
+        counted.append(replace(check, failing_rows=F.coalesce(tally, F.when(check.violated, copies))))
+    return counted
+
+
 def check_results(facts: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per entity and check: its ``violations``, whether it ``passed``, and whether the entity passed all."""
     columns = [f"check_{number}" for number in range(len(checks))]
-    counts = facts.groupBy("entity").agg(*[F.count_if(c.violated).alias(name) for c, name in zip(checks, columns)])
+    counts = facts.groupBy("entity").agg(*[c.violations.alias(name) for c, name in zip(checks, columns)])
     per_check = [
         F.struct(F.lit(check.name).alias("check_name"), count.alias("violations"), (count == 0).alias("passed"))
         for check, count in zip(checks, map(F.col, columns))

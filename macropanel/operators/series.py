@@ -70,17 +70,22 @@ def changes_from_previous(cells: DataFrame) -> DataFrame:
 
 
 def with_fallback(
-    source: DataFrame, stand_by: DataFrame, source_origin: str = "source", covered: DataFrame | None = None
+    source: DataFrame,
+    stand_by: DataFrame,
+    source_origin: str = "source",
+    covered: DataFrame | None = None,
+    source_columns: Sequence[str] = (),
 ) -> DataFrame:
     """All source values, plus the stand-by values of the entities that have no source value at all.
 
     An entity never mixes the two, because they are different editions of the figures. ``origin`` says which it got.
-    ``covered`` may be a smaller table that names the same entities as ``source``.
+    ``covered`` may be a smaller table that names the same entities as ``source``. Further ``source_columns`` are kept,
+    and are null in stand-by rows.
     """
     columns = ["entity", "year", "indicator", "value"]
     if covered is None:
         covered = source.select("entity").distinct()
     needed = stand_by.join(covered, "entity", "left_anti")
-    return source.select(*columns, F.lit(source_origin).alias("origin")).union(
-        needed.select(*columns, F.lit("fallback").alias("origin"))
+    return source.select(*columns, F.lit(source_origin).alias("origin"), *source_columns).unionByName(
+        needed.select(*columns, F.lit("fallback").alias("origin")), allowMissingColumns=True
     )

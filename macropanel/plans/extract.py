@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.operators.align import align_bounds, align_outer
+from macropanel.operators.align import align_counted, align_outer
+from macropanel.operators.quality import implausible_values
 from macropanel.operators.series import observed, with_fallback
 from macropanel.panel import SERIES
 from macropanel.sources.catalog import Catalog
@@ -19,8 +20,9 @@ _WIDE_KEYS = ("entity", "year", "origin")
 class Extraction:
     """The outcome of an extract.
 
-    ``values`` are long rows with their ``origin``, ``api`` or ``fallback``. ``series`` has one row per requested
-    series, with its ``value_count`` and, if it gave nothing, the ``skip_reason``.
+    ``values`` are long rows with their ``origin``, ``api`` or ``fallback``, and for the former the ``response_id`` and
+    ``fetched_at`` of their response. ``series`` has one row per requested series, with its ``value_count`` and, if it
+    gave nothing, the ``skip_reason``.
     """
 
     values: DataFrame
@@ -35,9 +37,9 @@ class Extraction:
         """A column per measure and a row per year, or per combination of values where a year repeats."""
         return align_outer(self.values, self.measures, _WIDE_KEYS)
 
-    def rows_to_load(self) -> DataFrame:
-        """``wide_rows`` with each repeated year, which fails its entity anyway, condensed to its bounds."""
-        return align_bounds(self.values, self.measures, _WIDE_KEYS)
+    def counted_rows(self) -> DataFrame:
+        """One row per year, which counts the ``wide_rows`` that it stands for and those with implausible values."""
+        return align_counted(self.values, self.measures, implausible_values(), _WIDE_KEYS)
 
 
 def extract(responses: DataFrame, catalog: Catalog, fallback: DataFrame) -> Extraction:
@@ -48,7 +50,7 @@ def extract(responses: DataFrame, catalog: Catalog, fallback: DataFrame) -> Extr
     """
     parsed = parse_responses(catalog.name_series(responses))
     latest = latest_pages(parsed.select(*PAGE, *FETCH_ORDER, "indicator", "problem", "values.year", "values.value"))
-    pages = stage(latest.select(*SERIES, "problem", "year", "value", F.size("value").alias("value_count")), "pages")
+    pages = stage(latest.withColumn("value_count", F.size("value")).drop("code", "page"), "pages")
 
     problem, value_count = F.min("problem"), F.sum("value_count")
     outcomes = pages.groupBy(*SERIES).agg(
@@ -57,6 +59,8 @@ def extract(responses: DataFrame, catalog: Catalog, fallback: DataFrame) -> Extr
     )
     series = stage(outcomes, "series")
     usable = series.where(F.isnull("skip_reason"))
-    fetched = pages.join(usable, list(SERIES), "left_semi").select(*SERIES, F.inline(F.arrays_zip("year", "value")))
-    values = with_fallback(fetched, observed(fallback, catalog.measures), source_origin="api", covered=usable)
+    records = F.inline(F.arrays_zip("year", "value"))
+    fetched = pages.join(usable, list(SERIES), "left_semi").select(*SERIES, *FETCH_ORDER, records)
+    stand_by = observed(fallback, catalog.measures)
+    values = with_fallback(fetched, stand_by, source_origin="api", covered=usable, source_columns=FETCH_ORDER)
     return Extraction(values, series, catalog.measures)

@@ -1,19 +1,19 @@
 """The gate between fact rows and the warehouse: run the checks, decide, write, and keep a record of all three."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.operators.quality import all_passed, check_results, standard_checks
+from macropanel.operators.quality import Check, all_passed, check_results, standard_checks
 from macropanel.panel import PanelSpec
 from macropanel.plans.transform import fact_columns
-from macropanel.storage.store import Draft, Groups, in_parallel
+from macropanel.storage.store import Draft, in_parallel
 from macropanel.storage.warehouse import FACTS, Warehouse
 
 RUN_LOG = "load_runs"
@@ -37,14 +37,19 @@ class Gate(Enum):
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The outcome of a run. ``loaded`` is false if the gate blocked it; ``facts`` include rejected entities' rows."""
+    """The outcome of a run. ``loaded`` is false if the gate blocked it."""
 
     run_no: int
     run_at: datetime
     gate: Gate
     loaded: bool
-    facts: DataFrame
     checks: DataFrame
+    build_facts: Callable[[], DataFrame]
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        """The run's fact rows, those of rejected entities included. They are computed only if they are asked for."""
+        return self.build_facts()
 
     @property
     def rejected(self) -> DataFrame:
@@ -52,30 +57,38 @@ class LoadResult:
         failures = self.checks.where(~F.col("passed"))
         return failures.groupBy("entity").agg(F.sort_array(F.collect_list("check_name")).alias("failed_checks"))
 
+    def passing(self, rows: DataFrame) -> DataFrame:
+        """The run's ``rows`` without those of rejected entities."""
+        return rows.join(self.checks.where(~F.col("passed")), "entity", "left_anti")
+
+    def with_kept_rows(self, rows: DataFrame, draft: Draft, table: str) -> DataFrame:
+        """The new ``rows`` of a table, and those of its stored rows that the gate keeps.
+
+        Kept rows take the new rows' columns, with a null in each one that was added.
+        """
+        if self.gate is not Gate.KEEP_LAST_GOOD or table not in draft.tables:
+            return rows
+        kept = draft.read(table).join(self.checks.where("entity_passed"), "entity", "left_anti")
+        return rows.unionByName(kept, allowMissingColumns=True).select(rows.columns)
 
-def validate(facts: DataFrame, draft: Draft, run_at: datetime, gate: Gate, spec: PanelSpec) -> LoadResult:
-    """Run and log the checks. They read three of the measures, so nothing else is computed for a blocked run."""
-    results = check_results(facts, standard_checks(spec.years))
+
+def validate(
+    facts: DataFrame, draft: Draft, run_at: datetime, gate: Gate, spec: PanelSpec, suite: Sequence[Check] | None = None
+) -> LoadResult:
+    """Run and log the checks in ``suite``, by default the standard ones."""
+    results = check_results(facts, suite or standard_checks(spec.years))
     checks = draft.append(CHECK_LOG, _stamped(results, draft.version, run_at))
     loaded = gate is not Gate.ALL_OR_NOTHING or all_passed(checks)
     if not loaded:
         _logger.warning("Run %d of %s is blocked by failed checks.", draft.version, draft.root)
-    return LoadResult(draft.version, run_at, gate, loaded, facts.select(fact_columns(spec)), checks)
+    return LoadResult(draft.version, run_at, gate, loaded, checks, lambda: facts.select(fact_columns(spec)))
 
 
 def write_run(
-    result: LoadResult,
-    warehouse: Warehouse,
-    draft: Draft,
-    logs: Mapping[str, DataFrame] | None = None,
-    entities: Groups | None = None,
+    result: LoadResult, draft: Draft, *loads: Callable[[], object], logs: Mapping[str, DataFrame] | None = None
 ) -> None:
-    """Write what the gate let through, and the run's logs. ``entities`` limits a partial run to their stored rows."""
-    if result.gate is Gate.KEEP_LAST_GOOD and FACTS in draft.tables:
-        entities = draft.groups(result.checks.where("entity_passed").select("entity"))
-    passing = result.facts.join(result.checks.where(~F.col("passed")), "entity", "left_anti")
-    writes = [partial(warehouse.write_tables, draft, passing, entities)] if result.loaded else []
-
+    """Write the run's logs and, side by side with them, do the ``loads`` unless the gate blocked the run."""
+    writes = list(loads) if result.loaded else []
     run = draft.spark.sql("SELECT ? AS gate, ? AS loaded", [result.gate.value, result.loaded])
     for name, log in {RUN_LOG: run, **(logs or {})}.items():
         writes.append(partial(draft.append, name, _stamped(log, result.run_no, result.run_at)))

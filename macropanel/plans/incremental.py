@@ -3,7 +3,9 @@
 The warehouse also stores the cells behind its facts, so an entity can be rebuilt without reading the feed again.
 """
 
+from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +15,13 @@ from macropanel.operators.ordered import OrderedRows
 from macropanel.operators.series import observed
 from macropanel.panel import CELL, DEFAULT_SPEC, PanelSpec
 from macropanel.plans.gate import Gate, LoadResult, validate, write_run
-from macropanel.plans.transform import transform
-from macropanel.revisions.cells import CELLS, newer_revisions, revised_cells
-from macropanel.storage.scratch import cached
-from macropanel.storage.store import Draft, Groups
-from macropanel.storage.warehouse import Warehouse
+from macropanel.plans.transform import fact_columns, transform
+from macropanel.revisions.cells import CELLS, merge_into, revised_cells
+from macropanel.storage.scratch import cached, scratch_scope
+from macropanel.storage.store import Draft
+from macropanel.storage.warehouse import FACTS, Warehouse, restated_figures
+
+REBUILT = "rebuilt_entities"
 
 
 def first_load(
@@ -30,8 +34,8 @@ def first_load(
 ) -> LoadResult:
     """Replace the warehouse from a bulk extract and the revisions received so far."""
     with warehouse.change() as draft:
-        cells = draft.replace(CELLS, revised_cells(_in_scope(observations, spec), _in_scope(revisions, spec)))
-        return _load_cells(cells, debt_lookup, warehouse, draft, run_at, spec)
+        cells = draft.replace(CELLS, revised_cells(_in_scope(observations, spec), _in_scope(revisions, spec)), CELL)
+        return _load_cells(cells, debt_lookup, draft, run_at, spec, partial(warehouse.write_tables, key=["entity"]))
 
 
 def apply_revisions(
@@ -43,13 +47,25 @@ def apply_revisions(
 ) -> LoadResult:
     """Rebuild and check the entities whose cells the revisions change; the result covers only them.
 
-    A rebuilt entity that fails a check is removed from the three tables. No other entity's rows are rewritten.
+    A rebuilt entity that fails a check is removed from the three tables. Only the buckets that hold changed entities
+    are read and rewritten.
     """
-    with warehouse.change() as draft:
-        changed = draft.upsert(CELLS, newer_revisions(_in_scope(revisions, spec), draft.read(CELLS)), CELL)
-        touched = draft.groups(changed.select("entity"))
-        cells, debt = (rows.join(touched.keys, "entity", "left_semi") for rows in (draft.read(CELLS), debt_lookup))
-        return _load_cells(cells, debt, warehouse, draft, run_at, spec, touched)
+    with scratch_scope(), warehouse.change() as draft:
+        touched = draft.replace(REBUILT, merge_into(draft, _in_scope(revisions, spec)).select("entity").distinct())
+        cells, debt = draft.read_matching(CELLS, touched), debt_lookup.join(touched, "entity", "left_semi")
+        return _load_cells(cells, debt, draft, run_at, spec, partial(warehouse.update_tables, entities=touched))
+
+
+def can_refresh(warehouse: Warehouse, spec: PanelSpec = DEFAULT_SPEC) -> bool:
+    """Whether the warehouse holds the cells of just these measures. If not, it needs a ``first_load``."""
+    return CELLS in warehouse.snapshot().tables and warehouse.table(FACTS).columns == fact_columns(spec)
+
+
+def restated_by_last_refresh(warehouse: Warehouse, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The figures that ``apply_revisions`` just added, removed or changed. Only the rebuilt entities are compared."""
+    after = warehouse.snapshot()
+    versions = (warehouse.snapshot(after.version - 1), after)
+    return restated_figures(*[version.read_matching(FACTS, after.read(REBUILT)) for version in versions], spec.measures)
 
 
 def _in_scope(rows: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -59,16 +75,15 @@ def _in_scope(rows: DataFrame, spec: PanelSpec) -> DataFrame:
 def _load_cells(
     cells: DataFrame,
     debt_lookup: DataFrame,
-    warehouse: Warehouse,
     draft: Draft,
     run_at: datetime | None,
     spec: PanelSpec,
-    entities: Groups | None = None,
+    write: Callable[[Draft, DataFrame], None],
 ) -> LoadResult:
     run_at = run_at or datetime.now(UTC)
     # Stored cells are unique, so no entity is large, and one shuffle serves the pivot and all windows.
-    with cached(pivot(observed(cells).repartition("entity"), spec.measures)) as wide:
-        facts = transform(OrderedRows.bounded(wide, ["entity"], ["year"]), debt_lookup, spec, run_at)
+    wide = pivot(observed(cells).repartition("entity"), spec.measures)
+    with cached(transform(OrderedRows.bounded(wide, ["entity"], ["year"]), debt_lookup, spec, run_at)) as facts:
         result = validate(facts, draft, run_at, Gate.DROP_FAILED, spec)
-        write_run(result, warehouse, draft, entities=entities)
+        write_run(result, draft, partial(write, draft, result.passing(facts).select(fact_columns(spec))))
     return result

@@ -6,24 +6,29 @@ again.
 
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.operators.fill import histories
 from macropanel.operators.ordered import OrderedRows
-from macropanel.panel import DEFAULT_SPEC, ROW_ORDER, PanelSpec
+from macropanel.operators.quality import counted_checks
+from macropanel.panel import DEFAULT_SPEC, PanelSpec
+from macropanel.plans import run_record
 from macropanel.plans.extract import Extraction, extract
 from macropanel.plans.gate import Gate, LoadResult, validate, write_run
-from macropanel.plans.transform import measures_of, transform, validated_facts
+from macropanel.plans.lineage import LINEAGE, figure_lineage
+from macropanel.plans.transform import clean, fact_columns, measures_of, transform, validated_facts
 from macropanel.sources.catalog import Catalog
 from macropanel.sources.tables import InputTables
 from macropanel.storage.scratch import cached
-from macropanel.storage.warehouse import Warehouse
+from macropanel.storage.store import Draft
+from macropanel.storage.warehouse import FACTS, Warehouse
 
 SKIP_LOG = "skipped_series"
 AUDIT_LOG = "run_audit"
+METRIC_LOG = "run_metrics"
 
 
 @dataclass(frozen=True)
@@ -64,17 +69,28 @@ def load_responses(
     run_at: datetime | None = None,
     gate: Gate = Gate.DROP_FAILED,
     spec: PanelSpec = DEFAULT_SPEC,
+    trace: bool = False,
 ) -> LoadResult:
-    """Extract, transform, validate and load, with the catalog's measures. Also logs skipped series and an audit."""
+    """Extract, transform, validate and load the catalog's measures. Also logs skipped series, an audit and metrics.
+
+    With ``trace``, the source of every figure is stored as well, and later loads of responses keep that table current.
+    """
     run_at = run_at or datetime.now(UTC)
     spec = replace(spec, measures=inputs.catalog.measures)
     extraction = extract(inputs.responses, inputs.catalog, inputs.fallback)
-    with cached(extraction.rows_to_load().repartition("entity")) as wide, warehouse.change() as draft:
-        history = OrderedRows.bounded(wide.where(spec.years.covers()), ["entity"], ROW_ORDER)
-        result = validate(transform(history, inputs.debt_lookup, spec, run_at), draft, run_at, gate, spec)
-        logs = {SKIP_LOG: extraction.skipped_series, AUDIT_LOG: _audit(extraction, inputs.fallback, wide, result, spec)}
-        write_run(result, warehouse, draft, logs)
-    return result
+    wide = extraction.counted_rows().repartition("entity")
+    years = OrderedRows.bounded(wide.where(spec.years.covers()), ["entity"], ["year"])
+    with cached(wide), cached(transform(years, inputs.debt_lookup, spec, run_at)) as facts, warehouse.change() as draft:
+        result = validate(facts, draft, run_at, gate, spec, counted_checks(spec.years))
+        loads = [_table_load(result, facts, warehouse, draft, spec)]
+        if trace or LINEAGE in draft.tables:
+            lineage = figure_lineage(result.passing(facts), result.passing(extraction.values), inputs.debt_lookup, spec)
+            loads.append(partial(draft.replace, LINEAGE, result.with_kept_rows(lineage, draft, LINEAGE)))
+        with cached(run_record.entity_totals(extraction.series, inputs.fallback, wide, result.checks, spec)) as totals:
+            audit, metrics = run_record.audit(totals, result.loaded), run_record.metrics(totals)
+            logs = {SKIP_LOG: extraction.skipped_series, AUDIT_LOG: audit, METRIC_LOG: metrics}
+            write_run(result, draft, *loads, logs=logs)
+    return replace(result, build_facts=partial(_every_fact_row, extraction, years, inputs.debt_lookup, spec, run_at))
 
 
 def load_panel(
@@ -88,32 +104,24 @@ def load_panel(
     """Transform, validate and load rows that are wide already. Their numeric columns are the measures."""
     run_at = run_at or datetime.now(UTC)
     spec = replace(spec, measures=measures_of(panel))
-    with warehouse.change() as draft:
-        result = validate(transform(histories(panel, spec), debt_lookup, spec, run_at), draft, run_at, gate, spec)
-        write_run(result, warehouse, draft)
+    with cached(transform(histories(panel, spec), debt_lookup, spec, run_at)) as facts, warehouse.change() as draft:
+        result = validate(facts, draft, run_at, gate, spec)
+        write_run(result, draft, _table_load(result, facts, warehouse, draft, spec))
     return result
 
 
-def _audit(
-    extraction: Extraction, fallback: DataFrame, wide: DataFrame, result: LoadResult, spec: PanelSpec
+def _table_load(result: LoadResult, facts: DataFrame, warehouse: Warehouse, draft: Draft, spec: PanelSpec) -> partial:
+    """Replacing the three tables by what the gate lets through and what it keeps."""
+    passing = result.passing(facts).select(fact_columns(spec))
+    return partial(warehouse.write_tables, draft, result.with_kept_rows(passing, draft, FACTS))
+
+
+def _every_fact_row(
+    extraction: Extraction, years: OrderedRows, debt_lookup: DataFrame, spec: PanelSpec, run_at: datetime
 ) -> DataFrame:
-    """Per entity, where its data came from and how much was left after each phase. One aggregate, no joins."""
-    phases = [
-        extraction.series.select("entity", "value_count"),
-        fallback.select("entity"),
-        wide.select("entity", "origin", "year", "copies"),
-        result.checks.select("entity", "passed"),
-    ]
-    evidence = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), phases)
-    origin = F.when(F.bool_or(F.col("origin") == "api"), "api").when(F.count("origin") > 0, "fallback")
-    fact_rows = F.zeroifnull(F.sum(F.when(spec.years.covers(), F.col("copies")))).try_cast("bigint")
-    failed_checks = F.count_if(~F.col("passed"))
-    return evidence.groupBy("entity").agg(
-        origin.otherwise("none").alias("origin"),
-        F.count_if(F.col("value_count") > 0).alias("series_extracted"),
-        F.zeroifnull(F.sum("value_count")).alias("records_extracted"),
-        F.zeroifnull(F.sum("copies")).try_cast("bigint").alias("wide_rows"),
-        fact_rows.alias("fact_rows"),
-        failed_checks.alias("failed_checks"),
-        F.when((failed_checks == 0) & result.loaded, fact_rows).otherwise(0).alias("loaded_rows"),
-    )
+    """The fact rows with repeated years multiplied out, and with gaps filled as they were for the checks."""
+    fillers = clean(years, spec.measures).select("entity", "year", F.struct(*spec.measures).alias("filler"))
+    filled = {name: F.coalesce(name, F.col("filler")[name]) for name in spec.measures}
+    rows = extraction.wide_rows().join(fillers, ["entity", "year"]).withColumns(filled).drop("filler")
+    ordered = histories(rows.withColumn("row_id", F.xxhash64(*spec.measures)), spec)
+    return transform(ordered, debt_lookup, spec, run_at).select(fact_columns(spec))

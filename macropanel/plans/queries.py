@@ -19,14 +19,28 @@ from macropanel.panel import CHANGE_MEASURES, MEASURES, ROW_ORDER
 from macropanel.plans import incremental
 from macropanel.plans.extract import extract
 from macropanel.plans.gate import Gate, LoadResult, last_loaded_runs
-from macropanel.plans.load import AUDIT_LOG, SKIP_LOG, LoadInputs, load_panel, load_responses, loaded_facts, run_etl
+from macropanel.plans.lineage import LINEAGE
+from macropanel.plans.load import (
+    AUDIT_LOG,
+    METRIC_LOG,
+    SKIP_LOG,
+    LoadInputs,
+    load_panel,
+    load_responses,
+    loaded_facts,
+    run_etl,
+)
 from macropanel.plans.quarantine import QUARANTINE, failing_rows
 from macropanel.plans.transform import clean, fact_columns, transform
+from macropanel.reports import feeds
+from macropanel.sources.archive import archive_superseded
+from macropanel.sources.envelope import PAGE
+from macropanel.sources.landing import land_responses, read_landed
 from macropanel.sources.tables import InputTables
 from macropanel.storage.database import Database
-from macropanel.storage.scratch import cached
+from macropanel.storage.scratch import cached, scratch_folder
 from macropanel.storage.store import Store
-from macropanel.storage.warehouse import CHANGES, FACTS, SUMMARY, Warehouse, restated_figures, tables_from
+from macropanel.storage.warehouse import CHANGES, FACTS, SUMMARY, Warehouse, tables_from
 
 # Where the two-run queries divide their input into an earlier and a later delivery.
 SECOND_FETCH_FROM = datetime(2025, 7, 1, tzinfo=UTC)
@@ -126,6 +140,49 @@ def etl_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(AUDIT_LOG).drop("run_no", "run_at")
 
 
+def etl_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole load and return its metrics: each entity's records, columns, missing cells and violations."""
+    warehouse = Warehouse.in_scratch(spark)
+    run_etl(spark, data_dir, warehouse.root)
+    return warehouse.read(METRIC_LOG).drop("run_no", "run_at")
+
+
+def etl_trace_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole load with tracing and return the stored source of every figure."""
+    warehouse = Warehouse.in_scratch(spark)
+    load_responses(LoadInputs.of(InputTables(spark, data_dir)), warehouse, trace=True)
+    return warehouse.read(LINEAGE)
+
+
+def etl_publish_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and publish the earlier responses, then all, and return what an outside reader finds at the addresses."""
+    warehouse, folder = Warehouse.in_scratch(spark), scratch_folder(spark, "published")
+    for delivery in _two_deliveries(spark, data_dir):
+        load_responses(delivery, warehouse)
+        feeds.publish_current(warehouse, folder)
+
+    def found(name: str) -> DataFrame:
+        kinds = {"year": "int", **dict.fromkeys(CHANGE_MEASURES, "double")}
+        has_lists = name == feeds.FEED_FOLDERS["full"]
+        schema = ", ".join(f"{column} {f'array<{kind}>' if has_lists else kind}" for column, kind in kinds.items())
+        reader = spark.read.schema(f"entity string, {schema}").options(recursiveFileLookup=True, mode="FAILFAST")
+        rows = reader.load(f"{folder}/{name}", "json" if name in feeds.FEED_FOLDERS.values() else "parquet")
+        figures = [F.inline(F.arrays_zip(*kinds))] if has_lists else kinds
+        return rows.select(F.lit(name).alias("output_name"), "entity", *figures)
+
+    return reduce(DataFrame.union, map(found, [FACTS, SUMMARY, CHANGES, *feeds.FEED_FOLDERS.values()]))
+
+
+def etl_archive_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all responses, archive the superseded ones, and return where each is now, with a checksum of its body."""
+    places = {name: scratch_folder(spark, name) for name in ("landing", "archive")}
+    land_responses(InputTables(spark, data_dir).read("api_responses"), places["landing"])
+    archive_superseded(spark, **places)
+    found = [read_landed(spark.read, folder).withColumn("place", F.lit(name)) for name, folder in places.items()]
+    checksum = F.sha2("body", 256).alias("body_sha256")
+    return reduce(DataFrame.unionByName, found).select("response_id", *PAGE, "fetched_at", "place", checksum)
+
+
 def etl_all_or_nothing_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stand-by figures and then the annual panel behind the strict gate, and show what each run did."""
     tables, warehouse = InputTables(spark, data_dir), Warehouse.in_scratch(spark)
@@ -139,9 +196,8 @@ def etl_all_or_nothing_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_refresh_keep_last_good(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the earlier responses, then all, and return the summary with the run that each entity's rows are from."""
-    inputs, warehouse = LoadInputs.of(InputTables(spark, data_dir)), Warehouse.in_scratch(spark)
-    earlier = replace(inputs, responses=inputs.responses.where(F.col("fetched_at") < SECOND_FETCH_FROM))
-    for delivery in (earlier, inputs):
+    warehouse = Warehouse.in_scratch(spark)
+    for delivery in _two_deliveries(spark, data_dir):
         load_responses(delivery, warehouse, gate=Gate.KEEP_LAST_GOOD)
     return warehouse.table(SUMMARY).join(last_loaded_runs(warehouse), "entity")
 
@@ -181,8 +237,12 @@ def etl_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_restated_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored figures that the incremental refresh added, removed or changed, as a notice for their users."""
-    warehouse = _refreshed_warehouse(spark, data_dir)
-    return restated_figures(warehouse.snapshot(1).read(FACTS), warehouse.table(FACTS))
+    return incremental.restated_by_last_refresh(_refreshed_warehouse(spark, data_dir))
+
+
+def _two_deliveries(spark: SparkSession, data_dir: str) -> tuple[LoadInputs, LoadInputs]:
+    inputs = LoadInputs.of(InputTables(spark, data_dir))
+    return replace(inputs, responses=inputs.responses.where(F.col("fetched_at") < SECOND_FETCH_FROM)), inputs
 
 
 def _refreshed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

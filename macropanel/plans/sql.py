@@ -79,6 +79,16 @@ def extract_sql(measures=MEASURES, catalog: str = "indicator_catalog", responses
 
 _NUMBERED_WIDE = "(SELECT *, row_number() OVER () AS row_id FROM wide)"
 
+# Of a repeated year's values, the greatest fills the gaps around it.
+_GREATEST_FILLERS = ", ".join(
+    f"""coalesce({name}, arg_max({name}, (year, {name})) OVER {BY_YEAR},
+                 arg_max({name}, (-year, {name})) OVER (PARTITION BY entity)) AS {name}"""
+    for name in MEASURES
+)
+_WIDE_WITH_GREATEST_FILLERS = (
+    f"(SELECT row_id, entity, year, {_GREATEST_FILLERS} FROM {_NUMBERED_WIDE} WHERE year BETWEEN 2000 AND 2023)"
+)
+
 
 def full_run_sql(measures=MEASURES, catalog: str = "indicator_catalog", responses: str = "api_responses") -> str:
     """The fact table after a load from the responses."""
@@ -114,10 +124,12 @@ SELECT entity, row_number() OVER (PARTITION BY entity ORDER BY year, row_id)::IN
 FROM (SELECT * FROM facts QUALIFY row_number() OVER (PARTITION BY entity ORDER BY year DESC, row_id DESC) <= 8)
 """
 
+_CHECK_NAMES = """['No duplicate years', 'Year range 2000-2023', 'Inflation > -5%', 'GDP growth in [-20%, 30%]',
+                  'FX rate positive', 'No fully null rows']"""
+
 CHECK_RESULTS = f"""
 WITH {PANEL_LOAD}, expected AS (
-    SELECT entity, unnest(['No duplicate years', 'Year range 2000-2023', 'Inflation > -5%',
-                           'GDP growth in [-20%, 30%]', 'FX rate positive', 'No fully null rows']) AS check_name
+    SELECT entity, unnest({_CHECK_NAMES}) AS check_name
     FROM (SELECT DISTINCT entity FROM facts)
 )
 SELECT entity, check_name, count(row_id) AS violations, count(row_id) = 0 AS passed,
@@ -150,6 +162,9 @@ UNION ALL SELECT 'before', table_name, column_count, 0, 0, NULL, NULL FROM {_TAB
 
 FULL_RUN_FACTS = full_run_sql()
 
+_LISTED_ENTITIES = """(SELECT entity FROM api_responses JOIN indicator_catalog USING (code)
+                       UNION SELECT entity FROM fallback_series)"""
+
 RUN_AUDIT = f"""
 WITH {extract_sql()}, {load_sql(_NUMBERED_WIDE)}
 SELECT entity, coalesce((SELECT min(origin) FROM wide WHERE entity = e.entity), 'none') AS origin,
@@ -159,8 +174,66 @@ SELECT entity, coalesce((SELECT min(origin) FROM wide WHERE entity = e.entity),
        (SELECT count(*) FROM facts WHERE entity = e.entity) AS fact_rows,
        (SELECT count(DISTINCT check_name) FROM failures WHERE entity = e.entity) AS failed_checks,
        (SELECT count(*) FROM loaded WHERE entity = e.entity) AS loaded_rows
-FROM (SELECT entity FROM api_responses JOIN indicator_catalog USING (code)
-      UNION SELECT entity FROM fallback_series) AS e
+FROM {_LISTED_ENTITIES} AS e
+"""
+
+RUN_METRICS = f"""
+WITH {extract_sql()}, {load_sql(_WIDE_WITH_GREATEST_FILLERS)}, present AS (
+    SELECT DISTINCT entity, indicator FROM extracted
+), gaps AS (
+    SELECT entity, count(*) - count(value) AS before, CASE WHEN count(value) = 0 THEN count(*) ELSE 0 END AS after
+    FROM (FROM wide UNPIVOT INCLUDE NULLS (value FOR indicator IN ({", ".join(MEASURES)})))
+    SEMI JOIN present USING (entity, indicator) WHERE year BETWEEN 2000 AND 2023 GROUP BY entity, indicator
+), counted(entity, metric, item, value) AS (
+    SELECT entity, 'records', indicator, count(*) FROM fetched GROUP BY entity, indicator
+    UNION ALL SELECT entity, 'columns', 'extract', 1 + count(*) FROM present GROUP BY entity
+    UNION ALL SELECT entity, 'columns', 'transform', 8 + count(*) FILTER (indicator != '{DEBT}') FROM present
+    GROUP BY entity
+    UNION ALL SELECT entity, 'missing', 'before', sum(before) FROM gaps GROUP BY entity
+    UNION ALL SELECT entity, 'missing', 'after', sum(after) FROM gaps GROUP BY entity
+    UNION ALL SELECT entity, 'violations', check_name, count(*) FROM failures GROUP BY entity, check_name
+), items(metric, item) AS (
+    SELECT 'records', indicator FROM indicator_catalog UNION ALL SELECT 'columns', unnest(['extract', 'transform'])
+    UNION ALL SELECT 'missing', unnest(['before', 'after']) UNION ALL SELECT 'violations', unnest({_CHECK_NAMES})
+)
+SELECT entity, metric, item, coalesce(value, 0)::BIGINT AS value
+FROM (FROM {_LISTED_ENTITIES}, items) LEFT JOIN counted USING (entity, metric, item)
+"""
+
+FIGURE_LINEAGE = f"""
+WITH {extract_sql()}, {load_sql(_NUMBERED_WIDE)}, offers AS (
+    SELECT entity, indicator, 'api' AS source, year AS source_year, value AS raw_value, response_id
+    FROM pages JOIN valued USING (response_id)
+    UNION ALL SELECT entity, indicator, origin, year, value, NULL FROM extracted WHERE origin = 'fallback'
+    UNION ALL SELECT entity, '{DEBT}', 'lookup', year, value, NULL FROM debt_lookup WHERE NOT isnan(value)
+)
+SELECT f.entity, year, f.indicator, value, coalesce(source, 'none') AS source, source_year, raw_value, response_id,
+       fetched_at
+FROM (FROM loaded UNPIVOT INCLUDE NULLS (value FOR indicator IN ({", ".join(MEASURES)}))) AS f
+LEFT JOIN (FROM offers WHERE source_year BETWEEN 2000 AND 2023) AS o
+    ON f.entity = o.entity AND f.indicator = o.indicator AND (source != 'lookup' OR source_year = year)
+LEFT JOIN (SELECT response_id, fetched_at FROM api_responses) USING (response_id)
+QUALIFY row_number() OVER (
+    PARTITION BY f.entity, year, f.indicator ORDER BY source = 'lookup', source_year > year, abs(source_year - year)) = 1
+"""
+
+PUBLISHED_FIGURES = f"""
+SELECT output_name, entity, year, {", ".join(CHANGE_MEASURES)}
+FROM ({FULL_RUN_FACTS}), (SELECT unnest(['macro_indicators', 'macro_summary', 'yearly_changes', 'feed_full_columns',
+                                         'feed_summary_records', 'feed_changes_records']) AS output_name)
+QUALIFY output_name != 'feed_changes_records'
+    OR row_number() OVER (PARTITION BY output_name, entity ORDER BY year DESC) <= 15
+"""
+
+RESPONSE_PLACES = f"""
+WITH {PARSED}, staying AS (
+    SELECT response_id FROM responses
+    QUALIFY latest OR NOT bad AND row_number() OVER (
+        PARTITION BY entity, code, page, bad ORDER BY fetched_at DESC, response_id DESC) = 1
+)
+SELECT response_id, entity, code, page, fetched_at,
+       CASE WHEN response_id IN (FROM staying) THEN 'landing' ELSE 'archive' END AS place, sha256(body) AS body_sha256
+FROM api_responses
 """
 
 _VERDICTS = """

@@ -1,10 +1,14 @@
 """JSON feeds for dashboards: one object per line, with every missing value written as an explicit null."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.operators.ranking import numbered, top_k
-from macropanel.storage.warehouse import CHANGES, FACTS, SUMMARY
+from macropanel.storage.addresses import publish
+from macropanel.storage.warehouse import CHANGES, FACTS, SUMMARY, Warehouse
 
 
 def full_columns(facts: DataFrame) -> DataFrame:
@@ -27,14 +31,28 @@ def change_records(changes: DataFrame, rows: int = 15) -> DataFrame:
 
 # Each feed's name, the warehouse table that it reads, and its function.
 FEEDS = {"full": (FACTS, full_columns), "summary": (SUMMARY, summary_records), "changes": (CHANGES, change_records)}
+FEED_FOLDERS = {"full": "feed_full_columns", "summary": "feed_summary_records", "changes": "feed_changes_records"}
+
+
+def publish_current(warehouse: Warehouse, folder: str) -> None:
+    """Publish one load's three tables as Parquet and its three feeds as JSON, each at its own address in ``folder``."""
+    tables = warehouse.tables()
+    writers = {f"{folder}/{name}": rows.write.parquet for name, rows in tables.items()}
+    for name, (table, build) in FEEDS.items():
+        writers[f"{folder}/{FEED_FOLDERS[name]}"] = _json_writer(build(tables[table]))
+    publish(warehouse.spark, writers)
 
 
 def write_feed(feed: DataFrame, folder: str) -> DataFrame:
-    """Write the feed to a new folder, and return it as read from there."""
-    feed.write.json(folder, ignoreNullFields=False)
+    """Publish the feed at ``folder``, in place of an earlier one, and return it as read from there."""
+    publish(feed.sparkSession, {folder: _json_writer(feed)})
     return feed.sparkSession.read.json(folder, schema=feed.schema, mode="FAILFAST")
 
 
+def _json_writer(feed: DataFrame) -> Callable[[str], None]:
+    return partial(feed.write.json, ignoreNullFields=False)
+
+
 def _place_after_year(records: DataFrame) -> DataFrame:
     leading = ["entity", "year", "row_no"]
     return records.select(*leading, *[name for name in records.columns if name not in leading])

@@ -7,7 +7,6 @@ from macropanel.panel import DEBT
 from macropanel.plans.load import loaded_facts
 from macropanel.reports import feeds, standard
 from macropanel.storage.scratch import scratch_folder
-from macropanel.storage.store import Store
 from macropanel.storage.warehouse import Warehouse, macro_summary, yearly_changes
 
 
@@ -55,7 +54,7 @@ def report_pack_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse, publish all eight reports from it and return the manifest."""
     warehouse = Warehouse.in_scratch(spark)
     warehouse.load(loaded_facts(spark, data_dir))
-    return standard.publish_pack(warehouse, Store.in_scratch(spark))
+    return standard.publish_pack(warehouse, scratch_folder(spark, "reports"))
 
 
 def dashboard_debt_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Where a report has an order, ``row_no`` carries it, which saves a sort across the cluster.
 """
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from macropanel.functions.bands import CREDIT_DEPTHS, DEBT_ALERTS, FX_REGIMES, V
 from macropanel.functions.numbers import difference, exact_mean
 from macropanel.operators.ranking import by_year, extremes, numbered, top_k
 from macropanel.panel import CREDIT, DEBT, FX_RATE, GROWTH, INFLATION
-from macropanel.storage.store import Store, in_parallel
+from macropanel.storage.addresses import publish
 from macropanel.storage.warehouse import CHANGES, FACTS, Warehouse
 
 
@@ -131,11 +131,13 @@ def in_reading_order(report: DataFrame) -> DataFrame:
     return report.orderBy("entity", *lists, place)
 
 
-def publish_pack(warehouse: Warehouse, destination: Store) -> DataFrame:
-    """Replace all published reports at once from one load, and count the written rows per report and entity."""
-    tables = warehouse.tables()
-    with destination.change() as draft:
-        writes = [partial(draft.replace, name, report(tables[table])) for name, (table, report) in REPORTS.items()]
-        in_parallel(destination.spark, *writes)
-    published = [draft.read(name).select(F.lit(name).alias("report_name"), "entity") for name in REPORTS]
+def publish_pack(warehouse: Warehouse, folder: str) -> DataFrame:
+    """Publish all reports of one load as Parquet, each at ``folder/<name>``, and count rows per report and entity."""
+    spark, tables = warehouse.spark, warehouse.tables()
+    reports = {name: report(tables[table]) for name, (table, report) in REPORTS.items()}
+    publish(spark, {f"{folder}/{name}": rows.write.parquet for name, rows in reports.items()})
+    published = [
+        spark.read.schema(rows.schema).parquet(f"{folder}/{name}").select(F.lit(name).alias("report_name"), "entity")
+        for name, rows in reports.items()
+    ]
     return reduce(DataFrame.union, published).groupBy("report_name", "entity").agg(F.count("*").alias("row_count"))

@@ -10,7 +10,8 @@ from macropanel.functions.numbers import nan_to_null
 from macropanel.operators.ranking import latest, newer_than_stored
 from macropanel.operators.series import observed
 from macropanel.panel import CELL
-from macropanel.storage.store import Store
+from macropanel.storage.scratch import scratch_scope, stage
+from macropanel.storage.store import Draft, Store
 
 CELLS = "cells"
 PUBLICATION_ORDER = ("published_at", "revision_id")
@@ -37,16 +38,17 @@ def revised_cells(observations: DataFrame, revisions: DataFrame) -> DataFrame:
     return latest(candidates, CELL, [*PUBLICATION_ORDER, "value"])
 
 
-def newer_revisions(revisions: DataFrame, stored: DataFrame) -> DataFrame:
-    """The revisions that change the stored cells: each cell's last, unless the stored one is at least as new."""
-    revised = stored.where(F.isnotnull("revision_id"))
-    return newer_than_stored(last_revisions(revisions), revised, CELL, PUBLICATION_ORDER)
+def merge_into(draft: Draft, revisions: DataFrame) -> DataFrame:
+    """Store each cell's last revision, unless the stored one is at least as new, and return those that were stored."""
+    arrivals = stage(last_revisions(revisions), "arrivals")
+    revised = draft.read_matching(CELLS, arrivals.select(*CELL)).where(F.isnotnull("revision_id"))
+    return draft.upsert(CELLS, newer_than_stored(arrivals, revised, CELL, PUBLICATION_ORDER), CELL)
 
 
 def merge_batch(store: Store, revisions: DataFrame) -> None:
     """Insert, update and withdraw stored cells. Batches may come in any order and any number of times."""
-    with store.change() as draft:
-        draft.upsert(CELLS, newer_revisions(revisions, draft.read(CELLS)), CELL)
+    with scratch_scope(), store.change() as draft:
+        merge_into(draft, revisions)
 
 
 def current_cells(store: Store) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macropanel.panel import CELL
 from macropanel.revisions import cells, vintages
 from macropanel.sources.tables import InputTables
 from macropanel.storage.store import Store
@@ -16,7 +17,7 @@ QUARTER_STARTS = (date(2025, 4, 1), date(2025, 7, 1), date(2025, 10, 1), date(20
 def merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the observations as cells, merge the feed into them in two batches, and return what remains."""
     tables, store = InputTables(spark, data_dir), Store.in_scratch(spark)
-    store.replace(cells.CELLS, cells.extracted_cells(tables.read("observations")))
+    store.replace(cells.CELLS, cells.extracted_cells(tables.read("observations")), CELL)
     in_second_batch = F.col("received_at") >= SECOND_BATCH_FROM
     for in_batch in (~in_second_batch, in_second_batch):
         cells.merge_batch(store, tables.read("indicator_revisions").where(in_batch))

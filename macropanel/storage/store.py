@@ -2,11 +2,13 @@
 
 Every write goes to a new folder, and a small JSON file, written last, lists the folders that make up each table.
 A job that dies half way therefore leaves the old tables readable and needs no clean-up, and a job may read the table
-that it is replacing. An update writes only the changed rows; readers hide the rows that they replace with an anti
-join. One job at a time may write to a store.
+that it is replacing. One job at a time may write to a store.
+
+A table that is updated by key is partitioned by a hash of its first key column. An update reads and rewrites only the
+buckets that it touches, and reading any table is one plain scan.
 
     <root>/_versions/0000000007.json
-    <root>/<table>/7-<random>/part-*.parquet
+    <root>/<table>/7-<random>/[_bucket=3/]part-*.parquet
 """
 
 import json
@@ -15,35 +17,28 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import reduce
 from typing import Self
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from macropanel.storage.files import Location
-from macropanel.storage.scratch import scratch_folder
+from macropanel.storage.scratch import scratch_folder, stage
 
-# After this many updates a table is written whole again, and this many additions to a log are merged into one folder.
-MAX_UPDATES = 16
+BUCKETS_SETTING = "spark.macropanel.storeBuckets"
+# This many additions to a log are merged into one folder.
 MAX_ADDITIONS = 256
 
+_BUCKET = "_bucket"
+_LEAST_DEFAULT_BUCKETS = 16
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the store while this one was writing; nothing of this one was published."""
 
 
-@dataclass(frozen=True)
-class Groups:
-    """Stored key values that name the groups of rows to be replaced."""
-
-    keys: DataFrame
-    folder: str
-
-
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
 
@@ -62,7 +57,7 @@ class Snapshot:
         self.spark, self.root, self.version, self.tables = spark, root, version, tables
 
     def folders(self, name: str) -> list[str]:
-        """Where the table's rows lie. A table that was last replaced whole is one plain Parquet folder."""
+        """Where the table's rows lie. Read together as plain Parquet, these folders are the table."""
         return [f"{self.root}/{part['rows']}" for part in self.tables[name]["parts"]]
 
     def read(self, name: str, empty_schema: str | None = None) -> DataFrame:
@@ -71,94 +66,104 @@ class Snapshot:
             if empty_schema is None:
                 raise KeyError(f"{self.root} holds no table {name}")
             return empty_table(self.spark, empty_schema)
-        table = self.tables[name]
-        schema, key, parts = StructType.fromJson(table["schema"]), table["key"], table["parts"]
-        if not key:
-            return self.spark.read.schema(schema).parquet(*self.folders(name))
+        return self._scan(name, self.tables[name]["parts"])
+
+    def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``keys``, a stored table. Only their buckets are read."""
+        return self._scan(name, self._parts_holding(name, keys)).join(keys, keys.columns, "left_semi")
 
-        def scan(kind: str, columns: StructType, first: int) -> DataFrame:
-            reader = self.spark.read.schema(columns)
-            scans = [
-                reader.parquet(f"{self.root}/{part[kind]}").withColumn("_part", F.lit(number))
-                for number, part in enumerate(parts[first:], first)
-            ]
-            return reduce(DataFrame.union, scans).alias(kind)
+    def _parts_holding(self, name: str, keys: DataFrame) -> list[dict]:
+        layout, parts = self.tables[name]["layout"], self.tables[name]["parts"]
+        if not layout or layout["column"] not in keys.columns:
+            return parts
+        touched = {bucket for (bucket,) in keys.select(_bucket(**layout)).distinct().collect()}
+        return [part for part in parts if part["bucket"] in touched]
 
-        same_key = [F.col(f"rows.{column}") == F.col(f"keys.{column}") for column in key]
-        replaced_later = F.col("rows._part") < F.col("keys._part")
-        replaced = scan("keys", StructType([schema[column] for column in key]), first=1)
-        return scan("rows", schema, first=0).join(replaced, [*same_key, replaced_later], "left_anti").drop("_part")
+    def _scan(self, name: str, parts: list[dict]) -> DataFrame:
+        schema = StructType.fromJson(self.tables[name]["schema"])
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{part['rows']}" for part in parts])
 
 
 class Draft(Snapshot):
     """The next version while it is being written. It sees its own writes; nobody else does until it is published.
 
-    Each write returns the rows as written, so further steps can build on them without computing them again.
+    Where a write returns rows, they are the stored ones, so further steps need not compute them again.
     """
 
     def __init__(self, base: Snapshot, batch: int | None):
         super().__init__(base.spark, base.root, base.version + 1, dict(base.tables))
         self._batch = batch
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the table's schema and rows."""
-        folder, written = self._write(name, rows)
-        self._record(name, written, [], [{"rows": folder}])
-        return written
+    def replace(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """Replace the table's schema and rows. With a ``key``, they are laid out for updates by it."""
+        if key:
+            self._write_buckets(name, rows, key, self._new_layout(key), [])
+        else:
+            self._record(name, rows, None, [{"rows": self._write(name, rows)}])
+        return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a log. If the draft repeats a numbered batch, they take the place of that batch's rows."""
-        earlier = self._parts_to_extend(name, rows, [])
-        kept = [part for part in earlier if self._batch is None or part.get("batch") != self._batch]
+        table = self._table_to_extend(name, rows)
+        if table["layout"]:
+            raise ValueError(f"{name} is kept by key and is no log")
+        kept = [part for part in table["parts"] if self._batch is None or part.get("batch") != self._batch]
         additions = [part for part in kept if "batch" in part]
         if len(additions) >= MAX_ADDITIONS:
-            folders = [f"{self.root}/{part['rows']}" for part in additions]
-            merged, _ = self._write(name, self.spark.read.schema(rows.schema).parquet(*folders))
+            merged = self._write(name, self._scan(name, additions))
             kept = [*[part for part in kept if "batch" not in part], {"rows": merged}]
-        folder, written = self._write(name, rows)
-        self._record(name, written, [], [*kept, {"rows": folder, "batch": self._batch}])
-        return written
+        added = {"rows": self._write(name, rows), "batch": self._batch}
+        self._record(name, rows, None, [*kept, added])
+        return self._scan(name, [added])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Store ``rows`` in place of all rows that share a (non-null) key with them. Repeating it changes nothing."""
-        return self._update(name, rows, list(key), None)
-
-    def groups(self, keys: DataFrame) -> Groups:
-        """Store the distinct rows of ``keys`` for use in one or more calls of ``replace_groups``."""
-        folder, written = self._write("_keys", keys.distinct())
-        return Groups(written, folder)
-
-    def replace_groups(self, name: str, rows: DataFrame, groups: Groups) -> DataFrame:
-        """Store ``rows`` in place of the given groups. A group without new rows disappears."""
-        return self._update(name, rows, groups.keys.columns, groups.folder)
-
-    def _update(self, name: str, rows: DataFrame, key: list[str], keys_folder: str | None) -> DataFrame:
-        earlier = self._parts_to_extend(name, rows, key)
-        if not earlier:
-            return self.replace(name, rows)
-        folder, written = self._write(name, rows)
-        self._record(name, written, key, [*earlier, {"rows": folder, "keys": keys_folder or folder}])
-        if len(earlier) >= MAX_UPDATES:
-            self.replace(name, self.read(name))
-        return written
-
-    def _parts_to_extend(self, name: str, rows: DataFrame, key: list[str]) -> list[dict]:
+        if name not in self.tables:
+            return self.replace(name, rows, key)
+        arrivals = stage(rows, name)
+        self.replace_groups(name, arrivals, arrivals.select(*key))
+        return arrivals
+
+    def replace_groups(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
+        """Store ``rows`` in place of the groups in ``keys``, a stored table. A group without new rows disappears."""
+        table = self._table_to_extend(name, rows)
+        if not table["parts"]:
+            self.replace(name, rows, keys.columns)
+            return
+        touched = self._parts_holding(name, keys)
+        others = self._scan(name, touched).join(keys, keys.columns, "left_anti")
+        untouched = [part for part in table["parts"] if part not in touched]
+        layout = table["layout"] or self._new_layout(keys.columns)
+        self._write_buckets(name, rows.unionByName(others), keys.columns, layout, untouched)
+
+    def _table_to_extend(self, name: str, rows: DataFrame) -> dict:
         table = self.tables.get(name)
-        if table is None:
-            return []
-        if StructType.fromJson(table["schema"]).simpleString() != rows.schema.simpleString():
+        if table and StructType.fromJson(table["schema"]).simpleString() != rows.schema.simpleString():
             raise ValueError(f"the columns of {name} can change only by replacing the whole table")
-        if len(table["parts"]) > 1 and table["key"] != key:
-            raise ValueError(f"{name} is kept by the key {table['key']}, not by {key}")
-        return table["parts"]
+        return table or {"layout": None, "parts": []}
+
+    def _new_layout(self, key: Sequence[str]) -> dict:
+        default = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _LEAST_DEFAULT_BUCKETS)
+        return {"column": key[0], "buckets": int(self.spark.conf.get(BUCKETS_SETTING, str(default)))}
+
+    def _write_buckets(self, name: str, rows: DataFrame, key: Sequence[str], layout: dict, kept: list[dict]) -> None:
+        # Rebalancing gives a bucket one file, or several if a hot key makes it large.
+        bucketed = rows.withColumn(_BUCKET, _bucket(**layout)).hint("rebalance", _BUCKET)
+        folder = self._write(name, bucketed.sortWithinPartitions(_BUCKET, *key), _BUCKET)
+        written = [
+            {"rows": f"{folder}/{child}", "bucket": int(child.partition("=")[2])}
+            for child in Location(self.spark, f"{self.root}/{folder}").children()
+            if child.startswith(_BUCKET)
+        ]
+        self._record(name, rows, layout, [*kept, *written])
 
-    def _write(self, name: str, rows: DataFrame) -> tuple[str, DataFrame]:
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"{name}/{self.version}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.root}/{folder}")
-        return folder, self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
+        return folder
 
-    def _record(self, name: str, written: DataFrame, key: list[str], parts: list[dict]) -> None:
-        self.tables[name] = {"schema": written.schema.jsonValue(), "key": key, "parts": parts}
+    def _record(self, name: str, rows: DataFrame, layout: dict | None, parts: list[dict]) -> None:
+        self.tables[name] = {"schema": rows.schema.jsonValue(), "layout": layout, "parts": parts}
 
 
 class Store:
@@ -191,21 +196,29 @@ class Store:
         if not pending.rename_to(self._version_file(draft.version)):
             raise ConcurrentWriteError(f"version {draft.version} of {self.root} was written by another job")
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         """Replace a single table and return it as stored."""
         with self.change() as draft:
-            return draft.replace(name, rows)
+            return draft.replace(name, rows, key)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and stopped jobs. Nothing here deletes them; retention is the owner's call."""
         current = self.snapshot()
-        used = {folder for table in current.tables.values() for part in table["parts"] for folder in part.values()}
-        return [
-            f"{self.root}/{name}/{child}"
-            for name in [*current.tables, "_keys"]
+        used = {part["rows"] for table in current.tables.values() for part in table["parts"]}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        folders = [
+            f"{name}/{child}"
+            for name in current.tables
             for child in self._at(name).children()
-            if f"{name}/{child}" not in used and int(child.partition("-")[0]) <= current.version
+            if int(child.partition("-")[0]) <= current.version
+        ]
+        buckets = [
+            f"{folder}/{child}"
+            for folder in partly_used.intersection(folders)
+            for child in self._at(folder).children()
+            if child.startswith(_BUCKET)
         ]
+        return sorted(f"{self.root}/{folder}" for folder in {*folders, *buckets} - used - partly_used)
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last without listing what may be years of stream batches."""
@@ -219,3 +232,7 @@ class Store:
 
     def _at(self, path: str) -> Location:
         return Location(self.spark, f"{self.root}/{path}")
+
+
+def _bucket(column: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(column), buckets)

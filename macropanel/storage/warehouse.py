@@ -1,5 +1,6 @@
 """The warehouse: a fact table and two narrower tables derived from it, which always change together."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from functools import partial
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from macropanel.functions.numbers import change_kind, difference
 from macropanel.operators.ranking import by_year
 from macropanel.panel import CHANGE_MEASURES, HEADLINE_MEASURES, MEASURES
-from macropanel.storage.store import Draft, Groups, Store, in_parallel
+from macropanel.storage.scratch import stage
+from macropanel.storage.store import Draft, Store, in_parallel
 
 FACTS = "macro_indicators"
 SUMMARY = "macro_summary"
@@ -89,10 +91,18 @@ class Warehouse(Store):
         return self.read(name, SCHEMAS[name])
 
     def sql(self, query: str) -> DataFrame:
-        """Answer Spark SQL in which the three tables, and any logs of the loads, go by their names."""
+        """Answer Spark SQL in which the three tables, and any logs of the loads, go by their names.
+
+        The caller's own temporary views of those names step aside for the statement and are back after it.
+        """
         snapshot = self.snapshot()
+        taken = {view.viewName for view in self.spark.sql("SHOW VIEWS").where("isTemporary").collect()}
         with ExitStack() as views:
             for name in {*SCHEMAS, *snapshot.tables}:
+                if name in taken:
+                    aside = f"{name}_{uuid.uuid4().hex}"
+                    self.spark.sql(f"ALTER VIEW {name} RENAME TO {aside}")
+                    views.callback(self.spark.sql, f"ALTER VIEW {aside} RENAME TO {name}")
                 snapshot.read(name, SCHEMAS.get(name)).createOrReplaceTempView(name)
                 views.callback(self.spark.catalog.dropTempView, name)
             return self.spark.sql(query)
@@ -102,13 +112,22 @@ class Warehouse(Store):
         with self.change() as draft:
             self.write_tables(draft, facts)
 
-    def write_tables(self, draft: Draft, facts: DataFrame, entities: Groups | None = None) -> None:
-        """Write the three tables into ``draft``: whole, or only in place of the rows of ``entities``."""
+    def write_tables(self, draft: Draft, facts: DataFrame, key: Sequence[str] = ()) -> None:
+        """Replace the three tables in ``draft``. With a ``key``, they are laid out for later updates."""
 
         def write(name: str, rows: DataFrame) -> DataFrame:
-            written = draft.replace(name, rows) if entities is None else draft.replace_groups(name, rows, entities)
+            written = draft.replace(name, rows, key)
             self._on_written(name)
             return written
 
         stored = write(FACTS, facts)
         in_parallel(self.spark, *[partial(write, name, derive(stored)) for name, derive in DERIVED_TABLES.items()])
+
+    def update_tables(self, draft: Draft, facts: DataFrame, entities: DataFrame) -> None:
+        """Put ``facts`` in place of the rows of ``entities``, a stored table, in the three tables in ``draft``."""
+
+        def write(name: str, rows: DataFrame) -> None:
+            draft.replace_groups(name, rows, entities)
+            self._on_written(name)
+
+        in_parallel(self.spark, *[partial(write, *table) for table in tables_from(stage(facts, "facts")).items()])

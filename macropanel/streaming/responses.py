@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from macropanel.operators.ranking import latest, newer_than_stored
 from macropanel.sources.catalog import Catalog
 from macropanel.sources.envelope import FETCH_ORDER, parse_responses, request_failed
-from macropanel.storage.scratch import cached
+from macropanel.storage.scratch import cached, stage
 from macropanel.storage.store import Draft, Store
 from macropanel.streaming.runner import StreamJob
 
@@ -27,7 +27,9 @@ def ingest_responses(responses: DataFrame, catalog: Catalog) -> StreamJob:
             usable = parsed.where(~unusable).select(*_SERIES_PAGE, *FETCH_ORDER, "values")
             pages = latest(usable, _SERIES_PAGE, FETCH_ORDER)
             if PAGE_VALUES in draft.tables:
-                pages = newer_than_stored(pages, draft.read(PAGE_VALUES), _SERIES_PAGE, FETCH_ORDER)
+                pages = stage(pages, "pages")
+                stored = draft.read_matching(PAGE_VALUES, pages.select(*_SERIES_PAGE))
+                pages = newer_than_stored(pages, stored, _SERIES_PAGE, FETCH_ORDER)
             # A page without values keeps one empty row, so that an older response can't refill it later.
             records = pages.select(*_SERIES_PAGE, *FETCH_ORDER, F.inline_outer("values"))
             values = records.groupBy(*_SERIES_PAGE, *FETCH_ORDER, "year").agg(F.max("value").alias("value"))

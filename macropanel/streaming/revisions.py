@@ -24,7 +24,7 @@ from macropanel.panel import ANALYSIS_YEARS, CELL, CHANGE_MEASURES, DEBT, YearWi
 from macropanel.plans.transform import clean
 from macropanel.revisions.cells import CELLS, PUBLICATION_ORDER, last_revisions
 from macropanel.sources.catalog import Catalog
-from macropanel.storage.scratch import cached
+from macropanel.storage.scratch import cached, stage
 from macropanel.storage.store import Draft, Store
 from macropanel.storage.warehouse import CHANGES, yearly_changes
 from macropanel.streaming.runner import StreamJob
@@ -106,7 +106,7 @@ def band_change_alerts(revisions: DataFrame) -> StreamJob:
         moves = timeline.rows.where("from_label != to_label")
         return moves.select("revision_id", *cell, "published_at", "from_label", "to_label")
 
-    apply = _rederive("debt_labels", ["revision_id"], BAND_ALERTS, cell, alerts)
+    apply = _rederive("debt_labels", [*cell, "revision_id"], BAND_ALERTS, cell, alerts)
     return StreamJob(labelled, lambda draft, batch: apply(draft, batch.distinct()))
 
 
@@ -187,14 +187,17 @@ def _first_deliveries(revisions: DataFrame) -> DataFrame:
 def _rederive(
     summary: str, key: Sequence[str], table: str, group: Sequence[str], derive: Callable[[DataFrame], DataFrame]
 ) -> Callable[[Draft, DataFrame], None]:
-    """Upsert each batch into ``summary`` by ``key``, then replace the groups of ``table`` that it touched."""
+    """Upsert each batch into ``summary`` by ``key``, then replace the groups of ``table`` that it touched.
+
+    ``key`` and ``group`` start with the same column, so only the touched buckets of both tables are read.
+    """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         changed = draft.upsert(summary, batch, key)
         if table not in draft.tables:
-            draft.replace(table, derive(changed))
+            draft.replace(table, derive(changed), group)
             return
-        touched = draft.groups(changed.select(*group))
-        draft.replace_groups(table, derive(draft.read(summary).join(touched.keys, list(group), "left_semi")), touched)
+        touched = stage(changed.select(*group).distinct(), "touched")
+        draft.replace_groups(table, derive(draft.read_matching(summary, touched)), touched)
 
     return apply

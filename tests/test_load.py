@@ -2,15 +2,18 @@
 
 import json
 import math
+import re
+from dataclasses import replace
 
 import pytest
 
 from macropanel.operators.fill import histories
 from macropanel.operators.quality import all_passed, check_results, standard_checks
-from macropanel.panel import CHANGE_MEASURES, HEADLINE_MEASURES, INFLATION, MEASURES, PanelSpec, YearWindow
+from macropanel.panel import CHANGE_MEASURES, DEBT, HEADLINE_MEASURES, INFLATION, MEASURES, PanelSpec, YearWindow
 from macropanel.plans import incremental
 from macropanel.plans.gate import RUN_LOG, Gate
-from macropanel.plans.load import AUDIT_LOG, SKIP_LOG, LoadInputs, load_panel, load_responses
+from macropanel.plans.lineage import LINEAGE
+from macropanel.plans.load import AUDIT_LOG, METRIC_LOG, SKIP_LOG, LoadInputs, load_panel, load_responses
 from macropanel.plans.quarantine import failing_rows
 from macropanel.plans.transform import transform, validated_facts
 from macropanel.revisions import cells
@@ -169,6 +172,70 @@ def test_a_load_logs_skipped_series_and_survives_a_huge_product(spark, warehouse
     ]
 
 
+def test_a_repeated_year_is_counted_and_returned_as_all_its_rows(spark, warehouse):
+    series = [
+        ("a", "C.1", [("2000", 1), ("2000", 2), ("2000", -4.996), ("2001", 1)]),
+        ("a", "C.2", [("2000", 31), ("2000", -21), ("2001", 1)]),
+        ("a", "C.3", [("2001", 0.004)]),
+        ("a", "C.4", [("1999", 1)]),
+    ]
+    result = load_responses(inputs(spark, series), warehouse)
+    assert rows_of(result.checks.where("NOT passed"), "check_name", "violations") == [
+        ("FX rate positive", 7),
+        ("GDP growth in [-20%, 30%]", 6),
+        ("Inflation > -5%", 2),
+        ("No duplicate years", 5),
+    ]
+    repeated = [(2000, inflation, growth, 0) for inflation in (-5, 1, 2) for growth in (-21, 31)]
+    assert rows_of(result.facts, "year", *CHANGE_MEASURES) == [*repeated, (2001, 1, 1, 0)]
+    metrics = warehouse.read(METRIC_LOG)
+    assert metrics.count() == 18
+    assert rows_of(metrics.where("value > 0 AND metric != 'violations'"), "metric", "item", "value") == [
+        ("columns", "extract", 5),
+        ("columns", "transform", 12),
+        ("missing", "after", 7),
+        ("missing", "before", 13),
+        ("records", "gdp_growth_pct", 3),
+        ("records", "inflation_pct", 4),
+        ("records", "official_fx_rate", 1),
+        ("records", "private_credit_pct_gdp", 1),
+    ]
+
+
+def test_lineage_names_the_filling_year_and_stays_with_kept_rows(spark, warehouse):
+    series = [("a", "C.1", [("1999", 9), ("2001", 1.015)]), *sound_series("a")[1:], ("a", "C.4", [("2002", 1)])]
+    first = replace(inputs(spark, series), debt_lookup=frame(spark, "debt_lookup", [("a", 2001, 59.996)]))
+    load_responses(first, warehouse, trace=True)
+    load_responses(inputs(spark, sound_series("b")), warehouse, gate=Gate.KEEP_LAST_GOOD)
+    lineage = warehouse.read(LINEAGE)
+    traced = lineage.where(f"entity = 'a' AND indicator IN ('{DEBT}', '{INFLATION}')")
+    assert lineage.count() == 5 * 8
+    assert rows_of(traced, "indicator", "year", "value", "source", "source_year", "raw_value", "response_id") == [
+        (DEBT, 2000, None, "none", None, None, None),
+        (DEBT, 2001, 60.0, "lookup", 2001, 59.996, None),
+        (DEBT, 2002, None, "none", None, None, None),
+        *[(INFLATION, year, 1.01, "api", 2001, 1.015, 0) for year in (2000, 2001, 2002)],
+    ]
+
+
+def test_the_catalog_can_grow_while_last_good_rows_are_kept(spark, warehouse, capsys):
+    load_responses(inputs(spark, sound_series("kept")), warehouse, gate=Gate.KEEP_LAST_GOOD)
+    longer = inputs(spark, [*sound_series("a"), ("a", "FOOD", [("2000", 3)])], CATALOG.extended("FOOD", "food"))
+    for _ in range(4):
+        load_responses(longer, warehouse, gate=Gate.KEEP_LAST_GOOD)
+    assert rows_of(warehouse.table(FACTS), "entity", "food") == [("a", 3), ("a", 3), ("kept", None), ("kept", None)]
+    for table in warehouse.tables().values():
+        table.explain()
+    assert re.findall("FileScan|Join", capsys.readouterr().out) == ["FileScan"] * 3
+
+
+def test_sql_leaves_the_callers_views_alone(spark, warehouse):
+    spark.range(3).cache().createTempView(FACTS)
+    assert warehouse.sql(f"SELECT entity FROM {FACTS}").count() == 0
+    assert spark.table(FACTS).count() == 3 and spark.catalog.isCached(FACTS) and not spark.catalog.tableExists(SUMMARY)
+    spark.catalog.dropTempView(FACTS)
+
+
 def test_a_new_catalog_entry_becomes_a_fact_column(spark, warehouse):
     series = [*sound_series("a"), ("a", "FOOD", [("2002", 1.015)])]
     load_responses(inputs(spark, series), warehouse)
@@ -222,3 +289,13 @@ def test_a_database_load_that_doubled_rows_is_done_again(spark, monkeypatch):
     database, tables = Database.of_session(spark), tables_from(validated_facts(panel(spark, EDGE_ROWS)))
     database.publish(tables)
     assert all(rows_of(database.read(spark, name)) == rows_of(rows) for name, rows in tables.items())
+
+
+def test_a_failed_database_export_keeps_the_old_tables(spark):
+    database, tables = Database.of_session(spark), tables_from(validated_facts(panel(spark, EDGE_ROWS)))
+    database.publish(tables)
+    failing = tables[SUMMARY].selectExpr("entity", "year", "int(raise_error('stopped by the test')) AS x")
+    with pytest.raises(Exception, match="stopped by the test"):
+        database.publish({FACTS: tables[FACTS].limit(1), SUMMARY: failing})
+    assert all(rows_of(database.read(spark, name)) == rows_of(rows) for name, rows in tables.items())
+    assert spark.read.jdbc(database.url, "sys.systables").where("tabletype = 'T'").count() == 3

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from macropanel.operators import ordered
-from macropanel.operators.align import align_bounds, align_outer, pivot
+from macropanel.operators.align import align_counted, align_outer, pivot
 from macropanel.operators.fill import fill_gaps
 from macropanel.operators.graph import connected_components, nodes_on_cycles, roll_up_forest
 from macropanel.operators.ordered import OrderedRows
@@ -90,14 +90,15 @@ def test_outer_alignment_gives_every_combination(spark, tiny_groups, cells):
 def test_all_alignments_agree_without_repeats(spark):
     rows = [(entity, year, name, year % 7) for entity in "xy" for year in range(9) for name in "abc"[: year % 4]]
     values, columns = frame(spark, "observations", rows), ["entity", "year", "a", "b", "c"]
-    first, *others = (rows_of(align(values, columns[2:]), *columns) for align in (pivot, align_outer, align_bounds))
+    aligned = pivot(values, "abc"), align_outer(values, "abc"), align_counted(values, "abc", {"a": F.lit(True)})
+    first, *others = (rows_of(rows, *columns) for rows in aligned)
     assert others == [first, first]
 
 
-def test_bounds_stand_for_a_product_too_large_to_list(spark):
+def test_counts_stand_for_a_product_too_large_to_list(spark):
     rows = [("e", 2000, name, value) for name in "abcdef" for value in range(100)]
-    result = align_bounds(frame(spark, "observations", rows), "abcdef")
-    assert rows_of(result, "row_id", "copies", "a", "f") == [(1, 1, 0, 0), (2, 100**6 - 1, 99, 99)]
+    result = align_counted(frame(spark, "observations", rows), "abcdefg", dict.fromkeys("ag", F.col("value") < 7))
+    assert rows_of(result, "copies", "a", "g", "tallies") == [(100**6, 99, None, {"a": 7 * 100**5, "g": None})]
 
 
 @pytest.mark.parametrize("seed", range(2))

@@ -45,6 +45,10 @@ CASES = [
     (plans.warehouse_sql_views, plans_sql.TABLE_OVERVIEW),
     (plans.etl_full_run, plans_sql.FULL_RUN_FACTS),
     (plans.etl_run_audit, plans_sql.RUN_AUDIT),
+    (plans.etl_run_metrics, plans_sql.RUN_METRICS),
+    (plans.etl_trace_figures, plans_sql.FIGURE_LINEAGE),
+    (plans.etl_publish_current, plans_sql.PUBLISHED_FIGURES),
+    (plans.etl_archive_responses, plans_sql.RESPONSE_PLACES),
     (plans.etl_all_or_nothing_gate, plans_sql.GATED_RUNS),
     (plans.etl_refresh_keep_last_good, plans_sql.LAST_GOOD_SUMMARY),
     (plans.etl_restart_after_stop, plans_sql.TABLE_RECONCILIATION),

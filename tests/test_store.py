@@ -1,12 +1,13 @@
 """Versioned tables and scratch space."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from macropanel.storage.scratch import scratch_scope, shared_folder, stage
-from macropanel.storage.store import MAX_UPDATES, ConcurrentWriteError, Store
+from macropanel.storage.store import ConcurrentWriteError, Store
 from tests.support import frame, rows_of
 
 
@@ -50,27 +51,41 @@ def test_the_later_of_two_writers_is_refused(store, table):
     assert rows_of(store.read("t")) == [("quick", 1)]
 
 
-def test_updates_write_only_their_own_rows(store, table):
-    store.replace("t", table(("a", 1), ("a", 2), ("b", 3), ("c", 4)))
-    (base,) = store.snapshot().folders("t")
+@pytest.mark.parametrize("key", [["key"], []], ids=["laid out at once", "laid out by the first update"])
+def test_updates_write_only_their_own_buckets(store, table, key):
+    store.replace("t", table(("a", 1), ("a", 2), ("b", 3), ("c", 4)), key)
     with store.change() as draft:
-        draft.replace_groups("t", table(("a", 5)), draft.groups(table(("a",), ("b",), ("b",)).select("key")))
+        draft.replace_groups("t", table(("a", 5)), table(("a",), ("b",), ("b",)).select("key"))
     assert rows_of(store.read("t")) == [("a", 5), ("c", 4)]
     with store.change() as draft:
         draft.upsert("t", table(("a", 6), ("b", 7)), ["key"])
     assert rows_of(store.read("t")) == [("a", 6), ("b", 7), ("c", 4)]
-    assert store.snapshot().folders("t")[0] == base
+    first, second, third = (set(store.snapshot(version).folders("t")) for version in (1, 2, 3))
+    assert len(second & third) == 1 and len(first & third) == len(key)
+    unused = tuple(store.unused_folders())
+    assert all(folder.startswith(unused) != (folder in third) for folder in first | second | third)
 
 
-def test_many_updates_are_folded_together(store, table):
+def test_after_many_updates_a_read_is_one_scan(store, table, capsys):
     expected = {}
-    for number in range(MAX_UPDATES + 3):
+    for number in range(19):
         with store.change() as draft:
             draft.upsert("t", table((f"k{number % 5}", number)), ["key"])
         expected[f"k{number % 5}"] = number
         assert store.snapshot().version == number + 1
     assert rows_of(store.read("t")) == sorted(expected.items())
-    assert len(store.snapshot().folders("t")) < MAX_UPDATES
+    assert len(store.snapshot().folders("t")) <= 5
+    store.read("t").explain()
+    assert re.findall("FileScan|Join|Exchange", capsys.readouterr().out) == ["FileScan"]
+
+
+def test_a_hot_key_is_spread_over_several_files(spark, store):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        store.replace("t", spark.range(0, 100_000, numPartitions=8).selectExpr("'hot' AS key", "id"), ["key", "id"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(store.snapshot().folders("t")) == 1 and len(store.read("t").inputFiles()) >= 4
 
 
 def test_a_repeated_batch_is_appended_once(store, table):
