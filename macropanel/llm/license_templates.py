@@ -64,7 +64,7 @@ _NOTICES = (
     Template("cc-by-nc-name", "cc-by-nc", "{Creative Commons Attribution-NonCommercial}"),
     Template("cc-by-nd-short", "cc-by-nd", "{CC BY-ND}"),
     Template("cc0-name", "cc0", "{CC0 1.0} Universal"),
-    Template("unlicense-notice", "unlicense", "This is {free and unencumbered software} released into the public domain"),
+    Template("unlicense-notice", "unlicense", "{free and unencumbered software} released into the public domain"),
     Template("rights-reserved", "all-rights-reserved", "{All rights reserved}"),
 )
 

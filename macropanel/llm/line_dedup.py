@@ -67,7 +67,8 @@ def _lines(text: Column, long_line: int | None) -> Column:
 
     def described(line: Column, number: Column) -> Column:
         is_long = F.lit(False) if long_line is None else F.length(line) >= long_line
-        return F.when(line != "", F.struct(F.xxhash64(line).alias("hash"), number.alias("number"), is_long.alias("long")))
+        fields = F.struct(F.xxhash64(line).alias("hash"), number.alias("number"), is_long.alias("long"))
+        return F.when(line != "", fields)
 
     trimmed = F.transform(_split(text), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
     return F.array_compact(F.transform(trimmed, described))

@@ -24,7 +24,7 @@ def word_count(text: Column | str) -> Column:
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """(``source``, ``weight``), where the sources take the weights of ``cycle`` in turn, by code point and null last."""
+    """(``source``, ``weight``): the sources, by code point and null last, take the weights of ``cycle`` in turn."""
     turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     weights = F.array(*[F.lit(float(weight)) for weight in cycle])
     return docs.select("source").distinct().select("source", F.get(weights, turn % len(cycle)).alias("weight"))
@@ -70,7 +70,9 @@ def mix_sources(
     return rewritten(repeated, cut, epoch=F.col("epoch"))
 
 
-def _planned(docs: DataFrame, weights: DataFrame, share: float, max_epochs: float, seed: int, size: Column) -> DataFrame:
+def _planned(
+    docs: DataFrame, weights: DataFrame, share: float, max_epochs: float, seed: int, size: Column
+) -> DataFrame:
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     range_bits = (_RANGES_PER_PARTITION * partitions).bit_length()
     key = F.xxhash64(F.lit(seed), *[name for name in ("doc_id", "text") if name in docs.columns])

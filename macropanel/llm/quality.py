@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.llm.batches import computed_once, list_array, text_function
+from macropanel.llm.batches import list_array, text_function
 from macropanel.llm.tables import settled
 
 THRESHOLD = 0.5
@@ -96,7 +96,7 @@ def fit_quality(
         scores = (mapped @ weights - leverage * (label.to_numpy() - base_rate)) / (1 - leverage)
         return pa.array(np.rint(np.clip(scores, -2, 2) / _SCORE_STEP) * _SCORE_STEP)
 
-    scored = examples.select(F.arrow_udf(score_without_own_label, "double")("statistics", "label").alias("raw"), "label")
+    scored = examples.withColumn("raw", F.arrow_udf(score_without_own_label, "double")("statistics", "label"))
     steps = scored.groupBy("raw").agg(F.sum("label"), F.count("*")).collect()
     return QualityModel(features, weights, *isotonic_curve(sorted(steps) or [(0.0, base_rate, 1)]))
 
@@ -180,7 +180,7 @@ def _moments(examples: DataFrame) -> tuple[float, np.ndarray, np.ndarray]:
     return base_rate, np.array(centre), np.array(spread)
 
 
-def _normal_equations(examples: DataFrame, features: FourierFeatures, base_rate: float) -> tuple[np.ndarray, np.ndarray]:
+def _normal_equations(examples: DataFrame, features: FourierFeatures, base_rate: float) -> tuple[np.ndarray, ...]:
     """Z'Z and Z'y for the mapped statistics Z and the centred labels y. Each equation is added up in its own group."""
     size, schema = len(features.phases), "equation long, sums array<double>"
 

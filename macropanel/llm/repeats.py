@@ -11,27 +11,28 @@ A suffix array of the whole corpus would be many times its size, so it is built
    the same steps with longer anchors. At last the anchor is as long as the string, and then it has a single piece.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from macropanel.llm.batches import ranges, utf8_slices
 from macropanel.llm.rows import KEY, given, keyed, rewritten
 from macropanel.llm.spans import covered, outside, with_merged_spans, with_run
-from macropanel.llm.suffix_array import EnhancedSuffixArray, cut_at_anchors
+from macropanel.llm.suffix_array import EnhancedSuffixArray, Pieces, cut_at_anchors
 from macropanel.llm.tables import settled
 
 MIN_LENGTH = 200
 MAX_PIECES = 1024
 _PIECE = ["piece_id", "piece_check"]
-_PLACE_SCHEMA = "id long, check long, start int, stop int"
+_PLACE_SCHEMA = "id long, check long, start int, stop int, anchor long"
 _PIECE_SCHEMA = "piece_id long, piece_check long"
 _BUNDLE_BYTES = 1 << 17
 _STRETCH_BYTES = 1 << 20
@@ -48,14 +49,13 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_pieces: in
     and keeps no bytes, an empty table stays empty, and results replace columns of the same name. ``max_pieces`` bounds
     the size of one suffix array and doesn't change the result.
     """
-    rows = keyed(docs, data=_utf8())
-    spans = _Search(min_length, max_pieces, every_repeat=False).occurrences(rows.select(*KEY, "data"))
+    spans = _Search(min_length, max_pieces, every_repeat=False).occurrences(_texts(docs))
     parts = given(
-        F.col("data"),
+        _utf8(),
         lambda data: outside(F.col("spans"), F.length(data), lambda start, length: F.substring(data, start, length)),
     )
-    cut = with_merged_spans(keyed(docs), spans).withColumn("data", _utf8("row.text"))
-    cut = cut.withColumn("parts", parts.cast("array<string>"))
+    # Spark joins only strings, and leaves their bytes alone even where they aren't valid UTF-8.
+    cut = with_merged_spans(keyed(docs), spans).withColumn("parts", parts.cast("array<string>"))
     readable = F.array_join(F.transform("parts", lambda part: F.make_valid_utf8(part)), "")
     return rewritten(
         cut,
@@ -73,9 +73,7 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, max_pieces: int
     places therefore comes as overlapping groups, as does periodic text; together they cover exactly what
     ``remove_repeats`` removes. Odd rows are treated as there.
     """
-    rows = keyed(docs, data=_utf8())
-    search = _Search(min_length, max_pieces, every_repeat=True)
-    found = settled(search.occurrences(rows.select(*KEY, "data")), "occurrences")
+    found = settled(_Search(min_length, max_pieces, every_repeat=True).occurrences(_texts(docs)), "occurrences")
     firsts = found.groupBy("repeat").agg(F.min(F.struct(*KEY, "start", "stop")).alias("first"))
     shifted = found.join(firsts, "repeat").withColumn("shift", F.col("start") - F.col("first.start"))
     shifted = settled(shifted.select("repeat", "first", *KEY, "shift"), "occurrences")
@@ -91,13 +89,36 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, max_pieces: int
         (F.max("stop").over(group) - F.col("start")).alias("length"),
         F.row_number().over(group.orderBy("start", "stop")).alias("place"),
     )
-    ids = rows.select(*KEY, "row.doc_id").distinct()
+    ids = keyed(docs).select(*KEY, "row.doc_id").distinct()
     listed = shifted.join(groups.where("place = 1"), "repeat").join(ids, KEY)
     return listed.select("group_id", "length", "doc_id", (F.col("first_start") + F.col("shift")).alias("start"))
 
 
-def _utf8(text: str = "text"):
-    return F.coalesce(text, F.lit("")).cast("binary")
+def _texts(docs: DataFrame) -> DataFrame:
+    return keyed(docs).select(*KEY, _utf8().alias("data"))
+
+
+def _utf8() -> Column:
+    return F.coalesce("row.text", F.lit("")).cast("binary")
+
+
+class _Stretch(NamedTuple):
+    """The bytes of a text from ``start`` on."""
+
+    id: int
+    check: int
+    start: int
+    data: bytes
+
+
+class _Variant(NamedTuple):
+    """A distinct piece, which is ``copied`` if it occurs more than once."""
+
+    anchor: int
+    piece_id: int
+    piece_check: int
+    copied: bool
+    data: bytes
 
 
 @dataclass(frozen=True)
@@ -127,7 +148,7 @@ class _Search:
         if not crowded.isEmpty():
             copies = F.explode(F.array_repeat("data", F.col("copied").cast("int") + 1))
             as_texts = variants.join(crowded, "anchor", "left_semi").select(*_PIECE, copies).toDF(*KEY, "data")
-            found = found.union(self.occurrences(settled(as_texts, "texts"), level + 1).distinct())
+            found = found.union(settled(self.occurrences(settled(as_texts, "texts"), level + 1).distinct(), "repeats"))
         placed = pieces.select(*KEY, "start", *_PIECE).join(settled(found, "repeats"), _PIECE)
         start, stop = F.col("start") + F.col("begin"), F.col("start") + F.col("end")
         return placed.select(*KEY, start.alias("start"), stop.alias("stop"), "repeat")
@@ -136,48 +157,50 @@ class _Search:
 def _shared_pieces(texts: DataFrame, window: int, gram: int) -> DataFrame:
     """The pieces whose anchor occurs more than once, with their bytes and a 128-bit name."""
 
+    def cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[_Stretch], Pieces]]:
+        for bundle in _bundles(_open_stretches(batches, window), lambda stretch: len(stretch.data)):
+            yield bundle, cut_at_anchors([stretch.data for stretch in bundle], window, gram)
+
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bundle in _bundles(_stretches(batches, window)):
-            pieces = cut_at_anchors([data for *_, data in bundle], window, gram)
+        for bundle, pieces in cuts(batches):
             yield pa.record_batch({**_places(bundle, pieces), "sightings": pieces.sightings})
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bundle in _bundles(_stretches(batches, window)):
-            pieces = cut_at_anchors([data for *_, data in bundle], window, gram)
+        for bundle, pieces in cuts(batches):
             spans = zip(pieces.text.tolist(), pieces.start.tolist(), pieces.stop.tolist())
-            data = [bundle[text][-1][start:stop] for text, start, stop in spans]
+            data = [bundle[text].data[start:stop] for text, start, stop in spans]
             names = np.frombuffer(b"".join(map(xxh3_128_digest, data)), np.int64).reshape(-1, 2)
             yield pa.record_batch({**_places(bundle, pieces), **dict(zip(_PIECE, names.T)), "data": data})
 
     texts = texts.where(F.length("data") >= window)
-    seen = texts.mapInArrow(anchors, f"{_PLACE_SCHEMA}, anchor long, sightings long").groupBy("anchor")
+    seen = texts.mapInArrow(anchors, f"{_PLACE_SCHEMA}, sightings long").groupBy("anchor")
     # Listing the lone pieces rather than the shared ones takes a plain aggregate, in which a hot anchor shrinks early.
-    seen = seen.agg(F.sum("sightings").alias("sightings"), *[F.min(name).alias(name) for name in (*KEY, "start", "stop")])
-    lone = seen.where("sightings = 1").groupBy(*KEY).agg(F.collect_list(F.array("start", "stop")).alias("lone"))
-    lone = settled(lone.withColumn("lone", F.flatten(F.sort_array("lone"))), "lone")
-    return texts.join(lone, KEY, "left").mapInArrow(contents, f"{_PLACE_SCHEMA}, anchor long, {_PIECE_SCHEMA}, data binary")
+    only_place = [F.min(name).alias(name) for name in (*KEY, "start", "stop")]
+    lone = seen.agg(F.sum("sightings").alias("sightings"), *only_place).where("sightings = 1")
+    edges = lone.groupBy(*KEY).agg(F.flatten(F.sort_array(F.collect_list(F.array("start", "stop")))).alias("lone"))
+    marked = texts.join(settled(edges, "lone"), KEY, "left")
+    return marked.mapInArrow(contents, f"{_PLACE_SCHEMA}, {_PIECE_SCHEMA}, data binary")
 
 
-def _stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[list[tuple]]:
-    """(id, check, start, bytes) of the stretches that hold the windows outside ``lone`` pieces, each as a list of one."""
+def _open_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[_Stretch]:
+    """Stretches of bounded length that hold each window once, except those in ``lone`` (start, stop, start, ...)."""
     for batch in batches:
         texts = chain.from_iterable(utf8_slices(batch["data"]))
         lone = batch["lone"] if "lone" in batch.schema.names else pa.nulls(len(batch))
         for *key, data, spans in zip(batch["id"].to_pylist(), batch["check"].to_pylist(), texts, lone):
-            edges = np.concatenate([[window - 1], spans.values.to_numpy() if spans.is_valid else [], [len(data)]])
-            edges = edges.astype(np.int64).reshape(-1, 2)
-            firsts, ends = edges[:, 0] - window + 1, np.minimum(edges[:, 1], len(data) - window + 1)
-            for first, end in zip(firsts[firsts < ends].tolist(), ends[firsts < ends].tolist()):
+            edges = spans.values.to_numpy().tolist() if spans.is_valid else []
+            firsts, ends = [0, *(stop - window + 1 for stop in edges[1::2])], [*edges[::2], len(data) - window + 1]
+            for first, end in zip(firsts, ends):
                 for start in range(first, end, _STRETCH_BYTES):
-                    yield [(*key, start, data[start : min(start + _STRETCH_BYTES, end) + window - 1])]
+                    yield _Stretch(*key, start, data[start : min(start + _STRETCH_BYTES, end) + window - 1])
 
 
-def _bundles(groups: Iterable[list[tuple]]) -> Iterator[list[tuple]]:
-    """Join groups of tuples that end in bytes until they are worth a pass of numpy."""
+def _bundles(items: Iterable, size_of: Callable[..., int]) -> Iterator[list]:
+    """Gather items until their bytes are worth a pass of numpy."""
     bundle, size = [], 0
-    for group in groups:
-        bundle += group
-        size += sum(len(item[-1]) for item in group)
+    for item in items:
+        bundle.append(item)
+        size += size_of(item)
         if size >= _BUNDLE_BYTES:
             yield bundle
             bundle, size = [], 0
@@ -185,18 +208,18 @@ def _bundles(groups: Iterable[list[tuple]]) -> Iterator[list[tuple]]:
         yield bundle
 
 
-def _places(bundle: list[tuple], pieces) -> dict[str, np.ndarray]:
-    ids, checks, origins = np.array([stretch[:3] for stretch in bundle], np.int64)[pieces.text].T
+def _places(bundle: list[_Stretch], pieces: Pieces) -> dict[str, np.ndarray]:
+    ids, checks, origins = np.array([(stretch.id, stretch.check, stretch.start) for stretch in bundle])[pieces.text].T
     start, stop = (origins + pieces.start).astype(np.int32), (origins + pieces.stop).astype(np.int32)
     return {"id": ids, "check": checks, "start": start, "stop": stop, "anchor": pieces.anchor}
 
 
 def _scan(batches: Iterator[pa.RecordBatch], min_length: int, every_repeat: bool) -> Iterator[pa.RecordBatch]:
     """The repeats within pieces that arrive sorted by anchor."""
-    columns = ("anchor", *_PIECE, "copied", "data")
-    rows = chain.from_iterable(zip(*(batch[name].to_pylist() for name in columns)) for batch in batches)
-    for bundle in _bundles(list(group) for _, group in groupby(rows, itemgetter(0))):
-        _, *names, copied, pieces = zip(*bundle)
+    rows = (map(_Variant, *(batch[name].to_pylist() for name in _Variant._fields)) for batch in batches)
+    groups = (list(group) for _, group in groupby(chain.from_iterable(rows), attrgetter("anchor")))
+    for bundle in _bundles(groups, lambda group: sum(len(variant.data) for variant in group)):
+        _, *names, copied, pieces = zip(*chain.from_iterable(bundle))
         array = EnhancedSuffixArray(pieces, np.array(copied), min_length)
         piece, begin, end, repeat = _each_occurrence(array) if every_repeat else _cover(array, len(pieces))
         named = {column: np.array(values, np.int64)[piece] for column, values in zip(_PIECE, names)}

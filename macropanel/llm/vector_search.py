@@ -10,10 +10,9 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
-from pyspark.sql.window import Window
 
 from macropanel.llm.batches import list_array, ranges, slices
 
@@ -63,25 +62,26 @@ def search(va_file: DataFrame, queries: DataFrame, k: int, block_queries: int =
     spare_cores = va_file.sparkSession.sparkContext.defaultParallelism // blocks
     lanes = max(ceil(pages / _PAGES_PER_TASK), min(pages, spare_cores), 1)
     whole_numbers = all(_integral(rows, column) for rows, column in ((asked, "vector"), (va_file, "vectors")))
-    number = np.int64 if whole_numbers else np.float64
+    number, score_type = (np.int64, "long") if whole_numbers else (np.float64, "double")
 
     def search_tile(block: pa.Table, lane: pa.Table) -> pa.Table:
         ids, vectors = block["id"].to_numpy(), _padded(block["vector"].combine_chunks()).astype(number)
         starts = range(0, max(len(ids), 1), _QUERIES_PER_SCAN)
         tops = [TopK(ids[at : at + _QUERIES_PER_SCAN], vectors[at : at + _QUERIES_PER_SCAN], k) for at in starts]
         for stored in lane.to_struct_array() if len(lane) else ():
-            page = Page(*(stored[name].values.to_numpy() for name in ("ids", "vectors", "marks")), stored["cells"].as_py())
+            lists = [stored[name].values.to_numpy() for name in ("ids", "vectors", "marks")]
+            page = Page(*lists, stored["cells"].as_py())
             for top in tops:
                 top.visit(page)
         return pa.concat_tables(top.table() for top in tops)
 
-    def every(count: int):
+    def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     left = asked.select(F.pmod(F.hash("id"), blocks).alias("block"), every(lanes).alias("lane"), "*")
     right = va_file.select(every(blocks).alias("block"), F.pmod(F.hash("ids"), lanes).alias("lane"), "*")
     tiles = left.groupBy("block", "lane").cogroup(right.groupBy("block", "lane"))
-    found = tiles.applyInArrow(search_tile, f"query_id long, vec_id long, score {'long' if whole_numbers else 'double'}")
+    found = tiles.applyInArrow(search_tile, f"query_id long, vec_id long, score {score_type}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

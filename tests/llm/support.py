@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 # Names that the operators use for their working columns and results, and two that need quoting.
-CLASHING = ("row", "id", "check", "key", "data", "spans", "start", "range", "cell", "results", "_metadata", "a.b", "c`d")
+CLASHING = "row id check key data spans start range cell results _metadata a.b c`d".split()
 
 
 def prose(seed, words):

@@ -35,7 +35,8 @@ def test_places_and_near_misses(spark):
         "under the mit license": [],
         "apache license version 20": [],
     }
-    assert [[(m["label"], m["start"], m["stop"]) for m in matches] for matches in found(spark, cases)] == [*cases.values()]
+    for matches, expected in zip(found(spark, cases), cases.values(), strict=True):
+        assert [(match["label"], match["start"], match["stop"]) for match in matches] == expected
 
 
 def test_wording_may_vary_but_key_phrases_may_not(spark):

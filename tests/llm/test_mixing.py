@@ -57,7 +57,8 @@ def test_two_sources_fill_up_in_turn(spark):
 
 
 def test_the_mix_repeats_epochs_and_cuts_the_last_document(spark, capsys):
-    mixed = mix_sources(documents(spark, ROWS), weights(spark, [("b", 157.0), (None, 43.0), ("absent", 9.0)]), share=0.25)
+    wanted = weights(spark, [("b", 157.0), (None, 43.0), ("absent", 9.0)])
+    mixed = mix_sources(documents(spark, ROWS), wanted, share=0.25)
     rows = records(mixed)
     assert per_source(rows, lambda row: len(words_in(row["text"]))) == {"b": 157, None: 43}
     assert Counter(row["epoch"] for row in rows if row["source"] == "b") == {0: 10, 1: 6}

@@ -76,7 +76,7 @@ def test_odd_rows_get_scores(spark, model):
 
 def test_without_examples_everything_is_kept(spark):
     blank = fit_quality(documents(spark, []), labels(spark, []))
-    assert [(row["score"], row["predicted"]) for row in records(score_quality(documents(spark, ["a"]), blank))] == [(0.5, 1)]
+    assert score_quality(documents(spark, ["a"]), blank).select("score", "predicted").collect() == [(0.5, 1)]
     assert score_quality(documents(spark, []), blank).isEmpty()
 
 

@@ -1,8 +1,8 @@
 """Substring deduplication against counting every window."""
 
-import hashlib
 import random
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -36,7 +36,8 @@ def brute_force(texts, length):
             if counts[hash(text[at : at + length])] > 1:
                 removed[at : at + length] = True
         edges = np.flatnonzero(np.diff(np.r_[False, removed, False])).reshape(-1, 2).tolist()
-        yield [{"start": start, "stop": stop} for start, stop in edges], np.frombuffer(text, np.uint8)[~removed].tobytes()
+        spans = [{"start": start, "stop": stop} for start, stop in edges]
+        yield spans, np.frombuffer(text, np.uint8)[~removed].tobytes()
 
 
 def assert_like_brute_force(docs, length, **options):
@@ -52,7 +53,7 @@ def awkward_texts():
     """Passages around the minimum length, a common line between varying neighbours, near copies and periodic text."""
     draw, passage, line = random.Random(0), prose("passage", 200), prose("line", 30)
     ascii_passage = passage.replace("é", "e")
-    texts = [f"{mark}{ascii_passage[start : start + size]}{mark}" for start, size in ((0, 199), (300, 200)) for mark in "<>"]
+    texts = [f"{mark}{part}{mark}" for part in (ascii_passage[:199], ascii_passage[300:500]) for mark in "<>"]
     texts += [prose(draw.randrange(40), 9) + line + prose(draw.randrange(40), 9) for _ in range(60)]
     texts += [passage[:cut] + "#" + passage[cut:] for cut in draw.sample(range(600, 1200), 20)]
     return texts + ["a" * 200, "b" * 201, "xyz" * 400, "é" * 101, prose(1, 50) + "|" + prose(1, 50)]
@@ -75,7 +76,7 @@ def test_the_scan_finds_exactly_the_maximal_repeats_with_all_occurrences(texts,
         array.suffixes[first][:size]: set(zip(array.piece[first:stop], array.offset[first:stop]))
         for size, first, stop in array.intervals
     }
-    assert scanned == {repeat: found for repeat, found in places.items() if diverse(found, -1) and diverse(found, len(repeat))}
+    assert scanned == {part: at for part, at in places.items() if diverse(at, -1) and diverse(at, len(part))}
 
 
 @given(short_texts, st.integers(1, 4))
@@ -101,8 +102,8 @@ def test_random_texts_over_two_letters(spark):
 
 
 def test_odd_rows(spark):
-    docs = with_clashing_columns(documents(spark, [*odd_rows(), (8, odd_rows()[9][1][-300:])]), "kept", "removed", "parts")
-    rows = assert_like_brute_force(docs, 200)
+    docs = documents(spark, [*odd_rows(), (8, odd_rows()[9][1][-300:])])
+    rows = assert_like_brute_force(with_clashing_columns(docs, "kept", "removed", "parts"), 200)
     assert {row["text"] for row in rows if row["doc_id"] in (1, 4)} == {None, ""}
     assert all(row["n_chars"] == len(row["text"]) for row in rows if row["text"] is not None)
     assert_clashing_columns_survive(rows)
@@ -143,7 +144,7 @@ def test_groups_hold_equal_strings_and_cover_what_is_removed(spark):
 def test_the_query(spark, small_dir):
     docs = stored(small_dir, "documents")
     expected = [
-        (doc["doc_id"], size := len(doc["text"].encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (doc["doc_id"], size := len(doc["text"].encode()), size - len(kept), len(spans), sha256(kept).hexdigest())
         for doc, (spans, kept) in zip(docs, brute_force([doc["text"] for doc in docs], 200))
     ]
     assert sorted(map(tuple, repeated_substrings(spark, small_dir).collect())) == sorted(expected)

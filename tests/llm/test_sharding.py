@@ -29,7 +29,8 @@ def test_the_matrix_adds_up_to_the_partitions_and_the_shards(rows, shards):
     starts = range(0, rows, matrix.block_rows)
     counts = np.array([matrix.row(partition) for partition in range(len(starts))])
     assert counts.sum(axis=1).tolist() == [min(matrix.block_rows, rows - start) for start in starts]
-    assert counts.sum(axis=0).reshape(shards, -1).sum(axis=1).tolist() == [len(range(n, rows, shards)) for n in range(shards)]
+    shard_sizes = counts.sum(axis=0).reshape(shards, -1).sum(axis=1)
+    assert shard_sizes.tolist() == [len(range(n, rows, shards)) for n in range(shards)]
 
 
 def test_draws_from_an_urn_of_billions_are_hypergeometric():
@@ -74,4 +75,5 @@ def test_the_query(spark, data_dir):
     rows = records(document_shards(spark, data_dir))
     assert_exact(rows, 8)
     assert sorted((row["doc_id"], row["size"]) for row in rows) == sorted(run_sql(DOCUMENT_SIZES, data_dir))
-    assert abs(np.corrcoef([(row["doc_id"], row["shard"], row["slot"]) for row in rows], rowvar=False)[0, 1:]).max() < 0.12
+    correlations = np.corrcoef([(row["doc_id"], row["shard"], row["slot"]) for row in rows], rowvar=False)
+    assert abs(correlations[0, 1:]).max() < 0.12

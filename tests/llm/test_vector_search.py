@@ -1,6 +1,7 @@
 """The search against a scan of all vectors."""
 
 import math
+from operator import mul
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from tests.llm.support import run_sql, with_clashing_columns
 def brute_force(rows, queries, k):
     expected = []
     for query_id, query in queries:
-        losses = sorted((-sum(a * b for a, b in zip(query, vector)), number) for number, vector in rows if number != query_id)
+        losses = sorted((-sum(map(mul, query, vector)), number) for number, vector in rows if number != query_id)
         expected += [(query_id, rank, number, -loss) for rank, (loss, number) in enumerate(losses[:k], 1)]
     return sorted(expected)
 
@@ -61,4 +62,4 @@ def test_the_bounds_hold_and_spare_nearly_all_exact_vectors():
 
 
 def test_the_query(spark, large_dir):
-    assert sorted(map(tuple, nearest_embeddings(spark, large_dir).collect())) == sorted(run_sql(NEAREST_EMBEDDINGS, large_dir))
+    assert sorted(nearest_embeddings(spark, large_dir).collect()) == sorted(run_sql(NEAREST_EMBEDDINGS, large_dir))
