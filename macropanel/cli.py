@@ -203,9 +203,7 @@ def build_parser() -> ArgumentParser:
 
     options = add(export, warehouse)
     options.add_argument("--url", required=True, help="JDBC address")
-    options.add_argument(
-        "--options", type=_settings_file, default={}, metavar="FILE", help="JDBC options such as user, as name=value lines"
-    )
+    options.add_argument("--options", type=_settings_file, default={}, help="file of name=value lines, such as user=me")
 
     options = add(stream, data)
     options.add_argument("name", choices=STREAM_JOBS)

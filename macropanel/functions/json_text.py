@@ -16,7 +16,7 @@ _QUOTE_BEFORE_BRACKET = r'"(?=(?:\s|\\[nrt])*+[\[{])'
 
 
 def sealed_variant(text: Column) -> Column:
-    """A variant whose first element is the text's value. Fast, but null for repeated keys, huge strings or deep nests."""
+    """A variant that starts with the text's value. Fast, but null for repeated keys, huge strings or deep nests."""
     return F.try_parse_json(_sealed(text, _seal(text)))
 
 
@@ -58,7 +58,7 @@ def _sealed(text: Column, seal: Column) -> Column:
 
 
 def _outer_levels(text: Column, levels: int) -> Column:
-    """Spark can skip any depth, but can't hand it on as text. The depth after a bracket is opened less closed so far."""
+    """Spark can skip any depth, but can't hand it on as text. A depth is the brackets opened less those closed."""
     stretches = F.transform(
         F.regexp_extract_all(text, F.lit(_BRACKET_AND_WHAT_FOLLOWS), 0),
         lambda stretch, place: F.struct(place.alias("place"), stretch.alias("text")),

@@ -214,7 +214,8 @@ LEFT JOIN (FROM offers WHERE source_year BETWEEN 2000 AND 2023) AS o
     ON f.entity = o.entity AND f.indicator = o.indicator AND (source != 'lookup' OR source_year = year)
 LEFT JOIN (SELECT response_id, fetched_at FROM api_responses) USING (response_id)
 QUALIFY row_number() OVER (
-    PARTITION BY f.entity, year, f.indicator ORDER BY source = 'lookup', source_year > year, abs(source_year - year)) = 1
+    PARTITION BY f.entity, year, f.indicator
+    ORDER BY source = 'lookup', source_year > year, abs(source_year - year)) = 1
 """
 
 PUBLISHED_FIGURES = f"""

@@ -58,7 +58,8 @@ def test_decade_averages_round_ties_away_from_zero(answer):
         ("2010s", 22.51, -2.98, 2.15, 90.0),
         ("2020s", 17.5, 0.0, 1.73, 75.1),
     ]
-    assert answer(queries.report_decade_averages, entity="long") == [("2000s", 4.5, 1, 1, None), ("2010s", 12.5, 1, 1, None)]
+    without_debt = answer(queries.report_decade_averages, entity="long")
+    assert without_debt == [("2000s", 4.5, 1, 1, None), ("2010s", 12.5, 1, 1, None)]
 
 
 def test_high_inflation_is_strictly_above_20_and_counts_filled_years(answer):
@@ -141,7 +142,8 @@ def test_after_two_publications_each_address_holds_only_current_rows(spark, fold
         feeds.publish_current(warehouse, f"{tmp_path}/current")
     addresses = [f"reports/{name}" for name in standard.REPORTS]
     for address in addresses + [f"current/{name}" for name in (*SCHEMAS, *feeds.FEED_FOLDERS.values())]:
-        found = spark.read.load(f"{tmp_path}/{address}", "json" if "feed" in address else "parquet", recursiveFileLookup=True)
+        reader = spark.read.format("json" if "feed" in address else "parquet")
+        found = reader.load(f"{tmp_path}/{address}", recursiveFileLookup=True)
         assert rows_of(found, "entity") == [("007",)] * (2 if address.endswith("extremes") else 1)
 
 

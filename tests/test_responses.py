@@ -107,7 +107,8 @@ def test_a_series_is_stale_only_after_more_than_180_days(spark, tmp_path):
     rows = [response(number, "a", f"C.{number}", body({}), at=1) for number in range(4, 9)]
     rows += [response(2, "a", "C.2", "[", at=0), response(3, "a", "C.3", body({2000: 1}), at=0)]
     rows += [response(9, "unregistered", "other", None, at=newest)]
-    assert rows_of(queries.plan_refetch_requests(spark, write_tables(tmp_path, api_responses=rows, entities=[("a",)]))) == [
+    folder = write_tables(tmp_path, api_responses=rows, entities=[("a",)])
+    assert rows_of(queries.plan_refetch_requests(spark, folder)) == [
         ("a", "C.1", "never", None),
         ("a", "C.2", "failed", minute(0)),
         ("a", "C.3", "stale", minute(0)),
@@ -129,7 +130,8 @@ def test_an_outage_ends_with_any_answer_even_a_useless_one(spark, tmp_path):
 
 
 def test_refetches_are_compared_across_unusable_ones(spark, tmp_path):
-    versions = [body({2000: 9}), body({2000: 1, 2001: 2, 2002: 3}), "[", body({2000: 1.0, 2001: 2.5, 2002: None, 1900: 4})]
+    versions = [body({2000: 9}), body({2000: 1, 2001: 2, 2002: 3}), "["]
+    versions.append(body({2000: 1.0, 2001: 2.5, 2002: None, 1900: 4}))
     rows = [response(number, "a", "C.1", text) for number, text in enumerate(versions)]
     rows.append(response(9, "lone", "C.1", body({2000: 1})))
     assert rows_of(queries.diff_refetched_values(spark, write_tables(tmp_path, api_responses=rows))) == [

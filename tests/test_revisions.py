@@ -50,7 +50,8 @@ def test_drift_runs_from_the_first_value_to_the_last(answer):
 
 
 def test_growth_meets_inflation_of_the_same_instant_whatever_its_id(answer):
-    feed = [revision(number, 3.004, number, GROWTH) for number in (1, 2, 3)] + [revision(9, 1.006, 2), revision(0, None, 3)]
+    feed = [revision(number, 3.004, number, GROWTH) for number in (1, 2, 3)]
+    feed += [revision(9, 1.006, 2), revision(0, None, 3)]
     matched = answer(vintages.real_growth_as_published, feed, "revision_id", "inflation_revision_id", "real_gdp_proxy")
     assert matched == [(1, None, None), (2, 9, 1.99), (3, 0, None)]
 
@@ -112,7 +113,8 @@ def test_a_withdrawn_year_leaves_the_yearly_changes(answer):
 
 
 def test_a_health_window_ends_before_its_eighth_midnight(answer):
-    rows = [response(1, "a", "C.1", None, at=0, elapsed_ms=10), response(2, "a", "C.1", None, at=7 * DAY - 1, error="x")]
+    rows = [response(1, "a", "C.1", None, at=0, elapsed_ms=10)]
+    rows.append(response(2, "a", "C.1", None, at=7 * DAY - 1, error="timeout"))
     rows.append(response(3, "a", "C.1", None, at=7 * DAY, elapsed_ms=99))
     windows = {start: figures for start, _, *figures in answer(streams.stream_fetch_health, [], api_responses=rows)}
     assert len(windows) == 14 and (windows[minute(0)], windows[minute(DAY)]) == ([2, 1, 10, 10], [2, 1, 99, 99])

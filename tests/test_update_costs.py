@@ -81,7 +81,8 @@ def test_batches_for_one_entity_cost_and_rewrite_one_bucket(spark, tmp_path, mea
 
 def test_a_refresh_and_its_restatements_cost_what_they_touch(spark, tmp_path, measured):
     warehouse, lookup = Warehouse(spark, str(tmp_path)), frame(spark, "debt_lookup", [])
-    incremental.first_load(frame(spark, "observations", []), feed(spark, ENTITIES, CHANGE_MEASURES, 1), lookup, warehouse)
+    first_editions = feed(spark, ENTITIES, CHANGE_MEASURES, 1)
+    incremental.first_load(frame(spark, "observations", []), first_editions, lookup, warehouse)
     with measured() as cost:
         incremental.apply_revisions(feed(spark, 1, [INFLATION], 2), lookup, warehouse)
         assert incremental.restated_by_last_refresh(warehouse).collect() == [("0", 2000, INFLATION, 1, 2, "changed")]
@@ -125,7 +126,7 @@ def test_a_load_fills_gaps_once(spark, small_dir, tmp_path, measured, source):
         feeds_fill |= bool(re.match(r"Window .*_earlier_", node["simpleString"]))
         return {metric for child in node["children"] for metric in fill_sorts(child, feeds_fill)}
 
-    sorts = {metric for event in cost.events if "sparkPlanInfo" in event for metric in fill_sorts(event["sparkPlanInfo"])}
+    sorts = set().union(*(fill_sorts(event["sparkPlanInfo"]) for event in cost.events if "sparkPlanInfo" in event))
     filling_stages = {
         event["Stage ID"]
         for event in cost.events
