@@ -2,56 +2,62 @@
 
 A text is parsed as an LZ78 compressor would parse it: each phrase is the shortest one that its dictionary lacks. Texts
 that would compress well together share many phrases, so the Jaccard similarity of two phrase sets stands in for a
-compression distance. The smallest phrase hashes are a fixed-size signature from which to estimate it.
+compression distance. The smallest phrase hashes are a signature of bounded size from which to estimate it, and a
+fingerprint is that signature in hexadecimal digits.
 """
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
 
-from macropanel.llm.batches import list_array, text_function
-from macropanel.llm.rows import given
+from macropanel.llm.batches import computed_once, ranges, utf8_slices
+from macropanel.llm.rows import packed, unpacked
 
 SIGNATURE_SIZE = 256
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def with_fingerprints(docs: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
-    """The documents with the ``signature`` of their whole ``text`` and its spelling as a string, ``fingerprint``.
+def with_fingerprints(docs: DataFrame, others: Sequence[str] = (), size: int = SIGNATURE_SIZE) -> DataFrame:
+    """The documents with the ``fingerprint`` of their whole ``text``, and ``<name>_fingerprint`` for ``others``.
 
-    Nothing is shuffled, and no other column is looked at. Equal texts have equal fingerprints, a null or empty text
-    has the empty one, and an empty table stays empty. The two results replace columns of their names.
+    Nothing is shuffled, and a text that stands in several of those columns or in nearby rows is parsed once. Equal
+    texts have equal fingerprints, a null or empty text has the empty one, and an empty table stays empty. The results
+    replace columns of their names.
     """
-    signed = docs.withColumn("signature", phrase_signature("text", size))
-    return signed.withColumn("fingerprint", spelled(F.col("signature")))
-
+    results = {"text": "fingerprint", **{name: f"{name}_fingerprint" for name in others}}
 
-def phrase_signature(text: Column | str, size: int = SIGNATURE_SIZE) -> Column:
-    """The ``size`` smallest distinct 32-bit hashes of the text's phrases, ascending."""
+    def fingerprint_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            found = []
+            for texts in utf8_slices(lists.flatten()):
+                known = {text: signature(text.decode(errors="replace"), size).tobytes().hex() for text in set(texts)}
+                found += map(known.get, texts)
+            yield pa.ListArray.from_arrays(len(results) * np.arange(len(lists) + 1), pa.array(found, pa.string()))
 
-    def signature(data: bytes) -> np.ndarray:
-        found = phrases(data.decode(errors="replace"))
-        return np.unique(np.fromiter(map(xxh32_intdigest, map(str.encode, found)), np.int64, len(found)))[:size]
+    rows = packed(docs, found=computed_once(fingerprint_lists, "array<string>")(F.array(*results)))
+    return unpacked(rows, **{name: F.col("found")[place] for place, name in enumerate(results.values())})
 
-    return text_function(lambda texts: list_array([signature(data) for data in texts]), "array<long>")(text)
 
-
-def likeness(first: Column, second: Column, size: int = SIGNATURE_SIZE) -> Column:
-    """The Jaccard similarity of two phrase sets, estimated from signatures of that ``size``.
+def likeness(first: Column | str, second: Column | str, size: int = SIGNATURE_SIZE) -> Column:
+    """The Jaccard similarity of two phrase sets, estimated from fingerprints of that ``size``; null counts as empty.
 
     The smallest hashes of the union are a uniform sample of it, and both signatures hold all of theirs that are in it.
     The value is exact if the union has no more than ``size`` phrases, and 1 for two empty texts.
     """
-    shared = F.array_intersect(first, second)
-    return given(
-        F.slice(F.sort_array(F.array_union(first, second)), 1, size),
-        lambda sample: F.coalesce(F.try_divide(F.size(F.array_intersect(sample, shared)), F.size(sample)), F.lit(1.0)),
-    )
 
+    def estimate(one: str | None, other: str | None) -> float:
+        hashes = np.sort(np.frombuffer(bytes.fromhex((one or "") + (other or "")), ">u4").astype(np.uint32))
+        in_both = hashes[1:] == hashes[:-1]
+        sampled = min(len(hashes) - np.count_nonzero(in_both), size)
+        return np.count_nonzero(in_both & (np.cumsum(~in_both) < size)) / sampled if sampled else 1.0
+
+    def estimates(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        return pa.array(map(estimate, firsts.to_pylist(), seconds.to_pylist()), pa.float64())
 
-def spelled(signature: Column) -> Column:
-    """A signature as eight hexadecimal digits per hash."""
-    return F.lower(F.array_join(F.transform(signature, lambda value: F.lpad(F.hex(value), 8, "0")), ""))
+    return F.arrow_udf(estimates, "double")(first, second)
 
 
 def phrases(text: str) -> set[str]:
@@ -63,3 +69,19 @@ def phrases(text: str) -> set[str]:
             dictionary.add(phrase)
             phrase = ""
     return dictionary
+
+
+def signature(text: str, size: int = SIGNATURE_SIZE) -> np.ndarray:
+    """The ``size`` smallest distinct hashes of the text's phrases, ascending, as big-endian 32-bit integers."""
+    found = list(phrases(text))
+    lengths = np.fromiter(map(len, found), np.int64, len(found))
+    code_points = np.frombuffer("".join(found).encode("utf-32-le"), "<u4")
+    _, places = ranges(np.ones_like(lengths), lengths)
+    sums = np.add.reduceat(_mixed((places << 32 | code_points).view(np.uint64)), np.cumsum(lengths) - lengths)
+    hashes = np.sort((_mixed(sums) >> 32).astype(np.uint32))
+    return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])[:size].astype(">u4")
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = values * _MULTIPLIER
+    return (values ^ values >> 29) * _MULTIPLIER
