@@ -4,7 +4,7 @@ Where a late row changes its neighbours, as with sessions, alerts and difference
 the feed and derives the published table again for just the groups that a batch touched.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 import numpy as np
@@ -176,12 +176,13 @@ def _count_once(condition: Column) -> Column:
 def _first_deliveries(revisions: DataFrame) -> DataFrame:
     """Each revision once. The stateful step sends all its copies to one task, so they are thinned out before it."""
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_places = np.unique(batch["revision_id"], return_index=True)
-            yield batch.take(first_places)
+    def is_first_in_batch(ids: pa.Array) -> pa.Array:
+        is_first = np.zeros(len(ids), bool)
+        is_first[np.unique(ids, return_index=True)[1]] = True
+        return pa.array(is_first)
 
-    return revisions.mapInArrow(thin_out, revisions.schema).dropDuplicates(["revision_id"])
+    thinned = revisions.where(F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()("revision_id"))
+    return thinned.dropDuplicates(["revision_id"])
 
 
 def _rederive(
