@@ -10,7 +10,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.panel import ANALYSIS_YEARS, YearWindow
-from macropanel.storage.scratch import scratch_folder
+from macropanel.storage.scratch import is_single_process, scratch_folder
 from macropanel.storage.store import in_parallel
 
 URL_SETTING = "spark.macropanel.jdbcUrl"
@@ -34,11 +34,11 @@ class Database:
         """The database in ``spark.macropanel.jdbcUrl``, else a new embedded one, which only one process can open."""
         if url := spark.conf.get(URL_SETTING, None):
             return cls(url)
-        if not spark.sparkContext.master.startswith("local"):
+        folder = urlparse(scratch_folder(spark, "database"), "file")
+        if not is_single_process(spark) or folder.scheme != "file":
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-        folder = urlparse(scratch_folder(spark, "database")).path
         # More writers would only queue for the embedded database's page locks.
-        return cls(f"jdbc:derby:{folder};create=true", connections_per_table=2)
+        return cls(f"jdbc:derby:{folder.path};create=true", connections_per_table=2)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the schema and rows of the named tables, such as those of ``Warehouse.tables``.

@@ -13,13 +13,18 @@ from macropanel.storage.files import TemporaryFolder
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether tasks run in the application's own process, which isn't so with a ``local-cluster`` master."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder in ``spark.checkpoint.dir``. Only a single-process session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="macropanel-"))
     return context.getCheckpointDir()
