@@ -20,11 +20,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.eventLog.enabled": "true",
-            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
-            "spark.eventLog.compress": "false",
-            "spark.eventLog.rolling.enabled": "false",
-            "spark.sql.ui.explainMode": "simple",
             # Far from UTC and with daylight saving, so that a result that depends on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },

@@ -3,7 +3,6 @@
 import json
 import re
 from contextlib import contextmanager
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -23,20 +22,27 @@ ENTITIES = 20_000
 
 
 @pytest.fixture
-def measured(spark):
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
-
-    def flushed_size():
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        return log.stat().st_size
+def measured(spark, tmp_path_factory):
+    """A block with an event log of its own. One for the whole session would slow down all other tests."""
+    context, java = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
 
     @contextmanager
     def block():
-        cost, start = SimpleNamespace(), flushed_size()
-        yield cost
-        with log.open("rb") as file:
-            file.seek(start)
-            cost.events = [json.loads(line) for line in file.read(flushed_size() - start).split(b"\n")[:-1]]
+        cost, folder = SimpleNamespace(), tmp_path_factory.mktemp("events")
+        log = java.org.apache.spark.scheduler.EventLoggingListener(
+            "block", java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), settings
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield cost
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        cost.events = [json.loads(line) for line in (folder / "block").read_text().splitlines()]
         tasks = [event["Task Metrics"] for event in cost.events if "Task Metrics" in event]
         cost.read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
         cost.shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
