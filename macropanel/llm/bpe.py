@@ -2,28 +2,33 @@
 
 A word is merged with a segment tree over the ranks of its adjacent pairs, so even a very long one takes O(n log n).
 Only the file's normalizer and pre-tokenizer run in that library, as they depend on its Unicode tables. Nothing is
-shuffled. The vocabulary travels with the tasks, and each task remembers a bounded number of encoded words.
+shuffled. The vocabulary travels with the tasks, and each Python worker remembers a bounded number of merged words.
 """
 
 import json
 import os
 import re
-from array import array
+import struct
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from macropanel.llm.batches import computed_once, list_array, slices, utf8_slices
+from macropanel.llm.rows import packed, unpacked
 
 Merges = Mapping[tuple[int, int], tuple[int, int]]
 
 _NO_MERGE = 1 << 62
+_TEXT_BYTES_AT_ONCE = 1 << 25
+_CHUNK_BYTES_AT_ONCE = 1 << 12
 _REMEMBERED_WORDS = 1 << 19
 _REMEMBERED_LENGTH = 64
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -49,6 +54,7 @@ class Vocabulary:
         unsupported = [option for option in _UNSUPPORTED_OPTIONS if model.get(option)]
         unsupported += [flag for flag in _UNSUPPORTED_FLAGS if any(token[flag] for token in spec["added_tokens"])]
         unsupported += [kind for kind in (model["type"], decoder) if kind not in ("BPE", "ByteLevel", None)]
+        unsupported += [] if spec["pre_tokenizer"] else ["texts as single words"]
         if unsupported:
             raise ValueError(f"{name} needs what this encoder lacks: {', '.join(unsupported)}")
         ids, pairs = model["vocab"], (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
@@ -62,43 +68,48 @@ class Vocabulary:
         )
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The documents with the token ``ids`` of their whole ``text``, which replaces a column of that name.
+def encode(docs: DataFrame, vocabulary: Vocabulary, as_bytes: bool = False, round_trip: bool = False) -> DataFrame:
+    """The documents with the token ``ids`` of their whole ``text``.
+
+    They are an array or, ``as_bytes``, little-endian 32-bit integers as training files hold them. A ``round_trip`` also
+    gives what ``decode`` makes of the ids, in the same pass. Results replace columns of their names.
 
     Special tokens that stand in a text are recognised, and none is added. A null or empty text has no ids, each
     repeated row is encoded, an empty table stays empty, and no other column is looked at.
     """
+    # A worker keeps its copy of a broadcast value from task to task, and with it the words that it has merged.
+    merged_words = docs.sparkSession.sparkContext.broadcast({})
+    decoder = Decoder(vocabulary) if round_trip else None
+    kinds = {"ids": "binary" if as_bytes else "array<int>"} | ({"decoded": "string"} if round_trip else {})
+
+    def results(encoded: list[bytes]) -> pa.Array:
+        lists = list_array([np.frombuffer(ids, "<i4") for ids in encoded])
+        columns = [pa.array(encoded) if as_bytes else lists] + ([decoder.decode(lists)] if round_trip else [])
+        return pa.StructArray.from_arrays(columns, list(kinds))
 
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
-        for batch in batches:
-            for texts in utf8_slices(batch):
-                yield list_array([encoder.ids(text) for text in texts])
+        encoder = Encoder(vocabulary, merged_words.value)
+        for texts in batches:
+            for part in slices(pc.binary_length(texts).to_numpy(), _TEXT_BYTES_AT_ONCE):
+                yield from map(results, encoder.encode(texts[part]))
 
-    return docs.withColumn("ids", computed_once(encode_batches, "array<int>")("text"))
+    tokens = computed_once(encode_batches, ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
+    rows = packed(docs, tokens=tokens(F.make_valid_utf8(F.coalesce("text", F.lit("")))))
+    return unpacked(rows, **{name: F.col("tokens")[name] for name in kinds})
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The rows with the text of their ``ids`` as ``decoded``, which replaces a column of that name.
+    """The rows with the text of their array of ``ids`` as ``decoded``, which replaces a column of that name.
 
     A vocabulary without a decoder joins its tokens by spaces. Special tokens stay, null and unknown ids are skipped,
-    and a null list gives the empty text.
+    and a null array gives the empty text.
     """
-    tokens = {number: token for token, number in {**vocabulary.ids, **vocabulary.added}.items()}
-    spell, separator = (_byte_level_spelling(), b"") if vocabulary.decodes_bytes else (str.encode, b" ")
-    spellings = pa.array([spell(tokens[number]) if number in tokens else None for number in range(max(tokens) + 2)])
+    decoder = Decoder(vocabulary)
 
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = spellings.is_valid().to_numpy(zero_copy_only=False)
-        for batch in batches:
-            lengths = batch.value_lengths().fill_null(0).to_numpy()
-            for part in slices(lengths):
-                # The last spelling is null, and ids outside the vocabulary are moved there.
-                ids = batch[part].flatten().fill_null(-1).to_numpy().clip(-1, len(spellings) - 1)
-                offsets = np.r_[0, np.cumsum(known[ids])][np.r_[0, np.cumsum(lengths[part])]]
-                texts = pa.ListArray.from_arrays(offsets, spellings.take(ids[known[ids]]))
-                joined = pc.binary_join(texts, separator).to_pylist()
-                yield pa.array([text.decode(errors="replace") for text in joined], pa.string())
+        for lists in batches:
+            for part in slices(lists.value_lengths().fill_null(0).to_numpy()):
+                yield decoder.decode(lists[part])
 
     return rows.withColumn("decoded", computed_once(decode_batches, "string")("ids"))
 
@@ -110,85 +121,111 @@ def merge_pairs(symbols: Sequence[int], merges: Merges) -> list[int]:
     its children, so the root names the next merge. A merge changes three leaves.
     """
     n, symbols = len(symbols), [*symbols, None]
-    following, preceding = list(range(1, n + 2)), list(range(-1, n))
+    following, preceding = list(range(1, n + 1)), list(range(-1, n))
     tree = [_NO_MERGE] * (2 * n + 2)
+    for place, merge in enumerate(map(merges.get, pairwise(symbols))):
+        if merge:
+            tree[n + place] = merge[0] * n + place
+    for node in range(n - 1, 0, -1):
+        one, other = tree[2 * node], tree[2 * node + 1]
+        tree[node] = one if one < other else other
 
-    def refresh(place: int) -> None:
-        merge = merges.get((symbols[place], symbols[following[place]]))
-        node, key = n + place, merge[0] * n + place if merge else _NO_MERGE
-        while node and tree[node] != key:
-            tree[node], sibling = key, tree[node ^ 1]
-            node, key = node >> 1, sibling if sibling < key else key
-
-    for place in range(n - 1):
-        refresh(place)
     while tree[1] != _NO_MERGE:
         left = tree[1] % n
         right = following[left]
         symbols[left], symbols[right] = merges[symbols[left], symbols[right]][1], None
         following[left], preceding[following[right]] = following[right], left
-        refresh(right)
-        refresh(left)
-        if left:
-            refresh(preceding[left])
+        for place in (right, preceding[left], left) if left else (right, left):
+            merge = merges.get((symbols[place], symbols[following[place]]))
+            node, key = n + place, merge[0] * n + place if merge else _NO_MERGE
+            while node and tree[node] != key:
+                tree[node], sibling = key, tree[node ^ 1]
+                node, key = node >> 1, sibling if sibling < key else key
     return [symbol for symbol in symbols if symbol is not None]
 
 
 class Encoder:
     """Encodes texts within one task. Ids are handled as packed 32-bit integers, so that joining them is cheap."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
+    def __init__(self, vocabulary: Vocabulary, merged_words: dict[str, bytes]):
+        self.vocabulary, self.merged_words = vocabulary, merged_words
         splitter = Tokenizer.from_str(vocabulary.splitter)
-        self.normalizer, self.pre_tokenizer = splitter.normalizer, splitter.pre_tokenizer
+        self.normalize = str if splitter.normalizer is None else splitter.normalizer.normalize_str
+        self.split = splitter.pre_tokenizer.pre_tokenize_str
         longest_first = sorted(vocabulary.added, key=len, reverse=True)
         self.added_tokens = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self.words, self.chunks = _Memo(self._encode_word), _Memo(self._encode_text)
-        # Where white space only separates, what lies between it can be encoded, and remembered, on its own.
         self.drops_space = all(len(token.split()) == 1 for token in vocabulary.added) and all(
-            self._words(f"{space}a{space}.{space}") == self._words("a") + self._words(".") for space in " \t\n\v\f\r"
+            self._encode_text(f"{space}a{space}.{space}") == self._encode_text("a") + self._encode_text(".")
+            for space in " \t\n\v\f\r"
         )
 
-    def ids(self, text: bytes) -> np.ndarray:
-        packed = b"".join(map(self.chunks.__getitem__, text.split())) if self.drops_space else self._encode_text(text)
-        return np.frombuffer(packed, np.int32)
-
-    def _encode_text(self, text: bytes) -> bytes:
-        packed = []
-        for number, part in enumerate(self.added_tokens.split(text.decode(errors="replace"))):
+    def encode(self, texts: pa.Array) -> Iterator[list[bytes]]:
+        """The packed ids of each text, a slice at a time.
+
+        Where white space only separates, each distinct chunk between it is encoded once.
+        """
+        if not self.drops_space:
+            return ([self._encode_text(text.decode()) for text in part] for part in utf8_slices(texts))
+        chunks = pc.ascii_split_whitespace(texts)
+        offsets, chunks = chunks.offsets, chunks.values.dictionary_encode()
+        blocks = slices(pc.binary_length(chunks.dictionary).to_numpy(), _CHUNK_BYTES_AT_ONCE)
+        encoded = pa.concat_arrays([pa.array(self._encode_chunks(chunks.dictionary[b].to_pylist())) for b in blocks])
+        numbered = pa.ListArray.from_arrays(offsets, chunks.indices)
+
+        def joined(lists: pa.ListArray) -> list[bytes]:
+            parts = pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), encoded.take(lists.flatten()))
+            return pc.binary_join(parts, b"").to_pylist()
+
+        return (joined(numbered[part]) for part in slices(pc.binary_length(texts).to_numpy()))
+
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """One call splits them all, as a call of the pre-tokenizer costs more than a word does."""
+        normalized = list(map(self.normalize, chunks))
+        ends, parts, index = list(accumulate(len(chunk) + 1 for chunk in normalized)), [[] for _ in chunks], 0
+        for word, (start, _) in self.split(" ".join(normalized)):
+            while start >= ends[index]:
+                index += 1
+            parts[index].append(self.merged_words.get(word) or self._encode_word(word))
+        has_added = self.added_tokens.search
+        return [self._encode_text(chunk) if has_added(chunk) else b"".join(own) for chunk, own in zip(chunks, parts)]
+
+    def _encode_text(self, text: str) -> bytes:
+        encoded = []
+        for number, part in enumerate(self.added_tokens.split(text)):
             if number % 2:
-                packed.append(array("i", [self.vocabulary.added[part]]).tobytes())
+                encoded.append(struct.pack("<I", self.vocabulary.added[part]))
             else:
-                packed.extend(map(self.words.__getitem__, self._words(part)))
-        return b"".join(packed)
-
-    def _words(self, text: str) -> list[str]:
-        if self.normalizer is not None:
-            text = self.normalizer.normalize_str(text)
-        if self.pre_tokenizer is None:
-            return [text] if text else []
-        return [word for word, _ in self.pre_tokenizer.pre_tokenize_str(text)]
+                words = self.split(self.normalize(part))
+                encoded += [self.merged_words.get(word) or self._encode_word(word) for word, _ in words]
+        return b"".join(encoded)
 
     def _encode_word(self, word: str) -> bytes:
         ids = self.vocabulary.ids
         symbols = [ids[symbol] for symbol in (*word[:-1], word[-1] + self.vocabulary.word_end) if symbol in ids]
-        return array("i", merge_pairs(symbols, self.vocabulary.merges)).tobytes()
+        tokens = merge_pairs(symbols, self.vocabulary.merges)
+        encoded = struct.pack(f"<{len(tokens)}I", *tokens)
+        # Frequent words come early, so a full memory simply takes no more.
+        if len(word) <= _REMEMBERED_LENGTH and len(self.merged_words) < _REMEMBERED_WORDS:
+            self.merged_words[word] = encoded
+        return encoded
 
 
-class _Memo(dict):
-    """Results of a function for short arguments. It starts afresh when it is full."""
+class Decoder:
+    """Decodes lists of ids by looking up their bytes."""
 
-    def __init__(self, function: Callable):
-        super().__init__()
-        self.function = function
-
-    def __missing__(self, argument):
-        result = self.function(argument)
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(argument) <= _REMEMBERED_LENGTH:
-            self[argument] = result
-        return result
+    def __init__(self, vocabulary: Vocabulary):
+        tokens = {number: token for token, number in {**vocabulary.ids, **vocabulary.added}.items()}
+        spell, self.separator = (_byte_level_spelling(), b"") if vocabulary.decodes_bytes else (str.encode, b" ")
+        # The last spelling is null, and stands for all ids outside the vocabulary.
+        self.spellings = pa.array([spell(tokens[n]) if n in tokens else None for n in range(max(tokens) + 2)])
+        self.known = self.spellings.is_valid().to_numpy(zero_copy_only=False)
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy().clip(-1, len(self.spellings) - 1)
+        known, ends = self.known[ids], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+        offsets = np.r_[0, np.cumsum(known)][np.r_[0, ends]]
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self.spellings.take(ids[known])), self.separator)
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
 def _byte_level_spelling() -> Callable[[str], bytes]:

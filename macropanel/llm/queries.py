@@ -1,8 +1,5 @@
 """The corpus operators with their production parameters, each over its whole table under ``data_dir``."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,16 +100,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of its token ids and of the text that they decode to."""
-
-    def sha256_of_ids(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-    vocabulary = bpe.Vocabulary.load(TOKENIZER_FILE)
-    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
-    return decoded.select(
+    docs, vocabulary = read_table(spark, data_dir, "documents"), bpe.Vocabulary.load(TOKENIZER_FILE)
+    return bpe.encode(docs, vocabulary, as_bytes=True, round_trip=True).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(sha256_of_ids, "string")("ids").alias("ids_sha256"),
+        F.expr("length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -15,7 +15,14 @@ from tokenizers import Tokenizer
 
 from macropanel.llm.bpe import Vocabulary, decode, encode, merge_pairs
 from macropanel.llm.queries import TOKENIZER_FILE, token_digests
-from tests.llm.support import assert_clashing_columns_survive, documents, odd_rows, records, stored, with_clashing_columns
+from tests.llm.support import (
+    assert_clashing_columns_survive,
+    documents,
+    odd_rows,
+    records,
+    stored,
+    with_clashing_columns,
+)
 
 symbol = st.integers(0, 4)
 
@@ -32,7 +39,7 @@ def tricky_texts():
         "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext|",
         "a" * 20_001,
         "".join(draw.choices("abcdeinrst", k=20_000)),
-        *("".join(chr(point) + draw.choice(["", "a", " "]) for point in draw.sample(code_points, 300)) for _ in range(10)),
+        *("".join(chr(n) + draw.choice(["", "a", " "]) for n in draw.sample(code_points, 300)) for _ in range(10)),
     ]
 
 
@@ -64,6 +71,11 @@ def test_null_and_unknown_ids_are_skipped(spark):
     assert [row["decoded"] for row in records(decode(rows, Vocabulary.load(TOKENIZER_FILE)))] == ["", "", '! "']
 
 
+def test_a_slice_of_only_blank_texts(spark):
+    rows = records(encode(documents(spark, [None, "", " "]), Vocabulary.load(TOKENIZER_FILE), True, True))
+    assert [(row["ids"], row["decoded"]) for row in rows] == [(b"", "")] * 3
+
+
 def test_an_empty_table(spark):
     vocabulary = Vocabulary.load(TOKENIZER_FILE)
     assert decode(encode(documents(spark, []), vocabulary), vocabulary).isEmpty()
@@ -82,5 +94,5 @@ def test_the_query(spark, data_dir):
     for doc in stored(data_dir, "documents"):
         ids = tokenizer.encode(doc["text"], add_special_tokens=False).ids
         packed, decoded = struct.pack(f"<{len(ids)}I", *ids), tokenizer.decode(ids, skip_special_tokens=False).encode()
-        expected.append((doc["doc_id"], len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(decoded).hexdigest()))
+        expected.append((doc["doc_id"], len(ids), *(hashlib.sha256(data).hexdigest() for data in (packed, decoded))))
     assert sorted(map(tuple, token_digests(spark, data_dir).collect())) == sorted(expected)
