@@ -1,13 +1,14 @@
 """Near-duplicate groups by SimHash (Charikar, 2002), with an exact comparison of the fingerprints in tiles.
 
 Equal fingerprints are compared once. The distinct ones are packed into tiles by population count, and two tiles meet,
-in numpy's exclusive-or and bit count, only if their counts differ by no more than the radius. The same holds for the
-counts of the halves, quarters or bytes of a fingerprint, added up, so larger inputs are tiled by those and skip more:
-about 54%, 79%, 96% and 99.8% of all pairs at radius 3. No link is lost either way, but the work stays quadratic.
+in numpy's exclusive-or and bit count, only if their counts differ by no more than the radius.
+
+That skips only about half of all pairs, so a large input is first cut into independent groups of a few dozen tiles. Of
+radius + 1 disjoint bands of bits, two close fingerprints agree in at least one, and they meet in that band's group. No
+link is lost, and the work per fingerprint stays level until the bands fill all 64 bits, at some billions of them.
 """
 
 from collections.abc import Iterator
-from math import pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ TILE_SIZE = 4096
 _SEED = 42
 _PAIRS_PER_STEP = 1 << 16
 _SHINGLES_PER_STEP = 1 << 15
-# Population counts are digits in this base. It leaves room, so that adding an offset never gives another valid key.
-_COUNT_BASE = 200
+_TILES_PER_GROUP = 16
+_LINKS_PER_TASK = 1 << 20
 
 
 def near_duplicate_groups(
@@ -74,23 +75,26 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
             ones += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
         return np.packbits(2 * ones > total).tobytes()
 
-    return text_function(lambda texts: pa.array(np.frombuffer(b"".join(map(fingerprint, texts)), np.int64)), "long")(text)
+    def fingerprints(texts: list[bytes]) -> pa.Array:
+        return pa.array(np.frombuffer(b"".join(map(fingerprint, texts)), np.int64))
+
+    return text_function(fingerprints, "long")(text)
 
 
 def close_links(fingerprints: DataFrame, radius: int = RADIUS, tile_size: int = TILE_SIZE) -> DataFrame:
     """Links (``a``, ``b``) that connect the distinct ``fingerprint`` values just as all pairs within ``radius`` do."""
-    parts = _parts(fingerprints.count(), tile_size)
-    counted = fingerprints.select("fingerprint", _population_counts(parts).alias("counts"))
-    tile_counts = settled(counted.groupBy("counts").agg(F.ceil(F.count("*") / tile_size).alias("tiles")), "counts")
-    dealt = counted.join(tile_counts, "counts").withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "tiles"))
-    tiles = settled(dealt.groupBy("counts", "tile").agg(F.collect_list("fingerprint").alias("members")), "tiles")
-
-    offsets = [offset for offset in _count_offsets(parts, radius) if offset >= 0]
-    visits = tiles.select("*", F.explode(F.lit(np.array(offsets, np.int64))).alias("offset"))
-    visits = visits.withColumn("counts", F.col("counts") + F.col("offset")).join(tile_counts, "counts")
-    first_host = F.when(F.col("offset") == 0, F.col("tile")).otherwise(0)
-    hosts = F.explode(F.sequence(first_host, F.col("tiles") - 1))
-    pairs = visits.select("counts", hosts.alias("tile"), F.col("members").alias("visitors"))
+    band = F.explode(_bands(_band_bits(fingerprints.count(), tile_size, radius), radius))
+    shelved = fingerprints.select("fingerprint", band.alias("band"), F.bit_count("fingerprint").alias("ones"))
+    shelf = ["band", "ones"]
+    sizes = settled(shelved.groupBy(*shelf).agg(F.ceil(F.count("*") / tile_size).alias("tiles")), "sizes")
+    dealt = shelved.join(sizes, shelf).withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "tiles"))
+    tiles = settled(dealt.groupBy(*shelf, "tile").agg(F.collect_list("fingerprint").alias("members")), "tiles")
+
+    # A tile visits itself, the later tiles with its own population count, and all those with up to ``radius`` more.
+    visits = tiles.withColumn("more", F.explode(F.sequence(F.lit(0), F.lit(radius))))
+    visits = visits.withColumn("ones", F.col("ones") + F.col("more")).join(sizes, shelf)
+    hosts = F.sequence(F.when(F.col("more") == 0, F.col("tile")).otherwise(0), F.col("tiles") - 1)
+    pairs = visits.select(*shelf, F.explode(hosts).alias("tile"), F.col("members").alias("visitors"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,7 +104,7 @@ def close_links(fingerprints: DataFrame, radius: int = RADIUS, tile_size: int =
             ]
             yield pa.record_batch(list(spanning_links(np.hstack(forests))), ["a", "b"])
 
-    return pairs.join(tiles, ["counts", "tile"]).select("visitors", "members").mapInArrow(compare, "a long, b long")
+    return pairs.join(tiles, [*shelf, "tile"]).select("visitors", "members").mapInArrow(compare, "a long, b long")
 
 
 def close_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
@@ -132,26 +136,30 @@ def _members(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) -
     rows = keyed(docs, doc_id=F.col("doc_id"), fingerprint=simhash("text", shingle_words))
     signed = settled(rows.drop("row"), "fingerprints")
     distinct = settled(signed.select("fingerprint").distinct(), "distinct")
-    groups = connected_components(close_links(distinct, radius, tile_size)).toDF("fingerprint", "group")
+    groups = connected_components(_contracted(close_links(distinct, radius, tile_size))).toDF("fingerprint", "group")
     members = signed.join(settled(groups, "groups"), "fingerprint", "left")
     return settled(members.withColumn("group", F.coalesce("group", "fingerprint")), "members")
 
 
-def _parts(fingerprints: int, tile_size: int) -> int:
-    """The most parts whose population counts still leave a typical tile a quarter full."""
-    fitting = (parts for parts in (8, 4, 2) if fingerprints / sqrt(pi * 64 / parts) ** parts >= tile_size / 4)
-    return next(fitting, 1)
+def _contracted(links: DataFrame) -> DataFrame:
+    """Shorten the chains within bounded shares of the links, which saves passes over the whole graph."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if pairs := [np.stack(batch.columns) for batch in batches]:
+            yield pa.record_batch(list(spanning_links(np.hstack(pairs))), ["a", "b"])
+
+    links = settled(links, "links")
+    return links.repartition(links.count() // _LINKS_PER_TASK + 1).mapInArrow(contract, links.schema)
 
 
-def _population_counts(parts: int) -> Column:
-    width = 64 // parts
-    bits = (F.shiftrightunsigned(F.shiftleft("fingerprint", part * width), 64 - width) for part in range(parts))
-    return sum(F.bit_count(value).cast("long") * _COUNT_BASE**part for part, value in enumerate(bits))
+def _band_bits(fingerprints: int, tile_size: int, radius: int) -> int:
+    """The widest bands that leave a group enough tiles, or 0 if their copies would cost more than they save."""
+    bits = min((fingerprints // (_TILES_PER_GROUP * tile_size)).bit_length() - 1, 64 // (radius + 1))
+    return bits if 2**bits > radius + 1 else 0
 
 
-def _count_offsets(parts: int, radius: int) -> list[int]:
-    """The differences between the keys of population counts that are at most ``radius`` apart in all."""
-    if parts == 0:
-        return [0]
-    steps = range(-radius, radius + 1)
-    return [rest * _COUNT_BASE + step for step in steps for rest in _count_offsets(parts - 1, radius - abs(step))]
+def _bands(bits: int, radius: int) -> Column:
+    """The groups of a fingerprint: for each band, its number and the fingerprint's bits in it."""
+    numbers = range(radius + 1 if bits else 1)
+    values = [F.shiftrightunsigned("fingerprint", number * bits).bitwiseAND(2**bits - 1) for number in numbers]
+    return F.array(*[value * len(numbers) + number for number, value in enumerate(values)])

@@ -47,16 +47,17 @@ def brute_force(rows):
     ]
 
 
-@pytest.mark.parametrize(("parts", "radius"), [(1, 3), (2, 3), (4, 3), (8, 3), (1, 0), (2, 6)])
-def test_tiles_lose_no_link_however_they_are_cut(spark, monkeypatch, parts, radius):
-    draw, values = random.Random(parts), {0, 7, -1, -(2**63), 2**63 - 1}
+@pytest.mark.parametrize(("band_bits", "radius"), [(0, 3), (3, 3), (16, 3), (None, 3), (0, 0), (9, 6)])
+def test_tiles_lose_no_link_however_they_are_cut(spark, monkeypatch, band_bits, radius):
+    draw, values = random.Random(str(band_bits)), {0, 7, -1, -(2**63), 2**63 - 1}
     for _ in range(40):
         value = draw.getrandbits(64)
         for _ in range(12):
             value ^= sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 5)))
             values.add(value - 2**63)
-    monkeypatch.setattr(simhash, "_parts", lambda *_: parts)
-    links = simhash.close_links(spark.createDataFrame(zip(values), "fingerprint long"), radius, tile_size=4).collect()
+    if band_bits is not None:
+        monkeypatch.setattr(simhash, "_band_bits", lambda *_: band_bits)
+    links = simhash.close_links(spark.createDataFrame(zip(values), "fingerprint long"), radius, tile_size=3).collect()
     assert groups_of(values, links) == groups_of(values, all_close_pairs(values, radius))
 
 
@@ -68,7 +69,8 @@ def test_odd_rows(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 3000), prose(2, 3000)
-    given = [(None, text), (9, text.upper().replace("É", "é")), (8, text + " more"), (3, other), (3, other), (5, None), (6, "")]
+    given = [(None, text), (9, text.upper().replace("É", "é")), (8, text + " more")]
+    given += [(3, other), (3, other), (5, None), (6, "")]
     docs = with_clashing_columns(documents(spark, given), "copy")
     rows = records(simhash.drop_near_duplicates(docs))
     assert sorted(row["doc_id"] for row in rows) == [3, 5, 8] and list(rows[0]) == docs.columns
