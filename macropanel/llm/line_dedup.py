@@ -33,7 +33,7 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, long_line
     with a null id come last, and those with equal ids are ordered by a hash of their text. Rows that repeat both are
     one document and are treated alike.
     """
-    rows = with_merged_spans(keyed(docs), _later_runs(docs, min_lines, long_line))
+    rows = with_merged_spans(keyed(docs), lambda: _later_runs(docs, min_lines, long_line))
     remaining = given(
         _split(F.col("row.text")),
         lambda lines: F.flatten(outside(F.col("spans"), F.size(lines), lambda at, count: F.slice(lines, at, count))),

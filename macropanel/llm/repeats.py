@@ -27,7 +27,7 @@ from macropanel.llm.batches import ranges, utf8_slices
 from macropanel.llm.rows import KEY, given, keyed, rewritten
 from macropanel.llm.spans import covered, outside, with_merged_spans, with_run
 from macropanel.llm.suffix_array import EnhancedSuffixArray, Pieces, cut_at_anchors
-from macropanel.llm.tables import settled
+from macropanel.llm.tables import growing, settled, settled_result
 
 MIN_LENGTH = 200
 MAX_PIECES = 1024
@@ -49,13 +49,14 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_pieces: in
     and keeps no bytes, an empty table stays empty, and results replace columns of the same name. ``max_pieces`` bounds
     the size of one suffix array and doesn't change the result.
     """
-    spans = _Search(min_length, max_pieces, every_repeat=False).occurrences(_texts(docs))
+    search = _Search(min_length, max_pieces, every_repeat=False)
+    marked = with_merged_spans(keyed(docs), lambda: search.occurrences(_texts(docs)))
     parts = given(
         _utf8(),
         lambda data: outside(F.col("spans"), F.length(data), lambda start, length: F.substring(data, start, length)),
     )
     # Spark joins only strings, and leaves their bytes alone even where they aren't valid UTF-8.
-    cut = with_merged_spans(keyed(docs), spans).withColumn("parts", parts.cast("array<string>"))
+    cut = marked.withColumn("parts", parts.cast("array<string>"))
     readable = F.array_join(F.transform("parts", lambda part: F.make_valid_utf8(part)), "")
     return rewritten(
         cut,
@@ -135,7 +136,7 @@ class _Search:
         if window < 1:
             raise ValueError("a repeat has at least one byte")
         gram = (-(-window // 4), window - window // 8, window)[level]
-        pieces = settled(_shared_pieces(texts, window, gram), "pieces")
+        pieces = settled_result(texts.sparkSession, "pieces", lambda: _shared_pieces(texts, window, gram))
         variants = pieces.groupBy("anchor", *_PIECE, "data").agg((F.count("*") > 1).alias("copied"))
         variants = settled(variants, "variants")
         crowded = variants.groupBy("anchor").count().where(F.col("count") > self.max_pieces).select("anchor")
@@ -178,7 +179,7 @@ def _shared_pieces(texts: DataFrame, window: int, gram: int) -> DataFrame:
     only_place = [F.min(name).alias(name) for name in (*KEY, "start", "stop")]
     lone = seen.agg(F.sum("sightings").alias("sightings"), *only_place).where("sightings = 1")
     edges = lone.groupBy(*KEY).agg(F.flatten(F.sort_array(F.collect_list(F.array("start", "stop")))).alias("lone"))
-    marked = texts.join(settled(edges, "lone"), KEY, "left")
+    marked = texts.join(growing(settled(edges, "lone")), KEY, "left")
     return marked.mapInArrow(contents, f"{_PLACE_SCHEMA}, {_PIECE_SCHEMA}, data binary")
 
 

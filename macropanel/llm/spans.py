@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.llm.rows import KEY
-from macropanel.llm.tables import settled
+from macropanel.llm.tables import growing, settled_result
 
 
 def with_run(spans: DataFrame, keys: Sequence[str], overlap: int = 0) -> DataFrame:
@@ -17,11 +17,15 @@ def with_run(spans: DataFrame, keys: Sequence[str], overlap: int = 0) -> DataFra
     return opening.withColumn("run", F.count_if("opens").over(in_order)).drop("opens")
 
 
-def with_merged_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Give each keyed document the union of its ``spans`` as a sorted array, which is empty if it has none."""
-    runs = with_run(spans, KEY).groupBy(*KEY, "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
-    lists = runs.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-    joined = docs.join(settled(lists, "spans"), KEY, "left")
+def with_merged_spans(docs: DataFrame, find_spans: Callable[[], DataFrame]) -> DataFrame:
+    """Give each keyed document the union of the spans found in it as the sorted array ``spans``, which may be empty."""
+
+    def merged() -> DataFrame:
+        chains = with_run(find_spans(), KEY).groupBy(*KEY, "run")
+        runs = chains.agg(F.struct(F.min("start").alias("start"), F.max("stop").alias("stop")).alias("span"))
+        return runs.groupBy(*KEY).agg(F.sort_array(F.collect_list("span")).alias("spans"))
+
+    joined = docs.join(growing(settled_result(docs.sparkSession, "spans", merged)), KEY, "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
 

@@ -1,8 +1,10 @@
 """The corpus tables, and intermediate tables of the size of a corpus."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from macropanel.storage.scratch import stage
+from macropanel.storage.scratch import scratch_folder, scratch_scope
 
 _WHILE_STAGING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -24,12 +26,29 @@ def settled(rows: DataFrame, name: str) -> DataFrame:
 
     A job of several steps then needs the disk of its largest step, not of all steps together.
     """
+    return _written(rows, scratch_folder(rows.sparkSession, name))
+
+
+def settled_result(spark: SparkSession, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The ``settled`` result of ``compute``. The tables that it settles on the way are removed afterwards."""
+    path = scratch_folder(spark, name)
+    with scratch_scope():
+        return _written(compute(), path)
+
+
+def growing(findings: DataFrame) -> DataFrame:
+    """Rule out a broadcast of findings per document, which grow with the corpus and far exceed their files' size."""
+    return findings.hint("merge")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     settings = rows.sparkSession.conf
     before = {key: settings.get(key) for key in _WHILE_STAGING}
     try:
         for key, value in _WHILE_STAGING.items():
             settings.set(key, value)
-        return stage(rows, name)
+        rows.write.parquet(path)
     finally:
         for key, value in before.items():
             settings.set(key, value)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
