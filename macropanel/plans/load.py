@@ -86,7 +86,8 @@ def load_responses(
         if trace or LINEAGE in draft.tables:
             lineage = figure_lineage(result.passing(facts), result.passing(extraction.values), inputs.debt_lookup, spec)
             loads.append(partial(draft.replace, LINEAGE, result.with_kept_rows(lineage, draft, LINEAGE)))
-        with cached(run_record.entity_totals(extraction.series, inputs.fallback, wide, result.checks, spec)) as totals:
+        sources = extraction.series.drop("skip_reason"), inputs.fallback.select("entity")
+        with cached(run_record.entity_totals(wide, result.checks, spec, *sources)) as totals:
             audit, metrics = run_record.audit(totals, result.loaded), run_record.metrics(totals)
             logs = {SKIP_LOG: extraction.skipped_series, AUDIT_LOG: audit, METRIC_LOG: metrics}
             write_run(result, draft, *loads, logs=logs)
@@ -101,12 +102,14 @@ def load_panel(
     gate: Gate = Gate.DROP_FAILED,
     spec: PanelSpec = DEFAULT_SPEC,
 ) -> LoadResult:
-    """Transform, validate and load rows that are wide already. Their numeric columns are the measures."""
+    """Transform, validate and load rows that are wide already, and log metrics. Numeric columns are the measures."""
     run_at = run_at or datetime.now(UTC)
     spec = replace(spec, measures=measures_of(panel))
     with cached(transform(histories(panel, spec), debt_lookup, spec, run_at)) as facts, warehouse.change() as draft:
         result = validate(facts, draft, run_at, gate, spec)
-        write_run(result, draft, _table_load(result, facts, warehouse, draft, spec))
+        wide = panel.withColumns({"origin": F.lit("panel"), "copies": F.lit(1.0)})
+        logs = {METRIC_LOG: run_record.metrics(run_record.entity_totals(wide, result.checks, spec))}
+        write_run(result, draft, _table_load(result, facts, warehouse, draft, spec), logs=logs)
     return result
 
 

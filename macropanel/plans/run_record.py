@@ -5,23 +5,23 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.functions.numbers import whole_count
+from macropanel.functions.numbers import nan_to_null, whole_count
 from macropanel.operators.quality import standard_checks
 from macropanel.panel import DEBT, PanelSpec
 from macropanel.plans.transform import DERIVED_COLUMNS
+from macropanel.storage.store import empty_table
 
 
-def entity_totals(
-    series: DataFrame, fallback: DataFrame, wide: DataFrame, checks: DataFrame, spec: PanelSpec
-) -> DataFrame:
-    """One row for each entity that was requested or has stand-by figures, from the results of the load's phases.
+def entity_totals(wide: DataFrame, checks: DataFrame, spec: PanelSpec, *sources: DataFrame) -> DataFrame:
+    """One row for each entity in the ``wide`` rows, each of which stands for ``copies`` rows, or in the ``sources``.
 
-    ``wide`` has a row per year, which stands for ``copies`` rows.
+    Sources name entities, and may give the ``value_count`` of an ``indicator``.
     """
+    values = F.struct(*[nan_to_null(name).alias(name) for name in spec.measures])
     phases = [
-        series.select("entity", "indicator", "value_count"),
-        fallback.select("entity"),
-        wide.select("entity", "origin", "year", "copies", F.struct(*spec.measures).alias("values")),
+        empty_table(wide.sparkSession, "entity string, indicator string, value_count bigint"),
+        *sources,
+        wide.select("entity", "origin", "year", "copies", values.alias("values")),
         checks.select("entity", "check_name", "violations"),
     ]
     evidence = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), phases)

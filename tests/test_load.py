@@ -202,6 +202,13 @@ def test_a_repeated_year_is_counted_and_returned_as_all_its_rows(spark, warehous
     ]
 
 
+def test_a_load_of_wide_rows_logs_the_cells_that_it_filled(spark, warehouse):
+    load_responses(inputs(spark, sound_series("b")), warehouse)
+    load_panel(panel(spark, EDGE_ROWS), None, warehouse)
+    missing = warehouse.read(METRIC_LOG).where("metric = 'missing' AND run_no = 2")
+    assert rows_of(missing, "entity", "item", "value") == [("a", "after", 0), ("a", "before", 4)]
+
+
 def test_lineage_names_the_filling_year_and_stays_with_kept_rows(spark, warehouse):
     series = [("a", "C.1", [("1999", 9), ("2001", 1.015)]), *sound_series("a")[1:], ("a", "C.4", [("2002", 1)])]
     first = replace(inputs(spark, series), debt_lookup=frame(spark, "debt_lookup", [("a", 2001, 59.996)]))
