@@ -17,6 +17,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Self
 
 from pyspark import inheritable_thread_target
@@ -46,7 +47,7 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 def in_parallel(spark: SparkSession, *writes: Callable[[], object]) -> None:
     """Submit independent writes together, so that the tail of one doesn't leave the cluster idle."""
     with ThreadPoolExecutor(max(len(writes), 1)) as pool:
-        for running in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
+        for running in [pool.submit(copy_context().run, inheritable_thread_target(spark)(write)) for write in writes]:
             running.result()
 
 
@@ -143,7 +144,7 @@ class Draft(Snapshot):
         return table or {"layout": None, "parts": []}
 
     def _new_layout(self, key: Sequence[str]) -> dict:
-        default = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _LEAST_DEFAULT_BUCKETS)
+        default = max(2 * self.spark.sparkContext.defaultParallelism, _LEAST_DEFAULT_BUCKETS)
         return {"column": key[0], "buckets": int(self.spark.conf.get(BUCKETS_SETTING, str(default)))}
 
     def _write_buckets(self, name: str, rows: DataFrame, key: Sequence[str], layout: dict, kept: list[dict]) -> None:

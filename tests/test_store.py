@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from macropanel.storage.scratch import scratch_scope, shared_folder, stage
-from macropanel.storage.store import ConcurrentWriteError, Store
+from macropanel.storage.store import ConcurrentWriteError, Store, in_parallel
 from tests.support import frame, rows_of
 
 
@@ -117,6 +117,7 @@ def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark, table)
     kept = files(stage(table(("a", 1)), "kept"))
     with scratch_scope():
         scoped = files(stage(table(("a", 1)), "scoped"))
+        in_parallel(spark, lambda: scoped.extend(files(stage(table(("a", 1)), "beside"))))
     assert all(path.is_relative_to(shared_folder(spark).removeprefix("file:")) for path in kept + scoped)
     assert all(path.exists() for path in kept) and not any(path.exists() for path in scoped)
 
