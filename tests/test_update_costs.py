@@ -8,8 +8,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from macropanel.panel import CELL, CHANGE_MEASURES, DEBT, INFLATION
+from macropanel.operators.graph import connected_components, roll_up_forest
+from macropanel.panel import CELL, CHANGE_MEASURES, DEBT, HEADLINE_MEASURES, INFLATION
 from macropanel.plans import incremental
+from macropanel.plans.extract import extract
 from macropanel.plans.load import LoadInputs, load_panel, load_responses
 from macropanel.revisions import cells
 from macropanel.sources.tables import InputTables
@@ -19,6 +21,15 @@ from macropanel.streaming import responses, revisions
 from tests.support import CATALOG, body, frame, minute
 
 ENTITIES = 20_000
+# Sizes at which these small tables are planned like large ones.
+SCALED_DOWN = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.maxPartitionBytes": "16k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.macropanel.maxGroupRows": "5000",
+}
 
 
 @pytest.fixture
@@ -141,3 +152,37 @@ def test_a_load_fills_gaps_once(spark, small_dir, tmp_path, measured, source):
         if update["ID"] in sorts and int(update["Update"]) > 0
     }
     assert len(filling_stages) == 1
+
+
+def load_rows(rows):
+    measures = dict.fromkeys(HEADLINE_MEASURES, F.rand(0))
+    wide = rows.selectExpr("id AS row_id", "string(key) AS entity", "2000 AS year").withColumns(measures)
+    load_panel(wide, None, Warehouse.in_scratch(rows.sparkSession))
+
+
+def extract_pages(rows):
+    pages = as_responses(rows.selectExpr("id AS revision_id", "string(key) AS entity", "timestamp(0) AS published_at"))
+    pages = pages.withColumn("page", F.col("response_id").cast("int"))
+    extract(pages, CATALOG, frame(rows.sparkSession, "fallback_series", [])).values.collect()
+
+
+def find_components(rows):
+    connected_components(rows.selectExpr("id AS a", "key + 100 AS b")).count()
+
+
+def roll_up(rows):
+    roll_up_forest(rows.selectExpr("id AS node", "nullif(key, id) AS parent", "1 AS amount"), ["amount"]).count()
+
+
+@pytest.mark.parametrize("job", [load_rows, extract_pages, find_components, roll_up])
+def test_joins_on_a_hot_key_are_split(spark, measured, job):
+    rows = spark.range(0, ENTITIES, numPartitions=8).selectExpr("id", "if(id % 10 = 0, id, 0) AS key")
+    for name, value in SCALED_DOWN.items():
+        spark.conf.set(name, value)
+    try:
+        with measured() as cost:
+            job(rows)
+    finally:
+        for name in SCALED_DOWN:
+            spark.conf.unset(name)
+    assert any("skew=true" in event.get("physicalPlanDescription", "") for event in cost.events)
