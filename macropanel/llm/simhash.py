@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from macropanel.llm.batches import text_function
 from macropanel.llm.rows import KEY, keyed
-from macropanel.llm.tables import settled
+from macropanel.llm.tables import growing, settled, settled_result
 from macropanel.operators.graph import connected_components
 
 SHINGLE_WORDS = 3
@@ -54,7 +54,7 @@ def drop_near_duplicates(
     """
     members = _members(docs, shingle_words, radius, tile_size)
     keepers = members.groupBy("group").agg(F.min(F.struct(*KEY)).alias("keeper")).select("keeper.*")
-    kept = keyed(docs).join(settled(keepers, "keepers"), KEY, "left_semi")
+    kept = keyed(docs).join(growing(settled(keepers, "keepers")), KEY, "left_semi")
     copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))
     return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
 
@@ -133,12 +133,16 @@ def spanning_links(pairs: np.ndarray) -> np.ndarray:
 
 def _members(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) -> DataFrame:
     """Each row's key, ``doc_id`` and ``fingerprint``, and as ``group`` the least fingerprint that it is linked with."""
-    rows = keyed(docs, doc_id=F.col("doc_id"), fingerprint=simhash("text", shingle_words))
-    signed = settled(rows.drop("row"), "fingerprints")
-    distinct = settled(signed.select("fingerprint").distinct(), "distinct")
-    groups = connected_components(_contracted(close_links(distinct, radius, tile_size))).toDF("fingerprint", "group")
-    members = signed.join(settled(groups, "groups"), "fingerprint", "left")
-    return settled(members.withColumn("group", F.coalesce("group", "fingerprint")), "members")
+
+    def grouped() -> DataFrame:
+        rows = keyed(docs, doc_id=F.col("doc_id"), fingerprint=simhash("text", shingle_words))
+        signed = settled(rows.drop("row"), "fingerprints")
+        distinct = settled(signed.select("fingerprint").distinct(), "distinct")
+        groups = connected_components(_contracted(close_links(distinct, radius, tile_size)))
+        members = signed.join(settled(groups.toDF("fingerprint", "group"), "groups"), "fingerprint", "left")
+        return members.withColumn("group", F.coalesce("group", "fingerprint"))
+
+    return settled_result(docs.sparkSession, "members", grouped)
 
 
 def _contracted(links: DataFrame) -> DataFrame:
