@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from macropanel.llm import bpe, line_dedup, mixing, quality, simhash
 from macropanel.llm.queries import SOURCE_WEIGHTS, TOKENIZER_FILE, training_labels
 from macropanel.llm.rows import keeping_columns
-from macropanel.llm.tables import read_table, settled
+from macropanel.llm.tables import read_table, settled_result
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, their number, and the text that they decode to."""
-    vocabulary = bpe.Vocabulary.load(TOKENIZER_FILE)
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-    return decoded.selectExpr("doc_id", "source", "cast(size(ids) AS long) AS n_tokens", "ids", "decoded")
+    encoded = bpe.encode(docs, bpe.Vocabulary.load(TOKENIZER_FILE), round_trip=True)
+    return encoded.selectExpr("doc_id", "source", "cast(size(ids) AS long) AS n_tokens", "ids", "decoded")
 
 
 STAGES = [
@@ -50,8 +49,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = settled(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to ``documents``.
+
+    Each result is written to the shared folder as Parquet, read again, and removed once the next one is written.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (name, stage) = stages
+        return settled_result(spark, name, lambda: stage(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)
