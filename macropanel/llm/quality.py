@@ -34,6 +34,7 @@ _KIND_OF_BYTE = bytes(
     for byte in range(256)
 )
 _LINE_ENDS = (b".", b"!", b"?", b'"')
+_MAX_BROADCAST_LABELS = 1_000_000
 _SCORE_STEP = 1e-3
 # The calibration curve has flat parts. This share of the raw score keeps the order of the documents on them.
 _RAW_SHARE = 1e-3
@@ -80,9 +81,7 @@ def fit_quality(
     labels teach nothing, a repeated document counts each time, and several labels for an id count as their mean. With
     no example at all, every score is 0.5.
     """
-    known = labels.groupBy("doc_id").agg(F.avg("quality").alias("label")).where(F.isnotnull("label"))
-    described = docs.select("doc_id", text_statistics("text").alias("statistics"))
-    examples = settled(described.join(known, "doc_id").select("statistics", "label"), "examples")
+    examples = settled(_examples(docs, labels), "examples")
     base_rate, centre, spread = _moments(examples)
     features = FourierFeatures.drawn(centre, width * np.sqrt(len(STATISTICS)) * spread, n_features, seed)
     gram, moment = _normal_equations(examples, features, base_rate)
@@ -165,6 +164,15 @@ def _measure(text: bytes) -> tuple[list[float], list[float]]:
     return [len(text), len(text) / n_words], shares
 
 
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Few labels pick out their texts where those are read. Many meet the statistics, so that no text is shuffled."""
+    known = labels.groupBy("doc_id").agg(F.avg("quality").alias("label")).where(F.isnotnull("label"))
+    statistics = text_statistics("text").alias("statistics")
+    if labels.count() <= _MAX_BROADCAST_LABELS:
+        return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select(statistics, "label")
+    return docs.select("doc_id", statistics).join(known, "doc_id").select("statistics", "label")
+
+
 def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 

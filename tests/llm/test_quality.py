@@ -34,12 +34,21 @@ def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, quality int")
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def fitted(spark):
     rows = [(number, int(number < 30)) for number in range(60)] + [(None, 1), (0, None), (0, 1), (999, 0)]
     return fit_quality(with_clashing_columns(documents(spark, GOOD + JUNK), "label", "quality"), labels(spark, rows))
 
 
+@pytest.fixture(scope="module")
+def model(spark):
+    return fitted(spark)
+
+
+def test_labels_too_many_to_broadcast_give_the_same_model(spark, model, monkeypatch):
+    monkeypatch.setattr("macropanel.llm.quality._MAX_BROADCAST_LABELS", 0)
+    assert np.allclose(fitted(spark).weights, model.weights)
+
+
 def test_the_features_approximate_a_gaussian_kernel():
     points = np.random.default_rng(0).normal(size=(20, 3))
     mapped = FourierFeatures.drawn(np.zeros(3), np.full(3, 2.0), count=20_000, seed=0)(points)
