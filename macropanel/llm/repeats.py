@@ -13,6 +13,7 @@ A suffix array of the whole corpus would be many times its size, so it is built
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -27,7 +28,7 @@ from macropanel.llm.batches import ranges, utf8_slices
 from macropanel.llm.rows import KEY, given, keyed, rewritten
 from macropanel.llm.spans import covered, outside, with_merged_spans, with_run
 from macropanel.llm.suffix_array import EnhancedSuffixArray, Pieces, cut_at_anchors
-from macropanel.llm.tables import growing, settled, settled_result
+from macropanel.llm.tables import growing, settled
 
 MIN_LENGTH = 200
 MAX_PIECES = 1024
@@ -132,28 +133,32 @@ class _Search:
 
     def occurrences(self, texts: DataFrame, level: int = 0) -> DataFrame:
         """The repeated spans (key, ``start``, ``stop``, ``repeat``) of texts given as (key, ``data``)."""
-        window, every_repeat = self.min_length, self.every_repeat
+        window = self.min_length
         if window < 1:
             raise ValueError("a repeat has at least one byte")
         gram = (-(-window // 4), window - window // 8, window)[level]
-        pieces = settled_result(texts.sparkSession, "pieces", lambda: _shared_pieces(texts, window, gram))
+        pieces = settled(_shared_pieces(texts, window, gram), "pieces")
         variants = pieces.groupBy("anchor", *_PIECE, "data").agg((F.count("*") > 1).alias("copied"))
-        variants = settled(variants, "variants")
-        crowded = variants.groupBy("anchor").count().where(F.col("count") > self.max_pieces).select("anchor")
-        crowded = settled(crowded, "crowded") if gram < window else crowded.limit(0)
-
-        by_anchor = variants.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-        found = by_anchor.mapInArrow(
-            lambda batches: _scan(batches, window, every_repeat), f"{_PIECE_SCHEMA}, begin int, end int, repeat binary"
-        )
-        if not crowded.isEmpty():
-            copies = F.explode(F.array_repeat("data", F.col("copied").cast("int") + 1))
-            as_texts = variants.join(crowded, "anchor", "left_semi").select(*_PIECE, copies).toDF(*KEY, "data")
-            found = found.union(settled(self.occurrences(settled(as_texts, "texts"), level + 1).distinct(), "repeats"))
-        placed = pieces.select(*KEY, "start", *_PIECE).join(settled(found, "repeats"), _PIECE)
+        found = self._scanned(variants) if gram == window else self._by_anchor(settled(variants, "variants"), level)
+        placed = pieces.select(*KEY, "start", *_PIECE).join(growing(found), _PIECE)
         start, stop = F.col("start") + F.col("begin"), F.col("start") + F.col("end")
         return placed.select(*KEY, start.alias("start"), stop.alias("stop"), "repeat")
 
+    def _by_anchor(self, variants: DataFrame, level: int) -> DataFrame:
+        sizes = variants.groupBy("anchor").count()
+        crowded = settled(sizes.where(F.col("count") > self.max_pieces).select("anchor"), "crowded")
+        ordinary = variants.join(crowded, "anchor", "left_anti")
+        found = self._scanned(ordinary.repartition("anchor").sortWithinPartitions("anchor"))
+        if crowded.isEmpty():
+            return found
+        copies = F.explode(F.array_repeat("data", F.col("copied").cast("int") + 1))
+        as_texts = variants.join(crowded, "anchor", "left_semi").select(*_PIECE, copies).toDF(*KEY, "data")
+        return found.union(self.occurrences(settled(as_texts, "texts"), level + 1).distinct())
+
+    def _scanned(self, variants: DataFrame) -> DataFrame:
+        scan = partial(_scan, min_length=self.min_length, every_repeat=self.every_repeat)
+        return variants.mapInArrow(scan, f"{_PIECE_SCHEMA}, begin int, end int, repeat binary")
+
 
 def _shared_pieces(texts: DataFrame, window: int, gram: int) -> DataFrame:
     """The pieces whose anchor occurs more than once, with their bytes and a 128-bit name."""
@@ -179,7 +184,7 @@ def _shared_pieces(texts: DataFrame, window: int, gram: int) -> DataFrame:
     only_place = [F.min(name).alias(name) for name in (*KEY, "start", "stop")]
     lone = seen.agg(F.sum("sightings").alias("sightings"), *only_place).where("sightings = 1")
     edges = lone.groupBy(*KEY).agg(F.flatten(F.sort_array(F.collect_list(F.array("start", "stop")))).alias("lone"))
-    marked = texts.join(growing(settled(edges, "lone")), KEY, "left")
+    marked = texts.join(growing(edges), KEY, "left")
     return marked.mapInArrow(contents, f"{_PLACE_SCHEMA}, {_PIECE_SCHEMA}, data binary")
 
 
