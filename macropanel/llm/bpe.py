@@ -27,9 +27,9 @@ from macropanel.llm.rows import packed, unpacked
 Merges = Mapping[tuple[int, int], tuple[int, int]]
 
 _NO_MERGE = 1 << 62
-_TEXT_BYTES_AT_ONCE = 1 << 25
+_TEXT_BYTES_AT_ONCE = 20 << 20
 _CHUNK_BYTES_AT_ONCE = 1 << 12
-_REMEMBERED_WORDS = 1 << 19
+_REMEMBERED_WORDS = 340_000
 _REMEMBERED_LENGTH = 64
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_FLAGS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -166,17 +166,19 @@ class Encoder:
         """
         if not self.drops_space:
             return ([self._encode_text(text.decode()) for text in part] for part in utf8_slices(texts))
-        chunks = pc.ascii_split_whitespace(texts)
-        offsets, chunks = chunks.offsets, chunks.values.dictionary_encode()
-        blocks = slices(pc.binary_length(chunks.dictionary).to_numpy(), _CHUNK_BYTES_AT_ONCE)
-        encoded = pa.concat_arrays([pa.array(self._encode_chunks(chunks.dictionary[b].to_pylist())) for b in blocks])
-        numbered = pa.ListArray.from_arrays(offsets, chunks.indices)
-
-        def joined(lists: pa.ListArray) -> list[bytes]:
-            parts = pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), encoded.take(lists.flatten()))
-            return pc.binary_join(parts, b"").to_pylist()
-
-        return (joined(numbered[part]) for part in slices(pc.binary_length(texts).to_numpy()))
+        split = [pc.ascii_split_whitespace(texts[part]) for part in slices(pc.binary_length(texts).to_numpy())]
+        offsets = [lists.offsets for lists in split]
+        numbered = pa.chunked_array([lists.values for lists in split]).dictionary_encode().chunks
+        # The split texts are the largest thing here, and Arrow's allocator would keep their room for good.
+        del split
+        pa.default_memory_pool().release_unused()
+        distinct = numbered[0].dictionary
+        blocks = slices(pc.binary_length(distinct).to_numpy(), _CHUNK_BYTES_AT_ONCE)
+        encoded = pa.concat_arrays([pa.array(self._encode_chunks(distinct[block].to_pylist())) for block in blocks])
+        return (
+            pc.binary_join(pa.ListArray.from_arrays(starts, encoded.take(chunks.indices)), b"").to_pylist()
+            for starts, chunks in zip(offsets, numbered, strict=True)
+        )
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         """One call splits them all, as a call of the pre-tokenizer costs more than a word does."""
