@@ -8,7 +8,8 @@ A suffix array of the whole corpus would be many times its size, so it is built
 3. The pieces of an anchor meet in an enhanced suffix array, whose interval tree gives the maximal repeats with all
    their occurrences. Bytes are compared here, not hashes.
 4. An anchor with too many distinct pieces for one task, such as a common line between varying neighbours, goes through
-   the same steps with longer anchors. At last the anchor is as long as the string, and then it has a single piece.
+   the same steps with longer anchors. At last the anchor is as long as the string, and then it has a single piece or,
+   for a run of one byte, one piece per length.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -147,8 +148,7 @@ class _Search:
     def _by_anchor(self, variants: DataFrame, level: int) -> DataFrame:
         sizes = variants.groupBy("anchor").count()
         crowded = settled(sizes.where(F.col("count") > self.max_pieces).select("anchor"), "crowded")
-        ordinary = variants.join(crowded, "anchor", "left_anti")
-        found = self._scanned(ordinary.repartition("anchor").sortWithinPartitions("anchor"))
+        found = self._scanned(variants.join(crowded, "anchor", "left_anti"))
         if crowded.isEmpty():
             return found
         copies = F.explode(F.array_repeat("data", F.col("copied").cast("int") + 1))
@@ -157,7 +157,8 @@ class _Search:
 
     def _scanned(self, variants: DataFrame) -> DataFrame:
         scan = partial(_scan, min_length=self.min_length, every_repeat=self.every_repeat)
-        return variants.mapInArrow(scan, f"{_PIECE_SCHEMA}, begin int, end int, repeat binary")
+        by_anchor = variants.repartition("anchor").sortWithinPartitions("anchor")
+        return by_anchor.mapInArrow(scan, f"{_PIECE_SCHEMA}, begin int, end int, repeat binary")
 
 
 def _shared_pieces(texts: DataFrame, window: int, gram: int) -> DataFrame:

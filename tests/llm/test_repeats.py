@@ -101,6 +101,15 @@ def test_random_texts_over_two_letters(spark):
     assert_like_brute_force(documents(spark, texts), 16, max_pieces=30)
 
 
+def test_runs_of_one_byte_meet_although_they_lie_in_different_partitions(spark):
+    texts = [mark + byte * length + mark for byte in "-=*#" for mark, length in (("<", 200), (">", 201))]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert_like_brute_force(documents(spark, texts), 200, max_pieces=1)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [*odd_rows(), (8, odd_rows()[9][1][-300:])])
     rows = assert_like_brute_force(with_clashing_columns(docs, "kept", "removed", "parts"), 200)
