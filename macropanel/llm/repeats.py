@@ -21,15 +21,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from macropanel.llm.batches import ranges, utf8_slices
+from macropanel.llm.repeat_extension import whole_repeats
 from macropanel.llm.rows import KEY, given, keyed, rewritten
-from macropanel.llm.spans import covered, outside, with_merged_spans, with_run
+from macropanel.llm.spans import covered, outside, with_merged_spans
 from macropanel.llm.suffix_array import EnhancedSuffixArray, Pieces, cut_at_anchors
-from macropanel.llm.tables import growing, settled
+from macropanel.llm.tables import growing, settled, settled_result
 
 MIN_LENGTH = 200
 MAX_PIECES = 1024
@@ -70,31 +71,22 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_pieces: in
 
 
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, max_pieces: int = MAX_PIECES) -> DataFrame:
-    """One row (``group_id``, ``length``, ``doc_id``, ``start``) for every occurrence of every repeat, in bytes.
+    """Maximal repeats, as one row (``group_id``, ``length``, ``doc_id``, ``start``) per occurrence, in bytes.
 
-    A group reaches as far as its string has the same occurrences. A long repeat of which a part occurs in further
-    places therefore comes as overlapping groups, as does periodic text; together they cover exactly what
-    ``remove_repeats`` removes. Odd rows are treated as there.
+    Each repeated string of ``min_length`` bytes is extended both ways for as long as it keeps all its occurrences, and
+    each distinct result is a group. No group can grow by a byte, each lists every place of its string, and together
+    they cover exactly what ``remove_repeats`` removes, in at most one row per byte. A longer string that is rarer than
+    every ``min_length`` bytes of it has no group of its own: its places are those where its parts' groups line up, and
+    near copies or periodic text have quadratically many such strings. Odd rows are treated as in ``remove_repeats``.
     """
-    found = settled(_Search(min_length, max_pieces, every_repeat=True).occurrences(_texts(docs)), "occurrences")
-    firsts = found.groupBy("repeat").agg(F.min(F.struct(*KEY, "start", "stop")).alias("first"))
-    shifted = found.join(firsts, "repeat").withColumn("shift", F.col("start") - F.col("first.start"))
-    shifted = settled(shifted.select("repeat", "first", *KEY, "shift"), "occurrences")
-
-    # Repeats from neighbouring pieces are one group if they overlap and their occurrences are laid out alike.
-    layout = F.sum(F.xxhash64(*KEY, "shift").cast("decimal(38, 0)"))
-    fragments = shifted.groupBy("repeat", "first").agg(layout.alias("layout")).select("repeat", "layout", "first.*")
-    group = Window.partitionBy(*KEY, "layout", "run")
-    groups = with_run(fragments, [*KEY, "layout"], overlap=min_length - 1).select(
-        "repeat",
-        F.md5(F.concat_ws(":", *KEY, "layout", "run")).alias("group_id"),
-        F.col("start").alias("first_start"),
-        (F.max("stop").over(group) - F.col("start")).alias("length"),
-        F.row_number().over(group.orderBy("start", "stop")).alias("place"),
-    )
-    ids = keyed(docs).select(*KEY, "row.doc_id").distinct()
-    listed = shifted.join(groups.where("place = 1"), "repeat").join(ids, KEY)
-    return listed.select("group_id", "length", "doc_id", (F.col("first_start") + F.col("shift")).alias("start"))
+
+    def groups() -> DataFrame:
+        fragments = _Search(min_length, max_pieces, every_repeat=True).occurrences(_texts(docs))
+        repeats = whole_repeats(settled(fragments, "fragments"), _texts(docs))
+        ids = keyed(docs).select(*KEY, "row.doc_id").distinct()
+        return repeats.join(ids, KEY).select("group_id", "length", "doc_id", "start")
+
+    return settled_result(docs.sparkSession, "groups", groups)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -238,6 +230,9 @@ def _each_occurrence(array: EnhancedSuffixArray) -> tuple[np.ndarray, np.ndarray
     names = [xxh3_128_digest(array.suffixes[first][:length]) for length, first, _ in array.intervals.tolist()]
     interval, suffix = ranges(firsts, stops - firsts)
     interval, piece, begin = np.unique([interval, array.piece[suffix], array.offset[suffix]], axis=1)
+    # All occurrences of a window meet here, so a repeat that is as frequent as one of its windows lacks none.
+    complete = (np.bincount(interval, minlength=len(names)) == array.rarest_windows())[interval]
+    interval, piece, begin = interval[complete], piece[complete], begin[complete]
     return piece, begin, begin + lengths[interval], pa.array(names, pa.binary()).take(interval)
 
 

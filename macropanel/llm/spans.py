@@ -9,11 +9,11 @@ from macropanel.llm.rows import KEY
 from macropanel.llm.tables import growing, settled_result
 
 
-def with_run(spans: DataFrame, keys: Sequence[str], overlap: int = 0) -> DataFrame:
-    """Number the maximal chains of spans that share at least ``overlap`` positions, within ``keys``, as ``run``."""
+def with_run(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Number the maximal chains of spans that touch or overlap, within ``keys``, as ``run``."""
     in_order = Window.partitionBy(*keys).orderBy("start", "stop")
     reach = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = spans.withColumn("opens", F.col("start") + overlap > reach)
+    opening = spans.withColumn("opens", F.col("start") > reach)
     return opening.withColumn("run", F.count_if("opens").over(in_order)).drop("opens")
 
 

@@ -4,8 +4,9 @@ The scan is the bottom-up traversal of the common-prefix interval tree in Abouel
 Suffix Trees with Enhanced Suffix Arrays" (2004).
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise, starmap
+from itertools import chain, pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -69,6 +70,7 @@ class EnhancedSuffixArray:
     """
 
     def __init__(self, pieces: Sequence[bytes], copied: np.ndarray, min_length: int):
+        self.pieces, self.min_length = pieces, min_length
         piece, offset, left = _promising_suffixes(pieces, copied, min_length)
         suffixes = [pieces[index][start:] for index, start in zip(piece.tolist(), offset.tolist())]
         order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
@@ -85,6 +87,16 @@ class EnhancedSuffixArray:
             longest[first:stop] = length
         return longest
 
+    def rarest_windows(self) -> np.ndarray:
+        """For each maximal repeat, how often its rarest ``min_length`` bytes occur in the distinct pieces."""
+        width = self.min_length
+        windows = [[piece[at : at + width] for at in range(len(piece) - width + 1)] for piece in self.pieces]
+        frequency = Counter(chain.from_iterable(windows))
+        counts = [[frequency[window] for window in own] for own in windows]
+        lengths, firsts, _ = self.intervals.T
+        places = zip(self.piece[firsts].tolist(), self.offset[firsts].tolist(), (lengths - width + 1).tolist())
+        return np.array([min(counts[piece][start : start + n]) for piece, start, n in places], np.int64)
+
 
 def left_diverse_intervals(suffixes: Iterable[tuple[int, int]], min_length: int) -> Iterator[tuple[int, int, int]]:
     """(length, first, stop) of the nodes of the interval tree that are maximal repeats, children before parents.

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from hashlib import sha256
+from itertools import count
 
 import numpy as np
 import pytest
@@ -49,6 +50,28 @@ def assert_like_brute_force(docs, length, **options):
     return rows
 
 
+def assert_groups_like_brute_force(docs, length, **options):
+    """Extend every repeated window, a byte at a time, while all its occurrences agree."""
+    rows, places, expected, groups = records(docs), defaultdict(list), set(), defaultdict(list)
+    texts = [(row["text"] or "").encode() for row in rows]
+    for number, text in enumerate(texts):
+        for at in range(len(text) - length + 1):
+            places[hash(text[at : at + length])].append((number, at))
+
+    def agree(found, shift):
+        return len({texts[n][at + shift] if 0 <= at + shift < len(texts[n]) else (n, at) for n, at in found}) == 1
+
+    for found in (found for found in places.values() if len(found) > 1):
+        back = next(steps for steps in count() if not agree(found, -steps - 1))
+        forth = next(steps for steps in count(length) if not agree(found, steps))
+        expected.add(tuple((back + forth, n, at - back) for n, at in found))
+    for group, *occurrence in repeat_groups(docs, length, **options).collect():
+        groups[group].append(tuple(occurrence))
+    assert unordered(map(unordered, groups.values())) == unordered(
+        unordered((size, rows[n]["doc_id"], at) for size, n, at in group) for group in expected
+    )
+
+
 def awkward_texts():
     """Passages around the minimum length, a common line between varying neighbours, near copies and periodic text."""
     draw, passage, line = random.Random(0), prose("passage", 200), prose("line", 30)
@@ -150,6 +173,23 @@ def test_groups_hold_equal_strings_and_cover_what_is_removed(spark):
         assert covered[doc_id] == {at for span in spans for at in range(span["start"], span["stop"])}
 
 
+def test_groups_are_maximal_also_where_a_part_occurs_elsewhere(spark):
+    passage = prose("quoted", 400)
+    texts = [f"1{passage}1", f"22{passage}", passage[700:1600], passage[:500], passage[-450:], *awkward_texts()]
+    docs = documents(spark, [*enumerate(texts, 100), *odd_rows()])
+    assert_groups_like_brute_force(with_clashing_columns(docs, "layout", "length"), 200)
+
+
+def test_groups_in_random_texts_with_crowded_anchors(spark):
+    draw = random.Random(2)
+    texts = ["".join(draw.choices("ab", [3, 1], k=draw.randrange(120))) for _ in range(40)]
+    assert_groups_like_brute_force(documents(spark, [*texts, texts[1], "a" * 70, "ab" * 50]), 16, max_pieces=3)
+
+
+def test_an_empty_table_has_no_groups(spark):
+    assert repeat_groups(documents(spark, [])).isEmpty()
+
+
 def test_the_query(spark, small_dir):
     docs = stored(small_dir, "documents")
     expected = [
