@@ -1,9 +1,10 @@
 """Deleting repeated runs of lines, in DataFrame functions alone.
 
-Winnowing (Schleimer, Wilkerson and Aiken, 2003) selects the least line hash of every window of ``min_lines`` lines, so
-two equal runs of that length are certain to share a fingerprint at the same place. Positions are joined on their
-fingerprint, and each match is extended backwards and forwards until it fills a window. Beyond that the next
-fingerprint's extension takes over, and the overlapping extensions add up to the whole run.
+Winnowing (Schleimer, Wilkerson and Aiken, 2003) selects the least line hash of every window, so two equal windows are
+certain to share a fingerprint at the same place. A passage may be a single line, so windows have every width from one
+to ``min_lines``. Positions are joined on their fingerprint, and each match is extended backwards and forwards to the
+windows that it stands for. Beyond that the next fingerprint's extension takes over, and the overlapping extensions add
+up to the whole run.
 
 Each extension is held against the earliest one that equals it, which is an aggregate. A line that a third of all
 documents share thus makes no pairs, and shrinks before it is shuffled.
@@ -12,20 +13,30 @@ documents share thus makes no pairs, and shrinks before it is shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macropanel.llm.mixing import word_count
 from macropanel.llm.rows import KEY, given, keyed, rewritten
 from macropanel.llm.spans import outside, with_merged_spans
 from macropanel.llm.tables import settled
 
 MIN_LINES = 3
-LONG_LINE = 200
+MIN_CHARS = 200
+MIN_WORDS = 50
+MIN_DOCUMENTS = 5
 _WHITE_SPACE = " \t\x0b\x0c\r"
 
 
-def delete_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, long_line: int | None = LONG_LINE) -> DataFrame:
+def delete_repeated_lines(
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_chars: int | None = MIN_CHARS,
+    min_words: int | None = MIN_WORDS,
+    min_documents: int | None = MIN_DOCUMENTS,
+) -> DataFrame:
     """Delete each run of lines from ``text`` that also stands earlier, by ``doc_id`` and then by line.
 
-    A run has at least ``min_lines`` lines, or is a single line of at least ``long_line`` characters, which is a
-    passage by itself. Lines are compared by a 64-bit hash, without the white space around them. Blank lines don't
+    A run counts if it has ``min_lines`` lines, ``min_chars`` characters or ``min_words`` words in all. However small,
+    it also counts if it is a line that ``min_documents`` documents share, or the whole of both documents. None turns a
+    criterion off. Lines are compared by a 64-bit hash, without the white space around them. Blank lines don't
     count, and go only from inside a run. Every document comes back, with the spans of its ``deleted`` lines (from 0),
     which replaces a column of that name.
 
@@ -33,7 +44,7 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, long_line
     with a null id come last, and those with equal ids are ordered by a hash of their text. Rows that repeat both are
     one document and are treated alike.
     """
-    rows = with_merged_spans(keyed(docs), lambda: _later_runs(docs, min_lines, long_line))
+    rows = with_merged_spans(keyed(docs), lambda: _later_runs(docs, min_lines, min_chars, min_words, min_documents))
     remaining = given(
         _split(F.col("row.text")),
         lambda lines: F.flatten(outside(F.col("spans"), F.size(lines), lambda at, count: F.slice(lines, at, count))),
@@ -42,67 +53,79 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, long_line
     return rewritten(rows, text, deleted=F.col("spans"))
 
 
-def _later_runs(docs: DataFrame, min_lines: int, long_line: int | None) -> DataFrame:
+def _later_runs(
+    docs: DataFrame, min_lines: int, min_chars: int | None, min_words: int | None, min_documents: int | None
+) -> DataFrame:
     """Overlapping spans (key, ``start``, ``stop``) whose union is the lines to delete."""
     if min_lines < 1:
         raise ValueError("a run has at least one line")
-    selected = given(_lines(F.col("row.text"), long_line), lambda lines: _winnowed(lines, min_lines))
-    positions = settled(keyed(docs).select(*KEY, F.inline(selected)), "fingerprints")
-    shared = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    matches = positions.join(settled(shared, "shared"), "fingerprint", "left_semi")
+    # Windows of one line wouldn't overlap, and would leave the blank lines inside a run.
+    run, width = F.col("run"), max(min_lines, 2)
+    large = _reaches(_sum(run["chars"]), min_chars) | _reaches(_sum(run["words"]), min_words)
+    passage = large | (F.size(run) >= min_lines) | (F.size(run) == F.col("n_lines"))
+    winnowed = F.array_min(run["hash"]) == F.col("fingerprint")
+    boilerplate = F.col("common") & (F.size(run) == 1)
+    runs = _matches(docs, width, min_documents).withColumn("run", F.explode(_extensions(width)))
+    counted = runs.where((passage & winnowed) | boilerplate).withColumns(
+        {"lines": run["hash"], "start": run[0]["number"], "stop": F.element_at(run, -1)["number"] + 1}
+    )
 
-    extended = settled(matches.select(*KEY, "fingerprint", F.inline(_extensions(min_lines))), "extensions")
+    extended = settled(counted.select(*KEY, "fingerprint", "lines", "start", "stop"), "extensions")
     position = F.struct(*KEY, "start")
     earliest = extended.groupBy("fingerprint", "lines").agg(F.min(position).alias("earliest"), F.count("*").alias("n"))
     compared = extended.join(settled(earliest.where("n > 1"), "earliest"), ["fingerprint", "lines"])
     return compared.where(position > F.col("earliest")).select(*KEY, "start", "stop")
 
 
+def _matches(docs: DataFrame, width: int, min_documents: int | None) -> DataFrame:
+    """The positions whose fingerprint is repeated. It is ``common`` if ``min_documents`` documents have it."""
+    placed = given(_lines(F.col("row.text")), lambda lines: _positions(lines, width))
+    positions = settled(keyed(docs).select(*KEY, F.inline(placed)), "fingerprints")
+    common = _reaches(F.count_distinct(*KEY), min_documents).alias("common")
+    shared = positions.groupBy("fingerprint").agg(F.count("*").alias("n"), common).where("n > 1").drop("n")
+    return positions.join(settled(shared, "shared"), "fingerprint")
+
+
 def _split(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _lines(text: Column, long_line: int | None) -> Column:
-    """The ``hash`` and ``number`` of each line that isn't blank, and whether it is ``long``."""
+def _lines(text: Column) -> Column:
+    """The ``hash`` and ``number`` of each line that isn't blank, and its size in ``chars`` and ``words``."""
 
     def described(line: Column, number: Column) -> Column:
-        is_long = F.lit(False) if long_line is None else F.length(line) >= long_line
-        fields = F.struct(F.xxhash64(line).alias("hash"), number.alias("number"), is_long.alias("long"))
-        return F.when(line != "", fields)
+        sizes = F.length(line).alias("chars"), word_count(line).alias("words")
+        return F.when(line != "", F.struct(F.xxhash64(line).alias("hash"), number.alias("number"), *sizes))
 
     trimmed = F.transform(_split(text), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
     return F.array_compact(F.transform(trimmed, described))
 
 
-def _window_starts(lines: Column, width: int) -> Column:
-    return F.when(F.size(lines) >= width, F.sequence(F.lit(1), F.size(lines) - width + 1)).otherwise(F.array())
+def _positions(lines: Column, width: int) -> Column:
+    """Each line's ``fingerprint``, the lines ``around`` it that a window can reach, and its ``place`` among them."""
 
+    def described(line: Column, index: Column) -> Column:
+        place = F.least(index + 1, F.lit(width))
+        around = F.slice(lines, index + 2 - place, place + width - 1).alias("around")
+        return F.struct(line["hash"].alias("fingerprint"), around, place.alias("place"), F.size(lines).alias("n_lines"))
 
-def _winnowed(lines: Column, width: int) -> Column:
-    """Each selected ``line``, its hash as the ``fingerprint``, and the lines ``around`` it that a window can reach."""
+    return F.transform(lines, described)
 
-    def least(start: Column) -> Column:
-        window = F.slice(lines, start, width)["hash"]
-        return start - 1 + F.array_position(window, F.array_min(window)).cast("int")
 
-    def selected(place: Column) -> Column:
-        line, first = F.element_at(lines, place), F.greatest(place - width + 1, F.lit(1))
-        around = F.slice(lines, first, place + width - first)
-        return F.struct(line["hash"].alias("fingerprint"), line.alias("line"), around.alias("around"))
+def _extensions(width: int) -> Column:
+    """The runs of up to ``width`` lines that grow from a position by going any distance back and forward."""
+    around, place = F.col("around"), F.col("place")
 
-    minima = F.transform(_window_starts(lines, width), least)
-    long_lines = F.array_compact(F.transform(lines, lambda line, index: F.when(line["long"], index + 1)))
-    return F.transform(F.array_union(minima, long_lines), selected)
+    def starting_at(first: Column) -> Column:
+        lasts = F.sequence(place, F.least(first + width - 1, F.size(around)))
+        return F.transform(lasts, lambda last: F.slice(around, first, last - first + 1))
 
+    return F.flatten(F.transform(F.sequence(F.lit(1), place), starting_at))
 
-def _extensions(width: int) -> Column:
-    """The runs that grow from a selected line by going back any distance and forward the rest of a window."""
 
-    def described(run: Column) -> Column:
-        start, stop = run[0]["number"], F.element_at(run, -1)["number"] + 1
-        return F.struct(run["hash"].alias("lines"), start.alias("start"), stop.alias("stop"))
+def _sum(sizes: Column) -> Column:
+    return F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+
 
-    around = F.col("around")
-    windows = F.transform(_window_starts(around, width), lambda start: F.slice(around, start, width))
-    alone = F.when(F.col("line.long"), F.array(F.array("line"))).otherwise(F.array())
-    return F.transform(F.concat(windows, alone), described)
+def _reaches(amount: Column, least: int | None) -> Column:
+    return F.lit(False) if least is None else amount >= least

@@ -83,7 +83,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three lines, and the long lines, that an earlier place already has."""
+    """Every document without the passages, and the widely shared lines, that an earlier place already has."""
     return line_dedup.delete_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id",
         covered(F.col("deleted")).alias("n_deleted_lines"),
