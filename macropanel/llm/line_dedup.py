@@ -2,9 +2,9 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) selects the least line hash of every window, so two equal windows are
 certain to share a fingerprint at the same place. A passage may be a single line, so windows have every width from one
-to ``min_lines``. Positions are joined on their fingerprint, and each match is extended backwards and forwards to the
-windows that it stands for. Beyond that the next fingerprint's extension takes over, and the overlapping extensions add
-up to the whole run.
+to ``min_lines``. Positions are joined on their fingerprint, and each match is extended backwards and forwards by every
+distance that a window allows. A run that is shorter than the widest window is thus compared as a whole. In a longer one
+the next fingerprint's extension takes over, and the overlapping extensions add up to the whole run.
 
 Each extension is held against the earliest one that equals it, which is an aggregate. A line that a third of all
 documents share thus makes no pairs, and shrinks before it is shuffled.
@@ -34,11 +34,13 @@ def delete_repeated_lines(
 ) -> DataFrame:
     """Delete each run of lines from ``text`` that also stands earlier, by ``doc_id`` and then by line.
 
-    A run counts if it has ``min_lines`` lines, ``min_chars`` characters or ``min_words`` words in all. However small,
-    it also counts if it is a line that ``min_documents`` documents share, or the whole of both documents. None turns a
-    criterion off. Lines are compared by a 64-bit hash, without the white space around them. Blank lines don't
-    count, and go only from inside a run. Every document comes back, with the spans of its ``deleted`` lines (from 0),
-    which replaces a column of that name.
+    A run reaches both ways for as long as its lines equal those at the earlier place. It counts if it has ``min_lines``
+    lines, ``min_chars`` characters or ``min_words`` words in all. However small, it also counts if it holds a line that
+    ``min_documents`` documents share, or is the whole of both documents. None turns a criterion off.
+
+    Lines are compared by a 64-bit hash, without the white space around them. Blank lines don't count, and go only from
+    inside a run. Every document comes back, with the spans of its ``deleted`` lines (from 0), which replaces a column
+    of that name.
 
     A null text stays null, a text that loses all its lines becomes empty, and an empty table stays empty. Documents
     with a null id come last, and those with equal ids are ordered by a hash of their text. Rows that repeat both are
@@ -64,7 +66,7 @@ def _later_runs(
     large = _reaches(_sum(run["chars"]), min_chars) | _reaches(_sum(run["words"]), min_words)
     passage = large | (F.size(run) >= min_lines) | (F.size(run) == F.col("n_lines"))
     winnowed = F.array_min(run["hash"]) == F.col("fingerprint")
-    boilerplate = F.col("common") & (F.size(run) == 1)
+    boilerplate = F.col("common") & (F.size(run) < min_lines)
     runs = _matches(docs, width, min_documents).withColumn("run", F.explode(_extensions(width)))
     counted = runs.where((passage & winnowed) | boilerplate).withColumns(
         {"lines": run["hash"], "start": run[0]["number"], "stop": F.element_at(run, -1)["number"] + 1}

@@ -40,6 +40,19 @@ def test_what_each_stage_does_to_the_sample_documents(spark, data_dir):
     assert ids_of(encoded) == ids_of(mixed) and all(row["n_tokens"] == len(row["ids"]) > 0 for row in encoded)
 
 
+def test_an_exact_copy_of_a_two_line_document_does_not_survive(spark, data_dir):
+    docs = read_table(spark, data_dir, "documents")
+    good = records(corpus_pipeline.keep_good_documents(spark, docs, data_dir).where("n_chars > 1000").orderBy("doc_id"))
+    # Made up for the test: a good document's words as a long and a short line, twice, in a source of their own.
+    words = words_in(good[0]["text"])
+    text = " ".join(words[:-8]) + "\n" + " ".join(words[-8:])
+    rows = [(row["doc_id"], row["text"], row["source"]) for row in records(docs)]
+    twins = [(-2, text, "twins"), (-1, text, "twins")]
+    _, trimmed, *_, encoded = stage_results(spark, documents(spark, twins + rows), data_dir)
+    assert {row["doc_id"] for row in encoded if row["source"] == "twins"} == {-2}
+    assert {row["doc_id"]: row["text"] for row in trimmed if row["source"] == "twins"} == {-2: text, -1: ""}
+
+
 def test_odd_rows_and_clashing_columns(spark, small_dir):
     docs = with_clashing_columns(documents(spark, odd_rows()), "score", "deleted", "epoch", "ids")
     *_, mixed, encoded = stage_results(spark, docs, small_dir)
