@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from macropanel.llm.batches import ranges, utf8_slices
+from macropanel.llm.repeat_branches import with_branches
 from macropanel.llm.repeat_extension import whole_repeats
 from macropanel.llm.rows import KEY, given, keyed, rewritten
 from macropanel.llm.spans import covered, outside, with_merged_spans
@@ -70,19 +71,23 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_pieces: in
     )
 
 
-def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, max_pieces: int = MAX_PIECES) -> DataFrame:
-    """Maximal repeats, as one row (``group_id``, ``length``, ``doc_id``, ``start``) per occurrence, in bytes.
+def repeat_groups(
+    docs: DataFrame, min_length: int = MIN_LENGTH, max_pieces: int = MAX_PIECES, covering_only: bool = False
+) -> DataFrame:
+    """All maximal repeats, as one row (``group_id``, ``length``, ``doc_id``, ``start``) per occurrence, in bytes.
 
-    Each repeated string of ``min_length`` bytes is extended both ways for as long as it keeps all its occurrences, and
-    each distinct result is a group. No group can grow by a byte, each lists every place of its string, and together
-    they cover exactly what ``remove_repeats`` removes, in at most one row per byte. A longer string that is rarer than
-    every ``min_length`` bytes of it has no group of its own: its places are those where its parts' groups line up, and
-    near copies or periodic text have quadratically many such strings. Odd rows are treated as in ``remove_repeats``.
+    A group has at least ``min_length`` bytes, can't grow by a byte without losing an occurrence, and lists every place
+    of its string. Together the groups cover exactly what ``remove_repeats`` removes, and odd rows are treated as there.
+
+    Near copies or periodic text give quadratically many rows. ``covering_only`` leaves out the repeats that are rarer
+    than every ``min_length`` bytes of them; the others cover the same bytes, in at most one row per byte.
     """
 
     def groups() -> DataFrame:
         fragments = _Search(min_length, max_pieces, every_repeat=True).occurrences(_texts(docs))
         repeats = whole_repeats(settled(fragments, "fragments"), _texts(docs))
+        if not covering_only:
+            repeats = with_branches(settled(repeats, "covering"), _texts(docs))
         ids = keyed(docs).select(*KEY, "row.doc_id").distinct()
         return repeats.join(ids, KEY).select("group_id", "length", "doc_id", "start")
 

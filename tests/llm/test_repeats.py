@@ -51,7 +51,7 @@ def assert_like_brute_force(docs, length, **options):
 
 
 def assert_groups_like_brute_force(docs, length, **options):
-    """Extend every repeated window, a byte at a time, while all its occurrences agree."""
+    """Extend every repeated window, a byte at a time, while all its occurrences agree, and then each branch of it."""
     rows, places, expected, groups = records(docs), defaultdict(list), set(), defaultdict(list)
     texts = [(row["text"] or "").encode() for row in rows]
     for number, text in enumerate(texts):
@@ -61,10 +61,17 @@ def assert_groups_like_brute_force(docs, length, **options):
     def agree(found, shift):
         return len({texts[n][at + shift] if 0 <= at + shift < len(texts[n]) else (n, at) for n, at in found}) == 1
 
-    for found in (found for found in places.values() if len(found) > 1):
+    pending = [found for found in places.values() if len(found) > 1]
+    while pending:
+        found = pending.pop()
         back = next(steps for steps in count() if not agree(found, -steps - 1))
         forth = next(steps for steps in count(length) if not agree(found, steps))
-        expected.add(tuple((back + forth, n, at - back) for n, at in found))
+        if (repeat := tuple((back + forth, n, at - back) for n, at in found)) not in expected:
+            expected.add(repeat)
+            branches = defaultdict(list)
+            for n, at in found:
+                branches[texts[n][at + forth : at + forth + 1]].append((n, at))
+            pending += [branch for byte, branch in branches.items() if byte and len(branch) > 1]
     for group, *occurrence in repeat_groups(docs, length, **options).collect():
         groups[group].append(tuple(occurrence))
     assert unordered(map(unordered, groups.values())) == unordered(
@@ -186,6 +193,13 @@ def test_groups_in_random_texts_with_crowded_anchors(spark):
     assert_groups_like_brute_force(documents(spark, [*texts, texts[1], "a" * 70, "ab" * 50]), 16, max_pieces=3)
 
 
+@pytest.mark.parametrize(("options", "expected"), [({}, [0, 1]), ({"covering_only": True}, [])])
+def test_exact_copies_among_near_copies_have_a_group_for_their_whole_text(spark, options, expected):
+    text = prose("family", 200).replace("é", "e")
+    groups = repeat_groups(documents(spark, [text, text, "#" + text[1:], text[:-1] + "#"]), **options)
+    assert sorted(row["doc_id"] for row in records(groups) if row["length"] == len(text)) == expected
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert repeat_groups(documents(spark, [])).isEmpty()
 
