@@ -42,7 +42,9 @@ def archive_superseded(spark: SparkSession, landing: str, archive: str) -> None:
             return
         move = uuid.uuid4().hex
         to_split = read_landed(spark.read.option("basePath", landing), [f"{landing}/{file}" for file in files])
-        judged = stage(to_split.join(latest, list(PAGE)).withColumn("superseded", _is_superseded()), "judged")
+        # The bodies stream past a hash table of their partition's pages. A merge join would sort and spill them.
+        matched = to_split.join(latest.hint("shuffle_hash"), list(PAGE))
+        judged = stage(matched.withColumn("superseded", _is_superseded()), "judged")
         for place, superseded in ((archive, True), (landing, False)):
             rows = judged.where(F.col("superseded") == superseded).select(landed.columns)
             land_responses(rows, f"{place}/{_MOVES}/{move}")

@@ -1,6 +1,7 @@
-"""The landing zone: raw responses as JSON lines, in one folder per series code.
+"""The landing zone: raw responses as gzipped JSON lines, in one folder per series code.
 
 Many responses share a file, because a file per response would swamp the file system long before the cluster.
+Bodies repeat their field names in every record, so plain files, which are read too, take many times the room.
 """
 
 from pyspark.sql import DataFrame, DataFrameReader
@@ -8,14 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from macropanel.functions import json_text
+from macropanel.session import default_settings
 from macropanel.sources.schemas import SCHEMAS
 
+# A gzipped file is read by a single task, so a new one is begun after this many responses.
+RESPONSES_PER_FILE = 20_000
 
-def land_responses(responses: DataFrame, folder: str, compression: str | None = None) -> None:
+# With a file open for each code, a task need not sort its bodies by code first. Beyond this many codes it sorts.
+_WHILE_LANDING = {"spark.sql.maxConcurrentOutputFileWriters": "100"}
+
+
+def land_responses(responses: DataFrame, folder: str, compression: str | None = "gzip") -> None:
     """Add responses to the landing zone. Nothing is shuffled, so a dominant code is written by many tasks."""
     # Codes are percent-encoded, as not every file system keeps trailing spaces or non-ASCII text in a folder name.
     encoded = responses.withColumn("code", F.url_encode("code"))
-    encoded.write.partitionBy("code").json(folder, mode="append", compression=compression)
+    writer = encoded.write.partitionBy("code").option("maxRecordsPerFile", RESPONSES_PER_FILE)
+    with default_settings(responses.sparkSession, _WHILE_LANDING):
+        writer.json(folder, mode="append", compression=compression)
 
 
 def read_landed(reader: DataFrameReader | DataStreamReader, folder: str | list[str]) -> DataFrame:

@@ -5,13 +5,13 @@ in the store, and every batch is published as one version. A batch that is run a
 that it wrote before, so none is lost or doubled.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from macropanel.session import default_settings
 from macropanel.storage.scratch import scratch_scope
 from macropanel.storage.store import Draft, Store
 
@@ -41,7 +41,7 @@ class StreamJob:
 
         writer = self.updates.writeStream.outputMode("update").foreachBatch(publish)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _defaults(self.updates.sparkSession, STATE_SETTINGS):
+        with default_settings(self.updates.sparkSession, STATE_SETTINGS):
             return writer.start(checkpointLocation=f"{store.root}/_stream")
 
     def catch_up(self, store: Store) -> Store:
@@ -51,16 +51,3 @@ class StreamJob:
             with store.change() as draft:
                 self.apply(draft, store.spark.createDataFrame([], self.updates.schema))
         return store
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the unset settings for the block. A stream copies the session's settings when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -14,6 +14,8 @@ from macropanel.plans import incremental
 from macropanel.plans.extract import extract
 from macropanel.plans.load import LoadInputs, load_panel, load_responses
 from macropanel.revisions import cells
+from macropanel.sources.archive import archive_superseded
+from macropanel.sources.landing import RESPONSES_PER_FILE, land_responses, read_landed
 from macropanel.sources.tables import InputTables
 from macropanel.storage.store import BUCKETS_SETTING, Store
 from macropanel.storage.warehouse import Warehouse
@@ -57,6 +59,8 @@ def measured(spark, tmp_path_factory):
         tasks = [event["Task Metrics"] for event in cost.events if "Task Metrics" in event]
         cost.read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
         cost.shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+        cost.bytes_written = sum(task["Output Metrics"]["Bytes Written"] for task in tasks)
+        cost.task_memory = max(task["Peak Execution Memory"] for task in tasks)
 
     spark.conf.set(BUCKETS_SETTING, "32")
     yield block
@@ -186,3 +190,28 @@ def test_joins_on_a_hot_key_are_split(spark, measured, job):
         for name in SCALED_DOWN:
             spark.conf.unset(name)
     assert any("skew=true" in event.get("physicalPlanDescription", "") for event in cost.events)
+
+
+def full_pages(spark, entities, at):
+    """A made-up response with 24 years for each of the first ``entities``."""
+    pages = as_responses(feed(spark, entities, [INFLATION], at))
+    return pages.withColumn("body", F.lit(body(dict.fromkeys(range(2000, 2024), at))))
+
+
+def test_landing_and_archiving_write_less_than_the_bodies_once(spark, tmp_path, measured):
+    landing, archive = str(tmp_path / "landing"), str(tmp_path / "archive")
+    fetched = full_pages(spark, 2000, 1).union(full_pages(spark, 2000, 2)).coalesce(2)
+    with measured() as cost:
+        land_responses(fetched, landing)
+        archive_superseded(spark, landing, archive)
+    assert 0 < cost.bytes_written < fetched.agg(F.sum(F.length("body"))).first()[0] / 2
+    assert [read_landed(spark.read, folder).count() for folder in (landing, archive)] == [2000, 2000]
+
+
+def test_landing_holds_no_bodies_in_memory_and_bounds_its_files(spark, tmp_path, measured):
+    fetched = full_pages(spark, 2 * RESPONSES_PER_FILE + 1, 1).withColumn("code", F.expr("string(response_id % 2)"))
+    with measured() as cost:
+        land_responses(fetched.coalesce(1), str(tmp_path))
+    assert cost.task_memory == 0
+    files = read_landed(spark.read, str(tmp_path)).groupBy("_metadata.file_path").count()
+    assert sorted(count for _, count in files.collect()) == [1, RESPONSES_PER_FILE, RESPONSES_PER_FILE]
