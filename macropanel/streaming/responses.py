@@ -30,10 +30,7 @@ def ingest_responses(responses: DataFrame, catalog: Catalog) -> StreamJob:
                 pages = stage(pages, "pages")
                 stored = draft.read_matching(PAGE_VALUES, pages.select(*_SERIES_PAGE))
                 pages = newer_than_stored(pages, stored, _SERIES_PAGE, FETCH_ORDER)
-            # A page without values keeps one empty row, so that an older response can't refill it later.
-            records = pages.select(*_SERIES_PAGE, *FETCH_ORDER, F.inline_outer("values"))
-            values = records.groupBy(*_SERIES_PAGE, *FETCH_ORDER, "year").agg(F.max("value").alias("value"))
-            draft.upsert(PAGE_VALUES, values, _SERIES_PAGE)
+            draft.upsert(PAGE_VALUES, _yearly_values(pages), _SERIES_PAGE)
             draft.append(BAD_RESPONSES, parsed.where(unusable).select(*responses.columns, "problem"))
 
     return StreamJob(catalog.name_series(responses), apply)
@@ -54,3 +51,15 @@ def fetch_health(responses: DataFrame, days: int = 7) -> StreamJob:
     )
     updates = windows.select(F.col("window.start").alias("window_start"), "*").drop("window")
     return StreamJob(updates, lambda draft, batch: draft.upsert(FETCH_HEALTH, batch, ["window_start", "code"]))
+
+
+def _yearly_values(pages: DataFrame) -> DataFrame:
+    """A row per page and year, with the year's greatest value.
+
+    Repeated years are settled inside each page's list. An aggregate would hold an entry for every value of its task.
+    """
+    records = F.transform("values", lambda record: record.dropFields("record_no"))
+    ranked = pages.withColumn("ranked", F.sort_array(records, asc=False))
+    greatest = F.filter("ranked", lambda record, place: ~record.year.eqNullSafe(F.get("ranked", place - 1).year))
+    # A page without values keeps one empty row, so that an older response can't refill it later.
+    return ranked.select(*_SERIES_PAGE, *FETCH_ORDER, F.inline_outer(greatest))

@@ -215,3 +215,26 @@ def test_landing_holds_no_bodies_in_memory_and_bounds_its_files(spark, tmp_path,
     assert cost.task_memory == 0
     files = read_landed(spark.read, str(tmp_path)).groupBy("_metadata.file_path").count()
     assert sorted(count for _, count in files.collect()) == [1, RESPONSES_PER_FILE, RESPONSES_PER_FILE]
+
+
+def most_rows_in_a_task(cost, pattern):
+    """The most rows that a single task got out of a plan node whose description matches."""
+
+    def counters(node):
+        own = node["metrics"] if re.match(pattern, node["simpleString"]) else []
+        found = {metric["accumulatorId"] for metric in own if metric["name"] == "number of output rows"}
+        return found.union(*map(counters, node["children"]))
+
+    wanted = set().union(*(counters(event["sparkPlanInfo"]) for event in cost.events if "sparkPlanInfo" in event))
+    tasks = [event["Task Info"] for event in cost.events if "Task Metrics" in event]
+    return max(int(update["Update"]) for task in tasks for update in task["Accumulables"] if update["ID"] in wanted)
+
+
+def test_ingest_settles_repeated_years_without_grouping_single_values(spark, tmp_path, measured):
+    records = [{"date": str(year), "value": value} for value in (1, 3, 2, 3) for year in range(2000, 2024)]
+    pages = full_pages(spark, 1000, 1).withColumn("body", F.lit(json.dumps([{}, records])))
+    store, job = Store(spark, str(tmp_path)), responses.ingest_responses(pages, CATALOG)
+    with measured() as cost, store.change() as draft:
+        job.apply(draft, job.updates)
+    assert responses.ingested_values(store).groupBy("value").count().collect() == [(3, 24_000)]
+    assert most_rows_in_a_task(cost, r"\w+Aggregate") <= pages.count()
