@@ -1,11 +1,13 @@
 """Extract: from landed responses to the values that a load works with."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.operators.align import align_counted, align_outer
+from macropanel.operators.ordered import max_group_rows
 from macropanel.operators.quality import implausible_values
 from macropanel.operators.series import observed, with_fallback
 from macropanel.panel import SERIES
@@ -14,6 +16,7 @@ from macropanel.sources.envelope import FETCH_ORDER, PAGE, latest_pages, parse_r
 from macropanel.storage.scratch import stage
 
 _WIDE_KEYS = ("entity", "year", "origin")
+_FULL_GROUPS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -22,12 +25,13 @@ class Extraction:
 
     ``values`` are long rows with their ``origin``, ``api`` or ``fallback``, and for the former the ``response_id`` and
     ``fetched_at`` of their response. ``series`` has one row per requested series, with its ``value_count`` and, if it
-    gave nothing, the ``skip_reason``.
+    gave nothing, the ``skip_reason``. ``tasks`` is the number of shares at which the values fit in a task's memory.
     """
 
     values: DataFrame
     series: DataFrame
     measures: tuple[str, ...]
+    tasks: int
 
     @property
     def skipped_series(self) -> DataFrame:
@@ -50,7 +54,7 @@ def extract(responses: DataFrame, catalog: Catalog, fallback: DataFrame) -> Extr
     """
     parsed = parse_responses(catalog.name_series(responses))
     latest = latest_pages(parsed.select(*PAGE, *FETCH_ORDER, "indicator", "problem", "values.year", "values.value"))
-    pages = stage(latest.withColumn("value_count", F.size("value")).drop("code", "page"), "pages")
+    pages = stage(latest.withColumn("value_count", F.size("value")).drop("code"), "pages")
 
     problem, value_count = F.min("problem"), F.sum("value_count")
     outcomes = pages.groupBy(*SERIES).agg(
@@ -58,9 +62,20 @@ def extract(responses: DataFrame, catalog: Catalog, fallback: DataFrame) -> Extr
         F.coalesce(problem, F.when(value_count == 0, "no values")).alias("skip_reason"),
     )
     series = stage(outcomes, "series")
-    usable = series.where(F.isnull("skip_reason"))
-    records = F.inline(F.arrays_zip("year", "value"))
-    fetched = pages.join(usable, list(SERIES), "left_semi").select(*SERIES, *FETCH_ORDER, records)
+    # The series grow with the input and far exceed their files' size, so they must not be broadcast.
+    usable = series.where(F.isnull("skip_reason")).hint("merge")
+    tasks = _task_count(series)
+    # An entity's series meet while still packed, so aligning shrinks them at once. One with many pages is spread out.
+    dealt = pages.join(usable, list(SERIES), "left_semi").repartition(tasks, "entity", "page")
+    fetched = dealt.select(*SERIES, *FETCH_ORDER, F.inline(F.arrays_zip("year", "value")))
     stand_by = observed(fallback, catalog.measures)
     values = with_fallback(fetched, stand_by, source_origin="api", covered=usable, source_columns=FETCH_ORDER)
-    return Extraction(values, series, catalog.measures)
+    return Extraction(values, series, catalog.measures, tasks)
+
+
+def _task_count(series: DataFrame) -> int:
+    """Go by the number of values. Spark goes by bytes, and packed values are so small that a task gets millions."""
+    spark = series.sparkSession
+    (values,) = series.agg(F.zeroifnull(F.sum("value_count"))).first()
+    per_task = _FULL_GROUPS_PER_TASK * max_group_rows(spark)
+    return max(math.ceil(values / per_task), spark.sparkContext.defaultParallelism)

@@ -3,12 +3,14 @@
 import json
 import re
 from contextlib import contextmanager
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from macropanel.operators.graph import connected_components, roll_up_forest
+from macropanel.operators.ordered import MAX_GROUP_ROWS_SETTING
 from macropanel.panel import CELL, CHANGE_MEASURES, DEBT, HEADLINE_MEASURES, INFLATION
 from macropanel.plans import incremental
 from macropanel.plans.extract import extract
@@ -20,9 +22,10 @@ from macropanel.sources.tables import InputTables
 from macropanel.storage.store import BUCKETS_SETTING, Store
 from macropanel.storage.warehouse import Warehouse
 from macropanel.streaming import responses, revisions
-from tests.support import CATALOG, body, frame, minute
+from tests.support import CATALOG, body, frame, minute, response, write_tables
 
 ENTITIES = 20_000
+VALUES_PER_TASK = 1000
 # Sizes at which these small tables are planned like large ones.
 SCALED_DOWN = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -238,3 +241,20 @@ def test_ingest_settles_repeated_years_without_grouping_single_values(spark, tmp
         job.apply(draft, job.updates)
     assert responses.ingested_values(store).groupBy("value").count().collect() == [(3, 24_000)]
     assert most_rows_in_a_task(cost, r"\w+Aggregate") <= pages.count()
+
+
+@pytest.fixture
+def packed_dir(spark, tmp_path):
+    """Made-up responses whose 36,000 values take few bytes, in a session that allows a task ``VALUES_PER_TASK``."""
+    years = body(dict.fromkeys(range(2000, 2024), 1))
+    rows = [response(number, str(number // 3), CATALOG.codes[number % 3], years) for number in range(1500)]
+    spark.conf.set(MAX_GROUP_ROWS_SETTING, str(VALUES_PER_TASK // 4))
+    yield write_tables(tmp_path, api_responses=rows)
+    spark.conf.unset(MAX_GROUP_ROWS_SETTING)
+
+
+def test_a_load_with_an_added_series_unpacks_a_bounded_share_in_each_task(spark, packed_dir, measured):
+    inputs = replace(LoadInputs.of(InputTables(spark, packed_dir)), catalog=CATALOG.extended("C.9", "added"))
+    with measured() as cost:
+        load_responses(inputs, Warehouse.in_scratch(spark))
+    assert most_rows_in_a_task(cost, r"Generate inline\(arrays_zip") < 2 * VALUES_PER_TASK
