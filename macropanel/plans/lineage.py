@@ -4,22 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.operators.series import observed
-from macropanel.panel import DEBT, PanelSpec
+from macropanel.panel import DEBT, SERIES, PanelSpec
 
 LINEAGE = "figure_lineage"
 
 
-def figure_lineage(facts: DataFrame, values: DataFrame, debt_lookup: DataFrame, spec: PanelSpec) -> DataFrame:
+def figure_lineage(
+    facts: DataFrame, values: DataFrame, debt_lookup: DataFrame, spec: PanelSpec, tasks: int
+) -> DataFrame:
     """A row per fact row and measure, with the figure's ``source`` and the year, raw value and response found there.
 
     ``source`` is ``api``, ``fallback``, ``lookup`` or, for a null figure, ``none``. ``facts`` and the extracted
     ``values`` are those of entities that passed the checks, so no cell repeats and a series' sources fit in one row.
+    Figures and sources are dealt to the same number of ``tasks``, each of which sorts only its share of both.
     """
     looked_up = observed(debt_lookup).withColumns({"indicator": F.lit(DEBT), "origin": F.lit("lookup")})
     offers = values.unionByName(looked_up, allowMissingColumns=True).where(spec.years.covers())
     offer = F.struct("year", "origin", "value", "response_id", "fetched_at")
     is_lookup = F.col("origin") == "lookup"
-    by_series = offers.groupBy("entity", "indicator").agg(
+    dealt = offers.repartition(tasks, *SERIES)
+    by_series = dealt.groupBy(*SERIES).agg(
         F.sort_array(F.collect_list(F.when(~is_lookup, offer))).alias("given"),
         F.collect_list(F.when(is_lookup, offer)).alias("looked_up"),
     )
@@ -30,7 +34,8 @@ def figure_lineage(facts: DataFrame, values: DataFrame, debt_lookup: DataFrame,
     )
     figures = facts.unpivot(["entity", "year"], list(spec.measures), "indicator", "value")
     return (
-        figures.join(by_series, ["entity", "indicator"], "left")
+        figures.repartition(tasks, *SERIES)
+        .join(by_series, list(SERIES), "left")
         .withColumn("offer", source)
         .select(
             *figures.columns,

@@ -84,7 +84,8 @@ def load_responses(
         result = validate(facts, draft, run_at, gate, spec, counted_checks(spec.years))
         loads = [_table_load(result, facts, warehouse, draft, spec)]
         if trace or LINEAGE in draft.tables:
-            lineage = figure_lineage(result.passing(facts), result.passing(extraction.values), inputs.debt_lookup, spec)
+            values = result.passing(extraction.values)
+            lineage = figure_lineage(result.passing(facts), values, inputs.debt_lookup, spec, extraction.tasks)
             loads.append(partial(draft.replace, LINEAGE, result.with_kept_rows(lineage, draft, LINEAGE)))
         sources = extraction.series.drop("skip_reason"), inputs.fallback.select("entity")
         with cached(run_record.entity_totals(wide, result.checks, spec, *sources)) as totals:

@@ -13,6 +13,7 @@ from macropanel.operators.graph import connected_components, roll_up_forest
 from macropanel.operators.ordered import MAX_GROUP_ROWS_SETTING
 from macropanel.panel import CELL, CHANGE_MEASURES, DEBT, HEADLINE_MEASURES, INFLATION
 from macropanel.plans import incremental
+from macropanel.plans import queries as plans
 from macropanel.plans.extract import extract
 from macropanel.plans.load import LoadInputs, load_panel, load_responses
 from macropanel.revisions import cells
@@ -258,3 +259,22 @@ def test_a_load_with_an_added_series_unpacks_a_bounded_share_in_each_task(spark,
     with measured() as cost:
         load_responses(inputs, Warehouse.in_scratch(spark))
     assert most_rows_in_a_task(cost, r"Generate inline\(arrays_zip") < 2 * VALUES_PER_TASK
+
+
+WHOLE_LOADS = [
+    plans.etl_trace_figures,
+]
+
+
+@pytest.mark.parametrize("query", WHOLE_LOADS)
+def test_whole_loads_unpack_a_bounded_share_in_each_task(spark, packed_dir, measured, query):
+    with measured() as cost:
+        query(spark, packed_dir)
+    assert most_rows_in_a_task(cost, r"Generate inline\(arrays_zip") < 2 * VALUES_PER_TASK
+
+
+def test_tracing_joins_a_bounded_share_of_the_figures_in_each_task(spark, packed_dir, measured):
+    with measured() as cost:
+        lineage = plans.etl_trace_figures(spark, packed_dir)
+    assert lineage.count() == 500 * 24 * len(CATALOG.measures)
+    assert most_rows_in_a_task(cost, r"\w+Join \[entity#\d+, indicator.*LeftOuter") < 5 * VALUES_PER_TASK
