@@ -65,8 +65,8 @@ def write_tables(folder, **tables):
 
 def run_sql(sql, data_dir):
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(database.sql(sql))
 
 
