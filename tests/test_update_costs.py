@@ -264,6 +264,7 @@ def test_a_load_with_an_added_series_unpacks_a_bounded_share_in_each_task(spark,
 WHOLE_LOADS = [
     plans.etl_full_run,
     plans.etl_publish_current,
+    plans.etl_refresh_keep_last_good,
     plans.etl_trace_figures,
 ]
 
