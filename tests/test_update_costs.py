@@ -265,6 +265,7 @@ WHOLE_LOADS = [
     plans.etl_full_run,
     plans.etl_publish_current,
     plans.etl_refresh_keep_last_good,
+    plans.etl_restart_after_stop,
     plans.etl_trace_figures,
 ]
 
