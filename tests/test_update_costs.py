@@ -267,6 +267,7 @@ WHOLE_LOADS = [
     plans.etl_refresh_keep_last_good,
     plans.etl_restart_after_stop,
     plans.etl_run_audit,
+    plans.etl_run_metrics,
     plans.etl_trace_figures,
 ]
 
