@@ -1,15 +1,14 @@
 """Extract: from landed responses to the values that a load works with."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.operators.align import align_counted, align_outer
-from macropanel.operators.ordered import max_group_rows
 from macropanel.operators.quality import implausible_values
 from macropanel.operators.series import observed, with_fallback
+from macropanel.operators.sizing import spread_over, task_count
 from macropanel.panel import SERIES
 from macropanel.sources.catalog import Catalog
 from macropanel.sources.envelope import FETCH_ORDER, PAGE, latest_pages, parse_responses
@@ -52,30 +51,34 @@ def extract(responses: DataFrame, catalog: Catalog, fallback: DataFrame) -> Extr
     One unusable page discards its series, because half a series would be filled as if it had gaps. The entity's other
     series go on. An entity that is left with nothing takes its stand-by figures. Bodies are parsed once, right away.
     """
-    parsed = parse_responses(catalog.name_series(responses))
+    named = catalog.name_series(responses)
+    parsed = parse_responses(named)
     latest = latest_pages(parsed.select(*PAGE, *FETCH_ORDER, "indicator", "problem", "values.year", "values.value"))
-    pages = stage(latest.withColumn("value_count", F.size("value")).drop("code"), "pages")
-
-    problem, value_count = F.min("problem"), F.sum("value_count")
-    outcomes = pages.groupBy(*SERIES).agg(
-        F.when(problem.isNull(), value_count).otherwise(0).alias("value_count"),
-        F.coalesce(problem, F.when(value_count == 0, "no values")).alias("skip_reason"),
-    )
-    series = stage(outcomes, "series")
+    # The values can't be counted before they are parsed, so these two steps go by the input's splits.
+    with spread_over(responses.sparkSession, named.rdd.getNumPartitions()):
+        pages = stage(latest.withColumn("value_count", F.size("value")).drop("code"), "pages")
+        series = stage(_outcomes(pages), "series")
     # The series grow with the input and far exceed their files' size, so they must not be broadcast.
     usable = series.where(F.isnull("skip_reason")).hint("merge")
-    tasks = _task_count(series)
+    stand_by = observed(fallback, catalog.measures)
+    tasks = _task_count(series, stand_by)
     # An entity's series meet while still packed, so aligning shrinks them at once. One with many pages is spread out.
     dealt = pages.join(usable, list(SERIES), "left_semi").repartition(tasks, "entity", "page")
     fetched = dealt.select(*SERIES, *FETCH_ORDER, F.inline(F.arrays_zip("year", "value")))
-    stand_by = observed(fallback, catalog.measures)
     values = with_fallback(fetched, stand_by, source_origin="api", covered=usable, source_columns=FETCH_ORDER)
     return Extraction(values, series, catalog.measures, tasks)
 
 
-def _task_count(series: DataFrame) -> int:
-    """Go by the number of values. Spark goes by bytes, and packed values are so small that a task gets millions."""
-    spark = series.sparkSession
-    (values,) = series.agg(F.zeroifnull(F.sum("value_count"))).first()
-    per_task = _FULL_GROUPS_PER_TASK * max_group_rows(spark)
-    return max(math.ceil(values / per_task), spark.sparkContext.defaultParallelism)
+def _outcomes(pages: DataFrame) -> DataFrame:
+    problem, value_count = F.min("problem"), F.sum("value_count")
+    return pages.groupBy(*SERIES).agg(
+        F.when(problem.isNull(), value_count).otherwise(0).alias("value_count"),
+        F.coalesce(problem, F.when(value_count == 0, "no values")).alias("skip_reason"),
+    )
+
+
+def _task_count(series: DataFrame, stand_by: DataFrame) -> int:
+    """Go by the number of values, fetched or stand-by. A skipped series counts as one, for its row in the logs."""
+    counts = series.select(F.greatest("value_count", F.lit(1)).alias("values")).union(stand_by.select(F.lit(1)))
+    (values,) = counts.agg(F.zeroifnull(F.sum("values"))).first()
+    return task_count(series.sparkSession, values / _FULL_GROUPS_PER_TASK)

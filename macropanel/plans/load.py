@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from macropanel.operators.fill import histories
 from macropanel.operators.ordered import OrderedRows
 from macropanel.operators.quality import counted_checks
+from macropanel.operators.sizing import spread_over
 from macropanel.panel import DEFAULT_SPEC, PanelSpec
 from macropanel.plans import run_record
 from macropanel.plans.extract import Extraction, extract
@@ -80,7 +81,12 @@ def load_responses(
     extraction = extract(inputs.responses, inputs.catalog, inputs.fallback)
     wide = extraction.counted_rows().repartition("entity")
     years = OrderedRows.bounded(wide.where(spec.years.covers()), ["entity"], ["year"])
-    with cached(wide), cached(transform(years, inputs.debt_lookup, spec, run_at)) as facts, warehouse.change() as draft:
+    with (
+        spread_over(warehouse.spark, extraction.tasks),
+        cached(wide),
+        cached(transform(years, inputs.debt_lookup, spec, run_at)) as facts,
+        warehouse.change() as draft,
+    ):
         result = validate(facts, draft, run_at, gate, spec, counted_checks(spec.years))
         loads = [_table_load(result, facts, warehouse, draft, spec)]
         if trace or LINEAGE in draft.tables:

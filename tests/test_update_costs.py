@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from macropanel.operators.graph import connected_components, roll_up_forest
 from macropanel.operators.ordered import MAX_GROUP_ROWS_SETTING
+from macropanel.operators.sizing import spread_over
 from macropanel.panel import CELL, CHANGE_MEASURES, DEBT, HEADLINE_MEASURES, INFLATION
 from macropanel.plans import incremental
 from macropanel.plans import queries as plans
@@ -63,6 +64,7 @@ def measured(spark, tmp_path_factory):
         tasks = [event["Task Metrics"] for event in cost.events if "Task Metrics" in event]
         cost.read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
         cost.shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+        cost.task_rows = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
         cost.bytes_written = sum(task["Output Metrics"]["Bytes Written"] for task in tasks)
         cost.task_memory = max(task["Peak Execution Memory"] for task in tasks)
 
@@ -284,3 +286,39 @@ def test_tracing_joins_a_bounded_share_of_the_figures_in_each_task(spark, packed
         lineage = plans.etl_trace_figures(spark, packed_dir)
     assert lineage.count() == 500 * 24 * len(CATALOG.measures)
     assert most_rows_in_a_task(cost, r"\w+Join \[entity#\d+, indicator.*LeftOuter") < 5 * VALUES_PER_TASK
+
+
+@pytest.fixture
+def mixed_dir(spark, tmp_path):
+    """Made-up figures of 500 fetched and 1,500 stand-by entities, in a session whose tasks are scaled down alike."""
+    years = body(dict.fromkeys(range(2000, 2024), 1))
+    rows = [response(number, str(number // 3), CATALOG.codes[number % 3], years) for number in range(1500)]
+    stand_by = [(str(n), year, name, 1.0) for n in range(2000) for year in (2000, 2001) for name in CHANGE_MEASURES]
+    settings = {
+        MAX_GROUP_ROWS_SETTING: str(VALUES_PER_TASK // 4),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield write_tables(tmp_path, api_responses=rows, fallback_series=stand_by)
+    for name, value in before.items():
+        spark.conf.unset(name)
+        if value is not None:
+            spark.conf.set(name, value)
+
+
+def test_every_shuffle_of_a_load_gives_a_task_a_bounded_share(spark, mixed_dir, measured):
+    with measured() as cost:
+        facts = plans.etl_full_run(spark, mixed_dir)
+    assert facts.count() == 500 * 24 + 1500 * 2
+    assert cost.task_rows < VALUES_PER_TASK
+
+
+def test_spreading_keeps_the_callers_settings_and_leaves_none_behind(spark, mixed_dir):
+    before = spark.conf.getAll
+    with pytest.raises(InterruptedError), spread_over(spark, 500):
+        assert before.items() < spark.conf.getAll.items()
+        raise InterruptedError
+    assert spark.conf.getAll == before
