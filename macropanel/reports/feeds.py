@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.operators.ranking import numbered, top_k
+from macropanel.operators.sizing import sized_for
 from macropanel.storage.addresses import publish
 from macropanel.storage.warehouse import CHANGES, FACTS, SUMMARY, Warehouse
 
@@ -40,7 +41,8 @@ def publish_current(warehouse: Warehouse, folder: str) -> None:
     writers = {f"{folder}/{name}": rows.write.parquet for name, rows in tables.items()}
     for name, (table, build) in FEEDS.items():
         writers[f"{folder}/{FEED_FOLDERS[name]}"] = _json_writer(build(tables[table]))
-    publish(warehouse.spark, writers)
+    with sized_for(tables[FACTS]):
+        publish(warehouse.spark, writers)
 
 
 def write_feed(feed: DataFrame, folder: str) -> DataFrame:

@@ -322,3 +322,10 @@ def test_spreading_keeps_the_callers_settings_and_leaves_none_behind(spark, mixe
         assert before.items() < spark.conf.getAll.items()
         raise InterruptedError
     assert spark.conf.getAll == before
+
+
+def test_publishing_builds_a_bounded_share_of_each_feed_in_a_task(spark, mixed_dir, measured):
+    with measured() as cost:
+        found = plans.etl_publish_current(spark, mixed_dir)
+    assert found.count() == 5 * (500 * 24 + 1500 * 2) + (500 * 15 + 1500 * 2)
+    assert cost.task_rows < VALUES_PER_TASK
