@@ -68,7 +68,8 @@ class LoadResult:
         """
         if self.gate is not Gate.KEEP_LAST_GOOD or table not in draft.tables:
             return rows
-        kept = draft.read(table).join(self.checks.where("entity_passed"), "entity", "left_anti")
+        # The checks grow with the input and far exceed their files' size, so those that passed must not be broadcast.
+        kept = draft.read(table).join(self.checks.where("entity_passed").hint("merge"), "entity", "left_anti")
         return rows.unionByName(kept, allowMissingColumns=True).select(rows.columns)
 
 

@@ -15,6 +15,7 @@ from macropanel.operators.fill import histories
 from macropanel.operators.quality import check_results, standard_checks
 from macropanel.operators.ranking import top_k
 from macropanel.operators.series import observed
+from macropanel.operators.sizing import sized_for
 from macropanel.panel import CHANGE_MEASURES, MEASURES, ROW_ORDER
 from macropanel.plans import incremental
 from macropanel.plans.extract import extract
@@ -38,7 +39,7 @@ from macropanel.sources.envelope import PAGE
 from macropanel.sources.landing import land_responses, read_landed
 from macropanel.sources.tables import InputTables
 from macropanel.storage.database import Database
-from macropanel.storage.scratch import cached, scratch_folder
+from macropanel.storage.scratch import cached, scratch_folder, stage
 from macropanel.storage.store import Store
 from macropanel.storage.warehouse import CHANGES, FACTS, SUMMARY, Warehouse, tables_from
 
@@ -199,7 +200,9 @@ def etl_refresh_keep_last_good(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
     for delivery in _two_deliveries(spark, data_dir):
         load_responses(delivery, warehouse, gate=Gate.KEEP_LAST_GOOD)
-    return warehouse.table(SUMMARY).join(last_loaded_runs(warehouse), "entity")
+    summary = warehouse.table(SUMMARY)
+    with sized_for(summary):
+        return stage(summary.join(last_loaded_runs(warehouse).hint("merge"), "entity"), "summary")
 
 
 def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

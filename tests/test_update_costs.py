@@ -329,3 +329,21 @@ def test_publishing_builds_a_bounded_share_of_each_feed_in_a_task(spark, mixed_d
         found = plans.etl_publish_current(spark, mixed_dir)
     assert found.count() == 5 * (500 * 24 + 1500 * 2) + (500 * 15 + 1500 * 2)
     assert cost.task_rows < VALUES_PER_TASK
+
+
+def most_rows_broadcast(cost):
+    def counters(node):
+        own = node["metrics"] if node["nodeName"] == "BroadcastExchange" else []
+        found = {metric["accumulatorId"] for metric in own if metric["name"] == "number of output rows"}
+        return found.union(*map(counters, node["children"]))
+
+    wanted = set().union(*(counters(event["sparkPlanInfo"]) for event in cost.events if "sparkPlanInfo" in event))
+    updates = [update for event in cost.events for update in event.get("accumUpdates", [])]
+    return max((rows for counter, rows in updates if counter in wanted), default=0)
+
+
+def test_keeping_the_last_good_rows_gives_no_task_all_entities(spark, mixed_dir, measured):
+    with measured() as cost:
+        summary = plans.etl_refresh_keep_last_good(spark, mixed_dir).collect()
+    assert [row.run_no for row in summary] == [2] * (500 * 24 + 1500 * 2)
+    assert most_rows_broadcast(cost) < VALUES_PER_TASK and cost.task_rows < VALUES_PER_TASK
