@@ -221,7 +221,7 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.select(F.lit(name).alias("table_name"), "entity", "year", "inflation_pct")
         for name, rows in warehouse.tables().items()
     ]
-    return (
+    totals = (
         reduce(DataFrame.union, stored)
         .groupBy("table_name", "entity")
         .agg(
@@ -231,6 +231,8 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
             F.try_sum(F.rint(F.col("inflation_pct") * 100).try_cast("bigint")).alias("inflation_hundredths"),
         )
     )
+    with sized_for(warehouse.table(FACTS)):
+        return stage(totals, "totals")
 
 
 def etl_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

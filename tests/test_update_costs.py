@@ -347,3 +347,11 @@ def test_keeping_the_last_good_rows_gives_no_task_all_entities(spark, mixed_dir,
         summary = plans.etl_refresh_keep_last_good(spark, mixed_dir).collect()
     assert [row.run_no for row in summary] == [2] * (500 * 24 + 1500 * 2)
     assert most_rows_broadcast(cost) < VALUES_PER_TASK and cost.task_rows < VALUES_PER_TASK
+
+
+def test_a_restart_reconciles_a_bounded_share_of_the_entities_in_each_task(spark, mixed_dir, measured):
+    with measured() as cost:
+        totals = plans.etl_restart_after_stop(spark, mixed_dir).collect()
+    assert sorted(row.row_count for row in totals) == [2] * 3 * 1500 + [24] * 3 * 500
+    assert most_rows_in_a_task(cost, r"\w+Aggregate\(keys?=\[table_name.*functions=\[count") < VALUES_PER_TASK / 4
+    assert cost.task_rows < VALUES_PER_TASK
