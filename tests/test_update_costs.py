@@ -355,3 +355,13 @@ def test_a_restart_reconciles_a_bounded_share_of_the_entities_in_each_task(spark
     assert sorted(row.row_count for row in totals) == [2] * 3 * 1500 + [24] * 3 * 500
     assert most_rows_in_a_task(cost, r"\w+Aggregate\(keys?=\[table_name.*functions=\[count") < VALUES_PER_TASK / 4
     assert cost.task_rows < VALUES_PER_TASK
+
+
+ENTITY_TOTALS = r"\w+Aggregate\(keys?=\[entity#\d+\], functions=\[max\(\(origin"
+
+
+def test_the_audit_totals_a_bounded_share_of_the_entities_in_each_task(spark, mixed_dir, measured):
+    with measured() as cost:
+        audit = plans.etl_run_audit(spark, mixed_dir)
+    assert dict(audit.groupBy("origin").sum("loaded_rows").collect()) == {"api": 500 * 24, "fallback": 1500 * 2}
+    assert most_rows_in_a_task(cost, ENTITY_TOTALS) < VALUES_PER_TASK / 10
