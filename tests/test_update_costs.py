@@ -365,3 +365,11 @@ def test_the_audit_totals_a_bounded_share_of_the_entities_in_each_task(spark, mi
         audit = plans.etl_run_audit(spark, mixed_dir)
     assert dict(audit.groupBy("origin").sum("loaded_rows").collect()) == {"api": 500 * 24, "fallback": 1500 * 2}
     assert most_rows_in_a_task(cost, ENTITY_TOTALS) < VALUES_PER_TASK / 10
+
+
+def test_the_metrics_total_a_bounded_share_of_the_entities_in_each_task(spark, mixed_dir, measured):
+    with measured() as cost:
+        metrics = plans.etl_run_metrics(spark, mixed_dir)
+    records = metrics.where("metric = 'records'")
+    assert records.agg(F.count_distinct("entity"), F.sum("value")).first() == (2000, 1500 * 24)
+    assert most_rows_in_a_task(cost, ENTITY_TOTALS) < VALUES_PER_TASK / 10
